@@ -64,6 +64,7 @@ def subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.bool_or(below & F.col("focused").eqNullSafe(True)).alias("has_focus"),
             F.max("steps").alias("height"),
         )
+        .where(F.col("n_nodes") > 0)
     )
 
 
