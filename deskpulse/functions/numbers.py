@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INFINITY = float("inf")
+_EXACT_INTEGERS = 2.0**53
 
 
 def is_finite(value: Column) -> Column:
@@ -28,5 +29,10 @@ def fixed_point(value: Column, decimals: int = 0, width: int = 1) -> Column:
     """
     if decimals < 0 or width < 1:
         raise ValueError("decimals must be at least 0 and width at least 1")
-    text = F.format_string(f"%0{width}.{decimals}f", F.bround(value.cast("double"), decimals))
-    return F.when(value.isNotNull(), text)
+    value = value.cast("double")
+    text = F.when(value.isNotNull(), F.format_string(f"%0{width}.{decimals}f", F.bround(value, decimals)))
+    if decimals > 0:
+        return text
+    # Most figures are whole and need no padding, and a cast is several times faster than formatting.
+    digits = F.when(F.abs(value) < _EXACT_INTEGERS, F.rint(value).cast("bigint").cast("string"))
+    return F.when(F.length(digits) >= width, digits).otherwise(text)

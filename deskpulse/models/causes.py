@@ -96,7 +96,10 @@ def _states_at(moments: DataFrame, trees: DataFrame, captures: DataFrame) -> Dat
     """A row per moment and open application, and one for its power profile."""
     layouts = with_windows(distinct_snapshots(trees), "window_class", visible_only=True).where(is_valid())
     apps = F.array_distinct(F.transform("windows", application))
-    seen = layouts.select(F.col("tree_id").alias("seq"), "host", "ts", F.struct("ts", apps.alias("apps")).alias("layout"))
+    # Snapshots and captures are numbered independently, so one of them moves to the negative numbers.
+    seen = layouts.select(
+        F.bitwise_not("tree_id").alias("seq"), "host", "ts", F.struct("ts", apps.alias("apps")).alias("layout")
+    )
     facts = materialize(seen).unionByName(power_profiles(captures), allowMissingColumns=True)
 
     def causes(kind: str, names: Column) -> Column:

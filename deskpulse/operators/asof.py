@@ -24,31 +24,22 @@ def as_of_join(
     isn't null) and whose ``ts`` is at or before the row's. If that fact is more than
     ``max_age_s`` old, the value is unknown.
 
-    Both sides are merged into one timeline, so no row is ever paired with more than one fact.
+    Both sides need ``ts`` and ``seq``. They are merged into one timeline, so no row is ever
+    paired with more than one fact.
     """
-    offers = {
-        name: F.when(
-            F.col(name).isNotNull(),
-            F.struct(F.struct(*rank).alias("rank"), "ts", F.col(name).alias("value")),
-        )
+    ranked = list(dict.fromkeys([*rank, "ts"]))
+    offers = (
+        F.when(F.col(name).isNotNull(), F.struct(*ranked, F.col(name).alias("_value"))).alias(f"_offer_{name}")
         for name in values
-    }
-    asking = rows.withColumns({"_asks": F.lit(True), "_tie": F.xxhash64(*rows.columns)})
-    telling = facts.select(
-        *keys,
-        "ts",
-        F.lit(False).alias("_asks"),
-        F.xxhash64(*rank).alias("_tie"),
-        *(offer.alias(f"_offer_{name}") for name, offer in offers.items()),
     )
-    answered = (
-        Timeline.of(asking.unionByName(telling, allowMissingColumns=True), keys, ["ts", "_asks", "_tie"])
-        .through(**{name: greatest(F.col(f"_offer_{name}")) for name in values})
-        .rows.where("_asks")
+    telling = facts.select(*keys, *EVENT_ORDER, F.lit(False).alias("_asks"), *offers)
+    merged = rows.withColumn("_asks", F.lit(True)).unionByName(telling, allowMissingColumns=True)
+    answered = Timeline.of(merged, keys, ["ts", "_asks", "seq"]).through(
+        **{name: greatest(F.col(f"_offer_{name}")) for name in values}
     )
 
     def if_recent(name: str) -> Column:
-        value = F.col(f"{name}.value")
+        value = F.col(f"{name}._value")
         return value if max_age_s is None else F.when(within(f"{name}.ts", "ts", max_age_s), value)
 
-    return answered.select(*rows.columns, *(if_recent(name).alias(name) for name in values))
+    return answered.rows.where("_asks").select(*rows.columns, *(if_recent(name).alias(name) for name in values))

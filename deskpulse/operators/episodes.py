@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.severity import BELOW, POLICIES, Policy, is_critical
 from deskpulse.functions.times import within
-from deskpulse.operators.timeline import Timeline
+from deskpulse.operators.runs import summarize_runs
 from deskpulse.sources.schemas import EVENT_ORDER
 
 SERIES = ("host", "metric")
@@ -23,19 +23,9 @@ def critical_episodes(
 
     An episode ``recovered`` if it was ended by a better reading and not by the host falling silent.
     """
-    graded = readings.select(*SERIES, *EVENT_ORDER, "value", is_critical(policies).alias("critical"))
-    members = (
-        Timeline.of(graded, SERIES, EVENT_ORDER)
-        .with_previous("ts", "critical")
-        .with_next("ts")
-        .where("critical")
-        .with_runs(continues=F.col("previous.critical") & within("previous.ts", "ts", max_gap_s))
-    )
-    bad_when_low = F.col("metric").isin([name for name, policy in policies.items() if policy.breaches is BELOW])
-    return members.rows.groupBy("first_seq", *SERIES).agg(
-        F.min("ts").alias("started_at"),
-        F.max("ts").alias("ended_at"),
-        F.count("*").alias("n_readings"),
-        F.when(bad_when_low, F.min("value")).otherwise(F.max("value")).alias("worst_value"),
-        F.bool_and(within("ts", "next.ts", max_gap_s)).alias("recovered"),
-    )
+    graded = readings.select(*SERIES, *EVENT_ORDER, "value", F.when(is_critical(policies), True).alias("critical"))
+    bad_when_low = [metric for metric, policy in policies.items() if policy.breaches is BELOW]
+    worst = F.when(F.col("metric").isin(bad_when_low), F.min("value")).otherwise(F.max("value"))
+    episodes = summarize_runs(graded, SERIES, "critical", max_gap_s, n_readings=F.count("seq"), worst_value=worst)
+    recovered = within("ended_at", "followed_at", max_gap_s).alias("recovered")
+    return episodes.select("first_seq", *SERIES, "started_at", "ended_at", "n_readings", "worst_value", recovered)

@@ -1,4 +1,4 @@
-"""Grading and formatting readings. These are stateless, so they also apply to streams."""
+"""Grading and formatting readings."""
 
 from collections.abc import Mapping
 
@@ -46,24 +46,20 @@ def _color_map() -> Column:
 
 
 def band_lookup(readings: DataFrame, bands: DataFrame) -> DataFrame:
-    """Each reading's ``band`` on every scale that ``bands`` has for its metric.
+    """Each distinct reading's ``band`` on every scale that ``bands`` has for its metric.
 
     Ranges may be open, closed or unbounded at either end. Where they overlap the lowest band
     wins; a value in none, or one that isn't finite, gets null. A muted volume counts as 0.
-
-    A scale's ranges are packed into one row first. That turns a range join and a regrouping of
-    all readings into a single join on the metric.
     """
-    scales = bands.groupBy("metric", "scale_name").agg(
-        F.collect_list(F.struct("band", "lo", "hi", "lo_closed", "hi_closed")).alias("ranges")
-    )
     is_muted = (F.col("metric") == "volume") & (F.col("state") == "muted")
-    value = F.when(is_muted, 0.0).otherwise(F.col("value"))
-
-    def band_if_held(span: Column) -> Column:
-        above = span.lo.isNull() | (value > span.lo) | (span.lo_closed & (value == span.lo))
-        below = span.hi.isNull() | (value < span.hi) | (span.hi_closed & (value == span.hi))
-        return F.when(above & below, span.band)
-
-    band = F.when(is_finite(F.col("value")), F.array_min(F.transform("ranges", band_if_held)))
-    return readings.join(scales, "metric").select("seq", "scale_name", "host", "ts", "metric", band.alias("band"))
+    value, lo, hi = F.when(is_muted, 0.0).otherwise(F.col("value")), F.col("lo"), F.col("hi")
+    above = lo.isNull() | (value > lo) | (F.col("lo_closed") & (value == lo))
+    below = hi.isNull() | (value < hi) | (F.col("hi_closed") & (value == hi))
+    # Each scale gets a row without a band that every reading joins, so that none goes missing.
+    ranges = bands.unionByName(bands.select("metric", "scale_name").distinct(), allowMissingColumns=True)
+    return (
+        readings.join(ranges, "metric")
+        .where(F.col("band").isNull() | (is_finite(F.col("value")) & above & below))
+        .groupBy("seq", "scale_name", "host", "ts", "metric")
+        .agg(F.min("band").alias("band"))
+    )

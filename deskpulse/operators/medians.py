@@ -20,11 +20,12 @@ def histogram_median(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     A value is in the middle if neither side of it holds more than half of all values. One or
     two values are, and the median is their mean.
     """
-    ranked = Timeline.of(counts, keys, ["value"]).before(below=total(F.col("n"))).after(above=total(F.col("n")))
-    below, above = F.coalesce("below", F.lit(0)), F.coalesce("above", F.lit(0))
-    n_values = below + F.col("n") + above
+    totals = counts.groupBy(*keys).agg(F.sum("n").alias("n_values"))
+    ranked = Timeline.of(counts, keys, ["value"]).through(reached=total(F.col("n"))).rows
+    below, above = F.col("reached") - F.col("n"), F.col("n_values") - F.col("reached")
     return (
-        ranked.rows.where(F.greatest(below, above) * 2 <= n_values)
-        .groupBy(*keys)
-        .agg(F.avg("value").alias("median"), F.max(n_values).alias("n_values"))
+        ranked.join(totals, list(keys))
+        .where(F.greatest(below, above) * 2 <= F.col("n_values"))
+        .groupBy(*keys, "n_values")
+        .agg(F.avg("value").alias("median"))
     )

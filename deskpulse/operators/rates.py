@@ -43,7 +43,7 @@ def with_increases(samples: DataFrame) -> DataFrame:
 def counter_steps(counters: DataFrame, keys: Sequence[str] = INTERFACE) -> DataFrame:
     """Every complete sample once, compared with the one before it as in ``with_increases``."""
     samples = complete_samples(counters).select(*keys, *EVENT_ORDER, *COUNTERS)
-    return with_increases(Timeline.of(samples, keys, EVENT_ORDER).with_previous("ts", *COUNTERS).rows)
+    return with_increases(Timeline.with_previous(samples, keys, EVENT_ORDER, *COUNTERS).rows)
 
 
 def with_rates(steps: DataFrame, unit_bytes: Column | int, period_s: float | None = None) -> DataFrame:

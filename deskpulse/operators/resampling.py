@@ -1,7 +1,7 @@
 """Reducing readings to the last one: overall, per window, or as seen from a regular grid."""
 
+import math
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +26,12 @@ def resample_last(readings: DataFrame, cadences: Mapping[str, int] = CADENCES) -
     Empty windows give no row. On a stream with a watermark on ``ts``, closed windows leave the state.
     """
     gauges = finite_readings(readings, cadences).select("host", "metric", *EVENT_ORDER, "value")
+    windows = {"window_start": floor_time("ts", cadence_s(cadences))}
     if readings.isStreaming:
-        # Only Spark's own window column carries a watermark, and it takes one fixed width.
-        by_width = (
-            gauges.where(cadence_s(cadences) == width).withColumn("window", F.window("ts", f"{width} seconds"))
-            for width in sorted(set(cadences.values()))
-        )
-        windowed = reduce(DataFrame.unionByName, by_width)
-    else:
-        windowed = gauges.withColumn("window", F.struct(floor_time("ts", cadence_s(cadences)).alias("start")))
-    last = newest(windowed, ["host", "metric", "window"])
-    return last.select("host", "metric", F.col("window.start").alias("window_start"), "seq", "value")
+        # Only Spark's own fixed-width window carries a watermark. This one splits no metric's windows.
+        windows["expiry"] = F.window("ts", f"{math.lcm(*cadences.values())} seconds")
+    last = newest(gauges.withColumns(windows), ["host", "metric", *windows])
+    return last.select("host", "metric", "window_start", "seq", "value")
 
 
 def carry_to_grid(readings: DataFrame, fresh_for_s: Mapping[str, int], step_s: int) -> DataFrame:

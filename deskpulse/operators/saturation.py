@@ -27,7 +27,7 @@ def capped_running_total(timeline: Timeline, initial: int, lo: int, hi: int, **d
     """
     if not lo <= initial <= hi:
         raise ValueError(f"the initial level {initial} is outside {lo}..{hi}")
-    names = list(deltas)
+    timeline, names = timeline.without_copies(), list(deltas)
     steps = {}
     for name, delta in deltas.items():
         parts = (F.coalesce(delta, F.lit(0)), F.lit(lo), F.lit(hi))

@@ -1,4 +1,4 @@
-"""Aggregates over a span of time next to each row, at a cost that doesn't depend on its density.
+"""Aggregates over the span of time before each row, at a cost that doesn't depend on its density.
 
 A sliding range frame aggregates its rows again at every step, and an interval join emits every
 pair, so both are quadratic for a host that polls fast. Here time is cut into blocks as long as
@@ -7,6 +7,7 @@ these is a running aggregate (van Herk 1992; Gil and Werman 1993).
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,44 +30,28 @@ def trailing(
     """Add to each distinct row folds over its key's samples in the ``span_s`` up to its ``ts``.
 
     Samples at the row's own ``ts`` count; those exactly ``span_s`` earlier only with
-    ``include_start``. Samples need ``ts`` and ``seq``, and their copies count once. The folds
+    ``include_start``. Both sides need ``ts`` and ``seq``, and copies count once. The folds
     must not depend on order.
     """
-    time = F.unix_micros("ts")
-    return _fold_spans(rows, time, samples, keys, span_s * MICROS + int(include_start), folds)
+    span_us = span_s * MICROS + int(include_start)
 
-
-def leading(rows: DataFrame, samples: DataFrame, keys: Sequence[str], span_s: int, **folds: Fold) -> DataFrame:
-    """Like ``trailing``, over the samples later than the row by more than 0 and at most ``span_s``."""
-    span_us = span_s * MICROS
-    return _fold_spans(rows, F.unix_micros("ts") + span_us, samples, keys, span_us, folds)
-
-
-def _fold_spans(
-    rows: DataFrame,
-    span_end: Column,
-    samples: DataFrame,
-    keys: Sequence[str],
-    span_us: int,
-    folds: dict[str, Fold],
-) -> DataFrame:
     def placed(time: Column) -> dict[str, Column]:
         offset = F.pmod(time, F.lit(span_us))
         return {"_block": time - offset, "_offset": offset}
 
     def folds_of(role: int, prefix: str) -> dict[str, Fold]:
         return {
-            prefix + name: Fold(F.when(F.col("_role") == role, F.col(f"_{name}")), fold.running, fold.merge)
+            prefix + name: replace(fold, value=F.when(F.col("_role") == role, F.col(f"_{name}")))
             for name, fold in folds.items()
         }
 
-    asking = rows.withColumns({**placed(span_end), "_role": F.lit(_ASKS), "_tie": F.xxhash64(*rows.columns)})
+    asking = rows.withColumns({**placed(F.unix_micros("ts")), "_role": F.lit(_ASKS)})
     # A sample belongs to the head of its own block, and to the tail that the next block looks back on.
     offered = (
         samples.select(
             *keys,
             F.unix_micros("ts").alias("_time"),
-            F.col("seq").alias("_tie"),
+            "seq",
             F.explode(F.lit([_TAIL, _HEAD])).alias("_role"),
             *(fold.value.alias(f"_{name}") for name, fold in folds.items()),
         )
@@ -75,7 +60,7 @@ def _fold_spans(
     )
     merged = asking.unionByName(offered, allowMissingColumns=True)
     answered = (
-        Timeline.of(merged, [*keys, "_block"], ["_offset", "_role", "_tie"])
+        Timeline.of(merged, [*keys, "_block"], ["_offset", "_role", "seq"])
         .before(**folds_of(_HEAD, "_head_"))
         .where(F.col("_role") != _HEAD)
         .after(**folds_of(_TAIL, "_tail_"))

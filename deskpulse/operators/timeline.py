@@ -1,13 +1,10 @@
 """Ordered work within keys that stays parallel when one key holds much of the data.
 
 A window partitioned by host sends all of a host's rows to one task, and one test bench can
-outweigh thousands of desktops. A ``Timeline`` first measures its input. Keys that are too long
-for one task are cut into consecutive *slices* of about equal size. Windows then run within
-slices, and what a row needs from the other slices of its key reaches it through a summary with
-one row per slice. If no key is too long, only the plain window is left.
-
-The cuts come from a random sample, so they also divide a burst of rows that share a timestamp.
-They decide only where the work is done: every choice of cuts gives the same result.
+outweigh thousands of desktops. A ``Timeline`` cuts such keys into slices and runs its windows
+within those. Neighbouring slices share a row, which is all that a look at the previous or next row
+needs. Running aggregates are completed from a summary with one row per slice. If no key is long,
+only the plain window is left. Either way the rows are shuffled once.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,36 +13,27 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Keys with fewer rows than this session setting are never cut.
-SLICE_ROWS_SETTING = "spark.deskpulse.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
-
-# Slices grow with the input so that there are about this many cuts at most. That bounds the
-# sample, and the cuts and summaries that are broadcast, whatever the size of the input.
-MAX_CUTS = 20_000
-_SAMPLES_PER_SLICE = 20
-
-SLICE = "_slice"
-IS_CUT = "_is_cut"
+from deskpulse.operators.slicing import CLOSES, EDGE, IS_CUT, OPENS, SLICE, Cuts, join_per_slice
 
 
 @dataclass(frozen=True)
 class Fold:
     """An aggregate that can be taken piece by piece. Nulls are skipped; no values give null.
 
-    ``running`` aggregates over a window frame, ``merge`` joins the results of a nearer and a
-    farther piece, and ``positional`` says that the result depends on the order of the values.
+    ``running`` aggregates over a window frame, and ``merge`` joins the results of a nearer and a
+    farther piece. The flags say whether the order of the values, or repeating one, matters.
     """
 
     value: Column
     running: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
-    positional: bool = False
+    order_matters: bool = False
+    copies_matter: bool = False
 
 
 def nearest(value: Column) -> Fold:
     """The closest value that isn't null."""
-    return Fold(value, lambda column: F.last(column, ignorenulls=True), F.coalesce, positional=True)
+    return Fold(value, lambda column: F.last(column, ignorenulls=True), F.coalesce, order_matters=True)
 
 
 def greatest(value: Column) -> Fold:
@@ -60,39 +48,47 @@ def least(value: Column) -> Fold:
 
 def total(value: Column) -> Fold:
     """The sum of the values."""
-    return Fold(value, F.sum, lambda near, far: F.coalesce(near + far, near, far))
+    return Fold(value, F.sum, lambda near, far: F.coalesce(near + far, near, far), copies_matter=True)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in order within their keys. Make one with ``Timeline.of`` and take ``rows`` at the end."""
+    """Rows in order within their keys. Start with one of the class methods and take ``rows`` at the end.
+
+    Rows that agree in keys and order are taken for copies and count once. Starting a timeline
+    reads the rows once to measure the keys, so materialize rows that are costly to compute.
+    """
 
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     sliced: bool
+    has_copies: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Arrange rows by ``keys`` and ``order``. Rows that are equal in every column count once.
+        """Arrange rows by ``keys`` and ``order``."""
+        return cls._arrange(rows, keys, order, overlap=False)
 
-        This counts and samples ``rows`` at once, so materialize rows that are costly to compute.
-        """
-        cuts = _find_cuts(rows, keys, order)
-        if cuts is None:
-            # No key is long, so no group of copies is either, and one shuffle serves both purposes.
-            return cls(rows.repartition(*keys).distinct(), tuple(keys), tuple(order), sliced=False)
-        return cls(_assign_slices(rows.distinct(), keys, order, *cuts), tuple(keys), tuple(order), True)
+    @classmethod
+    def with_previous(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> "Timeline":
+        """Arrange rows and add ``previous``: the order and ``columns`` of the row before, if there is one."""
+        return cls._arrange(rows, keys, order, overlap=True)._with_neighbor("previous", F.lag, columns, OPENS)
+
+    @classmethod
+    def with_next(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> "Timeline":
+        """Arrange rows and add ``next``: the order and ``columns`` of the row after, if there is one."""
+        return cls._arrange(rows, keys, order, overlap=True)._with_neighbor("next", F.lead, columns, CLOSES)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.frame.drop(SLICE, IS_CUT)
+        return self.without_copies().frame.drop(SLICE, IS_CUT)
 
     @property
     def groups(self) -> tuple[str, ...]:
         """The columns that identify a stretch of rows short enough for one task."""
-        return (*self.keys, SLICE) if self.sliced else self.keys
+        return (*self.keys, IS_CUT, SLICE) if self.sliced else self.keys
 
     def with_columns(self, **columns: Column) -> "Timeline":
         """Add or replace columns other than those of the keys and the order."""
@@ -102,18 +98,6 @@ class Timeline:
         """Keep some rows. Later steps see only these."""
         return replace(self, frame=self.frame.where(condition))
 
-    def with_previous(self, *columns: str) -> "Timeline":
-        """Add the struct ``previous`` with these columns of the row before; null for a key's first."""
-        value = F.struct(*columns)
-        local = {"previous": F.lag(value).over(self._window(backwards=False))}
-        return self._across_slices({"previous": nearest(value)}, local, backwards=False)
-
-    def with_next(self, *columns: str) -> "Timeline":
-        """Add the struct ``next`` with these columns of the row after; null for a key's last."""
-        value = F.struct(*columns)
-        local = {"next": F.lead(value).over(self._window(backwards=False))}
-        return self._across_slices({"next": nearest(value)}, local, backwards=True)
-
     def before(self, **folds: Fold) -> "Timeline":
         """Add folds over the key's earlier rows."""
         return self._fold(folds, backwards=False, last_row=-1)
@@ -126,96 +110,71 @@ class Timeline:
         """Add folds over the key's later rows."""
         return self._fold(folds, backwards=True, last_row=-1)
 
-    def with_runs(self, continues: Column, label: str = "seq") -> "Timeline":
-        """Add ``first_<label>``, which names each row's run after the row that began it.
-
-        A row begins a new run unless ``continues`` is true of it.
-        """
-        begins = ~continues.eqNullSafe(True)
-        return self.through(**{f"first_{label}": nearest(F.when(begins, F.col(label)))})
+    def without_copies(self) -> "Timeline":
+        """Drop the copies now. Sorting has made them adjacent, so this needs no shuffle of its own."""
+        if not self.has_copies:
+            return self
+        firsts = self.with_columns(_is_copy=self._is_copy()).frame.where(~F.col("_is_copy"))
+        return replace(self, frame=firsts.drop("_is_copy"), has_copies=False)
 
     def attach(self, per_slice: DataFrame) -> "Timeline":
         """Add the columns of a table with one row per slice of the cut keys; null for other keys."""
-        return replace(self, frame=_join_bounded(self.frame, per_slice, self.groups))
+        return replace(self, frame=join_per_slice(self.frame, per_slice, self.groups))
+
+    @classmethod
+    def _arrange(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], overlap: bool) -> "Timeline":
+        cuts = Cuts.find(rows, keys, order)
+        return cls(cuts.assign(rows, overlap) if cuts else rows, tuple(keys), tuple(order), bool(cuts))
 
-    def _window(self, backwards: bool) -> WindowSpec:
+    def _window(self, backwards: bool = False) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy(*map(F.desc if backwards else F.asc, self.order))
 
+    def _is_copy(self) -> Column:
+        position = F.struct(*self.order)
+        return position.eqNullSafe(F.lag(position).over(self._window()))
+
+    def _with_neighbor(
+        self, name: str, offset: Callable[[Column], Column], columns: Sequence[str], spare_edge: int
+    ) -> "Timeline":
+        paired = self.frame.withColumn(name, offset(F.struct(*self.order, *columns)).over(self._window()))
+        is_copy = F.struct(*self.order) == F.struct(*(f"{name}.{column}" for column in self.order))
+        kept = paired.where(F.col(name).isNull() | ~is_copy)
+        if self.sliced:
+            # Of the two rows at a cut, one has no neighbour in its slice. It was only there to be one.
+            kept = kept.where(~F.col(EDGE).eqNullSafe(spare_edge)).drop(EDGE)
+        return replace(self, frame=kept, has_copies=False)
+
     def _fold(self, folds: dict[str, Fold], backwards: bool, last_row: int) -> "Timeline":
+        # Where copies can't affect the first of them they may stay, and the summary needs no shuffled rows.
+        sensitive = backwards or any(fold.copies_matter for fold in folds.values())
+        source = self.without_copies() if sensitive else self
         # Looking ahead is done by sorting backwards: Spark recomputes a shrinking frame for every row.
         window = self._window(backwards).rowsBetween(Window.unboundedPreceding, last_row)
         local = {name: fold.running(fold.value).over(window) for name, fold in folds.items()}
-        return self._across_slices(folds, local, backwards)
-
-    def _across_slices(self, folds: dict[str, Fold], local: dict[str, Column], backwards: bool) -> "Timeline":
-        """Add the ``local`` results, completed by what the folds carry in from other slices."""
-        within = self.with_columns(**local)
+        within = source.with_columns(**local).without_copies()
         if not self.sliced:
             return within
-        carried = {name: f"_carried_{name}" for name in folds}
-        summaries = (
-            self.frame.where(IS_CUT)
-            .groupBy(*self.groups)
-            .agg(*(self._summary(fold, backwards).alias(name) for name, fold in folds.items()))
+        merged = within.attach(source._carries(folds, backwards)).frame.withColumns(
+            {name: fold.merge(F.col(name), F.col(f"_carried_{name}")) for name, fold in folds.items()}
         )
-        farther_slices = (
+        return replace(within, frame=merged.drop(*(f"_carried_{name}" for name in folds)))
+
+    def _carries(self, folds: dict[str, Fold], backwards: bool) -> DataFrame:
+        """For each slice of a cut key, the folds over all the slices that come before it."""
+
+        def summary(fold: Fold) -> Column:
+            if not fold.order_matters:
+                return fold.running(fold.value)
+            position = F.when(fold.value.isNotNull(), F.struct(*self.order))
+            return (F.min_by if backwards else F.max_by)(fold.value, position)
+
+        slices = self.frame.where(IS_CUT).groupBy(*self.groups)
+        passed = (
             Window.partitionBy(*self.keys)
             .orderBy(F.desc(SLICE) if backwards else F.asc(SLICE))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        carries = summaries.select(
+        return slices.agg(*(summary(fold).alias(name) for name, fold in folds.items())).select(
             *self.groups,
-            *(folds[name].running(F.col(name)).over(farther_slices).alias(carried[name]) for name in folds),
-        )
-        merged = within.attach(carries).frame.withColumns(
-            {name: fold.merge(F.col(name), F.col(carried[name])) for name, fold in folds.items()}
+            *(fold.running(F.col(name)).over(passed).alias(f"_carried_{name}") for name, fold in folds.items()),
         )
-        return replace(self, frame=merged.drop(*carried.values()))
-
-    def _summary(self, fold: Fold, backwards: bool) -> Column:
-        if not fold.positional:
-            return fold.running(fold.value)
-        position = F.when(fold.value.isNotNull(), F.struct(*self.order))
-        return (F.min_by if backwards else F.max_by)(fold.value, position)
-
-
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
-    """The sorted cut positions of each long key and the most cuts that one has; None without long keys."""
-    spark = rows.sparkSession
-    n_rows = rows.count()
-    slice_rows = max(int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), n_rows // MAX_CUTS)
-    if n_rows <= slice_rows:
-        return None
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    cuts = (
-        rows.select(*keys, F.struct(*order).alias("_position"))
-        .sample(fraction=stride / slice_rows, seed=0)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
-        .where(F.col("_rank") % stride == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
-    )
-    # Fixing the cuts now means that every branch of the plan, and every retried task, sees the same ones.
-    fixed = cuts.toArrow()
-    if fixed.num_rows == 0:
-        return None
-    return spark.createDataFrame(fixed, cuts.schema), max(len(positions) for positions in fixed["_cuts"])
-
-
-def _assign_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
-) -> DataFrame:
-    """Number each row's slice by the cuts at or before it, found by bisection."""
-    rows = _join_bounded(rows, cuts, keys).withColumns({IS_CUT: F.col("_cuts").isNotNull(), SLICE: F.lit(0)})
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(SLICE) + 2**bit
-        reached = F.get("_cuts", further - 1) <= F.struct(*order)
-        rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-    return rows.drop("_cuts")
-
-
-def _join_bounded(rows: DataFrame, bounded: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a table whose size ``MAX_CUTS`` bounds. Null keys match, as they do in a window."""
-    theirs = {name: f"_their_{name}" for name in on}
-    condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
-    return rows.join(F.broadcast(bounded.withColumnsRenamed(theirs)), condition, "left").drop(*theirs.values())

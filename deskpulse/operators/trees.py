@@ -70,7 +70,8 @@ def tree_nodes(document: Column | str, shape: TreeShape, leaves_only: bool = Fal
     result_type = pa.list_(pa.struct(columns))
 
     def list_nodes(documents: pa.Array) -> pa.Array:
-        tops = map(_parse_object, documents.to_pylist())
+        decoder = json.JSONDecoder(parse_constant=_refuse)
+        tops = (_parse_object(decoder, document) for document in documents.to_pylist())
         return pa.array([None if top is None else _walk(top, shape, leaves_only) for top in tops], result_type)
 
     # Spark would parse each document again for every filter that it could push below this function.
@@ -106,9 +107,9 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} isn't JSON")
 
 
-def _parse_object(document: str | None) -> dict | None:
+def _parse_object(decoder: json.JSONDecoder, document: str | None) -> dict | None:
     try:
-        top = json.loads(document or "", parse_constant=_refuse)
+        top = decoder.decode(document or "")
     except (ValueError, RecursionError):
         return None
     return top if type(top) is dict else None
@@ -116,11 +117,11 @@ def _parse_object(document: str | None) -> dict | None:
 
 def _walk(top: dict, shape: TreeShape, leaves_only: bool) -> list[tuple]:
     readers = [(path.split("."), _KINDS[kind][1]) for path, kind in shape.attributes.values()]
-    rows, position = [], 0
+    pruned, rows, position = shape.prune.items(), [], 0
     pending = [(top, "", 0, None, shape.top_group)]
     while pending:
         node, path, depth, parent_id, group = pending.pop()
-        if type(node) is not dict or any(node.get(name) == value for name, value in shape.prune.items()):
+        if type(node) is not dict or not pruned.isdisjoint(node.items()):
             continue
         position += 1
         node_id = _integer(node.get("id"))

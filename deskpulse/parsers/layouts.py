@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.text import non_empty
+from deskpulse.operators.selection import newest
 from deskpulse.operators.trees import TreeShape, flatten_tree, tree_nodes
+from deskpulse.sources.storage import materialize
 
 SNAPSHOT = ("tree_id", "host", "ts")
 SNAPSHOT_ORDER = ("ts", "tree_id")
@@ -45,6 +47,18 @@ def with_windows(snapshots: DataFrame, *attributes: str, visible_only: bool) ->
     return snapshots.withColumn("leaves", leaves).withColumn("windows", windows).drop("payload", "leaves")
 
 
+def current_layouts(trees: DataFrame, *attributes: str) -> DataFrame:
+    """Each host's newest valid snapshot with its visible windows.
+
+    Only the newest snapshot is parsed, except for the few hosts where that one is unreadable.
+    """
+    snapshots = trees.select(*SNAPSHOT, "payload")
+    heads = materialize(with_windows(newest(snapshots, ["host"], SNAPSHOT_ORDER), *attributes, visible_only=True))
+    retried = snapshots.join(heads.where(~is_valid()).select("host"), "host", "left_semi")
+    fallbacks = with_windows(retried, *attributes, visible_only=True).where(is_valid())
+    return heads.where(is_valid()).unionByName(newest(fallbacks, ["host"], SNAPSHOT_ORDER))
+
+
 def each_window(snapshots: DataFrame) -> DataFrame:
     """A row per item of the snapshots' ``windows``."""
     return snapshots.select(*SNAPSHOT, F.inline("windows")).withColumnRenamed("group", "workspace")

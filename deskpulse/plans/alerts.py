@@ -37,7 +37,7 @@ def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band of every reading on each display scale of its metric."""
     readings, bands = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "metric_bands")
-    return grading.band_lookup(readings, bands).distinct()
+    return grading.band_lookup(readings, bands)
 
 
 def first_critical_reading(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +83,7 @@ def custom_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         "host",
         lookup(name, metric_of).alias("metric"),
         F.col("set_at").alias("ts"),
+        F.col("setting_id").alias("seq"),
         *OVERRIDE_RANK,
         *(F.when(name.isin(*by_metric.values()), number).alias(bound) for bound, by_metric in BOUND_SETTINGS.items()),
     )

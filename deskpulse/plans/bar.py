@@ -30,7 +30,7 @@ def status_records(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = AppendTable(folder / "records", records.schema, partition_by=("metric", "day"))
     table.add(records)
     stored = table.read()
-    AppendTable(folder / "export", records.schema, file_format="json").add(stored)
+    AppendTable(folder / "export", records.schema, file_format="json").add(stored, clustered=True)
     return stored.drop("day")
 
 

@@ -1,6 +1,6 @@
 """Battery jobs: status from each of the three probes, and wear from the readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.metrics import BATTERY_METRICS
@@ -11,6 +11,7 @@ from deskpulse.operators import batteries
 from deskpulse.operators.asof import as_of_join
 from deskpulse.operators.episodes import MAX_GAP_S, SERIES
 from deskpulse.operators.inventory import UNKNOWN, with_inventory
+from deskpulse.operators.runs import summarize_runs
 from deskpulse.operators.timeline import Timeline
 from deskpulse.parsers import battery
 from deskpulse.parsers.devices import power_profiles
@@ -75,19 +76,18 @@ def battery_gauge_status(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def battery_discharge_runs(spark: SparkSession, data_dir: str, *, min_length_s: int = 300) -> DataFrame:
     """Every unbroken stretch on battery with its drain in points per hour; worn batteries drain fast."""
-    position = F.struct(*EVENT_ORDER)
-    runs = (
-        _discharge_steps(read_gauges(spark, data_dir, BATTERY_METRICS))
-        .with_runs(continues=F.col("unbroken"))
-        .rows.groupBy("first_seq", *SERIES)
-        .agg(
-            F.min("ts").alias("started_at"),
-            F.max("ts").alias("ended_at"),
-            F.min_by("value", position).alias("start_pct"),
-            F.max_by("value", position).alias("end_pct"),
-            F.count("*").alias("n_readings"),
-        )
+    readings = read_gauges(spark, data_dir, BATTERY_METRICS).select(
+        *SERIES, *EVENT_ORDER, F.struct(*EVENT_ORDER, "value").alias("charge"), _draining()
     )
+    runs = summarize_runs(
+        readings,
+        SERIES,
+        "draining",
+        MAX_GAP_S,
+        start_pct=F.min("charge")["value"],
+        end_pct=F.max("charge")["value"],
+        n_readings=F.count("seq"),
+    ).drop("draining", "preceded_at", "followed_at")
     length_s = seconds_between("started_at", "ended_at")
     drain = F.try_divide(F.col("start_pct") - F.col("end_pct"), length_s / HOUR)
     return runs.where(length_s >= min_length_s).withColumn("drain_per_hour", drain)
@@ -98,9 +98,11 @@ def drain_by_power_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each step between two readings on battery is booked to the profile in force when it began.
     """
+    readings = read_gauges(spark, data_dir, BATTERY_METRICS).select(*SERIES, *EVENT_ORDER, "value", _draining())
     steps = (
-        _discharge_steps(read_gauges(spark, data_dir, BATTERY_METRICS))
-        .rows.where(F.col("unbroken") & (F.col("ts") > F.col("previous.ts")))
+        Timeline.with_previous(readings, SERIES, EVENT_ORDER, "value", "draining")
+        .rows.where(F.col("draining") & F.col("previous.draining"))
+        .where((F.col("previous.ts") < F.col("ts")) & within("previous.ts", "ts", MAX_GAP_S))
         .select(
             "seq",
             "host",
@@ -123,12 +125,6 @@ def drain_by_power_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _discharge_steps(readings: DataFrame) -> Timeline:
-    """The readings taken on battery. One is ``unbroken`` if it closely follows another such reading."""
-    states = readings.select(*SERIES, *EVENT_ORDER, "value", F.col("state").eqNullSafe("discharging").alias("draining"))
-    return (
-        Timeline.of(states, SERIES, EVENT_ORDER)
-        .with_previous("ts", "value", "draining")
-        .where("draining")
-        .with_columns(unbroken=F.col("previous.draining") & within("previous.ts", "ts", MAX_GAP_S))
-    )
+def _draining() -> Column:
+    """True for a reading taken on battery, else null."""
+    return F.when(F.col("state") == "discharging", True).alias("draining")

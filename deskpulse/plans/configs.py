@@ -71,11 +71,8 @@ def binding_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     entry = F.struct(F.col("key_combo").alias("key"), F.col("action").alias("value"))
     bound = _effective_bindings(files).groupBy("file_id").agg(F.collect_list(entry).alias("bindings"))
     keymaps = files.select(*REVISION).join(bound, "file_id", "left")
-    compared = (
-        Timeline.of(materialize(keymaps.withColumn("bindings", F.coalesce("bindings", F.array()))), ["host"], configs.REVISION_ORDER)
-        .with_previous("bindings")
-        .rows
-    )
+    keymaps = materialize(keymaps.withColumn("bindings", F.coalesce("bindings", F.array())))
+    compared = Timeline.with_previous(keymaps, ["host"], configs.REVISION_ORDER, "bindings").rows
     return diff_entries(compared, REVISION, F.col("previous.bindings"), F.col("bindings")).select(
         "file_id",
         F.col("key").alias("key_combo"),

@@ -7,6 +7,7 @@ from deskpulse.functions.display import PERCENT
 from deskpulse.functions.lookups import lookup
 from deskpulse.functions.scales import volume_band
 from deskpulse.operators.choices import preference_order, supported_options
+from deskpulse.operators.runs import summarize_runs
 from deskpulse.operators.saturation import capped_running_total
 from deskpulse.operators.selection import newest
 from deskpulse.operators.timeline import Timeline, nearest, total
@@ -34,23 +35,11 @@ def vpn_status(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def vpn_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell in which a host's VPN was down after having been up, and when it came back, if it did."""
     answered = read_table(spark, data_dir, "captures").where(F.col("payload").isNotNull())
-    states = devices.vpn_states(answered).withColumn("up", F.col("state").isin(*devices.VPN_UP_STATES))
-    spells = (
-        Timeline.of(states, ["host"], EVENT_ORDER)
-        .with_previous("up")
-        .with_next("up", "ts")
-        .where(~F.col("up"))
-        .through(first_seq=nearest(F.when(F.col("previous.up"), F.col("seq"))))
-    )
-    return (
-        spells.rows.where(F.col("first_seq").isNotNull())
-        .groupBy("first_seq", "host")
-        .agg(
-            F.min("ts").alias("started_at"),
-            F.max(F.when(F.col("next.up"), F.col("next.ts"))).alias("restored_at"),
-            F.count("*").alias("n_captures"),
-            F.count_if(F.col("state") == "error").alias("n_errors"),
-        )
+    state = F.col("state")
+    states = devices.vpn_states(answered).withColumn("down", F.when(~state.isin(*devices.VPN_UP_STATES), True))
+    spells = summarize_runs(states, ["host"], "down", n_captures=F.count("seq"), n_errors=F.count_if(state == "error"))
+    return spells.where(F.col("preceded_at").isNotNull()).select(
+        "first_seq", "host", "started_at", F.col("followed_at").alias("restored_at"), "n_captures", "n_errors"
     )
 
 

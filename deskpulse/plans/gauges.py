@@ -50,8 +50,7 @@ def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = read_table(spark, data_dir, "readings").where(F.col("metric").isin(*STEADY_CADENCES))
     gap_us, cadence_us = micros_between("previous.ts", "ts"), cadence_s(STEADY_CADENCES) * MICROS
     return (
-        Timeline.of(polls.select(*SERIES, *EVENT_ORDER), SERIES, EVENT_ORDER)
-        .with_previous("ts")
+        Timeline.with_previous(polls.select(*SERIES, *EVENT_ORDER), SERIES, EVENT_ORDER)
         .rows.where(gap_us > STALE_AFTER_POLLS * cadence_us)
         .select(
             "seq",
@@ -74,8 +73,7 @@ def time_in_band(spark: SparkSession, data_dir: str) -> DataFrame:
     today, tomorrow = utc_day("ts"), F.date_add(utc_day("ts"), 1)
     today_us = F.least(held_us, micros_between("ts", midnight(tomorrow)))
     per_band = (
-        Timeline.of(banded, ["host"], EVENT_ORDER)
-        .with_next("ts")
+        Timeline.with_next(banded, ["host"], EVENT_ORDER)
         .rows.where(F.col("next").isNotNull())
         .select("host", "band", F.stack(F.lit(2), today, today_us, tomorrow, held_us - today_us).alias("day", "us"))
         .where(F.col("us") > 0)

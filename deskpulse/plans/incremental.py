@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from deskpulse.functions.times import HOUR, floor_time, midnight, utc_day
 from deskpulse.operators.episodes import SERIES
 from deskpulse.operators.rates import COUNTERS, INTERFACE, complete_samples, counter_steps
+from deskpulse.operators.runs import summarize_runs
 from deskpulse.operators.selection import newest
-from deskpulse.operators.timeline import Timeline
 from deskpulse.parsers.captures import of_source
 from deskpulse.parsers.devices import SINGLE_VALUE_SOURCES, single_values
 from deskpulse.sources.schemas import EVENT_ORDER
@@ -139,7 +139,7 @@ def traffic_ledger(
     recounted = F.col("day") >= F.col("since")
 
     for version, _, delivery in _pending(counters, ledger, through):
-        samples.commit(version, delivery.distinct().withColumn("day", utc_day("ts")))
+        samples.commit(version, delivery.withColumn("day", utc_day("ts")))
         first_day = min(samples.days_of(version))
         touched = _first_touched(samples.read_version(version), INTERFACE, "day")
         entries = ledger.read().join(touched, list(INTERFACE), "left")
@@ -233,15 +233,6 @@ def _with_carried_period(replayed: DataFrame, reopened: DataFrame) -> DataFrame:
 
 def _periods(observations: DataFrame) -> DataFrame:
     """One row per run of equal values among weighted observations."""
-    value = F.col("value")
-    runs = (
-        Timeline.of(observations, DEVICE, EVENT_ORDER)
-        .with_previous("value")
-        .with_next("value", "ts")
-        .with_runs(continues=F.col("previous.value") == value)
-    )
-    return runs.rows.groupBy("first_seq", *DEVICE, "value").agg(
-        F.min("ts").alias("valid_from"),
-        F.max(F.when(F.col("next.value") != value, F.col("next.ts"))).alias("valid_to"),
-        F.sum("weight").alias("n_captures"),
-    )
+    runs = summarize_runs(observations, DEVICE, "value", n_captures=F.sum("weight"))
+    periods = runs.withColumnsRenamed({"started_at": "valid_from", "followed_at": "valid_to"})
+    return periods.drop("ended_at", "preceded_at")

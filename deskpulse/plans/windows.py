@@ -16,6 +16,7 @@ from deskpulse.parsers.layouts import (
     SNAPSHOT,
     SNAPSHOT_ORDER,
     application,
+    current_layouts,
     distinct_snapshots,
     each_window,
     is_valid,
@@ -114,9 +115,7 @@ def match_rules(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def misplaced_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows in each host's current layout that aren't on the workspace their first assignment rule names."""
-    trees = read_table(spark, data_dir, "window_trees").select(*SNAPSHOT, "payload")
-    layouts = with_windows(trees, *RULE_FIELDS.values(), visible_only=True).where(is_valid())
-    windows = each_window(newest(layouts, ["host"], SNAPSHOT_ORDER))
+    windows = each_window(current_layouts(read_table(spark, data_dir, "window_trees"), *RULE_FIELDS.values()))
     assignments = read_table(spark, data_dir, "window_rules").where(F.col("action").startswith(ASSIGNMENT))
     matches = rules.match_rules(windows, assignments, RULE_FIELDS).select(
         *"tree_id path host window_id rule_id workspace".split(),
@@ -137,11 +136,8 @@ def window_changes(spark: SparkSession, data_dir: str, *, max_gap_s: int = 1800)
     snapshots = materialize(
         layouts.withColumn("ids", F.col("windows.window_id")).select(*SNAPSHOT, placements.alias("placements"))
     )
-    compared = (
-        Timeline.of(snapshots, ["host"], SNAPSHOT_ORDER)
-        .with_previous("ts", "placements")
-        .rows.where(within("previous.ts", "ts", max_gap_s))
-    )
+    successive = Timeline.with_previous(snapshots, ["host"], SNAPSHOT_ORDER, "placements").rows
+    compared = successive.where(within("previous.ts", "ts", max_gap_s))
     return diff_entries(compared, SNAPSHOT, F.col("previous.placements"), F.col("placements")).select(
         "tree_id",
         F.col("key").alias("window_id"),
@@ -163,8 +159,7 @@ def app_focus_time(spark: SparkSession, data_dir: str, *, longest_s: int = 300)
     focus = materialize(layouts.where(is_valid()).select(*SNAPSHOT, app.alias("app")))
     lasted_us = F.least(F.coalesce(micros_between("ts", "next.ts"), F.lit(0)), F.lit(longest_s * MICROS))
     return (
-        Timeline.of(focus, ["host"], SNAPSHOT_ORDER)
-        .with_next("ts")
+        Timeline.with_next(focus, ["host"], SNAPSHOT_ORDER)
         .rows.where(F.col("app").isNotNull())
         .groupBy(utc_day("ts").alias("day"), "app")
         .agg(

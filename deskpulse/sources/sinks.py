@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from deskpulse.functions.times import utc_day
 from deskpulse.sources.schemas import as_struct
-from deskpulse.sources.storage import Folder, job_folder, materialize
+from deskpulse.sources.storage import Folder, cached, job_folder
 
 # Spark's default JSON time format stops at milliseconds and follows the session's zone.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -39,14 +39,17 @@ class AppendTable:
     partition_by: Sequence[str] = ("day",)
     file_format: str = "parquet"
 
-    def add(self, rows: DataFrame) -> None:
-        """Store those of the rows, which must be free of copies, that the table lacks."""
-        if self._has_rows():
-            rows = materialize(rows)
+    def add(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Store those of the rows, which must be free of copies, that the table lacks.
+
+        Rows are regrouped by partition to avoid small files, unless they are ``clustered`` so already.
+        """
+        if not self._has_rows():
+            self._append(rows, clustered)
+            return
+        with cached(rows):
             stored = self.read().where(F.col("day").isin(days_in(rows)) | F.col("day").isNull())
-            rows = rows.join(stored.select(*self.key), list(self.key), "left_anti")
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        writer.save(self.folder.path, self.file_format, mode="append", **self._options())
+            self._append(rows.join(stored.select(*self.key), list(self.key), "left_anti"), clustered=False)
 
     def read(self) -> DataFrame:
         """Every stored row."""
@@ -61,14 +64,19 @@ class AppendTable:
     def pin_options(self, options: Mapping[str, object]) -> None:
         """Record the options that rows are computed with, and refuse to mix in rows made with others."""
         mark = _OPTIONS_MARK + urlencode(sorted(options.items())).replace("=", "~")
-        earlier = [name for name in self.folder.names() if name.startswith(_OPTIONS_MARK)]
+        earlier = self.folder.names(f"{_OPTIONS_MARK}*")
         if earlier and earlier != [mark]:
             used = earlier[0].removeprefix(_OPTIONS_MARK).replace("~", "=").replace("&", ", ")
             raise ValueError(f"{self.folder.path} was written with {used}; choose another output folder")
         (self.folder / mark).create()
 
+    def _append(self, rows: DataFrame, clustered: bool) -> None:
+        rows = rows.select(*as_struct(self.schema).names)
+        writer = (rows if clustered else rows.hint("rebalance", *self.partition_by)).write
+        writer.save(self.folder.path, self.file_format, "append", list(self.partition_by), **self._options())
+
     def _has_rows(self) -> bool:
-        return any(name.startswith(f"{self.partition_by[0]}=") for name in self.folder.names())
+        return bool(self.folder.names(f"{self.partition_by[0]}=*"))
 
     def _options(self) -> Mapping[str, str]:
         return JSON_OPTIONS if self.file_format == "json" else {}

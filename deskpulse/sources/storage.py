@@ -36,15 +36,19 @@ class Folder:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def names(self) -> list[str]:
-        """The sorted names of what the folder holds; none if it doesn't exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of what the folder holds, as far as they match a glob; none if it doesn't exist."""
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        matching = file_system.listStatus(path, self._hadoop("GlobFilter")(pattern))
+        return sorted(status.getPath().getName() for status in matching)
+
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._hadoop("Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 

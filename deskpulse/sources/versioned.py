@@ -4,9 +4,10 @@ Plain Parquet can't be changed in place without a moment at which readers see ha
 each change is written to a new numbered folder, which counts only once it is marked complete.
 A job that stops leaves the previous state readable, and repeating a number changes nothing,
 which makes daily batches and micro-batches safe to replay. One job may write at a time.
+
+Nothing is ever deleted here. ``superseded`` lists the folders that housekeeping may remove.
 """
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -18,10 +19,9 @@ from pyspark.sql.types import StructType
 
 from deskpulse.sources.schemas import as_struct
 from deskpulse.sources.sinks import days_in
-from deskpulse.sources.storage import Folder, materialize
+from deskpulse.sources.storage import Folder, cached
 
 _COMPLETE = "_complete"
-_VERSION = re.compile(r"version=(\d+)-\w+")
 
 
 class Versions:
@@ -29,21 +29,20 @@ class Versions:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._known_complete: set[str] = set()
 
     def complete(self, before: int | None = None) -> dict[int, Folder]:
         """The complete versions in rising order, optionally only those below a number."""
-        found = {}
-        for name in self.folder.names():
-            match = _VERSION.fullmatch(name)
-            if match and (name in self._known_complete or (self.folder / name / _COMPLETE).exists()):
-                self._known_complete.add(name)
-                found[int(match[1])] = self.folder / name
+        found = self._matching("*")
         return {number: found[number] for number in sorted(found) if before is None or number < before}
 
+    def find(self, number: int) -> Folder | None:
+        """The folder of a version, if it is complete."""
+        return self._matching(f"{number:010d}").get(number)
+
     def newest(self, before: int | None = None) -> Folder | None:
-        """The folder of the highest complete version, if there is one."""
-        return next(reversed(self.complete(before).values()), None)
+        """The folder of the highest complete version, optionally below a number, if there is one."""
+        preceding = self.find(before - 1) if before else None
+        return preceding or next(reversed(self.complete(before).values()), None)
 
     def next_number(self) -> int:
         """The number after the highest complete one."""
@@ -56,39 +55,53 @@ class Versions:
         yield attempt
         (attempt / _COMPLETE).create()
 
+    def _matching(self, number_pattern: str) -> dict[int, Folder]:
+        return {
+            int(name.removeprefix("version=").partition("-")[0]): self.folder / name
+            for name in self.folder.names(f"version={number_pattern}-*")
+            if (self.folder / name / _COMPLETE).exists()
+        }
+
 
 class VersionedTable:
-    """Parquet rows in numbered versions. Subclasses say how the versions add up to a table."""
+    """Parquet rows in numbered versions. Subclasses say how the versions add up to a table.
+
+    Writers declare a schema. Readers may leave it out, as long as the table has rows.
+    """
 
     partition_by: Sequence[str] = ()
 
-    def __init__(self, folder: Folder, schema: StructType | str):
+    def __init__(self, folder: Folder, schema: StructType | str | None = None):
         self.folder = folder
-        self.schema = as_struct(schema)
+        self.schema = schema and as_struct(schema)
         self.versions = Versions(folder)
 
     def has(self, number: int) -> bool:
         """Whether that version is complete."""
-        return number in self.versions.complete()
+        return self.versions.find(number) is not None
 
     def commit(self, number: int, rows: DataFrame) -> None:
-        """Store rows as a version, unless it is complete already."""
+        """Store the table's columns of the rows as a version, unless it is complete already."""
         if not self.has(number):
             with self.versions.writing(number) as folder:
                 self._write(rows, folder)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(folder.path)
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        typed.write.partitionBy(*self.partition_by).parquet(folder.path)
 
     def _read(self, folders: Iterable[Folder | None]) -> DataFrame:
         paths = [folder.path for folder in folders if folder]
-        reader = self.folder.spark.read.schema(self.schema)
+        reader = self.folder.spark.read
         if paths and self.partition_by:
             reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        if self.schema is None:
+            return reader.parquet(*paths).drop("version")
+        return reader.schema(self.schema).parquet(*paths).select(*self.schema.names)
+
+    def _past_replay(self) -> list[Folder]:
+        """All versions but the newest and the one that a replay of the newest would start from."""
+        return list(self.versions.complete().values())[:-2]
 
 
 class LogTable(VersionedTable):
@@ -100,7 +113,7 @@ class LogTable(VersionedTable):
 
     def read_version(self, number: int) -> DataFrame:
         """The rows that one version added."""
-        return self._read([self.versions.complete()[number]])
+        return self._read([self.versions.find(number)])
 
 
 class DailyLogTable(LogTable):
@@ -110,12 +123,12 @@ class DailyLogTable(LogTable):
 
     def days_of(self, number: int) -> list[date]:
         """The days that one version added rows to."""
-        return list(_day_folders(self.versions.complete()[number]))
+        return list(_day_folders(self.versions.find(number)))
 
     def read(self, since: date = date.min, before: int | None = None) -> DataFrame:
         """The rows of all versions, or only those from a day on, or only those added before a version."""
-        versions = self.versions.complete(before).values()
-        return self._read(path for version in versions for day, path in _day_folders(version).items() if day >= since)
+        listings = map(_day_folders, self.versions.complete(before).values())
+        return self._read(folder for listing in listings for day, folder in listing.items() if day >= since)
 
 
 class SnapshotTable(VersionedTable):
@@ -125,6 +138,10 @@ class SnapshotTable(VersionedTable):
         """The current rows, or the rows as they stood before a version."""
         return self._read([self.versions.newest(before)])
 
+    def superseded(self) -> list[str]:
+        """The folders that no job will read again."""
+        return [version.path for version in self._past_replay()]
+
 
 class DailyTable(VersionedTable):
     """A table partitioned by its ``day`` column. Each version replaces some days and leaves the rest."""
@@ -141,13 +158,21 @@ class DailyTable(VersionedTable):
 
     def days(self) -> dict[date, Folder]:
         """The folder that holds each day's current rows."""
-        versions = self.versions.complete().values()
-        return {day: folder for version in versions for day, folder in _day_folders(version).items()}
+        return dict(self._all_days())
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The current rows, optionally of some days only."""
         stored = self.days()
-        return self._read(stored.values() if days is None else (stored.get(day) for day in days))
+        return self._read(stored.values() if days is None else map(stored.get, days))
+
+    def superseded(self) -> list[str]:
+        """The folders that no job will read again."""
+        written = self._all_days()
+        current = dict(written)
+        return [folder.path for day, folder in written if folder is not current[day]]
+
+    def _all_days(self) -> list[tuple[date, Folder]]:
+        return [entry for version in self.versions.complete().values() for entry in _day_folders(version).items()]
 
 
 class SettlingTable(VersionedTable):
@@ -161,38 +186,34 @@ class SettlingTable(VersionedTable):
 
     def unsettled(self, before: int) -> DataFrame:
         """The rows that were still open before a version."""
-        return self._read([self._part(self.versions.newest(before), "false")]).drop("settled")
+        return self._read(self._parts([self.versions.newest(before)], settled=False)).drop("settled")
 
     def read(self) -> DataFrame:
         """All settled rows, and the current state of the others."""
-        settled = [self._part(version, "true") for version in self.versions.complete().values()]
-        return self._read([*settled, self._part(self.versions.newest(), "false")]).drop("settled")
-
-    @staticmethod
-    def _part(version: Folder | None, settled: str) -> Folder | None:
-        part = version and version / f"settled={settled}"
-        return part if part and part.exists() else None
+        versions = list(self.versions.complete().values())
+        parts = self._parts(versions, settled=True) + self._parts(versions[-1:], settled=False)
+        return self._read(parts).drop("settled")
 
+    def superseded(self) -> list[str]:
+        """The folders that no job will read again."""
+        return [part.path for part in self._parts(self._past_replay(), settled=False)]
 
-def _day_folders(version: Folder) -> dict[date, Folder]:
-    names = (name for name in version.names() if name.startswith("day="))
-    return {date.fromisoformat(name.removeprefix("day=")): version / name for name in names}
-
-
-def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The rows that only one of two tables without repeated rows has."""
-    both = left.unionByName(right)
-    return both.groupBy(*left.columns).agg(F.count("*").alias("_n")).where("_n = 1").drop("_n")
+    @staticmethod
+    def _parts(versions: Iterable[Folder | None], settled: bool) -> list[Folder]:
+        parts = (version / f"settled={str(settled).lower()}" for version in versions if version)
+        return [part for part in parts if part.exists()]
 
 
 def publish(rows: DataFrame, folder: Folder) -> DataFrame:
     """Replace a snapshot table with these rows, unless it holds just them already; return the table."""
     table = SnapshotTable(folder, rows.schema)
     number = table.versions.next_number()
-    if number > 0:
-        rows = materialize(rows)
-    if number == 0 or not differing_rows(rows, table.read()).isEmpty():
+    if number == 0:
         table.commit(number, rows)
+    else:
+        with cached(rows):
+            if not _differing_rows(rows, table.read()).isEmpty():
+                table.commit(number, rows)
     return table.read()
 
 
@@ -204,9 +225,19 @@ def publish_days(rows: DataFrame, folder: Folder) -> DataFrame:
     table = DailyTable(folder, rows.schema)
     number = table.versions.next_number()
     if number == 0:
-        table.commit(number, rows)
+        table.commit(number, rows.hint("rebalance", "day"))
     else:
-        rows = materialize(rows)
-        if changed := days_in(differing_rows(rows, table.read(days_in(rows)))):
-            table.commit(number, rows.where(F.col("day").isin(changed)))
+        with cached(rows):
+            if changed := days_in(_differing_rows(rows, table.read(days_in(rows)))):
+                table.commit(number, rows.where(F.col("day").isin(changed)).hint("rebalance", "day"))
     return table.read()
+
+
+def _day_folders(version: Folder) -> dict[date, Folder]:
+    return {date.fromisoformat(name.removeprefix("day=")): version / name for name in version.names("day=*")}
+
+
+def _differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows that one table has more often than the other."""
+    both = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))
+    return both.groupBy(*left.columns).agg(F.sum("_side").alias("_side")).where("_side != 0").drop("_side")

@@ -5,9 +5,7 @@ in their table at once and are corrected until that bound has passed, so the las
 stream aren't held back.
 """
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.metrics import CADENCES
@@ -20,14 +18,15 @@ from deskpulse.operators.selection import newest
 from deskpulse.operators.spans import trailing
 from deskpulse.operators.timeline import greatest, total
 from deskpulse.sources.schemas import MESSAGE
-from deskpulse.sources.storage import cached, job_folder
+from deskpulse.sources.storage import job_folder
 from deskpulse.sources.tables import finite_readings, read_table, stream_table
 from deskpulse.sources.versioned import SettlingTable, SnapshotTable
-from deskpulse.streaming.runner import WATERMARK_DELAY_S, is_timely, run, timely
+from deskpulse.streaming.runner import is_timely, run, timely
+from deskpulse.streaming.settling import is_behind, settling_sink, watermark_of
 
 RESAMPLED_SCHEMA = "host bigint, metric string, window_start timestamp, seq bigint, value double, settled boolean"
 SITE_LOAD_SCHEMA = (
-    "site string, window_start timestamp, n_readings bigint, n_critical bigint, mean_pct double, "
+    "site string, window_start timestamp, n_readings bigint, n_critical bigint, sum_pct double, "
     "max_pct double, settled boolean"
 )
 SESSIONS_SCHEMA = "host bigint, started_at timestamp, ended_at timestamp, n_readings bigint, settled boolean"
@@ -51,14 +50,19 @@ def resample_last_stream(
     """Keep the last value of every polling interval in the table ``windows``, and untimely readings in ``set_aside``."""
     folder = job_folder(spark, output_dir, "resample_last_stream")
     windows = SettlingTable(folder / "windows", RESAMPLED_SCHEMA)
+
+    def upsert(open_windows: DataFrame, updates: DataFrame) -> DataFrame:
+        both = open_windows.unionByName(updates.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        return newest(both, ["host", "metric", "window_start"], ["is_new"])
+
     readings = stream_table(spark, data_dir, "readings", files_per_batch)
-    updates = resample_last(timely(readings, *MESSAGE, "metric", "value"))
-    sink = _window_sink(windows, ["host", "metric"], width_s=max(CADENCES.values()))
+    updates = resample_last(timely(readings, *MESSAGE, "metric", "value")).writeStream.outputMode("update")
+    untimely = readings.where(~is_timely()).writeStream.format("parquet")
     run(
         folder,
         poll_s,
-        windows=updates.writeStream.outputMode("update").foreachBatch(sink),
-        set_aside=readings.where(~is_timely()).writeStream.format("parquet").option("path", (folder / "set_aside").path),
+        windows=updates.foreachBatch(settling_sink(windows, upsert, "window_start", max(CADENCES.values()))),
+        set_aside=untimely.option("path", (folder / "set_aside").path),
     )
     return windows.read()
 
@@ -71,26 +75,34 @@ def site_load_stream(
     files_per_batch: int | None = None,
     poll_s: float | None = None,
 ) -> DataFrame:
-    """Keep each site's processor load over five minutes, for every minute, in the table ``windows``."""
+    """Keep each site's processor load over five minutes, for every minute, in the table ``windows``.
+
+    A micro-batch is reduced per host and minute before it meets the inventory, so a busy host
+    doesn't skew that join and only those sums are spread over the sliding windows.
+    """
     folder = job_folder(spark, output_dir, "site_load_stream")
     windows = SettlingTable(folder / "windows", SITE_LOAD_SCHEMA)
-    cpu = finite_readings(stream_table(spark, data_dir, "readings", files_per_batch), ["cpu"])
-    distinct = timely(cpu, *MESSAGE, "value").dropDuplicates(["seq", "ts"])
-    updates = (
-        with_inventory(distinct, read_table(spark, data_dir, "hosts"), "site")
-        .groupBy("site", F.window("ts", f"{LOAD_WINDOW_S} seconds", f"{LOAD_SLIDE_S} seconds"))
-        .agg(
+    hosts = read_table(spark, data_dir, "hosts")
+
+    def add(open_windows: DataFrame, batch: DataFrame) -> DataFrame:
+        minutes = batch.groupBy("host", floor_time("ts", LOAD_SLIDE_S).alias("minute")).agg(
             F.count("*").alias("n_readings"),
             F.count_if(F.col("value") >= CPU_CRITICAL).alias("n_critical"),
-            F.avg("value").alias("mean_pct"),
+            F.sum("value").alias("sum_pct"),
             F.max("value").alias("max_pct"),
         )
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
-    )
-    sink = _window_sink(windows, ["site"], LOAD_WINDOW_S)
-    run(folder, poll_s, windows=updates.writeStream.outputMode("update").foreachBatch(sink))
-    return windows.read()
+        sliding = F.window("minute", f"{LOAD_WINDOW_S} seconds", f"{LOAD_SLIDE_S} seconds")
+        added = with_inventory(minutes, hosts, "site").withColumn("window_start", sliding.start)
+        sums = (F.sum(name).alias(name) for name in ("n_readings", "n_critical", "sum_pct"))
+        both = open_windows.unionByName(added.select(*open_windows.columns))
+        return both.groupBy("site", "window_start").agg(*sums, F.max("max_pct").alias("max_pct"))
+
+    cpu = finite_readings(stream_table(spark, data_dir, "readings", files_per_batch), ["cpu"])
+    distinct = timely(cpu, *MESSAGE, "value").dropDuplicates(["seq", "ts"])
+    sink = settling_sink(windows, add, "window_start", LOAD_WINDOW_S)
+    run(folder, poll_s, windows=distinct.writeStream.foreachBatch(sink))
+    mean = (F.col("sum_pct") / F.col("n_readings")).alias("mean_pct")
+    return windows.read().select("site", "window_start", "n_readings", "n_critical", mean, "max_pct")
 
 
 def host_sessions_stream(
@@ -121,7 +133,7 @@ def host_sessions_stream(
         )
 
     readings = timely(stream_table(spark, data_dir, "readings", files_per_batch), *MESSAGE).dropDuplicates(["seq", "ts"])
-    sink = _settling_sink(sessions, extend, "ended_at", open_for_s=SESSION_GAP_S)
+    sink = settling_sink(sessions, extend, "ended_at", open_for_s=SESSION_GAP_S)
     run(folder, poll_s, sessions=readings.writeStream.foreachBatch(sink))
     return sessions.read()
 
@@ -146,53 +158,23 @@ def hot_while_idle_stream(
     def correlate(batch: DataFrame, number: int) -> None:
         recent = SnapshotTable(folder / "_recent", batch.schema)
         earlier = recent.read(before=number)
-        with cached(earlier.unionByName(batch)) as pool:
-            was_settled, is_settled = (_is_behind(ts, rows, "ts") for rows in (earlier, pool))
-            hot = pool.where(~is_cpu & ~was_settled).select(*MESSAGE, value.alias("celsius"))
-            loads = trailing(
-                hot, pool.where(is_cpu), ["host"], IDLE_LOOKBACK_S, True, n_cpu=total(F.lit(1)), max_cpu=greatest(value)
-            )
-            findings.commit(number, loads.where(F.col("max_cpu") < CPU_WARNING).withColumn("settled", is_settled))
-            recent.commit(number, pool.where(~_is_behind(plus_seconds(ts, IDLE_LOOKBACK_S), pool, "ts")).distinct())
+        pool = earlier.unionByName(batch)
+        watermark = watermark_of(pool, "ts")
+        hot = pool.where(~is_cpu & ~is_behind(ts, watermark_of(earlier, "ts")))
+        loads = trailing(
+            hot.select(*MESSAGE, value.alias("celsius")),
+            pool.where(is_cpu),
+            ["host"],
+            IDLE_LOOKBACK_S,
+            include_start=True,
+            n_cpu=total(F.lit(1)),
+            max_cpu=greatest(value),
+        )
+        idle = loads.where(F.col("max_cpu") < CPU_WARNING)
+        findings.commit(number, idle.withColumn("settled", is_behind(ts, watermark)))
+        recent.commit(number, pool.where(~is_behind(plus_seconds(ts, IDLE_LOOKBACK_S), watermark)))
 
     readings = finite_readings(stream_table(spark, data_dir, "readings", files_per_batch), ["cpu", "temperature"])
     relevant = readings.where(is_timely() & (is_cpu | (value >= TEMPERATURE_WARNING))).select(*MESSAGE, "metric", "value")
     run(folder, poll_s, findings=relevant.writeStream.foreachBatch(correlate))
     return findings.read()
-
-
-def _is_behind(instant: Column, seen: DataFrame, time: str) -> Column:
-    """Whether no timely reading can still come for an instant, given the latest ``time`` in ``seen``."""
-    latest_us = seen.agg(F.unix_micros(F.max(time))).first()[0]
-    return F.lit(False) if latest_us is None else F.unix_micros(instant) <= latest_us - WATERMARK_DELAY_S * MICROS
-
-
-def _settling_sink(
-    table: SettlingTable, merge: Callable[[DataFrame, DataFrame], DataFrame], time: str, open_for_s: int
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that merges a stateful operator's output into the table's open rows.
-
-    A row settles once ``time`` plus ``open_for_s`` is behind the watermark of the previous
-    micro-batches, which is the one that Spark drops late input by from then on.
-    """
-
-    def store(batch: DataFrame, number: int) -> None:
-        if table.has(number):
-            # A replayed micro-batch must still be read, or the operators before it don't save their state.
-            batch.write.format("noop").mode("append").save()
-            return
-        open_rows = table.unsettled(before=number)
-        settled = _is_behind(plus_seconds(time, open_for_s), open_rows, time)
-        table.commit(number, merge(open_rows, batch).withColumn("settled", settled))
-
-    return store
-
-
-def _window_sink(table: SettlingTable, keys: Sequence[str], width_s: int) -> Callable[[DataFrame, int], None]:
-    """A sink for a windowed aggregation in update mode, whose rows replace the stored ones."""
-
-    def upsert(open_windows: DataFrame, updates: DataFrame) -> DataFrame:
-        both = open_windows.withColumn("is_new", F.lit(False)).unionByName(updates.withColumn("is_new", F.lit(True)))
-        return newest(both, [*keys, "window_start"], ["is_new"])
-
-    return _settling_sink(table, upsert, "window_start", open_for_s=width_s)

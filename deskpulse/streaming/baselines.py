@@ -5,8 +5,7 @@ Keeping the baselines in a table instead lets each micro-batch be handled as a `
 which a busy host is spread over many tasks, and without leaving the JVM.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,47 +13,30 @@ from pyspark.sql import functions as F
 from deskpulse.operators.selection import newest
 from deskpulse.operators.timeline import Timeline, greatest
 from deskpulse.sources.schemas import DELIVERY_ORDER, EVENT_ORDER
-from deskpulse.sources.storage import Folder, cached
-from deskpulse.sources.versioned import LogTable, SnapshotTable
+from deskpulse.sources.storage import Folder
+from deskpulse.sources.versioned import SnapshotTable
 
 
-def against_baselines(rows: DataFrame, baselines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to each distinct row its key's baseline on arrival, as the struct ``previous``, and ``is_late``.
+def against_baselines(batch: DataFrame, number: int, keys: Sequence[str], state: Folder) -> DataFrame:
+    """Add to each distinct row of a micro-batch its key's baseline on arrival, ``previous``, and ``is_late``.
 
-    The baseline is the newest row, by ``ts`` and ``seq``, among those delivered earlier.
-    ``baselines`` has the columns of ``rows`` and holds it for each key as it stood before them. A
-    row is late if it is older than its baseline. A redelivery of the baseline itself is dropped.
+    The baseline is the newest row, by ``ts`` and ``seq``, among those delivered earlier, and a
+    row is late if it is older than that. A redelivery of the baseline itself is dropped.
+
+    The baselines after the micro-batch are stored in ``state`` under its number, and it starts
+    from those of the number before. So replaying it after a crash gives the same rows.
     """
-    remembered = [*EVENT_ORDER, *(name for name in rows.columns if name not in (*keys, "ts", *DELIVERY_ORDER))]
-    merged = baselines.withColumn("_is_new", F.lit(False)).unionByName(rows.withColumn("_is_new", F.lit(True)))
-    compared = Timeline.of(merged, keys, ["_is_new", *DELIVERY_ORDER]).before(previous=greatest(F.struct(*remembered)))
+    baselines = SnapshotTable(state, batch.schema)
+    earlier = baselines.read(before=number).withColumn("_is_new", F.lit(False))
+    merged = earlier.unionByName(batch.withColumn("_is_new", F.lit(True)))
+    baselines.commit(number, newest(merged.drop("_is_new"), keys))
+
+    values = [name for name in batch.columns if name not in (*keys, *EVENT_ORDER, *DELIVERY_ORDER)]
+    row = F.struct(*EVENT_ORDER, *values)
     return (
-        compared.rows.where(F.col("_is_new") & ~F.col("seq").eqNullSafe(F.col("previous.seq")))
-        .withColumn("is_late", (F.col("previous") > F.struct(*remembered)).eqNullSafe(True))
+        Timeline.of(merged, keys, ["_is_new", *DELIVERY_ORDER])
+        .before(previous=greatest(row))
+        .rows.where(F.col("_is_new") & ~F.col("seq").eqNullSafe(F.col("previous.seq")))
+        .withColumn("is_late", (F.col("previous") > row).eqNullSafe(True))
         .drop("_is_new")
     )
-
-
-@dataclass(frozen=True)
-class BaselineSink:
-    """A ``foreachBatch`` function that appends what ``derive`` makes of the rows that are on time.
-
-    Late rows go to ``late_rows`` if that is given. Every table is versioned by micro-batch, and a
-    micro-batch starts from the baselines of the one before. So replaying it after a crash gives
-    the same rows and stores none of them twice.
-    """
-
-    state: Folder
-    keys: Sequence[str]
-    derive: Callable[[DataFrame], DataFrame]
-    results: LogTable
-    late_rows: LogTable | None = None
-
-    def __call__(self, batch: DataFrame, number: int) -> None:
-        baselines = SnapshotTable(self.state, batch.schema)
-        earlier = baselines.read(before=number)
-        with cached(batch), cached(against_baselines(batch, earlier, self.keys)) as compared:
-            self.results.commit(number, self.derive(compared.where(~F.col("is_late"))))
-            if self.late_rows:
-                self.late_rows.commit(number, compared.where("is_late"))
-            baselines.commit(number, newest(earlier.unionByName(batch), self.keys))

@@ -1,6 +1,7 @@
 """Continuous throughput monitors."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskpulse.functions.times import within
 from deskpulse.functions.units import DEFAULT_UNIT, unit_size
@@ -8,10 +9,10 @@ from deskpulse.operators.bandwidth import Meter, host_choices
 from deskpulse.operators.rates import INTERFACE, check_period, complete_samples, with_increases, with_rates
 from deskpulse.parsers.network import default_routes, net_counters
 from deskpulse.sources.schemas import SCHEMAS
-from deskpulse.sources.storage import job_folder, materialize
+from deskpulse.sources.storage import cached, job_folder, materialize
 from deskpulse.sources.tables import read_table, stream_table
 from deskpulse.sources.versioned import LogTable
-from deskpulse.streaming.baselines import BaselineSink
+from deskpulse.streaming.baselines import against_baselines
 from deskpulse.streaming.runner import run
 
 RATES_SCHEMA = "seq bigint, host bigint, iface string, ts timestamp, rx_rate double, tx_rate double, total_rate double"
@@ -43,16 +44,17 @@ def counter_rate_stream(
     unit_bytes = unit_size(unit)
     check_period(period_s)
     folder = job_folder(spark, output_dir, "counter_rate_stream")
-    sink = BaselineSink(
-        folder / "_baselines",
-        INTERFACE,
-        derive=lambda samples: with_rates(with_increases(samples), unit_bytes, period_s),
-        results=LogTable(folder / "rates", RATES_SCHEMA),
-        late_rows=LogTable(folder / "late_samples", SCHEMAS["counters"]),
-    )
+    rates, late = LogTable(folder / "rates", RATES_SCHEMA), LogTable(folder / "late_samples", SCHEMAS["counters"])
+
+    def store(batch: DataFrame, number: int) -> None:
+        with cached(against_baselines(batch, number, INTERFACE, folder / "_baselines")) as compared:
+            steps = with_increases(compared.where(~F.col("is_late")))
+            rates.commit(number, with_rates(steps, unit_bytes, period_s))
+            late.commit(number, compared.where("is_late"))
+
     samples = complete_samples(stream_table(spark, data_dir, "counters", files_per_batch))
-    run(folder, poll_s, rates=samples.writeStream.foreachBatch(sink))
-    return sink.results.read()
+    run(folder, poll_s, rates=samples.writeStream.foreachBatch(store))
+    return rates.read()
 
 
 def bandwidth_status_stream(
@@ -75,12 +77,14 @@ def bandwidth_status_stream(
     choices = materialize(host_choices(routes, read_table(spark, data_dir, "host_settings")))
     meter = Meter(choices, iface, unit, period_s)
     folder = job_folder(spark, output_dir, "bandwidth_status_stream")
-    sink = BaselineSink(
-        folder / "_baselines",
-        INTERFACE,
-        derive=lambda samples: meter.status(with_increases(samples.where(within("previous.ts", "ts", LONGEST_PAUSE_S)))),
-        results=LogTable(folder / "status", BANDWIDTH_SCHEMA),
-    )
+    status = LogTable(folder / "status", BANDWIDTH_SCHEMA)
+
+    def store(batch: DataFrame, number: int) -> None:
+        with cached(meter.samples(batch)) as samples:
+            compared = against_baselines(samples, number, INTERFACE, folder / "_baselines")
+            steps = compared.where(~F.col("is_late") & within("previous.ts", "ts", LONGEST_PAUSE_S))
+            status.commit(number, meter.status(with_increases(steps)))
+
     lines = net_counters(stream_table(spark, data_dir, "captures", files_per_batch), keep=("received_at",))
-    run(folder, poll_s, status=lines.writeStream.foreachBatch(lambda batch, number: sink(meter.samples(batch), number)))
-    return sink.results.read()
+    run(folder, poll_s, status=lines.writeStream.foreachBatch(store))
+    return status.read()

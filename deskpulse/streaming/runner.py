@@ -1,6 +1,9 @@
 """Starting streaming queries, and the rule for rows whose timestamps can't be trusted."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -33,11 +36,27 @@ def run(folder: Folder, poll_s: float | None, **writers: DataStreamWriter) -> No
     trigger = {"processingTime": f"{poll_s} seconds"} if poll_s else {"availableNow": True}
     running = []
     try:
-        for name, writer in writers.items():
-            checkpoint = folder / "_checkpoints" / name
-            running.append(writer.trigger(**trigger).option("checkpointLocation", checkpoint.path).start())
+        with _without_empty_batches(folder.spark):
+            for name, writer in writers.items():
+                checkpoint = folder / "_checkpoints" / name
+                running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint.path))
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in running:
             query.stop()
+
+
+@contextmanager
+def _without_empty_batches(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block run no micro-batch just to advance their watermark.
+
+    No job here holds results back for the watermark, so such a batch would only rewrite open rows.
+    """
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)

@@ -15,7 +15,7 @@ from deskpulse.sources.sinks import AppendTable
 from deskpulse.sources.storage import cached, job_folder
 from deskpulse.sources.tables import finite_readings, stream_table
 from deskpulse.sources.versioned import LogTable, SnapshotTable
-from deskpulse.streaming.baselines import BaselineSink
+from deskpulse.streaming.baselines import against_baselines
 from deskpulse.streaming.runner import run
 
 READINGS_SCHEMA = "seq bigint, host bigint, ts timestamp, metric string, value double, state string, day date"
@@ -90,15 +90,17 @@ def alert_transitions_stream(
 
     Every gauge starts as ``ok``. A reading that arrives after a newer one is old news and is ignored.
     """
+    folder = job_folder(spark, output_dir, "alert_transitions_stream")
+    transitions = LogTable(folder / "transitions", TRANSITIONS_SCHEMA)
+    old, new = F.coalesce("previous.severity", F.lit(OK)), F.col("severity")
 
-    def changes(readings: DataFrame) -> DataFrame:
-        old, new = F.coalesce("previous.severity", F.lit(OK)), F.col("severity")
-        return readings.where(old != new).withColumns({"old_severity": old, "new_severity": new})
+    def store(batch: DataFrame, number: int) -> None:
+        compared = against_baselines(batch, number, SERIES, folder / "_baselines")
+        changes = compared.where(~F.col("is_late") & (old != new))
+        transitions.commit(number, changes.withColumns({"old_severity": old, "new_severity": new}))
 
-    folder = job_folder(spark, output_dir, "alert_transitions_stream")
-    sink = BaselineSink(folder / "_baselines", SERIES, changes, LogTable(folder / "transitions", TRANSITIONS_SCHEMA))
     graded = finite_readings(stream_table(spark, data_dir, "readings", files_per_batch), HEALTH_METRICS).select(
         *SERIES, *DELIVERY_ORDER, "ts", "value", reading_severity().alias("severity")
     )
-    run(folder, poll_s, transitions=graded.writeStream.foreachBatch(sink))
-    return sink.results.read()
+    run(folder, poll_s, transitions=graded.writeStream.foreachBatch(store))
+    return transitions.read()
