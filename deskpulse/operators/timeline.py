@@ -56,7 +56,8 @@ class Timeline:
     """Rows in order within their keys. Start with one of the class methods and take ``rows`` at the end.
 
     Rows that agree in keys and order are taken for copies and count once. Starting a timeline
-    reads the rows once to measure the keys, so materialize rows that are costly to compute.
+    reads the rows once to measure the keys, so materialize rows that are costly to compute or
+    that wouldn't come out the same twice.
     """
 
     frame: DataFrame

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the default INT96, this type has the statistics that time filters skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A slice of a timeline fits in this buffer, which spares it a spillable sorter of its own.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

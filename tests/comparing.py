@@ -1,4 +1,4 @@
-"""Comparing a job's result with its equivalent SQL."""
+"""Looking at results, and comparing them with SQL."""
 
 import math
 from pathlib import Path
@@ -31,6 +31,17 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     assert len(got) == len(wanted)
 
 
+def rows_of(result: DataFrame, columns: str, by: str = "seq") -> list:
+    """Some columns of a result in order: tuples, or plain values for a single column."""
+    rows = result.orderBy(*by.split()).select(*columns.split()).toArrow().to_pylist()
+    return [tuple(row.values()) if len(row) > 1 else row[next(iter(row))] for row in rows]
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The data files anywhere below a folder."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0].removeprefix("large_")) for field in table.schema]
 

@@ -44,14 +44,16 @@ def table_of(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(filled, schema)
 
 
-def land(data_dir: Path, name: str, rows: pa.Table | Iterable[dict]) -> None:
+def land(data_dir: Path, name: str, rows: Iterable[dict]) -> None:
     """Add one more file to an input table, newer than those it has."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"part-{number:04d}.parquet"
-    pq.write_table(rows if isinstance(rows, pa.Table) else table_of(name, rows), path)
-    os.utime(path, (START.timestamp() + number,) * 2)
+    # The file is hidden until it is whole, since a stream may be watching the folder.
+    hidden = folder / "_landing"
+    pq.write_table(table_of(name, rows), hidden)
+    os.utime(hidden, (START.timestamp() + number,) * 2)
+    hidden.rename(folder / f"part-{number:04d}.parquet")
 
 
 def write_tables(data_dir: Path, **tables: Iterable[dict]) -> str:
