@@ -48,12 +48,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _add_flag(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    flag = "--" + option.name.replace("_", "-")
     kind = next(iter(typing.get_args(option.annotation)), option.annotation)
-    required = option.default is option.empty
-    command.add_argument(
-        "--" + option.name.replace("_", "-"),
-        type=date.fromisoformat if kind is date else kind,
-        required=required,
-        default=None if required else option.default,
-        help=None if required or option.default is None else "default: %(default)s",
-    )
+    parse = date.fromisoformat if kind is date else kind
+    if kind is bool:
+        command.add_argument(flag, action="store_true")
+    elif option.default is option.empty:
+        command.add_argument(flag, type=parse, required=True)
+    else:
+        shown = None if option.default is None else "default: %(default)s"
+        command.add_argument(flag, type=parse, default=option.default, help=shown)

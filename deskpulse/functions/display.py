@@ -25,6 +25,7 @@ class Format:
 
 
 PERCENT = Format()
+DECIBELS = Format(decimals=2, suffix="dB")
 FORMATS = {"cpu": Format(width=2), "temperature": Format(decimals=1, suffix="°C")}
 
 # Text colour by severity. Values that are fine keep the bar's own colour.

@@ -18,7 +18,7 @@ MIN_READINGS = 10
 # k-means can settle on a poor split, so the best of several starts is kept.
 STARTS = 3
 
-Point = tuple[float, ...]
+Point = list[float]
 
 
 def host_usage_clusters(
@@ -29,15 +29,13 @@ def host_usage_clusters(
     The centres are stored in the table ``centres``.
     """
     points = materialize(usage_points(read_gauges(spark, data_dir, ["cpu", "memory"])))
-    centres = F.lit([list(centre) for centre in fit_centres(points, clusters)]).cast("array<array<double>>")
-
-    stored = spark.range(1).select(F.posexplode(centres).alias("at", "centre"))
-    coordinates = (F.col("centre")[at].alias(axis) for at, axis in enumerate(AXES))
-    folder = job_folder(spark, output_dir, "host_usage_clusters")
-    publish(stored.select((F.col("at") + 1).alias("cluster_no"), *coordinates), folder / "centres")
-
-    distances = F.transform(centres, lambda centre: sum((F.col(axis) - centre[at]) ** 2 for at, axis in enumerate(AXES)))
-    return points.withColumn("cluster_no", F.array_position(distances, F.array_min(distances)).cast("int"))
+    assigned = _with_nearest(points, fit_centres(points, clusters))
+    means = assigned.groupBy("nearest").agg(F.count("*").alias("n_hosts"), *(F.avg(axis).alias(axis) for axis in AXES))
+    lightest_first = [row.nearest for row in means.orderBy(*AXES).take(clusters)]
+    number = F.array_position(F.lit(lightest_first).cast("array<bigint>"), F.col("nearest"))
+    cluster_no = number.cast("int").alias("cluster_no")
+    publish(means.select(cluster_no, "n_hosts", *AXES), job_folder(spark, output_dir, "host_usage_clusters") / "centres")
+    return assigned.select(*points.columns, cluster_no)
 
 
 def usage_points(readings: DataFrame) -> DataFrame:
@@ -59,14 +57,29 @@ def usage_points(readings: DataFrame) -> DataFrame:
 
 
 def fit_centres(points: DataFrame, clusters: int) -> list[Point]:
-    """The sorted k-means centres. With no more distinct points than clusters, each is its own centre."""
+    """The k-means centres. With no more distinct points than clusters, each is its own centre."""
     if clusters < 2:
         raise ValueError(f"at least two clusters are needed, not {clusters}")
     few = points.select(*AXES).distinct().take(clusters + 1)
     if len(few) <= clusters:
-        return sorted(map(tuple, few))
+        return [list(point) for point in few]
+
     features = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
+    starts = [KMeans(k=clusters, seed=seed, maxIter=100) for seed in range(STARTS)]
     with ThreadPoolExecutor(STARTS) as pool:
-        fits = list(pool.map(lambda seed: KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit(features), range(STARTS)))
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return sorted(tuple(map(float, centre)) for centre in best.clusterCenters())
+        best = min(pool.map(lambda start: start.fit(features), starts), key=lambda fit: fit.summary.trainingCost)
+    centres = [centre.tolist() for centre, size in zip(best.clusterCenters(), best.summary.clusterSizes) if size]
+    # Among many equal points k-means may find too few clusters. The worst-served points start the others.
+    while len(centres) < clusters:
+        centres.append(list(_with_nearest(points, centres).orderBy(F.desc("distance")).select(*AXES).first()))
+    return centres
+
+
+def _with_nearest(points: DataFrame, centres: list[Point]) -> DataFrame:
+    """Add the position of each point's ``nearest`` centre and its squared ``distance`` from that."""
+    distances = F.transform(
+        F.lit(centres).cast("array<array<double>>"),
+        lambda centre: sum((F.col(axis) - centre[at]) ** 2 for at, axis in enumerate(AXES)),
+    )
+    shortest = F.array_min(distances)
+    return points.withColumns({"distance": shortest, "nearest": F.array_position(distances, shortest)})

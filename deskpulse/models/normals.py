@@ -8,6 +8,7 @@ from deskpulse.functions.times import DAY, HOUR, MICROS, seconds_between
 from deskpulse.operators.asof import as_of_join
 from deskpulse.operators.episodes import SERIES
 from deskpulse.operators.inventory import listed_with
+from deskpulse.operators.joins import Dimension
 from deskpulse.operators.medians import histogram, histogram_median
 from deskpulse.sources.schemas import MESSAGE
 from deskpulse.sources.storage import job_folder, materialize
@@ -46,11 +47,13 @@ def reading_anomalies(
         .select(*SERIES, F.col("median").alias("median_value"))
     )
     normal = (*SERIES, "median_value")
-    deviations = histogram(counts.join(medians, list(SERIES)), normal, F.abs(value - median), weight=F.col("n"))
+    centred = Dimension.of(materialize(medians), SERIES).join(counts)
+    deviations = histogram(centred, normal, F.abs(value - median), weight=F.col("n"))
     normals = histogram_median(deviations, normal).select(*normal, F.col("median").alias("mad"))
     score = (value - median) / (MAD_TO_SIGMA * F.greatest("mad", F.lit(1.0)))
     return (
-        gauges.join(normals, list(SERIES))
+        Dimension.of(materialize(normals), SERIES)
+        .join(gauges)
         .select(*gauges.columns, median, "mad", score.alias("score"))
         .where(F.abs("score") > max_score)
         .distinct()

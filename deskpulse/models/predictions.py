@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.severity import TEMPERATURE_WARNING
@@ -29,9 +30,6 @@ HOLDOUT_FROM = date(2025, 3, 31)
 OVERHEAT_HORIZON_S = 300
 OVERHEAT_FEATURES = ("celsius", "previous_c", "usual_c", "hot_share", "hot_recency", "cpu", "usual_cpu")
 
-# The ROC curve is traced through this many steps of risk.
-ROC_STEPS = 10_000
-
 # A rate of seconds per percent is trusted from this many examples; else a coarser one is used.
 MIN_RATE_EXAMPLES = 5
 
@@ -95,16 +93,16 @@ def overheat_examples(readings: DataFrame) -> DataFrame:
 
 def roc_report(scored: DataFrame) -> DataFrame:
     """One row with the numbers of examples and of overheats, and ``roc_auc``, null if an outcome is missing."""
-    steps = scored.groupBy(F.floor(F.col("risk") * ROC_STEPS).alias("step")).agg(
-        F.count_if("overheated").alias("hot"), F.count_if(~F.col("overheated")).alias("cool")
-    )
-    hot, cool = F.col("hot"), F.col("cool")
-    ranked = steps.withColumn("cool_below", F.sum(cool).over(Window.orderBy("step")) - cool / 2)
-    return ranked.agg(
-        F.sum(hot + cool).alias("n_examples"),
-        F.sum(hot).alias("n_overheated"),
-        F.try_divide(F.sum(hot * F.col("cool_below")), F.sum(hot).cast("double") * F.sum(cool)).alias("roc_auc"),
-    )
+    counts = scored.agg(F.count("*").alias("n_examples"), F.count_if("overheated").alias("n_overheated"))
+    n_examples, n_overheated = counts.first()
+    auc = None
+    if 0 < n_overheated < n_examples:
+        auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(_labelled(scored))
+    return counts.withColumn("roc_auc", F.lit(auc).cast("double"))
+
+
+def _labelled(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("label", F.col("overheated").cast("double"))
 
 
 def _with_risk(examples: DataFrame, training: DataFrame, model_folder: Folder) -> DataFrame:
@@ -117,7 +115,7 @@ def _with_risk(examples: DataFrame, training: DataFrame, model_folder: Folder) -
     ]
     versions = Versions(model_folder)
     with versions.writing(versions.next_number()) as folder:
-        Pipeline(stages=stages).fit(training.withColumn("label", F.col("overheated").cast("double"))).save(folder.path)
+        Pipeline(stages=stages).fit(_labelled(training)).save(folder.path)
     scored = PipelineModel.load(versions.newest().path).transform(examples)
     return scored.withColumn("risk", vector_to_array("probability")[1])
 

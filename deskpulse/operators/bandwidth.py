@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from deskpulse.functions.display import rates_text
 from deskpulse.functions.units import DEFAULT_UNIT, unit_size, unit_size_of
 from deskpulse.operators.interfaces import chosen_interfaces
+from deskpulse.operators.joins import Dimension
 from deskpulse.operators.rates import COUNTERS, check_period, with_rates
 from deskpulse.operators.settings import SETTINGS, winning_overrides
 from deskpulse.sources.schemas import MESSAGE
+from deskpulse.sources.storage import materialize
 
 
-def host_choices(routes: DataFrame, overrides: DataFrame) -> DataFrame:
-    """``own_iface`` and ``own_unit`` of the hosts that have either."""
+def host_choices(routes: DataFrame, overrides: DataFrame) -> Dimension:
+    """``own_iface`` and ``own_unit`` of the hosts that have either, as they stand now."""
     ifaces = chosen_interfaces(routes, overrides).select("host", F.col("iface").alias("own_iface"))
     units = winning_overrides(overrides, {"unit": SETTINGS["unit"]})
-    return ifaces.join(units.select("host", F.col("value").alias("own_unit")), "host", "full")
+    choices = ifaces.join(units.select("host", F.col("value").alias("own_unit")), "host", "full")
+    return Dimension.of(materialize(choices), ["host"])
 
 
 @dataclass(frozen=True)
@@ -27,7 +30,7 @@ class Meter:
     Rates are per second of elapsed time, or of the nominal ``period_s`` if there is one.
     """
 
-    choices: DataFrame
+    choices: Dimension
     iface: str | None = None
     unit: str | None = None
     period_s: float | None = None
@@ -70,7 +73,7 @@ class Meter:
         )
 
     def _with_setup(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.choices, "host", "left").select(
+        return self.choices.join(rows, "left").select(
             *rows.columns,
             F.coalesce(F.lit(self.iface or None), "own_iface").alias("metered"),
             F.coalesce(F.lit(self.unit or None), "own_unit", F.lit(DEFAULT_UNIT)).alias("unit"),

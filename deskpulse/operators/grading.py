@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.display import COLORS, FORMATS, Format, reading_text
 from deskpulse.functions.numbers import finite_or_null, is_finite
 from deskpulse.functions.severity import POLICIES, Policy, reading_severity, reading_urgency
+from deskpulse.operators.joins import Dimension
 from deskpulse.sources.schemas import MESSAGE
 from deskpulse.sources.tables import finite_readings
 
@@ -58,7 +59,8 @@ def band_lookup(readings: DataFrame, bands: DataFrame) -> DataFrame:
     # Each scale gets a row without a band that every reading joins, so that none goes missing.
     ranges = bands.unionByName(bands.select("metric", "scale_name").distinct(), allowMissingColumns=True)
     return (
-        readings.join(ranges, "metric")
+        Dimension.of(ranges, ["metric"])
+        .join(readings.select(*MESSAGE, "metric", "value", "state"))
         .where(F.col("band").isNull() | (is_finite(F.col("value")) & above & below))
         .groupBy("seq", "scale_name", "host", "ts", "metric")
         .agg(F.min("band").alias("band"))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.operators.joins import Dimension
 from deskpulse.operators.selection import first_match
 from deskpulse.operators.settings import Setting, winning_overrides
 from deskpulse.sources.schemas import EVENT_ORDER
+from deskpulse.sources.storage import materialize
 
 INTERFACE_SETTING = {"iface": Setting(default=None, unset=("",))}
 
@@ -26,6 +28,5 @@ def chosen_interfaces(routes: DataFrame, overrides: DataFrame) -> DataFrame:
 
 def primary_interface(counters: DataFrame, routes: DataFrame, overrides: DataFrame) -> DataFrame:
     """The samples of each host's chosen interface, with ``chosen_by``. There is no second choice."""
-    return counters.join(chosen_interfaces(routes, overrides), ["host", "iface"]).select(
-        *counters.columns, "chosen_by"
-    )
+    chosen = Dimension.of(materialize(chosen_interfaces(routes, overrides)), ["host", "iface"])
+    return chosen.join(counters).select(*counters.columns, "chosen_by")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.operators.joins import Dimension
 from deskpulse.operators.timeline import Timeline, total
 from deskpulse.sources.storage import materialize
 
@@ -20,11 +21,11 @@ def histogram_median(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     A value is in the middle if neither side of it holds more than half of all values. One or
     two values are, and the median is their mean.
     """
-    totals = counts.groupBy(*keys).agg(F.sum("n").alias("n_values"))
+    totals = Dimension.of(counts.groupBy(*keys).agg(F.sum("n").alias("n_values")), keys)
     ranked = Timeline.of(counts, keys, ["value"]).through(reached=total(F.col("n"))).rows
     below, above = F.col("reached") - F.col("n"), F.col("n_values") - F.col("reached")
     return (
-        ranked.join(totals, list(keys))
+        totals.join(ranked)
         .where(F.greatest(below, above) * 2 <= F.col("n_values"))
         .groupBy(*keys, "n_values")
         .agg(F.avg("value").alias("median"))

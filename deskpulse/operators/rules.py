@@ -6,7 +6,6 @@ more than one page of rules is ever held outside Spark.
 """
 
 import operator
-import re
 from collections.abc import Iterator, Mapping
 from functools import reduce
 
@@ -14,13 +13,12 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.lookups import lookup
+from deskpulse.functions.patterns import for_java, if_compiles
 from deskpulse.sources.storage import materialize
 
 RULES_PER_PAGE = 200
 
-# Perl's names for character classes inside brackets, and Java's.
-_POSIX_CLASS = re.compile(r"\[:(alnum|alpha|blank|cntrl|digit|graph|lower|print|punct|space|upper|xdigit):\]")
-
 
 def match_rules(
     rows: DataFrame, rules: DataFrame, fields: Mapping[str, str], page_size: int = RULES_PER_PAGE
@@ -31,7 +29,9 @@ def match_rules(
     patterns must be found somewhere in their value. A null pattern always holds, a null value
     satisfies no other, and a rule with an invalid pattern matches nothing.
     """
-    pages = _pages(rules, page_size)
+    compiled = rules.withColumns({name: for_java(name) for name in fields})
+    usable = compiled.where(~reduce(operator.or_, (_is_invalid(F.col(name)) for name in fields)))
+    pages = _pages(usable, page_size)
     first = next(pages)
     if len(first) < page_size:
         return _tag(rows, first, fields)
@@ -44,17 +44,18 @@ def match_rules(
 
 def invalid_rules(rules: DataFrame, fields: Mapping[str, str], page_size: int = RULES_PER_PAGE) -> DataFrame:
     """One row per pattern that doesn't compile: ``rule_id``, ``field``, ``pattern`` and ``problem``."""
-    spark = rules.sparkSession
-    patterns = rules.unpivot("rule_id", list(fields), "field", "pattern")
+    patterns = rules.unpivot("rule_id", list(fields), "field", "pattern").withColumn("java", for_java("pattern"))
+    invalid = patterns.where(_is_invalid(F.col("java")))
     reports = []
-    for page in _pages(rules, page_size):
-        texts = {rule[name] for rule in page for name in fields} - {None}
-        problems = {text: problem for text in texts if (problem := _problem(spark, text))}
-        known = F.create_map(*(F.lit(part) for entry in problems.items() for part in entry))
-        problem = F.try_element_at(known.cast("map<string, string>"), "pattern")
-        on_page = patterns.where(F.col("rule_id").isin([rule.rule_id for rule in page]))
-        reports.append(on_page.withColumn("problem", problem).where(F.col("problem").isNotNull()))
-    return reduce(DataFrame.unionByName, reports)
+    for page in _pages(invalid.groupBy("rule_id").agg(F.collect_set("java").alias("texts")), page_size):
+        problems = {text: _problem(rules.sparkSession, text) for rule in page for text in rule.texts}
+        on_page = invalid.where(F.col("rule_id").isin([rule.rule_id for rule in page]))
+        reports.append(on_page.withColumn("problem", lookup(F.col("java"), problems).cast("string")))
+    return reduce(DataFrame.unionByName, reports).drop("java")
+
+
+def _is_invalid(java_pattern: Column) -> Column:
+    return java_pattern.isNotNull() & if_compiles(java_pattern).isNull()
 
 
 def _pages(rules: DataFrame, page_size: int) -> Iterator[list[Row]]:
@@ -70,11 +71,7 @@ def _pages(rules: DataFrame, page_size: int) -> Iterator[list[Row]]:
 
 def _tag(rows: DataFrame, page: list[Row], fields: Mapping[str, str]) -> DataFrame:
     def tag_if_matched(rule: Row) -> Column:
-        tests = (
-            F.lit(False) if _problem(rows.sparkSession, rule[name]) else F.col(column).rlike(_java(rule[name]))
-            for name, column in fields.items()
-            if rule[name] is not None
-        )
+        tests = (F.col(column).rlike(rule[name]) for name, column in fields.items() if rule[name] is not None)
         tag = F.struct(F.lit(rule.rule_id).cast("bigint").alias("rule_id"), F.lit(rule.action).alias("action"))
         return F.when(reduce(operator.and_, tests, F.lit(True)), tag)
 
@@ -82,16 +79,10 @@ def _tag(rows: DataFrame, page: list[Row], fields: Mapping[str, str]) -> DataFra
     return rows.select("*", F.inline_outer(F.array_compact(tags))).where(F.col("rule_id").isNotNull())
 
 
-def _java(pattern: str) -> str:
-    """A Perl-style pattern for Java's engine, which otherwise also ends lines at CR and other marks."""
-    classes = _POSIX_CLASS.sub(lambda name: rf"\p{{{name[1].title().replace('Xd', 'XD')}}}", pattern)
-    return "(?d)" + classes
-
-
 def _problem(spark: SparkSession, pattern: str) -> str | None:
     """Why the engine that will run the pattern can't compile it; None if it can."""
     try:
-        spark._jvm.java.util.regex.Pattern.compile(_java(pattern))
+        spark._jvm.java.util.regex.Pattern.compile(pattern)
     except IllegalArgumentException as error:
         return str(error).splitlines()[0].partition(" near index")[0]
     return None

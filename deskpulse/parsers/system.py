@@ -1,5 +1,7 @@
 """Processor, memory, disk and temperature probes."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +33,16 @@ def cpu_usage(captures: DataFrame) -> DataFrame:
     )
 
 
-def disk_usage(captures: DataFrame) -> DataFrame:
-    """``available``, ``used_pct`` and ``free_pct`` of each ``df`` capture, from its first line with a path."""
+def disk_usage(captures: DataFrame, mount: str | None = None) -> DataFrame:
+    """``available``, ``used_pct`` and ``free_pct`` of each ``df`` capture.
+
+    They come from the first line with a path, or from the line of the given mount point.
+    """
+    line = LINE_WITH_PATH if mount is None else PER_LINE + rf"^.*[ \t]{re.escape(mount)}$"
     used = F.col("used")
     return (
         of_source(captures, "df")
-        .withColumn("fields", fields(F.regexp_extract("payload", LINE_WITH_PATH, 0)))
+        .withColumn("fields", fields(F.regexp_extract("payload", line, 0)))
         .withColumn("used", whole_percent(F.get("fields", 4)))
         .select(
             *MESSAGE,
@@ -51,13 +57,19 @@ def disk_usage(captures: DataFrame) -> DataFrame:
     )
 
 
-def sensor_temperature(captures: DataFrame) -> DataFrame:
-    """``celsius`` of each ``sensors`` capture, cut after one decimal, and the same ``as_written``."""
+def sensor_temperature(captures: DataFrame, chip: str | None = None) -> DataFrame:
+    """``celsius`` of each ``sensors`` capture, cut after one decimal, and the same ``as_written``.
+
+    With a ``chip``, only the paragraph under the first heading that starts with that name is read.
+    """
+    listing = F.col("payload")
+    if chip is not None:
+        listing = F.regexp_extract(listing, PER_LINE + rf"(?s)^{re.escape(chip)}.*?(?:\n\n|\z)", 0)
     text = F.col("figure")
     celsius = text.try_cast("double")
     return (
         of_source(captures, "sensors")
-        .withColumn("figure", F.ltrim(F.regexp_extract("payload", FIRST_SENSOR, 1), F.lit("+")))
+        .withColumn("figure", F.ltrim(F.regexp_extract(listing, FIRST_SENSOR, 1), F.lit("+")))
         .select(*MESSAGE, *checked(is_finite(celsius), "no temperature input", celsius=celsius, as_written=text))
     )
 

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from deskpulse.functions.display import reading_text
 from deskpulse.functions.times import utc_day
 from deskpulse.operators import grading
+from deskpulse.operators.episodes import SERIES
+from deskpulse.operators.medians import histogram, histogram_median
 from deskpulse.operators.selection import newest
+from deskpulse.operators.timeline import Timeline
 from deskpulse.parsers import configs
-from deskpulse.sources.schemas import MESSAGE
+from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE
 from deskpulse.sources.sinks import AppendTable
 from deskpulse.sources.storage import job_folder
 from deskpulse.sources.tables import read_gauges, read_table
@@ -22,6 +25,33 @@ def bar_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return configs.bar_blocks(configs.revisions(read_table(spark, data_dir, "config_files"), "bar"))
 
 
+def bar_poll_compliance(spark: SparkSession, data_dir: str, *, tolerance: float = 0.25) -> DataFrame:
+    """Whether each gauge is really polled as often as its host's current bar configuration asks.
+
+    The median gap between readings is compared with the shortest interval among the gauge's
+    blocks. Unlike the mean, it isn't thrown off by the hours in which the host was switched off.
+    """
+    files = configs.current_revisions(read_table(spark, data_dir, "config_files"), "bar")
+    configured = (
+        configs.bar_blocks(files)
+        .where(F.col("interval_s") > 0)
+        .groupBy("host", F.col("block_name").alias("metric"))
+        .agg(F.min("interval_s").alias("interval_s"))
+    )
+    polls = read_table(spark, data_dir, "readings").select(*SERIES, *EVENT_ORDER)
+    steps = Timeline.with_previous(polls, SERIES, EVENT_ORDER).rows.where(F.col("previous").isNotNull())
+    gaps = histogram(steps, SERIES, F.unix_seconds("ts") - F.unix_seconds("previous.ts"))
+    ratio = F.col("median") / F.col("interval_s")
+    finding = F.when(ratio < 1 - tolerance, "too_often").when(ratio > 1 + tolerance, "too_seldom").otherwise("ok")
+    return configured.join(histogram_median(gaps, SERIES), list(SERIES)).select(
+        *SERIES,
+        "interval_s",
+        F.col("n_values").alias("n_gaps"),
+        F.col("median").alias("median_gap_s"),
+        finding.alias("finding"),
+    )
+
+
 def status_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every usable reading as a status record, in the Parquet table ``records`` and as JSON lines in ``export``."""
     readings = read_gauges(spark, data_dir).drop("received_at").distinct()

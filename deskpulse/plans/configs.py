@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.times import utc_day
 from deskpulse.operators import settings
 from deskpulse.operators.diffs import change_type, diff_entries
+from deskpulse.operators.joins import Dimension
 from deskpulse.operators.selection import newest
 from deskpulse.operators.timeline import Timeline
 from deskpulse.operators.variables import resolve_variables
@@ -59,7 +60,8 @@ def binding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        bindings.join(usual, "key_combo")
+        Dimension.of(usual, ["key_combo"])
+        .join(bindings)
         .where(F.col("action") != F.col("usual_action"))
         .select("host", "key_combo", "action", "usual_action", "n_usual", "n_hosts")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.functions.display import PERCENT
+from deskpulse.functions.display import DECIBELS, PERCENT
 from deskpulse.functions.lookups import lookup
 from deskpulse.functions.scales import volume_band
 from deskpulse.operators.choices import preference_order, supported_options
@@ -17,9 +17,9 @@ from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE
 from deskpulse.sources.sinks import store_by_day
 from deskpulse.sources.tables import read_table
 
-# What each media key adds to its level, and where both levels start.
-VOLUME_STEPS = {"volume_up": 1, "volume_down": -1}
-BRIGHTNESS_STEPS = {"brightness_up": 10, "brightness_down": -10}
+# Which way each media key moves its level, and where both levels start.
+VOLUME_KEYS = {"volume_up": 1, "volume_down": -1}
+BRIGHTNESS_KEYS = {"brightness_up": 1, "brightness_down": -1}
 MUTE_KEY, UNMUTING_KEY = "volume_mute", "volume_up"
 STARTING_LEVEL = 50
 
@@ -43,9 +43,17 @@ def vpn_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audio_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store volume, gain, mute, display band and status text for every capture of either mixer."""
+def audio_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, show_gain: bool = False
+) -> DataFrame:
+    """Store volume, gain, mute, display band and status text for every capture of either mixer.
+
+    With ``show_gain`` the text gives decibels instead of the percentage where the mixer reports them.
+    """
     volume, muted = F.col("volume_pct"), F.col("muted")
+    level = PERCENT.render(volume)
+    if show_gain:
+        level = F.coalesce(DECIBELS.render(F.col("gain_db")), level)
     status = devices.audio_levels(read_table(spark, data_dir, "captures")).select(
         *MESSAGE,
         "source",
@@ -53,10 +61,10 @@ def audio_status(spark: SparkSession, data_dir: str, output_dir: str | None = No
         "gain_db",
         muted,
         volume_band(volume, muted).alias("band"),
-        F.when(muted, "MUTE").otherwise(PERCENT.render(volume)).alias("full_text"),
+        F.when(muted, "MUTE").otherwise(level).alias("full_text"),
         "error",
     )
-    return store_by_day(status, output_dir, "audio_status")
+    return store_by_day(status, output_dir, "audio_status", show_gain=show_gain)
 
 
 def device_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,14 +73,16 @@ def device_state(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return store_by_day(state, output_dir, "device_state", key=("seq", "attribute"))
 
 
-def volume_brightness_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_brightness_levels(
+    spark: SparkSession, data_dir: str, *, volume_step: int = 1, brightness_step: int = 10
+) -> DataFrame:
     """Volume, mute and brightness after every media-key press. Levels stop at 0 and 100.
 
     Turning the volume up also unmutes, so a host is muted if it has toggled mute an odd number
     of times since it last did that.
     """
     action = F.col("action")
-    presses = read_table(spark, data_dir, "key_presses").where(action.isin(MUTE_KEY, *VOLUME_STEPS, *BRIGHTNESS_STEPS))
+    presses = read_table(spark, data_dir, "key_presses").where(action.isin(MUTE_KEY, *VOLUME_KEYS, *BRIGHTNESS_KEYS))
     toggled = (
         Timeline.of(presses.select(*MESSAGE, "action"), ["host"], EVENT_ORDER)
         .through(toggles=total((action == MUTE_KEY).cast("int")))
@@ -83,8 +93,8 @@ def volume_brightness_levels(spark: SparkSession, data_dir: str) -> DataFrame:
         initial=STARTING_LEVEL,
         lo=0,
         hi=100,
-        volume=lookup(action, VOLUME_STEPS),
-        brightness=lookup(action, BRIGHTNESS_STEPS),
+        volume=lookup(action, VOLUME_KEYS) * volume_step,
+        brightness=lookup(action, BRIGHTNESS_KEYS) * brightness_step,
     )
     return levels.rows.select(
         *MESSAGE,

@@ -11,6 +11,7 @@ from deskpulse.functions.severity import is_critical
 from deskpulse.functions.times import DAY, HOUR, floor_time, plus_seconds, seconds_between, utc_day
 from deskpulse.operators.episodes import SERIES
 from deskpulse.operators.inventory import with_inventory
+from deskpulse.operators.medians import histogram, histogram_median
 from deskpulse.operators.timeline import Timeline, greatest
 from deskpulse.sources.schemas import MESSAGE
 from deskpulse.sources.storage import materialize
@@ -108,6 +109,21 @@ def delivery_quality(spark: SparkSession, data_dir: str, *, late_after_s: int =
     )
 
 
+def clock_offsets(spark: SparkSession, data_dir: str, *, tolerance_s: int = 60) -> DataFrame:
+    """How many seconds each host's clock is ahead of the collector's, and whether that needs fixing.
+
+    The offset is the median over the host's readings, which the few that arrive hours late don't move.
+    """
+    readings = read_table(spark, data_dir, "readings").select(*MESSAGE, "received_at").distinct()
+    offsets = histogram(readings, ["host"], F.unix_seconds("ts") - F.unix_seconds("received_at"))
+    return histogram_median(offsets, ["host"]).select(
+        "host",
+        F.col("n_values").alias("n_readings"),
+        F.col("median").alias("ahead_s"),
+        (F.abs("median") > tolerance_s).alias("off"),
+    )
+
+
 def metric_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail percentiles of every metric per hardware model, for choosing bounds."""
     values = read_gauges(spark, data_dir).select("seq", *SERIES, "value")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.times import HOUR, floor_time, midnight, utc_day
 from deskpulse.operators.episodes import SERIES
+from deskpulse.operators.joins import Dimension
 from deskpulse.operators.rates import COUNTERS, INTERFACE, complete_samples, counter_steps
 from deskpulse.operators.runs import summarize_runs
 from deskpulse.operators.selection import newest
@@ -142,9 +143,9 @@ def traffic_ledger(
         samples.commit(version, delivery.withColumn("day", utc_day("ts")))
         first_day = min(samples.days_of(version))
         touched = _first_touched(samples.read_version(version), INTERFACE, "day")
-        entries = ledger.read().join(touched, list(INTERFACE), "left")
+        entries = touched.join(ledger.read(), "left")
         opening = newest(entries.where(~recounted).select(*INTERFACE, "since", "closing.*"), INTERFACE)
-        replayed = samples.read(since=first_day).join(touched, list(INTERFACE)).where(recounted).drop("day")
+        replayed = touched.join(samples.read(since=first_day)).where(recounted).drop("day")
         with cached(replayed.unionByName(opening)) as replay:
             steps = counter_steps(replay, keys=(*INTERFACE, "since")).withColumn("day", utc_day("ts"))
             kept = entries.where((F.col("day") >= first_day) & ~recounted.eqNullSafe(True)).drop("since")
@@ -173,13 +174,9 @@ def device_state_history(
         arrived = observations.read_version(version)
         touched = _first_touched(arrived, DEVICE, "ts")
         known = observations.read(since=min(observations.days_of(version), default=day), before=version)
-        replayed = (
-            known.withColumn("counted", F.lit(True))
-            .unionByName(arrived.withColumn("counted", F.lit(False)))
-            .join(touched, list(DEVICE))
-            .where(F.col("ts") >= since)
-        )
-        periods = history.read().join(touched, list(DEVICE), "left")
+        marked = known.withColumn("counted", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
+        replayed = touched.join(marked).where(F.col("ts") >= since)
+        periods = touched.join(history.read(), "left")
         with cached(_with_carried_period(replayed, periods.where(reopened))) as replay:
             history.commit(version, _periods(replay).unionByName(periods.where(~reopened).drop("since")))
     return history.read()
@@ -198,8 +195,8 @@ def _pending(feed: DataFrame, table: VersionedTable, through: date | None) -> It
         yield int(day.strftime(_VERSION_FORMAT)), day, feed.where(on_day)
 
 
-def _first_touched(arrived: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    return arrived.groupBy(*keys).agg(F.min(time).alias("since"))
+def _first_touched(arrived: DataFrame, keys: Sequence[str], time: str) -> Dimension:
+    return Dimension.of(arrived.groupBy(*keys).agg(F.min(time).alias("since")), keys)
 
 
 def _daily_totals(steps: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def bandwidth_status(
     in ``problems``.
     """
     captures, overrides = read_table(spark, data_dir, "captures"), read_table(spark, data_dir, "host_settings")
-    meter = Meter(materialize(host_choices(network.default_routes(captures), overrides)), iface, unit, period_s)
+    meter = Meter(host_choices(network.default_routes(captures), overrides), iface, unit, period_s)
     samples = materialize(meter.samples(network.net_counters(captures)))
 
     folder = job_folder(spark, output_dir, "bandwidth_status")

@@ -73,10 +73,15 @@ def memory_status(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def disk_status(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, low_pct: float = severity.DISK_LOW
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    low_pct: float = severity.DISK_LOW,
+    mount: str | None = None,
 ) -> DataFrame:
     """Store available disk space for every capture, critical when less than ``low_pct`` is free."""
-    status = system.disk_usage(read_table(spark, data_dir, "captures")).select(
+    status = system.disk_usage(read_table(spark, data_dir, "captures"), mount).select(
         *MESSAGE,
         "available",
         "used_pct",
@@ -84,7 +89,7 @@ def disk_status(
         severity.low_space_policy(low_pct).severity(F.col("free_pct")).alias("severity"),
         "error",
     )
-    return store_by_day(status, output_dir, "disk_status", low_pct=low_pct)
+    return store_by_day(status, output_dir, "disk_status", low_pct=low_pct, mount=mount)
 
 
 def temperature_status(
@@ -94,10 +99,11 @@ def temperature_status(
     *,
     warning: float = severity.TEMPERATURE_WARNING,
     critical: float = severity.TEMPERATURE_CRITICAL,
+    chip: str | None = None,
 ) -> DataFrame:
     """Store the temperature with display band, severity, urgency and status text for every capture."""
     policy, celsius = severity.rising_policy(warning, critical), F.col("celsius")
-    status = system.sensor_temperature(read_table(spark, data_dir, "captures")).select(
+    status = system.sensor_temperature(read_table(spark, data_dir, "captures"), chip).select(
         *MESSAGE,
         celsius,
         band_by_cuts(celsius, TEMPERATURE_CUTS).alias("band"),
@@ -106,4 +112,4 @@ def temperature_status(
         F.concat("as_written", F.lit(FORMATS["temperature"].suffix)).alias("full_text"),
         "error",
     )
-    return store_by_day(status, output_dir, "temperature_status", warning=warning, critical=critical)
+    return store_by_day(status, output_dir, "temperature_status", warning=warning, critical=critical, chip=chip)

@@ -1,8 +1,10 @@
 """Jobs over snapshots of window layouts. Floating windows are left out, and so are unreadable snapshots."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.lookups import lookup
+from deskpulse.functions.patterns import for_java, if_compiles
 from deskpulse.functions.text import last_item
 from deskpulse.functions.times import MICROS, micros_between, utc_day, within
 from deskpulse.operators import rings, rules
@@ -11,6 +13,7 @@ from deskpulse.operators.diffs import change_type, diff_entries
 from deskpulse.operators.selection import first_match, newest
 from deskpulse.operators.timeline import Timeline
 from deskpulse.operators.trees import sibling_any, with_ancestors
+from deskpulse.parsers import configs
 from deskpulse.parsers.devices import workspace_numbers
 from deskpulse.parsers.layouts import (
     SNAPSHOT,
@@ -35,6 +38,11 @@ RULE_FIELDS = {
     "role_pattern": "window_role",
     "title_pattern": "name",
 }
+
+# The same for the criteria of a configuration file, and those criteria that every tiled window meets.
+CRITERION_FIELDS = {"class": "window_class", "instance": "window_instance", "window_role": "window_role", "title": "name"}
+ALWAYS_TRUE_CRITERIA = ("all", "tiling")
+
 ASSIGNMENT = "assign "
 NEIGHBORS = ("next_window", "prev_window", "next_overall", "prev_overall")
 
@@ -125,6 +133,31 @@ def misplaced_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return deciding.where(~F.col("workspace").eqNullSafe(F.col("wanted_workspace")))
 
 
+def own_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible windows of each host's current layout, with each rule of its own configuration that applies.
+
+    A criterion that is unknown, or whose pattern is invalid, holds of no window.
+    """
+    files = configs.current_revisions(read_table(spark, data_dir, "config_files"), "wm")
+    own_rules = (
+        configs.declared_window_rules(files)
+        .withColumn("pattern", if_compiles(for_java("pattern")))
+        .groupBy("host", "line_no", "directive", "action")
+        .agg(F.collect_list(F.struct("criterion", "pattern")).alias("criteria"))
+        .groupBy("host")
+        .agg(F.collect_list(F.struct("line_no", "directive", "action", "criteria")).alias("rules"))
+    )
+
+    def holds(test: Column) -> Column:
+        subject = lookup(test.criterion, {name: F.col(column) for name, column in CRITERION_FIELDS.items()})
+        return test.criterion.isin(*ALWAYS_TRUE_CRITERIA) | F.regexp_like(subject, test.pattern)
+
+    layouts = current_layouts(read_table(spark, data_dir, "window_trees"), *CRITERION_FIELDS.values())
+    applying = F.filter("rules", lambda rule: F.forall(rule.criteria, holds))
+    matches = each_window(layouts).join(own_rules, "host").select("host", "path", "window_id", F.inline(applying))
+    return matches.drop("criteria")
+
+
 def window_changes(spark: SparkSession, data_dir: str, *, max_gap_s: int = 1800) -> DataFrame:
     """Windows that opened, closed or moved to another workspace between a host's successive snapshots.
 

@@ -63,7 +63,8 @@ class AppendTable:
 
     def pin_options(self, options: Mapping[str, object]) -> None:
         """Record the options that rows are computed with, and refuse to mix in rows made with others."""
-        mark = _OPTIONS_MARK + urlencode(sorted(options.items())).replace("=", "~")
+        spelled = {name: float(value) if type(value) is int else value for name, value in options.items()}
+        mark = _OPTIONS_MARK + urlencode(sorted(spelled.items())).replace("=", "~")
         earlier = self.folder.names(f"{_OPTIONS_MARK}*")
         if earlier and earlier != [mark]:
             used = earlier[0].removeprefix(_OPTIONS_MARK).replace("~", "=").replace("&", ", ")
@@ -83,7 +84,7 @@ class AppendTable:
 
 
 def store_by_day(
-    rows: DataFrame, output_dir: str | None, name: str, key: Sequence[str] = ("seq",), **options: float
+    rows: DataFrame, output_dir: str | None, name: str, key: Sequence[str] = ("seq",), **options: object
 ) -> DataFrame:
     """Add per-message results to the job's table, partitioned by the day of ``ts``; return the table.
 
@@ -92,6 +93,6 @@ def store_by_day(
     dated = rows.distinct().withColumn("day", utc_day("ts"))
     table = AppendTable(job_folder(rows.sparkSession, output_dir, name), dated.schema, key)
     if options:
-        table.pin_options({option: float(value) for option, value in options.items()})
+        table.pin_options(options)
     table.add(dated)
     return table.read().select(*rows.columns)

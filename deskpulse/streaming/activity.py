@@ -20,9 +20,9 @@ from deskpulse.operators.timeline import greatest, total
 from deskpulse.sources.schemas import MESSAGE
 from deskpulse.sources.storage import job_folder
 from deskpulse.sources.tables import finite_readings, read_table, stream_table
-from deskpulse.sources.versioned import SettlingTable, SnapshotTable
-from deskpulse.streaming.runner import is_timely, run, timely
-from deskpulse.streaming.settling import is_behind, settling_sink, watermark_of
+from deskpulse.sources.versioned import SettlingTable
+from deskpulse.streaming.runner import WATERMARK_DELAY_S, is_timely, run
+from deskpulse.streaming.settling import Progress, is_behind, watermark_of
 
 RESAMPLED_SCHEMA = "host bigint, metric string, window_start timestamp, seq bigint, value double, settled boolean"
 SITE_LOAD_SCHEMA = (
@@ -51,18 +51,26 @@ def resample_last_stream(
     folder = job_folder(spark, output_dir, "resample_last_stream")
     windows = SettlingTable(folder / "windows", RESAMPLED_SCHEMA)
 
-    def upsert(open_windows: DataFrame, updates: DataFrame) -> DataFrame:
+    def upsert(updates: DataFrame, number: int) -> None:
+        if windows.has(number):
+            # A replayed micro-batch must still be read, or the aggregation doesn't save its state.
+            updates.write.format("noop").mode("append").save()
+            return
+        open_windows = windows.unsettled(before=number)
         both = open_windows.unionByName(updates.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-        return newest(both, ["host", "metric", "window_start"], ["is_new"])
+        current = newest(both, ["host", "metric", "window_start"], ["is_new"])
+        # Spark drops late input by the watermark of earlier micro-batches, so that is the one to settle by.
+        closed = is_behind(plus_seconds("window_start", max(CADENCES.values())), watermark_of(open_windows, "window_start"))
+        windows.commit(number, current.withColumn("settled", closed))
 
     readings = stream_table(spark, data_dir, "readings", files_per_batch)
-    updates = resample_last(timely(readings, *MESSAGE, "metric", "value")).writeStream.outputMode("update")
-    untimely = readings.where(~is_timely()).writeStream.format("parquet")
+    timely = readings.where(is_timely()).withWatermark("ts", f"{WATERMARK_DELAY_S} seconds")
+    untimely = readings.where(~is_timely())
     run(
         folder,
         poll_s,
-        windows=updates.foreachBatch(settling_sink(windows, upsert, "window_start", max(CADENCES.values()))),
-        set_aside=untimely.option("path", (folder / "set_aside").path),
+        windows=resample_last(timely).writeStream.outputMode("update").foreachBatch(upsert),
+        set_aside=untimely.writeStream.format("parquet").option("path", (folder / "set_aside").path),
     )
     return windows.read()
 
@@ -84,8 +92,9 @@ def site_load_stream(
     windows = SettlingTable(folder / "windows", SITE_LOAD_SCHEMA)
     hosts = read_table(spark, data_dir, "hosts")
 
-    def add(open_windows: DataFrame, batch: DataFrame) -> DataFrame:
-        minutes = batch.groupBy("host", floor_time("ts", LOAD_SLIDE_S).alias("minute")).agg(
+    def add(batch: DataFrame, number: int) -> None:
+        progress = Progress.after(batch, number, folder / "_recent")
+        minutes = progress.unseen.groupBy("host", floor_time("ts", LOAD_SLIDE_S).alias("minute")).agg(
             F.count("*").alias("n_readings"),
             F.count_if(F.col("value") >= CPU_CRITICAL).alias("n_critical"),
             F.sum("value").alias("sum_pct"),
@@ -93,14 +102,18 @@ def site_load_stream(
         )
         sliding = F.window("minute", f"{LOAD_WINDOW_S} seconds", f"{LOAD_SLIDE_S} seconds")
         added = with_inventory(minutes, hosts, "site").withColumn("window_start", sliding.start)
+        open_windows = windows.unsettled(before=number)
         sums = (F.sum(name).alias(name) for name in ("n_readings", "n_critical", "sum_pct"))
-        both = open_windows.unionByName(added.select(*open_windows.columns))
-        return both.groupBy("site", "window_start").agg(*sums, F.max("max_pct").alias("max_pct"))
+        current = (
+            open_windows.unionByName(added.select(*open_windows.columns))
+            .groupBy("site", "window_start")
+            .agg(*sums, F.max("max_pct").alias("max_pct"))
+        )
+        closed = is_behind(plus_seconds("window_start", LOAD_WINDOW_S), progress.watermark)
+        windows.commit(number, current.withColumn("settled", closed))
 
     cpu = finite_readings(stream_table(spark, data_dir, "readings", files_per_batch), ["cpu"])
-    distinct = timely(cpu, *MESSAGE, "value").dropDuplicates(["seq", "ts"])
-    sink = settling_sink(windows, add, "window_start", LOAD_WINDOW_S)
-    run(folder, poll_s, windows=distinct.writeStream.foreachBatch(sink))
+    run(folder, poll_s, windows=cpu.where(is_timely()).select(*MESSAGE, "value").writeStream.foreachBatch(add))
     mean = (F.col("sum_pct") / F.col("n_readings")).alias("mean_pct")
     return windows.read().select("site", "window_start", "n_readings", "n_critical", mean, "max_pct")
 
@@ -121,20 +134,22 @@ def host_sessions_stream(
     folder = job_folder(spark, output_dir, "host_sessions_stream")
     sessions = SettlingTable(folder / "sessions", SESSIONS_SCHEMA)
 
-    def extend(open_sessions: DataFrame, batch: DataFrame) -> DataFrame:
-        pieces = batch.groupBy("host", floor_time("ts", SESSION_GAP_S)).agg(
+    def extend(batch: DataFrame, number: int) -> None:
+        progress = Progress.after(batch, number, folder / "_recent")
+        pieces = progress.unseen.groupBy("host", floor_time("ts", SESSION_GAP_S).alias("window")).agg(
             F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count("*").alias("n_readings")
         )
-        spells = open_sessions.unionByName(pieces.select(*open_sessions.columns))
-        return (
+        spells = sessions.unsettled(before=number).unionByName(pieces.drop("window"))
+        current = (
             with_chain_start(spells, ["host"], max_gap_us=SESSION_GAP_S * MICROS - 1)
             .groupBy("host", F.col("chain_start").alias("started_at"))
             .agg(F.max("ended_at").alias("ended_at"), F.sum("n_readings").alias("n_readings"))
         )
+        closed = is_behind(plus_seconds("ended_at", SESSION_GAP_S), progress.watermark)
+        sessions.commit(number, current.withColumn("settled", closed))
 
-    readings = timely(stream_table(spark, data_dir, "readings", files_per_batch), *MESSAGE).dropDuplicates(["seq", "ts"])
-    sink = settling_sink(sessions, extend, "ended_at", open_for_s=SESSION_GAP_S)
-    run(folder, poll_s, sessions=readings.writeStream.foreachBatch(sink))
+    readings = stream_table(spark, data_dir, "readings", files_per_batch).where(is_timely())
+    run(folder, poll_s, sessions=readings.select(*MESSAGE).writeStream.foreachBatch(extend))
     return sessions.read()
 
 
@@ -156,11 +171,9 @@ def hot_while_idle_stream(
     is_cpu, value, ts = F.col("metric") == "cpu", F.col("value"), F.col("ts")
 
     def correlate(batch: DataFrame, number: int) -> None:
-        recent = SnapshotTable(folder / "_recent", batch.schema)
-        earlier = recent.read(before=number)
-        pool = earlier.unionByName(batch)
-        watermark = watermark_of(pool, "ts")
-        hot = pool.where(~is_cpu & ~is_behind(ts, watermark_of(earlier, "ts")))
+        progress = Progress.after(batch, number, folder / "_recent", IDLE_LOOKBACK_S)
+        pool = progress.recent.unionByName(progress.admitted)
+        hot = pool.where(~is_cpu & ~is_behind(ts, progress.watermark_before))
         loads = trailing(
             hot.select(*MESSAGE, value.alias("celsius")),
             pool.where(is_cpu),
@@ -171,8 +184,7 @@ def hot_while_idle_stream(
             max_cpu=greatest(value),
         )
         idle = loads.where(F.col("max_cpu") < CPU_WARNING)
-        findings.commit(number, idle.withColumn("settled", is_behind(ts, watermark)))
-        recent.commit(number, pool.where(~is_behind(plus_seconds(ts, IDLE_LOOKBACK_S), watermark)))
+        findings.commit(number, idle.withColumn("settled", is_behind(ts, progress.watermark)))
 
     readings = finite_readings(stream_table(spark, data_dir, "readings", files_per_batch), ["cpu", "temperature"])
     relevant = readings.where(is_timely() & (is_cpu | (value >= TEMPERATURE_WARNING))).select(*MESSAGE, "metric", "value")

@@ -9,7 +9,7 @@ from deskpulse.operators.bandwidth import Meter, host_choices
 from deskpulse.operators.rates import INTERFACE, check_period, complete_samples, with_increases, with_rates
 from deskpulse.parsers.network import default_routes, net_counters
 from deskpulse.sources.schemas import SCHEMAS
-from deskpulse.sources.storage import cached, job_folder, materialize
+from deskpulse.sources.storage import cached, job_folder
 from deskpulse.sources.tables import read_table, stream_table
 from deskpulse.sources.versioned import LogTable
 from deskpulse.streaming.baselines import against_baselines
@@ -74,8 +74,7 @@ def bandwidth_status_stream(
     up when the job starts; ``iface`` and ``unit`` override them.
     """
     routes = default_routes(read_table(spark, data_dir, "captures"))
-    choices = materialize(host_choices(routes, read_table(spark, data_dir, "host_settings")))
-    meter = Meter(choices, iface, unit, period_s)
+    meter = Meter(host_choices(routes, read_table(spark, data_dir, "host_settings")), iface, unit, period_s)
     folder = job_folder(spark, output_dir, "bandwidth_status_stream")
     status = LogTable(folder / "status", BANDWIDTH_SCHEMA)
 

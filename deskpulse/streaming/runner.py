@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,17 +17,22 @@ TOLERANCE_S = 600
 # watermark that trails by a little more than twice the tolerance never drops a timely row.
 WATERMARK_DELAY_S = 2 * TOLERANCE_S + 1
 
+QUERY_DEFAULTS = {
+    # No job holds results back for the watermark, so a batch without data would only rewrite open rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # The state of a backlog needn't fit on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def is_timely() -> Column:
     """Whether a row's ``ts`` and ``received_at`` agree within the tolerance."""
     return F.abs(micros_between("ts", "received_at")) <= TOLERANCE_S * MICROS
 
 
-def timely(stream: DataFrame, *columns: str) -> DataFrame:
-    """These columns of the timely rows, with the watermark that none of them falls behind."""
-    return stream.where(is_timely()).select(*columns).withWatermark("ts", f"{WATERMARK_DELAY_S} seconds")
-
-
 def run(folder: Folder, poll_s: float | None, **writers: DataStreamWriter) -> None:
     """Run the named queries side by side, each with a checkpoint in the job's folder.
 
@@ -36,7 +41,7 @@ def run(folder: Folder, poll_s: float | None, **writers: DataStreamWriter) -> No
     trigger = {"processingTime": f"{poll_s} seconds"} if poll_s else {"availableNow": True}
     running = []
     try:
-        with _without_empty_batches(folder.spark):
+        with _query_defaults(folder.spark):
             for name, writer in writers.items():
                 checkpoint = folder / "_checkpoints" / name
                 running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint.path))
@@ -48,15 +53,13 @@ def run(folder: Folder, poll_s: float | None, **writers: DataStreamWriter) -> No
 
 
 @contextmanager
-def _without_empty_batches(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block run no micro-batch just to advance their watermark.
-
-    No job here holds results back for the watermark, so such a batch would only rewrite open rows.
-    """
-    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
+def _query_defaults(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block take ``QUERY_DEFAULTS`` where the session has no setting of its own."""
+    missing = [name for name in QUERY_DEFAULTS if spark.conf.get(name, None) is None]
     try:
+        for name in missing:
+            spark.conf.set(name, QUERY_DEFAULTS[name])
         yield
     finally:
-        spark.conf.set(setting, previous)
+        for name in missing:
+            spark.conf.unset(name)

@@ -1,16 +1,17 @@
 """Storing event-time results at once and correcting them until the watermark has passed."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import MICROS, plus_seconds
-from deskpulse.sources.versioned import SettlingTable
+from deskpulse.sources.storage import Folder
+from deskpulse.sources.versioned import SnapshotTable
 from deskpulse.streaming.runner import WATERMARK_DELAY_S
 
 
-def watermark_of(seen: DataFrame, time: str) -> Column:
+def watermark_of(seen: DataFrame, time: str = "ts") -> Column:
     """The instant up to which no timely row can follow the latest ``time`` in ``seen``; null if it is empty."""
     latest_us = seen.agg(F.unix_micros(F.max(time))).first()[0]
     return F.timestamp_micros(F.lit(latest_us).cast("bigint") - WATERMARK_DELAY_S * MICROS)
@@ -21,22 +22,36 @@ def is_behind(instant: Column, watermark: Column) -> Column:
     return (instant <= watermark).eqNullSafe(True)
 
 
-def settling_sink(
-    table: SettlingTable, merge: Callable[[DataFrame, DataFrame], DataFrame], time: str, open_for_s: int
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that stores ``merge(open rows, micro-batch)`` after a stateful operator.
+@dataclass(frozen=True)
+class Progress:
+    """Where a micro-batch leaves a stream of timely rows.
 
-    A row settles once its ``time`` plus ``open_for_s`` is behind the watermark of the earlier
-    micro-batches, which is the one that Spark drops late input by from then on.
+    ``admitted`` has its rows that the watermark hadn't passed, copies included. ``recent`` has the
+    rows of earlier micro-batches that may still matter.
     """
 
-    def store(batch: DataFrame, number: int) -> None:
-        if table.has(number):
-            # A replayed micro-batch must still be read, or the operator before it doesn't save its state.
-            batch.write.format("noop").mode("append").save()
-            return
-        open_rows = table.unsettled(before=number)
-        settled = is_behind(plus_seconds(time, open_for_s), watermark_of(open_rows, time))
-        table.commit(number, merge(open_rows, batch).withColumn("settled", settled))
-
-    return store
+    admitted: DataFrame
+    recent: DataFrame
+    watermark_before: Column
+    watermark: Column
+
+    @classmethod
+    def after(cls, batch: DataFrame, number: int, state: Folder, lookback_s: int = 0) -> "Progress":
+        """Take in a micro-batch, and store for the next one the rows from ``lookback_s`` before the watermark.
+
+        Unlike ``dropDuplicates`` on the stream, this never holds more than those last minutes,
+        not even while catching up on a backlog, and it lets copies be merged on the map side.
+        """
+        memory = SnapshotTable(state, batch.schema)
+        recent = memory.read(before=number)
+        watermark_before = watermark_of(recent)
+        admitted = batch.where(~is_behind(F.col("ts"), watermark_before))
+        seen = recent.unionByName(admitted)
+        watermark = watermark_of(seen)
+        memory.commit(number, seen.where(~is_behind(plus_seconds("ts", lookback_s), watermark)).distinct())
+        return cls(admitted, recent, watermark_before, watermark)
+
+    @property
+    def unseen(self) -> DataFrame:
+        """Each admitted row once, unless an earlier micro-batch had it."""
+        return self.admitted.dropDuplicates(["seq"]).join(self.recent.select("seq"), "seq", "left_anti")

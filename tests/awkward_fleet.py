@@ -61,6 +61,7 @@ WM_LINES = (
     "bindsym q down", "bindsym", "# bindsym w x", "", 'mode "resize" {', ' mode "" {', 'mode  "loose" {', "}", " } ",
     'assign [class="a b]" tiling] 3', 'for_window\t[title="" x=a=b] focus ', "for_window [ class=a] x", "for_window [class=a]",
     'assign [class="a"b] x', "assign[class=a] x", "assign [a=] x", "assign [a]→ [b] 2",
+    'for_window [class="(?i)term" tiling] float', 'assign [title="^$" instance=x] 2', 'assign [class="(Web"] 3',
 )
 BAR_LINES = (
     "[cpu]", "[cpu]", "[temperature]", "[memory]", "[CPU]", "[]", "[a=b]", " [disk_free]", "[volume]\r", "[", "",

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from deskpulse.catalog import equivalent_sql, jobs, jobs_with_sql
+from deskpulse.operators.joins import BROADCAST_BYTES_SETTING
 from deskpulse.operators.slicing import SLICE_ROWS_SETTING
 from tests.comparing import assert_same_rows, run_sql
 from tests.tables import write_tables
@@ -22,7 +23,9 @@ def comparisons(request, spark, samples, awkward_dir, tmp_path_factory):
     def compare(fleet: str, job: str) -> None:
         session = spark.newSession()
         if fleet == "awkward":
+            # Take the paths that a large fleet would: sliced timelines and salted joins.
             session.conf.set(SLICE_ROWS_SETTING, "20")
+            session.conf.set(BROADCAST_BYTES_SETTING, "0")
         assert_same_rows(jobs()[job](session, folders[fleet]), run_sql(equivalent_sql(job), folders[fleet]))
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
