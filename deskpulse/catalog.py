@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,14 +19,12 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 @cache
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job packages that begin with ``(spark, data_dir)``."""
-    found = {}
-    for package in JOB_PACKAGES:
-        for listed in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}."):
-            for name, member in vars(importlib.import_module(listed.name)).items():
-                is_own = inspect.isfunction(member) and member.__module__ == listed.name
-                if is_own and name[0] != "_" and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = member
-    return found
+    modules = [
+        importlib.import_module(listed.name)
+        for package in JOB_PACKAGES
+        for listed in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}.")
+    ]
+    return {name: member for module in modules for name, member in vars(module).items() if _is_job(member, module)}
 
 
 def equivalent_sql(name: str) -> str:
@@ -42,6 +41,15 @@ def jobs_with_sql() -> list[str]:
     return [name for name in jobs() if name in _sql_texts()]
 
 
+def _is_job(member: object, module: ModuleType) -> bool:
+    return (
+        inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not member.__name__.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    )
+
+
 @cache
 def _sql_texts() -> dict[str, str]:
     files = (file for package in JOB_PACKAGES for file in resources.files(package).joinpath("sql").iterdir())

@@ -12,9 +12,10 @@ from deskpulse.functions.metrics import HEALTH_METRICS
 from deskpulse.functions.severity import is_critical
 from deskpulse.functions.times import HOUR, floor_time, plus_seconds, within
 from deskpulse.operators.asof import as_of_join
-from deskpulse.operators.episodes import SERIES, critical_episodes
+from deskpulse.operators.episodes import critical_episodes
 from deskpulse.parsers.devices import power_profiles
 from deskpulse.parsers.layouts import application, distinct_snapshots, is_valid, with_windows
+from deskpulse.sources.schemas import SERIES
 from deskpulse.sources.storage import materialize
 from deskpulse.sources.tables import read_gauges, read_table
 
@@ -41,8 +42,10 @@ def incident_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     episode without any known circumstance has one row of kind ``none``.
     """
     moments = materialize(_moments(read_gauges(spark, data_dir, HEALTH_METRICS)))
-    states = _states_at(moments, read_table(spark, data_dir, "window_trees"), read_table(spark, data_dir, "captures"))
-    changes = _changes_before(moments, read_table(spark, data_dir, "host_settings"), read_table(spark, data_dir, "config_files"))
+    trees, captures, overrides, files = (
+        read_table(spark, data_dir, name) for name in ("window_trees", "captures", "host_settings", "config_files")
+    )
+    states, changes = _states_at(moments, trees, captures), _changes_before(moments, overrides, files)
     exposures = materialize(states.unionByName(changes))
 
     suspects = exposures.where("is_case").join(odds_ratios(exposures, moments), ["metric", *CAUSE])
@@ -70,14 +73,16 @@ def odds_ratios(exposures: DataFrame, moments: DataFrame) -> DataFrame:
     Half a count is added to each cell of the two-by-two table (Haldane 1956), and the limit uses
     the standard error of the log ratio (Woolf 1955).
     """
-    is_case = F.col("is_case")
-    exposed = exposures.groupBy("metric", *CAUSE).agg(F.count_if(is_case).alias("cases"), F.count_if(~is_case).alias("controls"))
-    totals = moments.groupBy("metric").agg(F.count_if(is_case).alias("all_cases"), F.count_if(~is_case).alias("all_controls"))
+    n_cases, n_controls = F.count_if("is_case"), F.count_if(~F.col("is_case"))
+    exposed = exposures.groupBy("metric", *CAUSE).agg(n_cases.alias("cases"), n_controls.alias("controls"))
+    totals = moments.groupBy("metric").agg(n_cases.alias("all_cases"), n_controls.alias("all_controls"))
     cases, controls = F.col("cases"), F.col("controls")
     cells = [count + 0.5 for count in (cases, F.col("all_cases") - cases, controls, F.col("all_controls") - controls)]
     ratio = (cells[0] / cells[1]) / (cells[2] / cells[3])
     low = ratio * F.exp(-Z_95 * F.sqrt(sum(1 / cell for cell in cells)))
-    return exposed.join(totals, "metric").select("metric", *CAUSE, ratio.alias("odds_ratio"), low.alias("odds_ratio_low"))
+    return exposed.join(totals, "metric").select(
+        "metric", *CAUSE, ratio.alias("odds_ratio"), low.alias("odds_ratio_low")
+    )
 
 
 def _moments(readings: DataFrame) -> DataFrame:
@@ -117,18 +122,16 @@ def _changes_before(moments: DataFrame, overrides: DataFrame, files: DataFrame)
     Changes are reduced to the first and last per period of ``CHANGE_LASTS_S``. A recent change
     is then either the first of the moment's period or the last of the period before.
     """
-    changes = overrides.select("host", F.lit("setting_change"), "name", "set_at").union(
-        files.select("host", F.lit("config_change"), "kind", "saved_at")
-    ).toDF("host", *CAUSE, "changed_at")
+    settings = overrides.select("host", F.lit("setting_change"), "name", "set_at")
+    saves = files.select("host", F.lit("config_change"), "kind", "saved_at")
     period = F.col("period")
+    by_period = F.stack(F.lit(2), period, F.col("first"), plus_seconds(period, CHANGE_LASTS_S), F.col("last"))
     candidates = (
-        changes.groupBy("host", *CAUSE, floor_time("changed_at", CHANGE_LASTS_S).alias("period"))
+        settings.union(saves)
+        .toDF("host", *CAUSE, "changed_at")
+        .groupBy("host", *CAUSE, floor_time("changed_at", CHANGE_LASTS_S).alias("period"))
         .agg(F.min("changed_at").alias("first"), F.max("changed_at").alias("last"))
-        .select(
-            "host",
-            *CAUSE,
-            F.stack(F.lit(2), period, F.col("first"), plus_seconds(period, CHANGE_LASTS_S), F.col("last")).alias("period", "changed_at"),
-        )
+        .select("host", *CAUSE, by_period.alias("period", "changed_at"))
     )
     return (
         moments.withColumn("period", floor_time("ts", CHANGE_LASTS_S))

@@ -26,7 +26,7 @@ def host_usage_clusters(
 ) -> DataFrame:
     """Group hosts by mean load, mean memory use and share of busy readings, numbered from the lightest load up.
 
-    The centres are stored in the table ``centres``.
+    The result is stored in the table ``hosts``, and each cluster's size and mean in ``centres``.
     """
     points = materialize(usage_points(read_gauges(spark, data_dir, ["cpu", "memory"])))
     assigned = _with_nearest(points, fit_centres(points, clusters))
@@ -34,8 +34,10 @@ def host_usage_clusters(
     lightest_first = [row.nearest for row in means.orderBy(*AXES).take(clusters)]
     number = F.array_position(F.lit(lightest_first).cast("array<bigint>"), F.col("nearest"))
     cluster_no = number.cast("int").alias("cluster_no")
-    publish(means.select(cluster_no, "n_hosts", *AXES), job_folder(spark, output_dir, "host_usage_clusters") / "centres")
-    return assigned.select(*points.columns, cluster_no)
+
+    folder = job_folder(spark, output_dir, "host_usage_clusters")
+    publish(means.select(cluster_no, "n_hosts", *AXES), folder / "centres")
+    return publish(assigned.select(*points.columns, cluster_no), folder / "hosts")
 
 
 def usage_points(readings: DataFrame) -> DataFrame:

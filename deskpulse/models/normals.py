@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from deskpulse.functions.severity import DISK_LOW
 from deskpulse.functions.times import DAY, HOUR, MICROS, seconds_between
 from deskpulse.operators.asof import as_of_join
-from deskpulse.operators.episodes import SERIES
 from deskpulse.operators.inventory import listed_with
 from deskpulse.operators.joins import Dimension
 from deskpulse.operators.medians import histogram, histogram_median
-from deskpulse.sources.schemas import MESSAGE
+from deskpulse.sources.schemas import MESSAGE, SERIES
 from deskpulse.sources.storage import job_folder, materialize
 from deskpulse.sources.tables import read_gauges, read_table
 from deskpulse.sources.versioned import publish
@@ -21,6 +20,9 @@ MAD_TO_SIGMA = 1.4826
 # Slopes and heights smaller than this are rounding noise.
 NEGLIGIBLE = 1e-6
 
+# A processor reading explains the temperature for this many seconds.
+LOAD_LASTS_S = 60
+
 # Temperatures outside this open range are sensor glitches.
 PLAUSIBLE_C = (0, 120)
 
@@ -96,11 +98,12 @@ def thermal_model(
     """Fit temperature against processor load for each hardware model, and compare every host with its model.
 
     Each temperature is paired with the last load of the minute before it. The fitted lines are
-    stored in the table ``lines``, and hosts are scored against those.
+    stored in the table ``lines``, and the hosts' scores against those in ``scores``.
     """
     temperatures = read_gauges(spark, data_dir, ["temperature"]).where(is_plausible(F.col("value")))
     loads = read_gauges(spark, data_dir, ["cpu"]).withColumnRenamed("value", "cpu")
-    pairs = as_of_join(temperatures.select(*MESSAGE, "value"), loads, ["host"], ["cpu"], max_age_s=60).dropna(subset="cpu")
+    loaded = as_of_join(temperatures.select(*MESSAGE, "value"), loads, ["host"], ["cpu"], max_age_s=LOAD_LASTS_S)
+    pairs = loaded.where(F.col("cpu").isNotNull())
     moments = pairs.groupBy("host").agg(
         F.count("*").alias("n_pairs"),
         F.avg("cpu").alias("mean_cpu"),
@@ -111,13 +114,21 @@ def thermal_model(
         F.max("cpu").alias("max_cpu"),
     )
     per_host = materialize(listed_with(moments, read_table(spark, data_dir, "hosts"), "model"))
-    lines = publish(_pooled_lines(per_host), job_folder(spark, output_dir, "thermal_model") / "lines")
+
+    folder = job_folder(spark, output_dir, "thermal_model")
+    lines = publish(_pooled_lines(per_host), folder / "lines")
     expected = F.col("idle_c") + F.col("c_per_pct") * F.col("mean_cpu")
-    return per_host.join(lines, "model").select(
-        *"host model idle_c c_per_pct n_pairs mean_c".split(),
+    scores = per_host.join(lines, "model").select(
+        "host",
+        "model",
+        "idle_c",
+        "c_per_pct",
+        "n_pairs",
+        "mean_c",
         expected.alias("expected_c"),
         (F.col("mean_c") - expected > hot_margin_c).alias("runs_hot"),
     )
+    return publish(scores, folder / "scores")
 
 
 def _pooled_lines(per_host: DataFrame) -> DataFrame:
@@ -130,5 +141,5 @@ def _pooled_lines(per_host: DataFrame) -> DataFrame:
     variance = pooled(F.col("cpu_variance")) + (pooled(cpu * cpu) - pooled(cpu) * pooled(cpu))
     covariance = pooled(F.col("covariance")) + (pooled(cpu * celsius) - pooled(cpu) * pooled(celsius))
     slope = F.when(F.min("min_cpu") < F.max("max_cpu"), F.try_divide(covariance, variance))
-    lines = per_host.groupBy("model").agg((pooled(celsius) - slope * pooled(cpu)).alias("idle_c"), slope.alias("c_per_pct"))
-    return lines.dropna()
+    intercept = pooled(celsius) - slope * pooled(cpu)
+    return per_host.groupBy("model").agg(intercept.alias("idle_c"), slope.alias("c_per_pct")).dropna()

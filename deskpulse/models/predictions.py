@@ -40,16 +40,17 @@ def overheat_prediction(
     """For each cool reading of the held-out period, the risk that its host overheats within five minutes.
 
     A logistic regression is trained on the time before ``holdout_from``, stored under ``model``,
-    and loaded from there for scoring. The table ``quality`` reports the area under its ROC curve.
+    and loaded from there to fill the table ``scores``. ``quality`` has the area under its ROC curve.
     """
     folder, cutoff = job_folder(spark, output_dir, "overheat_prediction"), midnight(holdout_from)
     examples = overheat_examples(read_gauges(spark, data_dir, ["cpu", "temperature"]))
     examples = materialize(with_inventory(examples, read_table(spark, data_dir, "hosts"), "model"))
     # The outcome of the last examples before the cutoff would be read from the held-out period.
     training = examples.where(plus_seconds("ts", OVERHEAT_HORIZON_S) < cutoff)
-    scored = _with_risk(examples.where(F.col("ts") >= cutoff), training, folder / "model")
+    predicted = _with_risk(examples.where(F.col("ts") >= cutoff), training, folder / "model")
+    scored = publish(predicted.select(*MESSAGE, "overheated", "risk"), folder / "scores")
     publish(roc_report(scored), folder / "quality")
-    return scored.select(*MESSAGE, "overheated", "risk")
+    return scored
 
 
 def overheat_examples(readings: DataFrame) -> DataFrame:
@@ -127,7 +128,8 @@ def battery_runtime_model(
 
     Time left is close to proportional to charge, at a rate that depends on hardware and power
     profile. Those rates are learnt from the firmware's estimates before ``holdout_from`` and
-    stored in the table ``rates``. The table ``quality`` compares the error with that of a constant guess.
+    stored in the table ``rates``. Predictions go to ``scores``, and ``quality`` compares their error
+    with that of a constant guess.
     """
     folder, cutoff = job_folder(spark, output_dir, "battery_runtime_model"), midnight(holdout_from)
     captures = read_table(spark, data_dir, "captures")
@@ -143,7 +145,9 @@ def battery_runtime_model(
     examples = materialize(with_inventory(profiled, read_table(spark, data_dir, "hosts"), "model"))
 
     training = examples.where((F.col("ts") < cutoff) & F.col("reported_s").isNotNull())
-    scored = _with_predicted_time(examples.where(F.col("ts") >= cutoff), publish(_runtime_rates(training), folder / "rates"))
+    rates = publish(_runtime_rates(training), folder / "rates")
+    predicted = _with_predicted_time(examples.where(F.col("ts") >= cutoff), rates)
+    scored = publish(predicted.select(*MESSAGE, "pct", "reported_s", "predicted_s"), folder / "scores")
 
     def mean_error(guess: Column) -> Column:
         return F.avg(F.abs(guess - F.col("reported_s")))
@@ -154,7 +158,7 @@ def battery_runtime_model(
         mean_error(F.col("constant_s")).alias("constant_error_s"),
     )
     publish(quality, folder / "quality")
-    return scored.select(*MESSAGE, "pct", "reported_s", "predicted_s")
+    return scored
 
 
 def _runtime_rates(training: DataFrame) -> DataFrame:

@@ -66,11 +66,9 @@ class Meter:
             F.when(unit_size_of(F.col("unit")).isNull(), "bad_unit"),
             F.when(F.col("metered").isNull(), "no_interface").when(F.col("sampled").isNull(), "interface_not_reported"),
         )
-        return (
-            self._with_setup(hosts)
-            .join(sampled, "host", "left")
-            .select("host", F.col("metered").alias("iface"), "unit", F.explode(F.array_compact(problems)).alias("problem"))
-        )
+        problem = F.explode(F.array_compact(problems)).alias("problem")
+        setups = self._with_setup(hosts).join(sampled, "host", "left")
+        return setups.select("host", F.col("metered").alias("iface"), "unit", problem)
 
     def _with_setup(self, rows: DataFrame) -> DataFrame:
         return self.choices.join(rows, "left").select(

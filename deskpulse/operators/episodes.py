@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.severity import BELOW, POLICIES, Policy, is_critical
 from deskpulse.functions.times import within
 from deskpulse.operators.runs import summarize_runs
-from deskpulse.sources.schemas import EVENT_ORDER
-
-SERIES = ("host", "metric")
+from deskpulse.sources.schemas import EVENT_ORDER, SERIES
 
 # Readings further apart than this many seconds don't belong to one stretch.
 MAX_GAP_S = 600

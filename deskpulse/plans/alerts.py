@@ -11,13 +11,13 @@ from deskpulse.functions.text import extract_number
 from deskpulse.functions.times import floor_time, plus_seconds
 from deskpulse.operators import grading
 from deskpulse.operators.asof import as_of_join
-from deskpulse.operators.episodes import MAX_GAP_S, SERIES, critical_episodes
+from deskpulse.operators.episodes import MAX_GAP_S, critical_episodes
 from deskpulse.operators.intervals import with_chain_start
 from deskpulse.operators.inventory import listed_with
 from deskpulse.operators.selection import first_match
 from deskpulse.operators.settings import OVERRIDE_RANK, SETTINGS, set_overrides
 from deskpulse.operators.timeline import Timeline, nearest
-from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE
+from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE, SERIES
 from deskpulse.sources.storage import materialize
 from deskpulse.sources.tables import read_gauges, read_table
 
@@ -60,7 +60,8 @@ def alert_flapping(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_gauges(spark, data_dir, ADJUSTABLE_METRICS)
     severity = reading_severity({metric: POLICIES[metric] for metric in ADJUSTABLE_METRICS})
     critical, fine = F.col("severity") == CRITICAL, F.col("severity") == OK
-    states = Timeline.of(readings.select(*SERIES, *EVENT_ORDER, severity.alias("severity")), SERIES, EVENT_ORDER).before(
+    graded = readings.select(*SERIES, *EVENT_ORDER, severity.alias("severity"))
+    states = Timeline.of(graded, SERIES, EVENT_ORDER).before(
         plain=nearest(critical), damped=nearest(F.when(critical | fine, critical))
     )
     plain_was_on, damped_was_on = (F.col(alarm).eqNullSafe(True) for alarm in ("plain", "damped"))

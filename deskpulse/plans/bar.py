@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from deskpulse.functions.display import reading_text
 from deskpulse.functions.times import utc_day
 from deskpulse.operators import grading
-from deskpulse.operators.episodes import SERIES
 from deskpulse.operators.medians import histogram, histogram_median
 from deskpulse.operators.selection import newest
 from deskpulse.operators.timeline import Timeline
 from deskpulse.parsers import configs
-from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE
+from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE, SERIES
 from deskpulse.sources.sinks import AppendTable
 from deskpulse.sources.storage import job_folder
 from deskpulse.sources.tables import read_gauges, read_table
@@ -53,7 +52,7 @@ def bar_poll_compliance(spark: SparkSession, data_dir: str, *, tolerance: float
 
 
 def status_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every usable reading as a status record, in the Parquet table ``records`` and as JSON lines in ``export``."""
+    """Store every usable reading as a status record: as Parquet in ``records`` and as JSON lines in ``export``."""
     readings = read_gauges(spark, data_dir).drop("received_at").distinct()
     records = grading.status_records(readings).withColumn("day", utc_day("ts"))
     folder = job_folder(spark, output_dir, "status_records")

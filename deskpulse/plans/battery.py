@@ -9,13 +9,13 @@ from deskpulse.functions.severity import POLICIES
 from deskpulse.functions.times import HOUR, seconds_between, within
 from deskpulse.operators import batteries
 from deskpulse.operators.asof import as_of_join
-from deskpulse.operators.episodes import MAX_GAP_S, SERIES
+from deskpulse.operators.episodes import MAX_GAP_S
 from deskpulse.operators.inventory import UNKNOWN, with_inventory
 from deskpulse.operators.runs import summarize_runs
 from deskpulse.operators.timeline import Timeline
 from deskpulse.parsers import battery
 from deskpulse.parsers.devices import power_profiles
-from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE
+from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE, SERIES
 from deskpulse.sources.sinks import store_by_day
 from deskpulse.sources.storage import materialize
 from deskpulse.sources.tables import read_gauges, read_table

@@ -48,7 +48,7 @@ def binding_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that a host's current configuration binds to something else than most of the fleet does."""
-    bindings = materialize(_effective_bindings(_current_revisions(spark, data_dir)).select("host", "key_combo", "action"))
+    bindings = materialize(_effective_bindings(_current_revisions(spark, data_dir)))
     usual = (
         bindings.groupBy("key_combo", "action")
         .agg(F.count("*").alias("n"))

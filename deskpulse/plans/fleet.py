@@ -9,14 +9,16 @@ from deskpulse.functions.metrics import HEALTH_METRICS
 from deskpulse.functions.numbers import is_finite
 from deskpulse.functions.severity import is_critical
 from deskpulse.functions.times import DAY, HOUR, floor_time, plus_seconds, seconds_between, utc_day
-from deskpulse.operators.episodes import SERIES
 from deskpulse.operators.inventory import with_inventory
 from deskpulse.operators.medians import histogram, histogram_median
 from deskpulse.operators.timeline import Timeline, greatest
-from deskpulse.sources.schemas import MESSAGE
+from deskpulse.sources.schemas import MESSAGE, SERIES
 from deskpulse.sources.storage import materialize
 from deskpulse.sources.tables import read_gauges, read_table
 
+# The feeds in which every running host shows up.
+HEARTBEAT_FEEDS = ("readings", "counters", "captures")
+
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # Percentiles are off by at most one in this many ranks; distinct counts by about 0.8%.
@@ -55,8 +57,17 @@ def fleet_health_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .fillna("*", ["site", "model"])
         .select(
-            *"day metric level site model n_readings n_hosts n_critical_hosts".split(),
-            *"mean_value min_value max_value".split(),
+            "day",
+            "metric",
+            "level",
+            "site",
+            "model",
+            "n_readings",
+            "n_hosts",
+            "n_critical_hosts",
+            "mean_value",
+            "min_value",
+            "max_value",
         )
     )
 
@@ -67,7 +78,7 @@ def silent_hosts(spark: SparkSession, data_dir: str, *, quiet_after_s: int = DAY
     Silence is measured against the newest message of the fleet, so an old extract gives the
     findings of its time.
     """
-    feeds = (read_table(spark, data_dir, name).select("host", "received_at") for name in ("readings", "counters", "captures"))
+    feeds = (read_table(spark, data_dir, name).select("host", "received_at") for name in HEARTBEAT_FEEDS)
     heard = materialize(reduce(DataFrame.union, feeds).groupBy("host").agg(F.max("received_at").alias("last_heard")))
     now = heard.agg(F.max("last_heard")).scalar()
     listed = read_table(spark, data_dir, "hosts").select("host", "site", F.lit(True).alias("listed"))
@@ -105,7 +116,11 @@ def delivery_quality(spark: SparkSession, data_dir: str, *, late_after_s: int =
         "metric",
         "n_readings",
         (F.col("n_rows") - F.col("n_readings")).alias("n_copies"),
-        *"n_missing n_late n_ahead n_out_of_order max_lag_s".split(),
+        "n_missing",
+        "n_late",
+        "n_ahead",
+        "n_out_of_order",
+        "max_lag_s",
     )
 
 

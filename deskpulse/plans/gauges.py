@@ -17,11 +17,10 @@ from deskpulse.functions.times import (
 )
 from deskpulse.functions.zones import known_zone, same_local_hour
 from deskpulse.operators import resampling
-from deskpulse.operators.episodes import SERIES
 from deskpulse.operators.inventory import with_inventory
 from deskpulse.operators.spans import trailing
 from deskpulse.operators.timeline import Timeline, greatest, least, total
-from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE
+from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE, SERIES
 from deskpulse.sources.tables import read_gauges, read_table
 
 # Fewer readings than this can't show that an overload lasted.

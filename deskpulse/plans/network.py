@@ -126,7 +126,9 @@ def top_talkers(spark: SparkSession, data_dir: str, *, places: int = 10) -> Data
     return (
         top_per_key(talkers, ["site", "day"], [F.desc("total_bytes"), F.asc("host")], places)
         .join(site_totals, ["site", "day"])
-        .select(*"site day place host total_bytes".split(), (F.col("total_bytes") / F.col("site_bytes")).alias("share"))
+        .select(
+            "site", "day", "place", "host", "total_bytes", (F.col("total_bytes") / F.col("site_bytes")).alias("share")
+        )
     )
 
 

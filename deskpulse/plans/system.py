@@ -63,7 +63,13 @@ def memory_status(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Store memory and swap use with severity and status text, two rows for every capture."""
     used = F.col("used_pct")
     status = system.memory_usage(read_table(spark, data_dir, "captures")).select(
-        *"seq kind host ts total_gib used_gib free_gib".split(),
+        "seq",
+        "kind",
+        "host",
+        "ts",
+        "total_gib",
+        "used_gib",
+        "free_gib",
         used,
         severity.POLICIES["memory"].severity(used).alias("severity"),
         PERCENT.render(used).alias("full_text"),

@@ -1,25 +1,21 @@
 """Jobs over snapshots of window layouts. Floating windows are left out, and so are unreadable snapshots."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.functions.lookups import lookup
-from deskpulse.functions.patterns import for_java, if_compiles
 from deskpulse.functions.text import last_item
 from deskpulse.functions.times import MICROS, micros_between, utc_day, within
-from deskpulse.operators import rings, rules
+from deskpulse.operators import rings
 from deskpulse.operators.choices import first_free_slot
 from deskpulse.operators.diffs import change_type, diff_entries
-from deskpulse.operators.selection import first_match, newest
+from deskpulse.operators.selection import newest
 from deskpulse.operators.timeline import Timeline
 from deskpulse.operators.trees import sibling_any, with_ancestors
-from deskpulse.parsers import configs
 from deskpulse.parsers.devices import workspace_numbers
 from deskpulse.parsers.layouts import (
     SNAPSHOT,
     SNAPSHOT_ORDER,
     application,
-    current_layouts,
     distinct_snapshots,
     each_window,
     is_valid,
@@ -31,19 +27,6 @@ from deskpulse.sources.storage import job_folder, materialize
 from deskpulse.sources.tables import read_table
 from deskpulse.sources.versioned import publish
 
-# The property of a window that each pattern of a rule tests.
-RULE_FIELDS = {
-    "class_pattern": "window_class",
-    "instance_pattern": "window_instance",
-    "role_pattern": "window_role",
-    "title_pattern": "name",
-}
-
-# The same for the criteria of a configuration file, and those criteria that every tiled window meets.
-CRITERION_FIELDS = {"class": "window_class", "instance": "window_instance", "window_role": "window_role", "title": "name"}
-ALWAYS_TRUE_CRITERIA = ("all", "tiling")
-
-ASSIGNMENT = "assign "
 NEIGHBORS = ("next_window", "prev_window", "next_overall", "prev_overall")
 
 
@@ -51,7 +34,7 @@ def flatten_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible nodes of every layout as rows in document order, each with its workspace."""
     attributes = ("node_type", "name", "window_id", "focused", "fullscreen_mode")
     return layout_nodes(_snapshots(spark, data_dir), *attributes, visible_only=True).select(
-        *"tree_id path depth position node_id parent_id".split(), *attributes, "workspace", "is_leaf"
+        "tree_id", "path", "depth", "position", "node_id", "parent_id", *attributes, "workspace", "is_leaf"
     )
 
 
@@ -93,14 +76,14 @@ def cyclic_neighbor(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_switch_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Where the window-switching keys lead from the focused window of every layout.
 
-    Snapshots that can't be read are listed in the table ``invalid_payloads``.
+    The result is stored in the table ``targets``, and unreadable snapshots are listed in ``invalid_payloads``.
     """
     layouts = materialize(with_windows(_snapshots(spark, data_dir), "focused", visible_only=True))
     folder = job_folder(spark, output_dir, "window_switch_targets")
     publish(layouts.where(~is_valid()).select(*SNAPSHOT), folder / "invalid_payloads")
     focused = _switching_ring(each_window(layouts)).where("focused")
     targets = focused.select(*SNAPSHOT, "position", "workspace", F.col("window_id").alias("focused_window"), *NEIGHBORS)
-    return newest(targets, ["tree_id"], ["position"]).drop("position")
+    return publish(newest(targets, ["tree_id"], ["position"]).drop("position"), folder / "targets")
 
 
 def first_free_workspace(spark: SparkSession, data_dir: str, *, max_workspaces: int = 20) -> DataFrame:
@@ -109,55 +92,6 @@ def first_free_workspace(spark: SparkSession, data_dir: str, *, max_workspaces:
     return first_free_slot(listings, "used", max_workspaces).select(*MESSAGE, "slot", "error").distinct()
 
 
-def match_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every window of every layout, hidden ones too, with each window rule that applies to it.
-
-    Patterns that don't compile are listed in the table ``invalid_rules``.
-    """
-    window_rules = read_table(spark, data_dir, "window_rules")
-    folder = job_folder(spark, output_dir, "match_rules")
-    publish(rules.invalid_rules(window_rules, RULE_FIELDS), folder / "invalid_rules")
-    windows = each_window(with_windows(_snapshots(spark, data_dir), *RULE_FIELDS.values(), visible_only=False))
-    return rules.match_rules(windows, window_rules, RULE_FIELDS).select("tree_id", "path", "rule_id", "window_id", "action")
-
-
-def misplaced_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows in each host's current layout that aren't on the workspace their first assignment rule names."""
-    windows = each_window(current_layouts(read_table(spark, data_dir, "window_trees"), *RULE_FIELDS.values()))
-    assignments = read_table(spark, data_dir, "window_rules").where(F.col("action").startswith(ASSIGNMENT))
-    matches = rules.match_rules(windows, assignments, RULE_FIELDS).select(
-        *"tree_id path host window_id rule_id workspace".split(),
-        F.substr("action", F.lit(len(ASSIGNMENT) + 1)).alias("wanted_workspace"),
-    )
-    deciding = first_match(matches, ["host", "path"], ["rule_id"], F.lit(True))
-    return deciding.where(~F.col("workspace").eqNullSafe(F.col("wanted_workspace")))
-
-
-def own_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visible windows of each host's current layout, with each rule of its own configuration that applies.
-
-    A criterion that is unknown, or whose pattern is invalid, holds of no window.
-    """
-    files = configs.current_revisions(read_table(spark, data_dir, "config_files"), "wm")
-    own_rules = (
-        configs.declared_window_rules(files)
-        .withColumn("pattern", if_compiles(for_java("pattern")))
-        .groupBy("host", "line_no", "directive", "action")
-        .agg(F.collect_list(F.struct("criterion", "pattern")).alias("criteria"))
-        .groupBy("host")
-        .agg(F.collect_list(F.struct("line_no", "directive", "action", "criteria")).alias("rules"))
-    )
-
-    def holds(test: Column) -> Column:
-        subject = lookup(test.criterion, {name: F.col(column) for name, column in CRITERION_FIELDS.items()})
-        return test.criterion.isin(*ALWAYS_TRUE_CRITERIA) | F.regexp_like(subject, test.pattern)
-
-    layouts = current_layouts(read_table(spark, data_dir, "window_trees"), *CRITERION_FIELDS.values())
-    applying = F.filter("rules", lambda rule: F.forall(rule.criteria, holds))
-    matches = each_window(layouts).join(own_rules, "host").select("host", "path", "window_id", F.inline(applying))
-    return matches.drop("criteria")
-
-
 def window_changes(spark: SparkSession, data_dir: str, *, max_gap_s: int = 1800) -> DataFrame:
     """Windows that opened, closed or moved to another workspace between a host's successive snapshots.
 
@@ -165,7 +99,7 @@ def window_changes(spark: SparkSession, data_dir: str, *, max_gap_s: int = 1800)
     """
     layouts = with_windows(_snapshots(spark, data_dir), visible_only=True).where(is_valid())
     firsts = F.filter("windows", lambda window, at: F.array_position("ids", window.window_id) == at + 1)
-    placements = F.transform(firsts, lambda window: F.struct(window.window_id.alias("key"), window.group.alias("value")))
+    placements = F.transform(firsts, lambda first: F.struct(first.window_id.alias("key"), first.group.alias("value")))
     snapshots = materialize(
         layouts.withColumn("ids", F.col("windows.window_id")).select(*SNAPSHOT, placements.alias("placements"))
     )
@@ -223,4 +157,6 @@ def _switching_ring(windows: DataFrame) -> DataFrame:
     """Add each window's ``place`` in its layout's ring, workspace by workspace, and its four neighbours."""
     placed = rings.grouped_position(windows.repartition("tree_id"), ["tree_id"], "workspace", "position", "place")
     overall = rings.cyclic_neighbor(placed, ["tree_id"], ["place"], "window_id", "next_overall", "prev_overall")
-    return rings.cyclic_neighbor(overall, ["tree_id", "workspace"], ["place"], "window_id", "next_window", "prev_window")
+    return rings.cyclic_neighbor(
+        overall, ["tree_id", "workspace"], ["place"], "window_id", "next_window", "prev_window"
+    )

@@ -38,6 +38,9 @@ MESSAGE = ("seq", "host", "ts")
 EVENT_ORDER = ("ts", "seq")
 DELIVERY_ORDER = ("received_at", "seq")
 
+# The readings of one gauge.
+SERIES = ("host", "metric")
+
 
 def as_struct(schema: StructType | str) -> StructType:
     """A schema that may have been given as DDL text."""

@@ -47,7 +47,10 @@ def resample_last_stream(
     files_per_batch: int | None = None,
     poll_s: float | None = None,
 ) -> DataFrame:
-    """Keep the last value of every polling interval in the table ``windows``, and untimely readings in ``set_aside``."""
+    """Keep the last value of every polling interval in the table ``windows``.
+
+    Readings that aren't timely go to the table ``set_aside``.
+    """
     folder = job_folder(spark, output_dir, "resample_last_stream")
     windows = SettlingTable(folder / "windows", RESAMPLED_SCHEMA)
 
@@ -60,7 +63,8 @@ def resample_last_stream(
         both = open_windows.unionByName(updates.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
         current = newest(both, ["host", "metric", "window_start"], ["is_new"])
         # Spark drops late input by the watermark of earlier micro-batches, so that is the one to settle by.
-        closed = is_behind(plus_seconds("window_start", max(CADENCES.values())), watermark_of(open_windows, "window_start"))
+        watermark = watermark_of(open_windows, "window_start")
+        closed = is_behind(plus_seconds("window_start", max(CADENCES.values())), watermark)
         windows.commit(number, current.withColumn("settled", closed))
 
     readings = stream_table(spark, data_dir, "readings", files_per_batch)
@@ -187,6 +191,6 @@ def hot_while_idle_stream(
         findings.commit(number, idle.withColumn("settled", is_behind(ts, progress.watermark)))
 
     readings = finite_readings(stream_table(spark, data_dir, "readings", files_per_batch), ["cpu", "temperature"])
-    relevant = readings.where(is_timely() & (is_cpu | (value >= TEMPERATURE_WARNING))).select(*MESSAGE, "metric", "value")
-    run(folder, poll_s, findings=relevant.writeStream.foreachBatch(correlate))
+    relevant = readings.where(is_timely() & (is_cpu | (value >= TEMPERATURE_WARNING)))
+    run(folder, poll_s, findings=relevant.select(*MESSAGE, "metric", "value").writeStream.foreachBatch(correlate))
     return findings.read()

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from deskpulse.functions.metrics import HEALTH_METRICS
 from deskpulse.functions.severity import OK, reading_severity
 from deskpulse.functions.times import utc_day
-from deskpulse.operators.episodes import SERIES
 from deskpulse.operators.resampling import latest_status
 from deskpulse.parsers.captures import of_source, without_errors
 from deskpulse.parsers.gauges import POLLED_SOURCES, capture_readings
-from deskpulse.sources.schemas import DELIVERY_ORDER, SCHEMAS
+from deskpulse.sources.schemas import DELIVERY_ORDER, SCHEMAS, SERIES
 from deskpulse.sources.sinks import AppendTable
 from deskpulse.sources.storage import cached, job_folder
 from deskpulse.sources.tables import finite_readings, stream_table

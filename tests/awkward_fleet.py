@@ -18,18 +18,77 @@ DELAYS = (*[1] * 14, 0, 300, 599, 600, 601, -300, -301, -600, -601, 7_200, DAY,
 SESSION_STARTS = (0, DAY - 400, 2 * DAY - 90, 2 * DAY + 3_000, 3 * DAY - 600, 3 * DAY + 40_000)
 BEFORE_THE_EPOCH = -1_743_120_100
 
-VALUES = (-40, -3.5, -0.04, 0, 0.15, 4.9, 5, 6.5, 7.5, 9.99, 10, 20, 30, 40, 45, 49.99, 50, 60, 69.95, 70, 75, 80, 85, 90, 91, 95, 127)
-METRICS = ("cpu", "cpu", "cpu", "temperature", "temperature", "memory", "disk_free", "battery", "battery_pack", "volume")
+VALUES = (
+    -40,
+    -3.5,
+    -0.04,
+    0,
+    0.15,
+    4.9,
+    5,
+    6.5,
+    7.5,
+    9.99,
+    10,
+    20,
+    30,
+    40,
+    45,
+    49.99,
+    50,
+    60,
+    69.95,
+    70,
+    75,
+    80,
+    85,
+    90,
+    91,
+    95,
+    127,
+)
+METRICS = (
+    "cpu",
+    "cpu",
+    "cpu",
+    "temperature",
+    "temperature",
+    "memory",
+    "disk_free",
+    "battery",
+    "battery_pack",
+    "volume",
+)
 STATES = (*["discharging"] * 8, "charging", "Discharging", "muted", "unmuted", None)
 
 SPINNER = "\r-\r  \r"
 PAYLOADS = {
-    "mpstat": ["Linux\n10:00 all 6.50 93.50\n", "a 1,5\nb\t20.00 \nc 1.0", "x 50.0\r\n", "x 92.5\x00", "x 103.5", "x 1.0  ", "7.5"],
-    "df": ["Size Use%\n /dev/a 9G 8G 1.5G 91% /\n", "df: /x: gone\n/dev/a 1 1 1 5% /", "/a\t1 2 3 90% /", "/a 1 2 3 - /", "/a 1 2 3 99999999999%"],
-    "sensors": ["chip\n  temp1_input: 69.990\n", " temp10_input: 5.0\n temp1_input: N/A\n\ttemp1_input: -3.750", " temp1_input: +90.0", "temp1_input: 45.0"],
+    "mpstat": [
+        "Linux\n10:00 all 6.50 93.50\n",
+        "a 1,5\nb\t20.00 \nc 1.0",
+        "x 50.0\r\n",
+        "x 92.5\x00",
+        "x 103.5",
+        "x 1.0  ",
+        "7.5",
+    ],
+    "df": [
+        "Size Use%\n /dev/a 9G 8G 1.5G 91% /\n",
+        "df: /x: gone\n/dev/a 1 1 1 5% /",
+        "/a\t1 2 3 90% /",
+        "/a 1 2 3 - /",
+        "/a 1 2 3 99999999999%",
+    ],
+    "sensors": [
+        "chip\n  temp1_input: 69.990\n",
+        " temp10_input: 5.0\n temp1_input: N/A\n\ttemp1_input: -3.750",
+        " temp1_input: +90.0",
+        "temp1_input: 45.0",
+    ],
     "meminfo": [
         "MemTotal: 1000 kB\nMemFree: 100 kB\nBuffers: 50 kB\nCached: 50 kB\nSwapCached: 9 kB\nSwapTotal: 0 kB\n",
-        "Cached: 35\n MemTotal: 7\nMemTotal: 200\nMemTotal: x\nMemTotal: 99999999999999999999\nSwapFree: 30\nSwapTotal: 20",
+        "Cached: 35\n MemTotal: 7\nMemTotal: 200\nMemTotal: x\nMemTotal: 99999999999999999999\n"
+        "SwapFree: 30\nSwapTotal: 20",
         "SwapTotal:\t10 kB\nSwapFree: 3kB\nMemTotal:5",
     ],
     "acpi": [
@@ -39,34 +98,115 @@ PAYLOADS = {
         "Battery 0: Not charging, 0%\n",
         "\n",
     ],
-    "upower": ["state: Unknown\npercentage: 4%\nAdapter 0: off-line", "\tpercentage:\t95%\n state: unknown\nAdapter on-line", "state: discharging\npercentage: 20%", "state:\nstate: x\npercentage: 1%", "state: x\npercentage: 4.5%"],
+    "upower": [
+        "state: Unknown\npercentage: 4%\nAdapter 0: off-line",
+        "\tpercentage:\t95%\n state: unknown\nAdapter on-line",
+        "state: discharging\npercentage: 20%",
+        "state:\nstate: x\npercentage: 1%",
+        "state: x\npercentage: 4.5%",
+    ],
     "sysfs": ["20\nDischarging\n", " -1 \r\n Not Charging \r\nmore", "81\nFull", "0\n \n", "+5\nFull"],
-    "vpn": ["Status: Connected\n", SPINNER * 2 + "Status: Connected", "Status: Disconnected", "A new version /\nStatus: Connected", "A new version /", "No /run/socket", "\r-\r\\\r"],
-    "amixer": ["Left: [45%] [-35.75dB] [on]\nRight: [9%] [off]", "[3%] [1dB] [on] [050%] [off]", "[0%] [0.00dB] [on]", "[120%] [on]"],
+    "vpn": [
+        "Status: Connected\n",
+        SPINNER * 2 + "Status: Connected",
+        "Status: Disconnected",
+        "A new version /\nStatus: Connected",
+        "A new version /",
+        "No /run/socket",
+        "\r-\r\\\r",
+    ],
+    "amixer": [
+        "Left: [45%] [-35.75dB] [on]\nRight: [9%] [off]",
+        "[3%] [1dB] [on] [050%] [off]",
+        "[0%] [0.00dB] [on]",
+        "[120%] [on]",
+    ],
     "pactl": ["left: 49% right: 50%\nMute: no", "1234%\nMute: yes", "Mute: yes"],
     "brightness": ["120\n", " 120", "0"],
     "power_profile": ["balanced\n", "\tbalanced", "performance", "power-saver\r\n"],
     "layout": ["de", "de", "us\n", " "],
     "profile_list": ["performance:\n* balanced:\n power-saver:", "Balanced", " "],
-    "ip_route": ["default via 10.0.0.1 dev eth0\n", "default dev tun0\ndefault via 10.0.0.1 dev eth0 up", "default via x", "10.0.0.0/8"],
-    "workspaces": ["[]", '[{"num":1},{"num":2},{"num":4}]', '[{"num":"1"},3,null,[{"num":1}],{"num":2}]', '[{"num":1.5},{"num":true}]', '{"num":1}', "[] []", json.dumps([{"num": n} for n in range(-1, 22)])],
+    "ip_route": [
+        "default via 10.0.0.1 dev eth0\n",
+        "default dev tun0\ndefault via 10.0.0.1 dev eth0 up",
+        "default via x",
+        "10.0.0.0/8",
+    ],
+    "workspaces": [
+        "[]",
+        '[{"num":1},{"num":2},{"num":4}]',
+        '[{"num":"1"},3,null,[{"num":1}],{"num":2}]',
+        '[{"num":1.5},{"num":true}]',
+        '{"num":1}',
+        "[] []",
+        json.dumps([{"num": n} for n in range(-1, 22)]),
+    ],
     "MPSTAT": ["x 1.0"],
     "": ["x"],
 }
 
 WM_LINES = (
-    "set $mod Mod4", "set $mod Mod1 ", "set $a $b/x", "set $b $c$c $z", "\tset  $c\t\"é\"", "set $c $a", "set $d", "set $mod $1\\",
-    "bindsym $mod+a exec --no-startup-id  edit --new-window=1", "bindsym --release A+$mod exec exec x", "bindsym $mod+a kill",
-    "bindsym $mode_x+b \tmove ---x a--b", "bindsym Mod1+c", "bindsym\tq quit", "bindsym --flag", "bindsymx y z", "  bindsym q up\r",
-    "bindsym q down", "bindsym", "# bindsym w x", "", 'mode "resize" {', ' mode "" {', 'mode  "loose" {', "}", " } ",
-    'assign [class="a b]" tiling] 3', 'for_window\t[title="" x=a=b] focus ', "for_window [ class=a] x", "for_window [class=a]",
-    'assign [class="a"b] x', "assign[class=a] x", "assign [a=] x", "assign [a]→ [b] 2",
-    'for_window [class="(?i)term" tiling] float', 'assign [title="^$" instance=x] 2', 'assign [class="(Web"] 3',
+    "set $mod Mod4",
+    "set $mod Mod1 ",
+    "set $a $b/x",
+    "set $b $c$c $z",
+    "\tset  $c\t\"é\"",
+    "set $c $a",
+    "set $d",
+    "set $mod $1\\",
+    "bindsym $mod+a exec --no-startup-id  edit --new-window=1",
+    "bindsym --release A+$mod exec exec x",
+    "bindsym $mod+a kill",
+    "bindsym $mode_x+b \tmove ---x a--b",
+    "bindsym Mod1+c",
+    "bindsym\tq quit",
+    "bindsym --flag",
+    "bindsymx y z",
+    "  bindsym q up\r",
+    "bindsym q down",
+    "bindsym",
+    "# bindsym w x",
+    "",
+    'mode "resize" {',
+    ' mode "" {',
+    'mode  "loose" {',
+    "}",
+    " } ",
+    'assign [class="a b]" tiling] 3',
+    'for_window\t[title="" x=a=b] focus ',
+    "for_window [ class=a] x",
+    "for_window [class=a]",
+    'assign [class="a"b] x',
+    "assign[class=a] x",
+    "assign [a=] x",
+    "assign [a]→ [b] 2",
+    'for_window [class="(?i)term" tiling] float',
+    'assign [title="^$" instance=x] 2',
+    'assign [class="(Web"] 3',
 )
 BAR_LINES = (
-    "[cpu]", "[cpu]", "[temperature]", "[memory]", "[CPU]", "[]", "[a=b]", " [disk_free]", "[volume]\r", "[", "",
-    "label=A ", "label=", "label==é", "#label=no", " label=no", "command=x y", "instance=/", "interval=20", "interval=persist",
-    "interval=5 ", "interval=99999999999",
+    "[cpu]",
+    "[cpu]",
+    "[temperature]",
+    "[memory]",
+    "[CPU]",
+    "[]",
+    "[a=b]",
+    " [disk_free]",
+    "[volume]\r",
+    "[",
+    "",
+    "label=A ",
+    "label=",
+    "label==é",
+    "#label=no",
+    " label=no",
+    "command=x y",
+    "instance=/",
+    "interval=20",
+    "interval=persist",
+    "interval=5 ",
+    "interval=99999999999",
 )
 
 
@@ -159,9 +299,13 @@ def _sparse(rng: random.Random, **fields: object) -> dict:
 def _weather(rng: random.Random) -> dict:
     midnight = 1_743_120_000
     degrees = rng.choice((-12, -11.9, -0.5, 0, 8.25, 35.9, 36, 1e12))
-    skies = [_sparse(rng, main=rng.choice(("Clouds", "Clear", "Rain", "Snow", "Thunderstorm", "rain")), description="é")]
+    skies = [
+        _sparse(rng, main=rng.choice(("Clouds", "Clear", "Rain", "Snow", "Thunderstorm", "rain")), description="é")
+    ]
     start = midnight + rng.choice(SESSION_STARTS)
-    alert = _sparse(rng, event=rng.choice(("Gale", "")), start=start, end=start + rng.choice((-1, 0, 23, 600, 400 * DAY)))
+    alert = _sparse(
+        rng, event=rng.choice(("Gale", "")), start=start, end=start + rng.choice((-1, 0, 23, 600, 400 * DAY))
+    )
     current = _sparse(rng, dt=rng.choice((10, 15, 20)), sunrise=10, sunset=20, feels_like=degrees, weather=skies)
     wind = _sparse(rng, speed=rng.choice((0, 5, 7.7)), deg=rng.choice((0, 22.4, 22.5, 359, 360, -10, 725)))
     return _sparse(rng, current=current, alerts=[alert, {}], weather=skies, main=_sparse(rng, temp=degrees), wind=wind)
@@ -184,7 +328,9 @@ def _node(rng: random.Random, levels: int) -> dict:
         window=rng.randrange(12),
         focused=rng.random() < 0.15,
         fullscreen_mode=rng.choice((0, 0, 0, 1, 2)),
-        window_properties=_sparse(rng, **{"class": rng.choice(("Term", "TERM", "Web", "É", ""))}, instance="x", window_role="popup"),
+        window_properties=_sparse(
+            rng, **{"class": rng.choice(("Term", "TERM", "Web", "É", ""))}, instance="x", window_role="popup"
+        ),
         floating_nodes=[{"window": 99, "focused": True}],
         nodes=[_node(rng, levels - 1) if rng.random() > 0.02 else None for _ in range(width)],
     )
@@ -211,8 +357,12 @@ def _config_file(rng: random.Random) -> dict:
 
 
 def _setting(rng: random.Random) -> dict:
-    name = rng.choice(("iface", "unit", "unit", "dt", "cpu_warn", "cpu_crit", "temp_warn", "temp_crit", "disk_low", "Unit"))
-    values = {"iface": ("eth0", "eth0", "lo"), "unit": ("KB", "Mbits", "KByte", "mb")}.get(name, ("0", "0.0", "30", "45.5", " 70", "5."))
+    name = rng.choice(
+        ("iface", "unit", "unit", "dt", "cpu_warn", "cpu_crit", "temp_warn", "temp_crit", "disk_low", "Unit")
+    )
+    values = {"iface": ("eth0", "eth0", "lo"), "unit": ("KB", "Mbits", "KByte", "mb")}.get(
+        name, ("0", "0.0", "30", "45.5", " 70", "5.")
+    )
     return {
         "host": rng.choice(HOSTS),
         "name": name,

@@ -33,7 +33,9 @@ def test_flags_are_typed():
 
 
 def test_options_reach_the_stored_table(spark, data_dir, output_dir):
-    assert cli.main(["cpu_status", "--input", data_dir, "--output", output_dir, "--warning", "12.5", "--decimals", "2"]) == 0
+    assert cli.main(
+        ["cpu_status", "--input", data_dir, "--output", output_dir, "--warning", "12.5", "--decimals", "2"]
+    ) == 0
     assert rows_of(spark.read.parquet(f"{output_dir}/cpu_status"), "severity full_text") == [("warning", "12.50%")]
 
 

@@ -59,13 +59,21 @@ def test_a_long_chain_of_variables(spark, tables):
 def test_three_meanings_of_unset(spark, tables):
     names = ("cpu_warn", "dt", "temp_warn")
     layers = {1: "0", 2: "", 3: None}
-    overrides = [{"name": name, "precedence": layer, "value": value} for name in names for layer, value in layers.items()]
+    overrides = [
+        {"name": name, "precedence": layer, "value": value} for name in names for layer, value in layers.items()
+    ]
     result = configs.resolve_settings(spark, tables(hosts=[{}], host_settings=overrides))
-    assert rows_of(result.where(result.name.isin(*names)), "value precedence", by="name") == [("", 2), ("0", 1), ("70", 0)]
+    assert rows_of(result.where(result.name.isin(*names)), "value precedence", by="name") == [
+        ("", 2),
+        ("0", 1),
+        ("70", 0),
+    ]
 
 
 def test_the_first_installed_launcher_is_chosen(spark, tables):
-    result = devices.launcher_choice(spark, tables(hosts=[{"launcher_prefs": ["b", None, "a", "b"], "programs": [None, "a"]}]))
+    result = devices.launcher_choice(
+        spark, tables(hosts=[{"launcher_prefs": ["b", None, "a", "b"], "programs": [None, "a"]}])
+    )
     assert rows_of(result, "item preference chosen", by="preference") == [("b", 1, False), ("a", 2, True)]
 
 

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from deskpulse.catalog import equivalent_sql, jobs
-from deskpulse.plans.incremental import device_state_history, hourly_rollup_backfill, traffic_ledger
+from deskpulse.plans.histories import device_state_history, traffic_ledger
+from deskpulse.plans.incremental import hourly_rollup_backfill
 from deskpulse.plans.retention import readings_retention
 from deskpulse.sources.storage import Folder
 from deskpulse.sources.versioned import DailyTable
@@ -42,7 +43,9 @@ def test_resuming_needs_only_the_unfinished_deliveries(spark, awkward, awkward_d
 
 def test_a_delivery_restates_only_the_days_it_touches(spark, tables, output_dir):
     reading = {"metric": "cpu", "value": 1}
-    data_dir = tables(readings=[{**reading, "ts": 0}, {**reading, "ts": DAY}, {**reading, "ts": 9, "received_at": 2 * DAY}])
+    data_dir = tables(
+        readings=[{**reading, "ts": 0}, {**reading, "ts": DAY}, {**reading, "ts": 9, "received_at": 2 * DAY}]
+    )
     hourly_rollup_backfill(spark, data_dir, output_dir, through=date(2025, 3, 29))
     before = data_files(output_dir)
     assert rows_of(hourly_rollup_backfill(spark, data_dir, output_dir), "n_batches", by="hour_start") == [2, 1]
@@ -51,7 +54,9 @@ def test_a_delivery_restates_only_the_days_it_touches(spark, tables, output_dir)
 
 def test_a_late_sample_moves_bytes_between_days(spark, tables):
     samples = [(0, 0, 0), (2 * DAY, 2 * DAY, 100), (DAY, 3 * DAY, 30)]
-    rows = [{"iface": "e", "ts": ts, "received_at": arrival, "rx_bytes": rx, "tx_bytes": 0} for ts, arrival, rx in samples]
+    rows = [
+        {"iface": "e", "ts": ts, "received_at": arrival, "rx_bytes": rx, "tx_bytes": 0} for ts, arrival, rx in samples
+    ]
     assert rows_of(traffic_ledger(spark, tables(counters=rows)), "rx_total n_pairs", by="day") == [(30, 1), (70, 1)]
 
 
@@ -59,7 +64,11 @@ def test_a_late_capture_splits_a_period(spark, tables):
     captures = [{"source": "layout", "payload": "de", "ts": ts} for ts in (0, 10, 30, 40)]
     captures.append({"source": "layout", "payload": "us", "ts": 20, "received_at": DAY})
     history = device_state_history(spark, tables(captures=captures))
-    assert rows_of(history, "value valid_to n_captures", by="valid_from") == [("de", at(20), 2), ("us", at(30), 1), ("de", None, 2)]
+    assert rows_of(history, "value valid_to n_captures", by="valid_from") == [
+        ("de", at(20), 2),
+        ("us", at(30), 1),
+        ("de", None, 2),
+    ]
 
 
 def test_retention_rewrites_each_old_day_once(spark, tables, output_dir):

@@ -33,7 +33,9 @@ LAYOUT = json.dumps(
 def test_switch_targets_and_report_of_invalid_payloads(spark, tables, output_dir):
     data_dir = tables(window_trees=[{"payload": text} for text in (LAYOUT, LAYOUT[:-1], None, "[]", "{}")])
     targets = windows.window_switch_targets(spark, data_dir, output_dir)
-    assert rows_of(targets, "focused_window " + " ".join(windows.NEIGHBORS), by="tree_id") == [(103, 101, 102, 201, 102)]
+    assert rows_of(targets, "focused_window " + " ".join(windows.NEIGHBORS), by="tree_id") == [
+        (103, 101, 102, 201, 102)
+    ]
     invalid = SnapshotTable(Folder(spark, f"{output_dir}/window_switch_targets/invalid_payloads")).read()
     assert rows_of(invalid, "tree_id", by="tree_id") == [2, 3, 4]
 

@@ -105,7 +105,11 @@ def test_battery_time_beats_a_constant_guess(spark, samples, output_dir):
 
 def test_battery_time_ignores_held_out_estimates_and_covers_new_hardware(spark, tables):
     # The probe output is made up for the test.
-    lines = [(1, 0, "Discharging, 60%, 01:00:59"), (1, 1, "Charging, 9%, 09:00"), (2, HOLDOUT, "Discharging, 30%, 07:00")]
+    lines = [
+        (1, 0, "Discharging, 60%, 01:00:59"),
+        (1, 1, "Charging, 9%, 09:00"),
+        (2, HOLDOUT, "Discharging, 30%, 07:00"),
+    ]
     captures = [{"host": host, "ts": ts, "source": "acpi", "payload": f"Battery 0: {text}"} for host, ts, text in lines]
     result = battery_runtime_model(spark, tables(captures=captures, hosts=[{"model": "old"}, {"model": "new"}]))
     assert rows_of(result, "pct reported_s predicted_s") == [(30, 25_200, 1_800)]
@@ -170,5 +174,7 @@ def test_planted_causes_rank_first(spark, tables):
 
 def test_every_episode_gets_one_leading_cause(spark, awkward_dir):
     leading = incident_causes(spark, awkward_dir).where("cause_rank = 1")
-    episodes = run_sql(f"SELECT first_seq, host, metric, started_at FROM ({equivalent_sql('alert_episodes')})", awkward_dir)
+    episodes = run_sql(
+        f"SELECT first_seq, host, metric, started_at FROM ({equivalent_sql('alert_episodes')})", awkward_dir
+    )
     assert_same_rows(leading.select(*episodes.column_names), episodes)

@@ -19,7 +19,9 @@ DAY = 86_400
 @pytest.fixture
 def counters(frame):
     samples = [(0, 0, 0), (3, 6, 3), (6, 1, 4), (12, 7, 4), (12, 8, 4)]
-    return frame("counters", [{"iface": "eth0", "ts": ts, "rx_bytes": rx * MB, "tx_bytes": tx * MB} for ts, rx, tx in samples])
+    return frame(
+        "counters", [{"iface": "eth0", "ts": ts, "rx_bytes": rx * MB, "tx_bytes": tx * MB} for ts, rx, tx in samples]
+    )
 
 
 def statistics(ts, megabytes, host=1):

@@ -189,3 +189,32 @@ def test_weather_by_city(check):
     cases = {response(deg=degrees): ("other", None, point) for degrees, point in points.items()}
     cases[response(speed=5)] = ("other", 18.0, None)
     check(weather.weather_city_status, "weather_city", "sky wind_kmh compass", cases)
+
+
+def test_a_chosen_chip(check):
+    gpu, cpu = "gpu-pci-01\n  temp1_input: 80.0\n", "cpu.therm-isa-00\nCore:\n  temp1_input: 41.0\n"
+    cases = {f"{gpu}\n{cpu}": (41.0,), f"cpu.therm-isa-00\n  fan1_input: 9.0\n\n{gpu}": None, gpu: None}
+    check(system.temperature_status, "sensors", "celsius", cases, chip="cpu.therm")
+
+
+def test_a_chosen_mount_point(check):
+    cases = {"/dev/a 9G 1G 8G 11% /\n/dev/b 9G 2G 7G 22% /my home\n": ("7G",), "/dev/b 9G 2G 7G 22% /x/my home": None}
+    check(system.disk_status, "df", "available", cases, mount="/my home")
+
+
+def test_gain_in_place_of_percent(check):
+    cases = {"[62%] [-12.50dB] [on]": ("-12.50dB",), "[62%] [on]": ("62%",), "[62%] [-1.00dB] [off]": ("MUTE",)}
+    check(devices.audio_status, "amixer", "full_text", cases, show_gain=True)
+
+
+def test_media_keys_saturate_and_volume_up_unmutes(spark, tables):
+    actions = "volume_up volume_up volume_mute volume_down mic_mute brightness_down volume_up".split()
+    data_dir = tables(key_presses=[{"action": action} for action in actions])
+    assert rows_of(devices.volume_brightness_levels(spark, data_dir, volume_step=49), "volume muted brightness") == [
+        (99, False, 50),
+        (100, False, 50),
+        (100, True, 50),
+        (51, True, 50),
+        (51, True, 40),
+        (100, False, 40),
+    ]

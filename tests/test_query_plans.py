@@ -5,6 +5,8 @@ import re
 import pytest
 
 from deskpulse.catalog import jobs
+from deskpulse.operators.joins import BROADCAST_BYTES_SETTING, Dimension
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -41,10 +43,23 @@ def test_layouts_are_parsed_once(plan_of, job):
     assert steps(plan_of(job), "ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize("job", ["band_lookup", "match_rules", "resolve_settings", "weather_alert_exposure", "silent_hosts"])
+@pytest.mark.parametrize(
+    "job", ["band_lookup", "match_rules", "resolve_settings", "weather_alert_exposure", "silent_hosts"]
+)
 def test_no_join_compares_all_pairs(plan_of, job):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(job))
 
 
 def test_top_places_are_picked_before_the_shuffle(plan_of):
     assert steps(plan_of("top_talkers"), "WindowGroupLimit") == 2
+
+
+@pytest.mark.parametrize(("limit", "method"), [(1_000, "BroadcastHashJoin"), (10, "_salt")])
+def test_a_per_key_table_is_broadcast_only_while_it_is_small(spark, setting, capsys, limit, method):
+    setting(BROADCAST_BYTES_SETTING, limit)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    squares = Dimension.of(spark.range(2, 4).selectExpr("id AS key", "id * id AS square"), ["key"])
+    joined = squares.join(spark.range(100).selectExpr("id", "nullif(id % 4, 0) AS key"), "left")
+    assert rows_of(joined, "square", by="id") == [None, None, 4, 9] * 25
+    joined.explain()
+    assert set(re.findall("BroadcastHashJoin|_salt", capsys.readouterr().out)) == {method}

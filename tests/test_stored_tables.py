@@ -18,7 +18,9 @@ from tests.comparing import assert_same_rows, data_files, rows_of
 from tests.tables import at, land
 
 
-@pytest.mark.parametrize("job", ["memory_status", "config_bindings", "status_records", "bandwidth_status", "status_bar"])
+@pytest.mark.parametrize(
+    "job", ["memory_status", "config_bindings", "status_records", "bandwidth_status", "status_bar"]
+)
 def test_a_rerun_adds_nothing(spark, awkward_dir, output_dir, job):
     first = jobs()[job](spark, awkward_dir, output_dir).toArrow()
     files = data_files(output_dir)
@@ -88,14 +90,20 @@ def test_ingest_quarantines_and_stores_nothing_twice(spark, tables, tmp_path, ou
     # The damaged lines are made up for the test.
     rejected = [landed(3, source="DF"), landed(4, payload=None), landed(5, host=2), landed(6, ts=300.000001)]
     unreadable = [landed(7)[:-9], "not json", landed(8, host=None)]
-    (landing / "a.json").write_text("\n".join([landed(1), landed(1), landed(2, ts=300, payload=""), *rejected, *unreadable]))
+    (landing / "a.json").write_text(
+        "\n".join([landed(1), landed(1), landed(2, ts=300, payload=""), *rejected, *unreadable])
+    )
     counts = capture_ingest(spark, data_dir, output_dir, landing_dir=str(landing))
     assert rows_of(counts, "outcome n_captures n_copies payload_bytes", by="outcome")[0] == ("accepted", 2, 1, 6)
 
     (landing / "b.json").write_text("\n".join([landed(1), landed(9), *rejected, *unreadable]))
     capture_ingest(spark, data_dir, output_dir, landing_dir=str(landing))
     stored = spark.read.parquet(f"{output_dir}/capture_ingest/captures/source=df/day=2025-03-28")
-    assert rows_of(stored, "seq ts payload") == [(1, at(1e-6), " é\r\n\x00"), (2, at(300), ""), (9, at(1e-6), " é\r\n\x00")]
+    assert rows_of(stored, "seq ts payload") == [
+        (1, at(1e-6), " é\r\n\x00"),
+        (2, at(300), ""),
+        (9, at(1e-6), " é\r\n\x00"),
+    ]
     quarantine = spark.read.parquet(f"{output_dir}/capture_ingest/quarantine")
     reasons = ["clock_ahead", "no_payload", "unknown_host", "unknown_source", *["unreadable"] * 3]
     assert rows_of(quarantine, "reason", by="reason") == reasons
