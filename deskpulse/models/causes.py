@@ -14,7 +14,7 @@ from deskpulse.functions.times import HOUR, floor_time, plus_seconds, within
 from deskpulse.operators.asof import as_of_join
 from deskpulse.operators.episodes import critical_episodes
 from deskpulse.parsers.devices import power_profiles
-from deskpulse.parsers.layouts import application, distinct_snapshots, is_valid, with_windows
+from deskpulse.parsers.layouts import application, is_valid, spread_snapshots, with_windows
 from deskpulse.sources.schemas import SERIES
 from deskpulse.sources.storage import materialize
 from deskpulse.sources.tables import read_gauges, read_table
@@ -99,7 +99,7 @@ def _moments(readings: DataFrame) -> DataFrame:
 
 def _states_at(moments: DataFrame, trees: DataFrame, captures: DataFrame) -> DataFrame:
     """A row per moment and open application, and one for its power profile."""
-    layouts = with_windows(distinct_snapshots(trees), "window_class", visible_only=True).where(is_valid())
+    layouts = with_windows(spread_snapshots(trees), "window_class", visible_only=True).where(is_valid())
     apps = F.array_distinct(F.transform("windows", application))
     # Snapshots and captures are numbered independently, so one of them moves to the negative numbers.
     seen = layouts.select(

@@ -27,9 +27,19 @@ NODE_ATTRIBUTES = {
 HIDDEN_PARTS = {"name": "__i3", "type": "dockarea"}
 
 
+def spread_snapshots(trees: DataFrame) -> DataFrame:
+    """The snapshots, copies included, in enough partitions to keep every core parsing.
+
+    Layouts compress very well, so a table of few file splits can still be a lot of work. A large
+    table is left as it is read, and its payloads are never shuffled.
+    """
+    snapshots, cores = trees.select(*SNAPSHOT, "payload"), trees.sparkSession.sparkContext.defaultParallelism
+    return snapshots.repartition(cores, "tree_id") if snapshots.rdd.getNumPartitions() < cores else snapshots
+
+
 def distinct_snapshots(trees: DataFrame) -> DataFrame:
-    """Each snapshot once. This partitions by ``tree_id``, so work within trees needs no further shuffle."""
-    return trees.select(*SNAPSHOT, "payload").dropDuplicates(["tree_id"])
+    """Each snapshot once. This shuffles payloads, so it is for results that are about as large as they are."""
+    return spread_snapshots(trees).dropDuplicates(["tree_id"])
 
 
 def layout_nodes(snapshots: DataFrame, *attributes: str, visible_only: bool) -> DataFrame:

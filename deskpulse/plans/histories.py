@@ -20,7 +20,7 @@ from deskpulse.sources.deliveries import pending_deliveries
 from deskpulse.sources.schemas import EVENT_ORDER
 from deskpulse.sources.storage import cached, job_folder
 from deskpulse.sources.tables import read_table
-from deskpulse.sources.versioned import DailyLogTable, DailyTable, SnapshotTable
+from deskpulse.sources.versioned import DailyLogTable, DailyTable
 
 _SAMPLE = "ts timestamp, seq bigint, rx_bytes bigint, tx_bytes bigint"
 SAMPLES_SCHEMA = f"host bigint, iface string, {_SAMPLE}, day date"
@@ -33,9 +33,12 @@ DEVICE = ("host", "attribute")
 OBSERVATIONS_SCHEMA = "seq bigint, host bigint, ts timestamp, attribute string, value string, day date"
 HISTORY_SCHEMA = (
     "first_seq bigint, host bigint, attribute string, value string, valid_from timestamp, valid_to timestamp, "
-    "n_captures bigint"
+    "n_captures bigint, day date"
 )
 
+# A period is stored under the day on which it ended, or under this one while it lasts.
+STILL_VALID = date.max
+
 
 def traffic_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, through: date | None = None
@@ -71,26 +74,30 @@ def device_state_history(
 
     A late capture may split a stored period. So each attribute's ``history`` is rebuilt from the
     earliest capture that a delivery has for it, using the stored ``observations`` since then.
+    Periods that ended on earlier days aren't read or written again.
     """
     folder = job_folder(spark, output_dir, "device_state_history")
     observations = DailyLogTable(folder / "observations", OBSERVATIONS_SCHEMA)
-    history = SnapshotTable(folder / "history", HISTORY_SCHEMA)
+    history = DailyTable(folder / "history", HISTORY_SCHEMA)
     captures = of_source(read_table(spark, data_dir, "captures"), *SINGLE_VALUE_SOURCES)
     since = F.col("since")
     reopened = since.isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") >= since))
+    closing_day = F.coalesce(utc_day("valid_to"), F.lit(STILL_VALID))
 
-    for version, day, delivery in pending_deliveries(captures, history, through):
+    for version, _, delivery in pending_deliveries(captures, history, through):
         values = single_values(delivery, *SINGLE_VALUE_SOURCES).distinct()
         observations.commit(version, values.withColumn("day", utc_day("ts")))
         arrived = observations.read_version(version)
         touched = _first_touched(arrived, DEVICE, "ts")
-        known = observations.read(since=min(observations.days_of(version), default=day), before=version)
-        marked = known.withColumn("counted", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
-        replayed = touched.join(marked).where(F.col("ts") >= since)
-        periods = touched.join(history.read(), "left")
+        first_day = min(observations.days_of(version), default=STILL_VALID)
+        known = observations.read(since=first_day, before=version).withColumn("counted", F.lit(True))
+        replayed = touched.join(known.unionByName(arrived, allowMissingColumns=True)).where(F.col("ts") >= since)
+        days = [day for day in history.days() if day >= first_day]
+        periods = touched.join(history.read(days).drop("day"), "left")
         with cached(_with_carried_period(replayed, periods.where(reopened))) as replay:
-            history.commit(version, _periods(replay).unionByName(periods.where(~reopened).drop("since")))
-    return history.read()
+            rebuilt = _periods(replay).unionByName(periods.where(~reopened).drop("since"))
+            history.restate(version, rebuilt.withColumn("day", closing_day), days)
+    return history.read().drop("day")
 
 
 def _first_touched(arrived: DataFrame, keys: Sequence[str], time: str) -> Dimension:

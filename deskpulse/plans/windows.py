@@ -20,6 +20,7 @@ from deskpulse.parsers.layouts import (
     each_window,
     is_valid,
     layout_nodes,
+    spread_snapshots,
     with_windows,
 )
 from deskpulse.sources.schemas import MESSAGE
@@ -62,7 +63,7 @@ def subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fullscreen_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each container with a focused child: whether moving the focus there has to leave fullscreen first."""
-    nodes = layout_nodes(_snapshots(spark, data_dir), "focused", "fullscreen_mode", visible_only=False)
+    nodes = layout_nodes(_snapshots_with_copies(spark, data_dir), "focused", "fullscreen_mode", visible_only=False)
     parents = sibling_any(nodes, ["tree_id"], anchor=F.col("focused"), flag=F.col("fullscreen_mode") != 0)
     return parents.withColumnRenamed("any_flag", "any_fullscreen")
 
@@ -97,7 +98,7 @@ def window_changes(spark: SparkSession, data_dir: str, *, max_gap_s: int = 1800)
 
     Snapshots further apart than ``max_gap_s`` belong to different sessions and aren't compared.
     """
-    layouts = with_windows(_snapshots(spark, data_dir), visible_only=True).where(is_valid())
+    layouts = with_windows(_snapshots_with_copies(spark, data_dir), visible_only=True).where(is_valid())
     firsts = F.filter("windows", lambda window, at: F.array_position("ids", window.window_id) == at + 1)
     placements = F.transform(firsts, lambda first: F.struct(first.window_id.alias("key"), first.group.alias("value")))
     snapshots = materialize(
@@ -121,7 +122,7 @@ def app_focus_time(spark: SparkSession, data_dir: str, *, longest_s: int = 300)
 
     A snapshot credits its focused window until the host's next snapshot, for ``longest_s`` at most.
     """
-    layouts = with_windows(_snapshots(spark, data_dir), "focused", "window_class", visible_only=False)
+    layouts = with_windows(_snapshots_with_copies(spark, data_dir), "focused", "window_class", visible_only=False)
     app = last_item(F.transform(F.filter("windows", lambda window: window.focused), application))
     focus = materialize(layouts.where(is_valid()).select(*SNAPSHOT, app.alias("app")))
     lasted_us = F.least(F.coalesce(micros_between("ts", "next.ts"), F.lit(0)), F.lit(longest_s * MICROS))
@@ -153,6 +154,11 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_snapshots(read_table(spark, data_dir, "window_trees"))
 
 
+def _snapshots_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For jobs in which a later step drops the copies from much smaller rows."""
+    return spread_snapshots(read_table(spark, data_dir, "window_trees"))
+
+
 def _switching_ring(windows: DataFrame) -> DataFrame:
     """Add each window's ``place`` in its layout's ring, workspace by workspace, and its four neighbours."""
     placed = rings.grouped_position(windows.repartition("tree_id"), ["tree_id"], "workspace", "position", "place")

@@ -1,9 +1,10 @@
 """Append-only result tables: plain partitioned Parquet or JSON lines that any tool can read."""
 
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import urlencode
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from deskpulse.sources.storage import Folder, cached, job_folder
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _OPTIONS_MARK = "_options."
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def days_in(rows: DataFrame, column: str = "day") -> list[date]:
@@ -26,7 +28,7 @@ def days_in(rows: DataFrame, column: str = "day") -> list[date]:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table of rows that never change once written, partitioned by ``day`` at least.
+    """A table of rows that never change once written. ``day`` is its last or only partition column.
 
     ``key`` identifies a row within its day. Only rows whose key isn't stored yet are added, so a
     rerun adds nothing and a run that stopped halfway is completed by the next. One job may
@@ -48,38 +50,55 @@ class AppendTable:
             self._append(rows, clustered)
             return
         with cached(rows):
-            stored = self.read().where(F.col("day").isin(days_in(rows)) | F.col("day").isNull())
-            self._append(rows.join(stored.select(*self.key), list(self.key), "left_anti"), clustered=False)
+            self._append(rows.join(self._keys_near(rows), list(self.key), "left_anti"), clustered=False)
 
     def read(self) -> DataFrame:
         """Every stored row."""
-        spark = self.folder.spark
-        schema = as_struct(self.schema)
-        paths = [self.folder.path] if self._has_rows() else []
-        rows = spark.read.load(paths, self.file_format, schema, **self._options()).select(*schema.names)
-        # A partition whose value is the empty text reads back as null.
-        texts = [name for name, kind in rows.dtypes if name in self.partition_by and kind == "string"]
-        return rows.fillna("", texts) if texts else rows
+        return self._load([self.folder] if self._has_rows() else [])
 
     def pin_options(self, options: Mapping[str, object]) -> None:
         """Record the options that rows are computed with, and refuse to mix in rows made with others."""
         spelled = {name: float(value) if type(value) is int else value for name, value in options.items()}
-        mark = _OPTIONS_MARK + urlencode(sorted(spelled.items())).replace("=", "~")
-        earlier = self.folder.names(f"{_OPTIONS_MARK}*")
-        if earlier and earlier != [mark]:
-            used = earlier[0].removeprefix(_OPTIONS_MARK).replace("~", "=").replace("&", ", ")
-            raise ValueError(f"{self.folder.path} was written with {used}; choose another output folder")
-        (self.folder / mark).create()
+        wording = ", ".join(f"{name}={value}" for name, value in sorted(spelled.items()))
+        for mark in self.folder.names(f"{_OPTIONS_MARK}*"):
+            if (earlier := unquote(mark.removeprefix(_OPTIONS_MARK))) != wording:
+                raise ValueError(f"{self.folder.path} was written with {earlier}; choose another output folder")
+        (self.folder / (_OPTIONS_MARK + quote(wording, safe=""))).create()
+
+    def _keys_near(self, rows: DataFrame) -> DataFrame:
+        """The stored keys that the rows could repeat.
+
+        Only their days are listed. Messages are numbered as they arrive, so within those days
+        the range of the key lets Parquet's statistics skip most of what earlier runs stored.
+        """
+        lead = F.col(self.key[0])
+        days, lowest, highest = rows.agg(F.collect_set("day"), F.min(lead), F.max(lead)).first()
+        wanted = {f"day={day}" for day in [*days, _NULL_PARTITION]}
+        parents = [self.folder]
+        for column in self.partition_by[:-1]:
+            parents = [parent / name for parent in parents for name in parent.names(f"{column}=*")]
+        stored = self._load([parent / name for parent in parents for name in parent.names("day=*") if name in wanted])
+        return stored.where(lead.between(lowest, highest)).select(*self.key)
+
+    def _load(self, folders: Sequence[Folder]) -> DataFrame:
+        schema, paths = as_struct(self.schema), [folder.path for folder in folders]
+        options = {**self._format_options(), "basePath": self.folder.path} if paths else {}
+        rows = self.folder.spark.read.load(paths, self.file_format, schema, **options).select(*schema.names)
+        # A partition whose value is the empty text reads back as null.
+        texts = [name for name, kind in rows.dtypes if name in self.partition_by and kind == "string"]
+        return rows.fillna("", texts) if texts else rows
 
     def _append(self, rows: DataFrame, clustered: bool) -> None:
         rows = rows.select(*as_struct(self.schema).names)
         writer = (rows if clustered else rows.hint("rebalance", *self.partition_by)).write
-        writer.save(self.folder.path, self.file_format, "append", list(self.partition_by), **self._options())
+        # Under the default attempt number, the commit would also adopt the task files of a killed run.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.save(self.folder.path, self.file_format, "append", list(self.partition_by), **self._format_options())
 
     def _has_rows(self) -> bool:
         return bool(self.folder.names(f"{self.partition_by[0]}=*"))
 
-    def _options(self) -> Mapping[str, str]:
+    def _format_options(self) -> Mapping[str, str]:
         return JSON_OPTIONS if self.file_format == "json" else {}
 
 

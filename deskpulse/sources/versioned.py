@@ -97,7 +97,9 @@ class VersionedTable:
             reader = reader.option("basePath", self.folder.path)
         if self.schema is None:
             return reader.parquet(*paths).drop("version")
-        return reader.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        rows = reader.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        # The limit tells the optimizer that there are no rows, so it drops the joins and unions with them.
+        return rows if paths else rows.limit(0)
 
     def _past_replay(self) -> list[Folder]:
         """All versions but the newest and the one that a replay of the newest would start from."""

@@ -6,7 +6,7 @@ import pytest
 
 from deskpulse.operators import rules
 from deskpulse.operators.trees import TreeShape, flatten_tree
-from deskpulse.plans import windows
+from deskpulse.plans import window_rules, windows
 from deskpulse.sources.storage import Folder
 from deskpulse.sources.versioned import SnapshotTable
 from tests.comparing import rows_of
@@ -81,6 +81,6 @@ def test_rules_match_alike_whatever_the_page_size(spark, frame, page_size):
 
 def test_invalid_rules_are_reported_and_match_nothing(spark, tables, output_dir):
     data_dir = tables(window_trees=[{"payload": LAYOUT}], window_rules=[{"role_pattern": "(", "action": "x"}])
-    assert windows.match_rules(spark, data_dir, output_dir).isEmpty()
+    assert window_rules.match_rules(spark, data_dir, output_dir).isEmpty()
     report = SnapshotTable(Folder(spark, f"{output_dir}/match_rules/invalid_rules")).read()
     assert rows_of(report, "field problem", by="rule_id") == [("role_pattern", "Unclosed group")]

@@ -6,6 +6,7 @@ import pytest
 
 from deskpulse.catalog import jobs
 from deskpulse.operators.joins import BROADCAST_BYTES_SETTING, Dimension
+from deskpulse.plans import window_rules
 from tests.comparing import rows_of
 
 
@@ -39,7 +40,9 @@ def test_filters_reach_the_scan(plan_of, job, pushed):
 
 
 @pytest.mark.parametrize("job", ["flatten_tree", "cyclic_neighbor", "subtree_rollup", "match_rules"])
-def test_layouts_are_parsed_once(plan_of, job):
+def test_layouts_are_parsed_once(plan_of, monkeypatch, job):
+    # Without the store, a job returns the plan that computes its rows instead of a scan of them.
+    monkeypatch.setattr(window_rules, "publish", lambda rows, folder: rows)
     assert steps(plan_of(job), "ArrowEvalPython") == 1
 
 

@@ -1,6 +1,7 @@
 """What jobs leave on disk: reruns, stopped runs, partitions and exports."""
 
 import json
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -41,6 +42,15 @@ def test_later_runs_add_late_captures_and_refuse_other_bounds(spark, tables, out
         cpu_status(spark, data_dir, output_dir, warning=5)
 
 
+def test_files_left_by_a_killed_run_are_not_adopted(spark, tables, tmp_path, output_dir):
+    data_dir = tables(captures=[{"source": "mpstat", "payload": "all 90.0"}])
+    cpu_status(spark, data_dir, str(tmp_path / "elsewhere"))
+    # This is where a task's finished files wait for the rest of its job.
+    waiting = Path(output_dir) / "cpu_status/_temporary/0/task_1_0001_m_000000/day=2025-03-28"
+    shutil.copytree(tmp_path / "elsewhere/cpu_status/day=2025-03-28", waiting)
+    assert cpu_status(spark, data_dir, output_dir).count() == 1
+
+
 def test_both_outputs_of_status_records_read_back(spark, samples, output_dir):
     result = status_records(spark, str(samples / "sf0.001"), output_dir)
     folder = Path(output_dir) / "status_records"
