@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 _CLASSES = "Alnum Alpha Blank Cntrl Digit Graph Lower Print Punct Space Upper XDigit".split()
 
 
-def for_java(pattern: Column | str) -> Column:
-    """The pattern in Java's spelling, with LF as the only line end, as it is for Perl."""
+def for_java(pattern: Column | str, unicode_case: bool = False) -> Column:
+    """The pattern in Java's spelling, with LF as the only line end, as it is for Perl.
+
+    ``(?i)`` in the pattern ignores the case of ASCII letters, or with ``unicode_case`` of all letters.
+    """
     for name in _CLASSES:
         pattern = F.replace(pattern, F.lit(f"[:{name.lower()}:]"), F.lit(rf"\p{{{name}}}"))
-    return F.concat(F.lit("(?d)"), F.replace(pattern, F.lit("(?P<"), F.lit("(?<")))
+    flags = "(?du)" if unicode_case else "(?d)"
+    return F.concat(F.lit(flags), F.replace(pattern, F.lit("(?P<"), F.lit("(?<")))
 
 
 def if_compiles(java_pattern: Column) -> Column:

@@ -1,8 +1,9 @@
-"""Likely causes of alert episodes, by comparing them with calm moments across the fleet.
+"""Likely causes of alert episodes, by comparing them with calm moments of the same hosts.
 
 This is a case-control study. The cases are the starts of episodes, and the controls are moments
-in which the same metric was fine. A circumstance that is more common among cases has an odds
-ratio above 1. That is evidence of association, for a person to follow up, and no proof.
+in which the same gauge was fine. A circumstance that is more common among cases has an odds
+ratio above 1. Each host is compared only with itself, or whatever one troubled machine happens to
+run would be blamed across the fleet. The result is evidence for a person to follow up, not proof.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,6 +14,7 @@ from deskpulse.functions.severity import is_critical
 from deskpulse.functions.times import HOUR, floor_time, plus_seconds, within
 from deskpulse.operators.asof import as_of_join
 from deskpulse.operators.episodes import critical_episodes
+from deskpulse.operators.joins import Dimension
 from deskpulse.parsers.devices import power_profiles
 from deskpulse.parsers.layouts import application, is_valid, spread_snapshots, with_windows
 from deskpulse.sources.schemas import SERIES
@@ -48,7 +50,8 @@ def incident_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     states, changes = _states_at(moments, trees, captures), _changes_before(moments, overrides, files)
     exposures = materialize(states.unionByName(changes))
 
-    suspects = exposures.where("is_case").join(odds_ratios(exposures, moments), ["metric", *CAUSE])
+    ratios = Dimension.of(materialize(odds_ratios(exposures, moments)), ["metric", *CAUSE])
+    suspects = ratios.join(exposures.where("is_case"))
     strongest_first = Window.partitionBy("seq").orderBy(F.desc("odds_ratio_low"), *CAUSE)
     return (
         moments.where("is_case")
@@ -68,21 +71,32 @@ def incident_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def odds_ratios(exposures: DataFrame, moments: DataFrame) -> DataFrame:
-    """Per metric and circumstance, the odds ratio and its lower 95% limit.
+    """Per metric and circumstance, the odds ratio pooled over hosts and its lower 95% limit.
 
-    Half a count is added to each cell of the two-by-two table (Haldane 1956), and the limit uses
-    the standard error of the log ratio (Woolf 1955).
+    The ratio is that of Mantel and Haenszel (1959), and its variance that of Robins, Breslow and
+    Greenland (1986). One more table without any association keeps both finite.
     """
-    n_cases, n_controls = F.count_if("is_case"), F.count_if(~F.col("is_case"))
-    exposed = exposures.groupBy("metric", *CAUSE).agg(n_cases.alias("cases"), n_controls.alias("controls"))
-    totals = moments.groupBy("metric").agg(n_cases.alias("all_cases"), n_controls.alias("all_controls"))
+    n_cases, n_controls = F.count_if("is_case").cast("double"), F.count_if(~F.col("is_case")).cast("double")
+    exposed = exposures.groupBy(*SERIES, *CAUSE).agg(n_cases.alias("cases"), n_controls.alias("controls"))
+    totals = moments.groupBy(*SERIES).agg(n_cases.alias("all_cases"), n_controls.alias("all_controls"))
+
     cases, controls = F.col("cases"), F.col("controls")
-    cells = [count + 0.5 for count in (cases, F.col("all_cases") - cases, controls, F.col("all_controls") - controls)]
-    ratio = (cells[0] / cells[1]) / (cells[2] / cells[3])
-    low = ratio * F.exp(-Z_95 * F.sqrt(sum(1 / cell for cell in cells)))
-    return exposed.join(totals, "metric").select(
-        "metric", *CAUSE, ratio.alias("odds_ratio"), low.alias("odds_ratio_low")
-    )
+    other_cases, other_controls = F.col("all_cases") - cases, F.col("all_controls") - controls
+    n = F.col("all_cases") + F.col("all_controls")
+    in_favor, against = cases * other_controls / n, other_cases * controls / n
+    agreeing = (cases + other_controls) / n
+
+    # The added table has one moment in each cell: a quarter on either side, and half of it agreeing.
+    all_in_favor, all_against = F.sum(in_favor) + 1 / 4, F.sum(against) + 1 / 4
+
+    def weighted(share: Column) -> Column:
+        return (F.sum(share * in_favor) + 1 / 8) / all_in_favor + (F.sum(share * against) + 1 / 8) / all_against
+
+    ratio = all_in_favor / all_against
+    log_variance = (weighted(agreeing) / all_in_favor + weighted(1 - agreeing) / all_against) / 2
+    low = ratio * F.exp(-Z_95 * F.sqrt(log_variance))
+    tables = exposed.join(totals, list(SERIES))
+    return tables.groupBy("metric", *CAUSE).agg(ratio.alias("odds_ratio"), low.alias("odds_ratio_low"))
 
 
 def _moments(readings: DataFrame) -> DataFrame:

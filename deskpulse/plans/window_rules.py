@@ -72,7 +72,7 @@ def own_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     files = configs.current_revisions(read_table(spark, data_dir, "config_files"), "wm")
     own_rules = (
         configs.declared_window_rules(files)
-        .withColumn("pattern", if_compiles(for_java("pattern")))
+        .withColumn("pattern", if_compiles(for_java("pattern", unicode_case=True)))
         .groupBy("host", "line_no", "directive", "action")
         .agg(F.collect_list(F.struct("criterion", "pattern")).alias("criteria"))
         .groupBy("host")

@@ -84,3 +84,13 @@ def test_invalid_rules_are_reported_and_match_nothing(spark, tables, output_dir)
     assert window_rules.match_rules(spark, data_dir, output_dir).isEmpty()
     report = SnapshotTable(Folder(spark, f"{output_dir}/match_rules/invalid_rules")).read()
     assert rows_of(report, "field problem", by="rule_id") == [("role_pattern", "Unclosed group")]
+
+
+def test_only_a_hosts_own_rules_ignore_case_beyond_ascii(spark, tables):
+    data_dir = tables(
+        window_trees=[{"payload": json.dumps({"window": 1, "window_properties": {"class": "Éditeur"}})}],
+        window_rules=[{"class_pattern": "(?i)éditeur", "action": "assign 2"}],
+        config_files=[{"kind": "wm", "text": 'assign [class="(?i)éditeur"] 2\nassign [floating] 3'}],
+    )
+    assert rows_of(window_rules.own_rule_matches(spark, data_dir), "action", by="line_no") == ["2"]
+    assert window_rules.match_rules(spark, data_dir).isEmpty()

@@ -1,6 +1,7 @@
 """Jobs without one exact answer: error bounds, held-out accuracy and planted causes."""
 
 import json
+import math
 import random
 from collections import defaultdict
 
@@ -9,7 +10,7 @@ import pandas as pd
 import pytest
 
 from deskpulse.catalog import equivalent_sql, jobs, jobs_with_sql
-from deskpulse.models.causes import incident_causes
+from deskpulse.models.causes import incident_causes, odds_ratios
 from deskpulse.models.clusters import AXES, host_usage_clusters
 from deskpulse.models.predictions import battery_runtime_model, overheat_prediction
 from deskpulse.plans.fleet import QUANTILES, active_hosts_approx, metric_percentiles_approx
@@ -149,16 +150,21 @@ def test_as_many_clusters_are_used_as_can_be(spark, tables, loads):
     assert set(numbers) == set(range(1, min(4, len(set(loads))) + 1))
 
 
+def layout(host, ts, *apps):
+    nodes = [{"window": 1, "window_properties": {"class": app}} for app in apps]
+    return {"host": host, "ts": ts, "payload": json.dumps({"nodes": nodes})}
+
+
 def test_planted_causes_rank_first(spark, tables):
-    """Every host runs an editor. A third also run a game, and a third have just changed a setting."""
+    """Every host runs an editor. After a calm start, a third open a game and a third change a setting."""
     readings, trees, overrides = [], [], []
     for host in range(60):
         gaming, tweaked = host % 3 == 0, host % 3 == 1
         for metric, troubled in (("cpu", gaming), ("memory", tweaked)):
+            readings += [{"host": host, "ts": 10, "metric": metric, "value": 5}]
             readings += [{"host": host, "ts": 600, "metric": metric, "value": 99 if troubled else 5}]
-        nodes = [{"window": 1, "window_properties": {"class": app}} for app in ["Editor", *["Game"] * gaming]]
-        trees += [{"host": host, "ts": 500, "payload": json.dumps({"nodes": nodes})}]
-        overrides += [{"host": host, "name": "dt", "precedence": 1, "set_at": -100 if tweaked else 601}]
+        trees += [layout(host, 0, "Editor"), layout(host, 500, "Editor", *["Game"] * gaming)]
+        overrides += [{"host": host, "name": "dt", "precedence": 1, "set_at": 600 if tweaked else 601}]
     readings += [{"host": 99, "metric": "cpu", "value": 99}]
 
     result = incident_causes(spark, tables(readings=readings, window_trees=trees, host_settings=overrides))
@@ -172,6 +178,33 @@ def test_planted_causes_rank_first(spark, tables):
     ]
 
 
+def test_what_one_troubled_host_always_runs_is_not_blamed(spark, tables):
+    moments = [(host, step) for host in range(10) for step in range(40)]
+    readings = [
+        {"host": host, "ts": 900 * step, "metric": "cpu", "value": 99 if host == 0 and step % 4 else 5}
+        for host, step in moments
+    ]
+    trees = [layout(host, 900 * step, "Bench" if host == 0 else "Editor") for host, step in moments]
+    result = incident_causes(spark, tables(readings=readings, window_trees=trees))
+    assert set(rows_of(result, "cause odds_ratio likely", by="first_seq")) == {("bench", 1, False)}
+
+
+def test_the_odds_ratio_of_one_large_table_is_the_textbook_one(spark):
+    moments = spark.range(10_000).selectExpr("id", "1 AS host", "'cpu' AS metric", "id < 4000 AS is_case")
+    exposures = moments.where("id < 3000 OR id >= 8000").selectExpr("*", "'k' AS cause_kind", "'c' AS cause")
+    error = math.sqrt(1 / 3000 + 1 / 1000 + 1 / 2000 + 1 / 4000)
+    assert rows_of(odds_ratios(exposures, moments), "odds_ratio odds_ratio_low", by="cause") == [
+        pytest.approx((6, 6 * math.exp(-1.96 * error)), rel=0.002)
+    ]
+
+
+def test_a_change_counts_for_six_hours(spark, tables):
+    ages = {"just": 0, "limit": 6 * 3600, "old": 6 * 3600 + 1, "future": -1}
+    overrides = [{"name": name, "precedence": 1, "set_at": 600 - age} for name, age in ages.items()]
+    data_dir = tables(readings=[{"ts": 600, "metric": "cpu", "value": 99}], host_settings=overrides)
+    assert rows_of(incident_causes(spark, data_dir), "cause", by="cause_rank") == ["just", "limit"]
+
+
 def test_every_episode_gets_one_leading_cause(spark, awkward_dir):
     leading = incident_causes(spark, awkward_dir).where("cause_rank = 1")
     episodes = run_sql(
