@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 import typing
 from collections.abc import Sequence
@@ -34,6 +35,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. Returns 2, with a message, if an input is missing or an option is refused."""
     options = vars(build_parser().parse_args(argv))
     name, data_dir, output_dir = options.pop("job"), options.pop("input"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("deskpulse").setLevel(logging.INFO)
     job, spark = jobs()[name], build_session()
     stores_itself = "output_dir" in inspect.signature(job).parameters
     try:

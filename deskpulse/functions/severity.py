@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,15 +40,16 @@ class Policy:
 
     def severity(self, value: Column, state: Column | None = None) -> Column:
         """The worst severity whose bound the value breaches, else ``ok``; null for a null value."""
-        cases = ((self._breached(value, state, bound), name) for name, bound in self.bounds.items())
+        cases = ((self.is_breached(value, state, bound), name) for name, bound in self.bounds.items())
         return first_that_holds(cases, F.when(value.isNotNull(), OK))
 
     def urgent(self, value: Column, state: Column | None = None) -> Column:
         """Whether the value is urgent; null for a null value."""
-        urgent = False if self.urgent_at is None else self._breached(value, state, self.urgent_at)
+        urgent = False if self.urgent_at is None else self.is_breached(value, state, self.urgent_at)
         return F.when(value.isNotNull(), urgent)
 
-    def _breached(self, value: Column, state: Column | None, bound: Bound) -> Column:
+    def is_breached(self, value: Column, state: Column | None, bound: Bound) -> Column:
+        """Whether the value is beyond one bound, in a state that counts."""
         breached = self.breaches(value, bound)
         return breached & F.lit(state).eqNullSafe(self.only_in_state) if self.only_in_state else breached
 
@@ -89,8 +91,14 @@ def reading_urgency(policies: Mapping[str, Policy] = POLICIES) -> Column:
 
 
 def is_critical(policies: Mapping[str, Policy] = POLICIES) -> Column:
-    """Whether a reading is critical under its metric's policy."""
-    return reading_severity(policies).eqNullSafe(CRITICAL)
+    """Whether a reading is critical under its metric's policy, as a filter that reaches the scan."""
+    value, state = F.col("value"), F.col("state")
+    tests = (
+        (F.col("metric") == metric) & policy.is_breached(value, state, policy.bounds[CRITICAL])
+        for metric, policy in policies.items()
+        if CRITICAL in policy.bounds
+    )
+    return is_finite(value) & reduce(operator.or_, tests, F.lit(False))
 
 
 def _by_metric(policies: Mapping[str, Policy], grade: Callable[..., Column], otherwise: object) -> Column:

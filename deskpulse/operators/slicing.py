@@ -5,6 +5,7 @@ rows that share one timestamp, which buckets of time would not. They decide only
 done. No row is left out, and every choice of cuts gives the same results.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from deskpulse.sources.storage import cached
 
+log = logging.getLogger(__name__)
+
 # Keys with fewer rows than this session setting are left whole.
 SLICE_ROWS_SETTING = "spark.deskpulse.sliceRows"
 DEFAULT_SLICE_ROWS = 25_000
@@ -60,6 +63,7 @@ class Cuts:
         sizes = [len(positions) for positions in fixed["_cuts"]]
         if not sizes:
             return None
+        log.info("cutting %d long keys of (%s) in %d places", len(sizes), ", ".join(keys), sum(sizes))
         # A position can only be drawn twice if the copies of one row fill a slice by themselves.
         has_piles = sum(sizes) < sum(fixed["_drawn"].to_pylist())
         return cls(spark.createDataFrame(fixed, cuts.schema).drop("_drawn"), keys, order, max(sizes), has_piles)

@@ -28,7 +28,6 @@ SKETCH_BITS = 14
 
 def fleet_health_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics of the health gauges per site and model, per site, and for the whole fleet."""
-    extremes = [F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")]
     per_host = (
         read_gauges(spark, data_dir, HEALTH_METRICS)
         .select("seq", *SERIES, utc_day("ts").alias("day"), "value", is_critical().alias("critical"))
@@ -53,7 +52,8 @@ def fleet_health_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("n_hosts"),
             F.count_if("critical").alias("n_critical_hosts"),
             (F.sum("sum_value") / F.sum("n_readings")).alias("mean_value"),
-            *extremes,
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
         )
         .fillna("*", ["site", "model"])
         .select(

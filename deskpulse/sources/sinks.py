@@ -1,5 +1,6 @@
 """Append-only result tables: plain partitioned Parquet or JSON lines that any tool can read."""
 
+import logging
 import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from deskpulse.functions.times import utc_day
 from deskpulse.sources.schemas import as_struct
 from deskpulse.sources.storage import Folder, cached, job_folder
 
+log = logging.getLogger(__name__)
+
 # Spark's default JSON time format stops at milliseconds and follows the session's zone.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -26,6 +29,16 @@ def days_in(rows: DataFrame, column: str = "day") -> list[date]:
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
+def pin_options(folder: Folder, **options: object) -> None:
+    """Record the options that a job appends rows with, and refuse to mix in rows made with others."""
+    spelled = {name: float(value) if type(value) is int else value for name, value in options.items()}
+    wording = ", ".join(f"{name}={value}" for name, value in sorted(spelled.items()))
+    for mark in folder.names(f"{_OPTIONS_MARK}*"):
+        if (earlier := unquote(mark.removeprefix(_OPTIONS_MARK))) != wording:
+            raise ValueError(f"{folder.path} was written with {earlier}; choose another output folder")
+    (folder / (_OPTIONS_MARK + quote(wording, safe=""))).create()
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table of rows that never change once written. ``day`` is its last or only partition column.
@@ -56,15 +69,6 @@ class AppendTable:
         """Every stored row."""
         return self._load([self.folder] if self._has_rows() else [])
 
-    def pin_options(self, options: Mapping[str, object]) -> None:
-        """Record the options that rows are computed with, and refuse to mix in rows made with others."""
-        spelled = {name: float(value) if type(value) is int else value for name, value in options.items()}
-        wording = ", ".join(f"{name}={value}" for name, value in sorted(spelled.items()))
-        for mark in self.folder.names(f"{_OPTIONS_MARK}*"):
-            if (earlier := unquote(mark.removeprefix(_OPTIONS_MARK))) != wording:
-                raise ValueError(f"{self.folder.path} was written with {earlier}; choose another output folder")
-        (self.folder / (_OPTIONS_MARK + quote(wording, safe=""))).create()
-
     def _keys_near(self, rows: DataFrame) -> DataFrame:
         """The stored keys that the rows could repeat.
 
@@ -94,6 +98,7 @@ class AppendTable:
         # Under the default attempt number, the commit would also adopt the task files of a killed run.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.save(self.folder.path, self.file_format, "append", list(self.partition_by), **self._format_options())
+        log.info("brought %s up to date", self.folder.path)
 
     def _has_rows(self) -> bool:
         return bool(self.folder.names(f"{self.partition_by[0]}=*"))
@@ -112,6 +117,6 @@ def store_by_day(
     dated = rows.distinct().withColumn("day", utc_day("ts"))
     table = AppendTable(job_folder(rows.sparkSession, output_dir, name), dated.schema, key)
     if options:
-        table.pin_options(options)
+        pin_options(table.folder, **options)
     table.add(dated)
     return table.read().select(*rows.columns)

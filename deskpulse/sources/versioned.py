@@ -8,6 +8,7 @@ which makes daily batches and micro-batches safe to replay. One job may write at
 Nothing is ever deleted here. ``superseded`` lists the folders that housekeeping may remove.
 """
 
+import logging
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from deskpulse.sources.schemas import as_struct
 from deskpulse.sources.sinks import days_in
 from deskpulse.sources.storage import Folder, cached
 
+log = logging.getLogger(__name__)
+
 _COMPLETE = "_complete"
 
 
@@ -54,6 +57,7 @@ class Versions:
         attempt = self.folder / f"version={number:010d}-{uuid.uuid4().hex[:8]}"
         yield attempt
         (attempt / _COMPLETE).create()
+        log.info("stored version %d of %s", number, self.folder.path)
 
     def _matching(self, number_pattern: str) -> dict[int, Folder]:
         return {

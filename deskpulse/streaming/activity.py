@@ -97,7 +97,7 @@ def site_load_stream(
     hosts = read_table(spark, data_dir, "hosts")
 
     def add(batch: DataFrame, number: int) -> None:
-        progress = Progress.after(batch, number, folder / "_recent")
+        progress = Progress.after(batch, number, folder)
         minutes = progress.unseen.groupBy("host", floor_time("ts", LOAD_SLIDE_S).alias("minute")).agg(
             F.count("*").alias("n_readings"),
             F.count_if(F.col("value") >= CPU_CRITICAL).alias("n_critical"),
@@ -139,7 +139,7 @@ def host_sessions_stream(
     sessions = SettlingTable(folder / "sessions", SESSIONS_SCHEMA)
 
     def extend(batch: DataFrame, number: int) -> None:
-        progress = Progress.after(batch, number, folder / "_recent")
+        progress = Progress.after(batch, number, folder)
         pieces = progress.unseen.groupBy("host", floor_time("ts", SESSION_GAP_S).alias("window")).agg(
             F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count("*").alias("n_readings")
         )
@@ -175,7 +175,7 @@ def hot_while_idle_stream(
     is_cpu, value, ts = F.col("metric") == "cpu", F.col("value"), F.col("ts")
 
     def correlate(batch: DataFrame, number: int) -> None:
-        progress = Progress.after(batch, number, folder / "_recent", IDLE_LOOKBACK_S)
+        progress = Progress.after(batch, number, folder, IDLE_LOOKBACK_S)
         pool = progress.recent.unionByName(progress.admitted)
         hot = pool.where(~is_cpu & ~is_behind(ts, progress.watermark_before))
         loads = trailing(

@@ -9,6 +9,7 @@ from deskpulse.operators.bandwidth import Meter, host_choices
 from deskpulse.operators.rates import INTERFACE, check_period, complete_samples, with_increases, with_rates
 from deskpulse.parsers.network import default_routes, net_counters
 from deskpulse.sources.schemas import SCHEMAS
+from deskpulse.sources.sinks import pin_options
 from deskpulse.sources.storage import cached, job_folder
 from deskpulse.sources.tables import read_table, stream_table
 from deskpulse.sources.versioned import LogTable
@@ -44,6 +45,7 @@ def counter_rate_stream(
     unit_bytes = unit_size(unit)
     check_period(period_s)
     folder = job_folder(spark, output_dir, "counter_rate_stream")
+    pin_options(folder, unit=unit, period_s=period_s)
     rates, late = LogTable(folder / "rates", RATES_SCHEMA), LogTable(folder / "late_samples", SCHEMAS["counters"])
 
     def store(batch: DataFrame, number: int) -> None:
@@ -76,6 +78,7 @@ def bandwidth_status_stream(
     routes = default_routes(read_table(spark, data_dir, "captures"))
     meter = Meter(host_choices(routes, read_table(spark, data_dir, "host_settings")), iface, unit, period_s)
     folder = job_folder(spark, output_dir, "bandwidth_status_stream")
+    pin_options(folder, period_s=period_s)
     status = LogTable(folder / "status", BANDWIDTH_SCHEMA)
 
     def store(batch: DataFrame, number: int) -> None:

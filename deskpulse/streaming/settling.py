@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.times import MICROS, plus_seconds
 from deskpulse.sources.storage import Folder
-from deskpulse.sources.versioned import SnapshotTable
+from deskpulse.sources.versioned import LogTable, SnapshotTable
 from deskpulse.streaming.runner import WATERMARK_DELAY_S
 
 
@@ -36,16 +36,22 @@ class Progress:
     watermark: Column
 
     @classmethod
-    def after(cls, batch: DataFrame, number: int, state: Folder, lookback_s: int = 0) -> "Progress":
+    def after(cls, batch: DataFrame, number: int, folder: Folder, lookback_s: int = 0) -> "Progress":
         """Take in a micro-batch, and store for the next one the rows from ``lookback_s`` before the watermark.
 
         Unlike ``dropDuplicates`` on the stream, this never holds more than those last minutes,
         not even while catching up on a backlog, and it lets copies be merged on the map side.
+
+        A row can only be behind the watermark if its file landed out of order. Its results are
+        settled by then, so it is kept in the table ``overtaken`` of the job's ``folder``.
         """
-        memory = SnapshotTable(state, batch.schema)
+        memory = SnapshotTable(folder / "_recent", batch.schema)
         recent = memory.read(before=number)
         watermark_before = watermark_of(recent)
-        admitted = batch.where(~is_behind(F.col("ts"), watermark_before))
+        is_overtaken = is_behind(F.col("ts"), watermark_before)
+        admitted, overtaken = batch.where(~is_overtaken), batch.where(is_overtaken)
+        if not overtaken.isEmpty():
+            LogTable(folder / "overtaken", batch.schema).commit(number, overtaken)
         seen = recent.unionByName(admitted)
         watermark = watermark_of(seen)
         memory.commit(number, seen.where(~is_behind(plus_seconds("ts", lookback_s), watermark)).distinct())

@@ -1,4 +1,5 @@
 import os
+import random
 from collections.abc import Callable
 from pathlib import Path
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.operators.slicing import SLICE_ROWS_SETTING
 from deskpulse.session import build_session
 from tests.awkward_fleet import awkward_tables
-from tests.tables import table_of, write_tables
+from tests.tables import land, table_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -80,4 +81,11 @@ def awkward() -> dict[str, list[dict]]:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory, awkward) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward)
+    """The awkward fleet with its rows in no order and their copies in different files."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward.items():
+        table = table_of(name, rows).to_pylist()
+        random.Random(0).shuffle(table)
+        for part in range(3):
+            land(folder, name, table[part::3])
+    return str(folder)

@@ -106,6 +106,19 @@ def test_a_delayed_reading_joins_two_sessions_and_old_ones_settle(spark, deliver
     assert SettlingTable(Folder(spark, f"{output_dir}/host_sessions_stream/sessions")).unsettled(before=3).count() == 1
 
 
+def test_a_file_that_lands_out_of_order_is_kept_and_leaves_settled_rows_alone(spark, deliver, output_dir):
+    deliver(host_sessions_stream, "readings", reading(1, 10), reading(3, 9_000))
+    result = deliver(host_sessions_stream, "readings", reading(2, 20))
+    assert rows_of(result, "n_readings", by="started_at") == [1, 1]
+    assert rows_of(LogTable(Folder(spark, f"{output_dir}/host_sessions_stream/overtaken")).read(), "seq") == [2]
+
+
+def test_a_stream_refuses_to_resume_in_another_unit(spark, deliver, tmp_path, output_dir):
+    deliver(counter_rate_stream, "counters")
+    with pytest.raises(ValueError, match="unit=MB"):
+        counter_rate_stream(spark, str(tmp_path / "input"), output_dir, unit="KB")
+
+
 def test_a_finding_is_withdrawn_when_load_arrives_late(deliver):
     hot = reading(2, 100, metric="temperature", value=70)
     assert rows_of(deliver(hot_while_idle_stream, "readings", reading(1, 40), hot), "n_cpu") == [1]
