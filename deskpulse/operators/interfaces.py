@@ -1,4 +1,4 @@
-"""Which of a host's network interfaces stands for the host."""
+"""Which network interfaces a host has, and which of them stands for the host."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,17 @@ from deskpulse.sources.storage import materialize
 INTERFACE_SETTING = {"iface": Setting(default=None, unset=("",))}
 
 
+def interface_inventory(counters: DataFrame) -> DataFrame:
+    """Each named interface of each host, with when it was first and last seen and in how many captures."""
+    return (
+        counters.where(F.col("iface") != "")
+        .select("host", "iface", *EVENT_ORDER)
+        .distinct()
+        .groupBy("host", "iface")
+        .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"), F.count("*").alias("n_captures"))
+    )
+
+
 def chosen_interfaces(routes: DataFrame, overrides: DataFrame) -> DataFrame:
     """Each host's ``iface`` and what it was ``chosen_by``: its setting, else its first default route.
 

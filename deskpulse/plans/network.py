@@ -37,13 +37,7 @@ def net_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interface_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every interface that a host has named, with the first and last time it did."""
-    named = network.net_counters(read_table(spark, data_dir, "captures")).where(F.col("iface") != "")
-    return (
-        named.select("host", "iface", *EVENT_ORDER)
-        .distinct()
-        .groupBy("host", "iface")
-        .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"), F.count("*").alias("n_captures"))
-    )
+    return interfaces.interface_inventory(network.net_counters(read_table(spark, data_dir, "captures")))
 
 
 def primary_interface(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def _copy_arrivals(readings: DataFrame, store: DailyTable, version: int) -> None
         readings = readings.where(F.col("received_at") > F.timestamp_micros(F.lit(max(finished) // 2)))
     arrivals = readings.drop("received_at").withColumns({"stands_for": F.lit(1), "day": utc_day("ts")})
     whole_days = arrivals.distinct().unionByName(store.read(days_in(arrivals) if finished else []))
-    store.commit(version, whole_days.hint("rebalance", "day"))
+    store.commit(version, whole_days.hint("rebalance", "day", "metric"))
 
 
 def _thin_old_days(store: DailyTable, cutoff: date, version: int) -> None:

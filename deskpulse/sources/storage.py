@@ -1,4 +1,4 @@
-"""Folders on whichever file system Spark is configured for. Nothing here deletes anything."""
+"""Folders on whichever file system Spark is configured for."""
 
 import tempfile
 import uuid
