@@ -1,4 +1,4 @@
-"""Window layouts and window rules, on hand-drawn trees."""
+"""Window layouts and window rules, on trees, whole and cut off, that are made up for the tests."""
 
 import json
 

@@ -8,7 +8,13 @@ from pathlib import Path
 import pytest
 
 from deskpulse.catalog import equivalent_sql, jobs
+from deskpulse.parsers.battery import battery_readings
+from deskpulse.parsers.devices import device_state
+from deskpulse.parsers.network import net_counters
+from deskpulse.parsers.system import memory_usage
+from deskpulse.parsers.weather import weather_observations
 from deskpulse.sources.storage import Folder
+from deskpulse.sources.tables import read_table, stream_table
 from deskpulse.sources.versioned import LogTable, SettlingTable, SnapshotTable
 from deskpulse.streaming.activity import host_sessions_stream, hot_while_idle_stream, resample_last_stream
 from deskpulse.streaming.network import counter_rate_stream
@@ -69,6 +75,15 @@ def reading(seq, ts, received_at=None, metric="cpu", value=10):
     return {"seq": seq, "ts": ts, "received_at": received_at or ts, "metric": metric, "value": value}
 
 
+@pytest.mark.parametrize("parse", [battery_readings, device_state, memory_usage, net_counters, weather_observations])
+def test_parsers_also_run_on_a_stream(spark, awkward_dir, tmp_path, parse):
+    parsed = parse(stream_table(spark, awkward_dir, "captures"))
+    writer = parsed.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint"))
+    writer.start(str(tmp_path / "rows")).awaitTermination()
+    expected = parse(read_table(spark, awkward_dir, "captures")).toArrow()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "rows")), expected)
+
+
 def test_copies_of_captures_count_once_however_late(spark, deliver, output_dir):
     # The probe output, good and bad, is made up for the test.
     good, bad = ({"source": "mpstat", "payload": text} for text in ("all 75.0", "timed out"))
