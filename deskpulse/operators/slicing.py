@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.sources.storage import cached
@@ -74,19 +74,26 @@ class Cuts:
         The row at a cut closes its slice. With ``overlap`` it is repeated to open the next one,
         and ``EDGE`` tells the two apart; that column is null for all other rows.
         """
-        position = F.struct(*self.order)
+        position, n_passed = F.struct(*self.order), F.col("_n_passed")
         # No cut can separate copies, so piles of them are merged on the map side first.
         placed = join_per_slice(rows.distinct() if self.has_piles else rows, self.table, self.keys)
-        placed = placed.withColumns({IS_CUT: F.col("_cuts").isNotNull(), SLICE: F.lit(0)})
+        placed = placed.withColumns({IS_CUT: F.col("_cuts").isNotNull(), "_n_passed": F.lit(0)})
         for bit in reversed(range(self.most_per_key.bit_length())):
-            further = F.col(SLICE) + 2**bit
-            passed = F.get("_cuts", further - 1) < position
-            placed = placed.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+            further = n_passed + 2**bit
+            is_passed = F.get("_cuts", further - 1) < position
+            placed = placed.withColumn("_n_passed", F.when(is_passed, further).otherwise(n_passed))
+
+        def place(number: Column, edge: int | None) -> Column:
+            return F.struct(number.alias(SLICE), F.lit(edge).cast("int").alias(EDGE))
+
+        places = F.array(place(n_passed, None))
         if overlap:
-            edges = F.when(F.get("_cuts", F.col(SLICE)) == position, F.lit([CLOSES, OPENS]))
-            placed = placed.withColumn(EDGE, F.explode_outer(edges))
-            placed = placed.withColumn(SLICE, F.col(SLICE) + F.col(EDGE).eqNullSafe(OPENS).cast("int"))
-        return placed.drop("_cuts")
+            both_sides = F.array(place(n_passed, CLOSES), place(n_passed + 1, OPENS))
+            places = F.when(F.get("_cuts", n_passed) == position, both_sides).otherwise(places)
+        # The slice must come from a generator even without overlap. The optimizer would otherwise
+        # trace it back through the bisection, into an expression that triples with every step.
+        assigned = placed.select(*rows.columns, IS_CUT, F.inline(places))
+        return assigned if overlap else assigned.drop(EDGE)
 
 
 def join_per_slice(rows: DataFrame, bounded: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -159,3 +159,12 @@ def test_the_number_of_cuts_is_bounded(spark, setting, monkeypatch):
     monkeypatch.setattr(slicing, "MAX_CUTS", 20)
     cuts = slicing.Cuts.find(spark.range(100_000).selectExpr("1 AS host", "id"), ["host"], ["id"])
     assert 15 <= cuts.most_per_key <= 25
+
+
+def test_a_key_with_the_greatest_number_of_cuts(spark, setting):
+    setting(slicing.SLICE_ROWS_SETTING, 2)
+    rows = spark.range(2 * slicing.MAX_CUTS).selectExpr("id AS seq", "1 AS host", "timestamp_seconds(id) AS ts")
+    counted = Timeline.of(rows, ["host"], EVENT_ORDER).through(n=total(F.lit(1)))
+    assert counted.rows.where("n = seq + 1").count() == 2 * slicing.MAX_CUTS
+    runs = summarize_runs(rows.withColumn("label", F.expr("seq div 100")), ["host"], "label", n=F.count("seq"))
+    assert set(rows_of(runs, "n", by="first_seq")) == {100}
