@@ -6,20 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.operators.slicing import DEFAULT_SLICE_ROWS, SLICE_ROWS_SETTING, join_per_slice
+
 # A table is broadcast if it takes no more than this session setting in bytes, written as JSON.
 BROADCAST_BYTES_SETTING = "spark.deskpulse.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
-SALTS = 16
+# So many of the largest keys are salted at most. Any other key holds less than that fraction of the rows.
+MAX_HOT_KEYS = 10_000
+MAX_SALTS = 4096
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A table to join to by key. It is broadcast while it is measured to be small, and salted beyond that.
-
-    Salting spreads a hot key over several tasks. It also frees adaptive execution to split those
-    further, which it won't do for a plain join whose partitioning a later aggregation relies on.
-    """
+    """A table to join to by key. It is broadcast while it is measured to be small, and salted beyond that."""
 
     table: DataFrame
     keys: Sequence[str]
@@ -36,6 +36,31 @@ class Dimension:
         """Join rows, as the left side, to the table. ``how`` is ``inner`` or ``left``."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-        repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.table, self.keys, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """Join rows, as the left side, to a table, spreading each hot key over as many tasks as its size calls for.
+
+    Only the table's rows for hot keys are repeated. The keys are counted now, in one pass over ``rows``,
+    unless ``counts`` has them with a ``count`` already. ``how`` is ``inner`` or ``left``.
+    """
+    spark = rows.sparkSession
+    rows_per_salt = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    hottest = (
+        (rows.groupBy(*keys).count() if counts is None else counts)
+        .where(F.col("count") > rows_per_salt)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).cast("int").alias("_salts"))
+    )
+    # Fixed here, the salts are the same for both sides and for every retried task.
+    fixed = hottest.toArrow()
+    if not fixed.num_rows:
+        return rows.join(table, list(keys), how)
+    hot, salts = spark.createDataFrame(fixed, hottest.schema), F.coalesce("_salts", F.lit(1))
+    salted = join_per_slice(rows, hot, keys).withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    repeated = join_per_slice(table, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
