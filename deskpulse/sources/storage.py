@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Folder:
@@ -26,6 +27,12 @@ class Folder:
         """The folder that holds this one."""
         return Folder(self.spark, self.path.rpartition("/")[0])
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its scheme, for programs that don't know Spark's default file system."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         file_system, path = self._resolve()
@@ -76,13 +83,24 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
     return Folder(spark, output_dir) / job if output_dir else scratch_folder(spark, job)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table, which outlives any executor, and read them from there."""
     folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, Spark frees each query's shuffle files as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for the length of a block. Lost parts are recomputed from their lineage."""
