@@ -13,7 +13,9 @@ from deskpulse.sources.storage import materialize
 SHARD_SIZE = 16_384
 
 # Vectors are put on a unit sphere, so no two are further apart than its diameter.
-_FIRST_RADIUS, _DIAMETER = 1 / 16, 2.0
+_LEAST_RADIUS, _DIAMETER = 1 / 64, 2.0
+# Searches begin just inside the radius that is typical for so many of the shard's own vectors.
+_RADIUS_PROBES = 9
 # A window reaches so many radii to either side of the query.
 _WINDOW_RADII = 1.2
 _THRESHOLD_TRIALS = 2000
@@ -55,16 +57,23 @@ class CollisionIndex:
         along = np.abs(directions @ self.lines) / np.linalg.norm(directions, axis=1, keepdims=True)
         self.threshold = np.quantile((along <= _WINDOW_RADII).sum(axis=1), miss_rate, method="lower")
 
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    def first_radius(self, k: int) -> float:
+        """A radius to begin searches with, which spares most of them the rounds that would find nothing."""
+        probes = self.vectors[:: math.ceil(len(self.ids) / _RADIUS_PROBES)]
+        distances = [self._distance(probe, np.sort(self.vectors @ probe)[-k:][0]) for probe in probes]
+        return max(_LEAST_RADIUS, 0.9 * np.median(distances))
+
+    def search(
+        self, query: np.ndarray, own_id: int, k: int, radius: float = _LEAST_RADIUS
+    ) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and exact scores of the ``k`` best found, and how many vectors were verified.
 
         The radius doubles until the ``k``-th best lies within it.
         """
-        length = np.hypot.reduce(query, initial=0)
-        centres = query / length @ self.lines[:-1] + self.shifts
+        centres = query / math.hypot(*query) @ self.lines[:-1] + self.shifts
         windows = np.tile(self._windows(centres, 0)[0], (2, 1))
         collisions, unverified = np.zeros(len(self.ids), np.int64), self.ids != own_id
-        ids, scores, n_verified, radius = self.ids[:0], np.zeros(0), 0, _FIRST_RADIUS
+        ids, scores, n_verified = self.ids[:0], np.zeros(0), 0
         while True:
             narrower, windows = windows, self._windows(centres, radius)
             collisions = self._recount(collisions, narrower, windows)
@@ -78,11 +87,15 @@ class CollisionIndex:
             best = best[np.lexsort((ids[best], -scores[best]))[:k]]
             ids, scores = ids[best], scores[best]
 
-            needed = math.sqrt(max(0, 2 - 2 * scores[-1] / length / self.longest)) if len(ids) == k else math.inf
+            needed = self._distance(query, scores[-1]) if len(ids) == k else math.inf
             if needed <= radius or radius >= _DIAMETER:
                 return ids, scores, n_verified
             radius = min(2 * radius, needed, _DIAMETER)
 
+    def _distance(self, query: np.ndarray, score: float) -> float:
+        """How far on the sphere a vector with this score is from the query."""
+        return math.sqrt(max(0, 2 - 2 * score / math.hypot(*query) / self.longest))
+
     def _windows(self, centres: np.ndarray, radius: float) -> np.ndarray:
         """On each line, the first page of the window and the page after its last."""
         values, half_width = self.page_values.ravel(), _WINDOW_RADII * radius
@@ -138,8 +151,9 @@ def nearest_neighbors(
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(shard) and len(block):
             index = CollisionIndex(*_as_matrix(shard.sort_by("vec_id")), n_lines, miss_rate, seed)
+            radius = index.first_radius(k)
             for query_id, query in zip(*_as_matrix(block)):
-                ids, scores, _ = index.search(query, query_id, k)
+                ids, scores, _ = index.search(query, query_id, k, radius)
                 found.append((np.full(len(ids), query_id), ids, scores))
         return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
