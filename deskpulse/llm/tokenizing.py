@@ -30,7 +30,8 @@ TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 TOKENIZER_BATCH_BYTES = 6 * 2**20
 MAX_KNOWN_SEGMENTS = 900_000
 _SEGMENTS_PER_LOOKUP = 1_500_000
-_SEGMENTS_PER_CALL = 1024
+_SEGMENTS_PER_CALL = 256
+_PLAIN_WORD = r"^ \pL+$"
 
 # Ways to split, finest first: before these blanks after anything visible, and before these marks after a letter.
 _SPLIT_RULES = ((b" \t\r\n", b".,;:!?*#$%&"), (b" ", b""), (b"", b""))
@@ -55,7 +56,10 @@ class _TokenizersModel:
         self.tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.n_ids = max(self.tokenizer.get_vocab().values()) + 1
+        vocabulary, ending = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.n_ids = max(vocabulary.values()) + 1
+        self.word_starts = [number for token, number in vocabulary.items() if not ending and token[:1] in ("Ġ", "▁")]
+        self.word_ends = [number for token, number in vocabulary.items() if ending and token.endswith(ending)]
         self.unusual_tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, segments: list[str]) -> list[list[int]]:
@@ -69,7 +73,8 @@ class _SentencePieceModel:
     def __init__(self, content: bytes):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=content)
         self.n_ids = self.processor.get_piece_size()
-        pieces = (self.processor.id_to_piece(number).replace("▁", " ") for number in range(self.n_ids))
+        pieces = [self.processor.id_to_piece(number).replace("▁", " ") for number in range(self.n_ids)]
+        self.word_starts, self.word_ends = [number for number, piece in enumerate(pieces) if piece[:1] == " "], []
         self.unusual_tokens = [piece for piece in pieces if " " in piece.lstrip(" ")]
 
     def encode(self, segments: list[str]) -> list[list[int]]:
@@ -87,6 +92,8 @@ class Encoder:
 
     def __init__(self, content: bytes, suffix: str):
         self._model = _MODELS[suffix](content)
+        self._starts_word = np.isin(np.arange(self._model.n_ids), self._model.word_starts)
+        self._ends_word = np.isin(np.arange(self._model.n_ids), self._model.word_ends)
         self._known = pa.array([], pa.binary())
         self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
         self.rule = next(filter(self._is_safe, _SPLIT_RULES), _SPLIT_RULES[-1])
@@ -136,12 +143,28 @@ class Encoder:
             yield self._bounds[numbers], np.diff(self._bounds)[numbers]
 
     def _learn(self, segments: pa.Array) -> None:
-        ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for first in range(0, len(segments), _SEGMENTS_PER_CALL):
-            encoded = self._model.encode(segments.slice(first, _SEGMENTS_PER_CALL).to_pylist())
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
-        self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
+        is_word = pc.match_substring_regex(segments, _PLAIN_WORD).to_numpy(zero_copy_only=False) & bool(self.rule[0])
+        parts = [self._encode_each([])]
+        for chosen, encode in ((~is_word, self._encode_each), (is_word, self._encode_words)):
+            some = segments.filter(chosen)
+            firsts = range(0, len(some), _SEGMENTS_PER_CALL)
+            parts += [encode(some.slice(first, _SEGMENTS_PER_CALL).to_pylist()) for first in firsts]
+        ids, lengths = map(np.concatenate, zip(*parts))
+        place = np.argsort(np.argsort(is_word, kind="stable"), kind="stable")
+        self._ids = np.concatenate([self._ids, ids[ranges(bounds_of(lengths)[place], lengths[place])]])
+        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(lengths[place])])
+
+    def _encode_each(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all segments in a row, and how many each has."""
+        encoded = self._model.encode(segments) if segments else []
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for plain words, in half the time: as one text, if its tokens show where the words part."""
+        ids, _ = self._encode_each(["".join(words)])
+        is_bound = np.append(self._starts_word[ids], True) | np.append(True, self._ends_word[ids])
+        lengths = np.diff(np.flatnonzero(is_bound))
+        return (ids, lengths) if len(lengths) == len(words) else self._encode_each(words)
 
     def _forget(self, n_kept: int) -> None:
         """Keep the segments that were met first, among which the common ones are."""
