@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.times import utc_day
 from deskpulse.operators.joins import Dimension
-from deskpulse.operators.rates import COUNTERS, INTERFACE, complete_samples, counter_steps
+from deskpulse.operators.rates import INTERFACE, complete_samples, counter_steps
 from deskpulse.operators.runs import summarize_runs
 from deskpulse.operators.selection import newest
 from deskpulse.parsers.captures import of_source
@@ -20,13 +20,14 @@ from deskpulse.sources.deliveries import pending_deliveries
 from deskpulse.sources.schemas import EVENT_ORDER
 from deskpulse.sources.storage import cached, job_folder
 from deskpulse.sources.tables import read_table
-from deskpulse.sources.versioned import DailyLogTable, DailyTable
+from deskpulse.sources.versioned import DailyLogTable, DailyTable, SnapshotTable
 
 _SAMPLE = "ts timestamp, seq bigint, rx_bytes bigint, tx_bytes bigint"
-SAMPLES_SCHEMA = f"host bigint, iface string, {_SAMPLE}, day date"
+CLOSINGS_SCHEMA = f"host bigint, iface string, {_SAMPLE}"
+SAMPLES_SCHEMA = f"{CLOSINGS_SCHEMA}, day date"
 LEDGER_SCHEMA = (
     "host bigint, iface string, day date, rx_total bigint, tx_total bigint, n_pairs bigint, n_resets bigint, "
-    f"closing struct<{_SAMPLE}>"
+    f"opening struct<{_SAMPLE}>"
 )
 
 DEVICE = ("host", "attribute")
@@ -45,26 +46,32 @@ def traffic_ledger(
 ) -> DataFrame:
     """Keep daily byte totals of every interface that stay right across resets, midnights and late samples.
 
-    An interface is recounted from the first day that a delivery has a sample for. The ``samples``
-    table supplies those days, and the ``ledger`` remembers the closing sample of the day before.
+    An interface is recounted from the first day that a delivery has a sample for, and the ``samples``
+    table supplies those days. The sample before them is the opening of a day in the ``ledger`` or,
+    if none of them is there yet, the interface's row in ``closings``. Earlier days aren't read.
     """
     folder = job_folder(spark, output_dir, "traffic_ledger")
     samples, ledger = DailyLogTable(folder / "samples", SAMPLES_SCHEMA), DailyTable(folder / "ledger", LEDGER_SCHEMA)
+    closings = SnapshotTable(folder / "closings", CLOSINGS_SCHEMA)
     counters = complete_samples(read_table(spark, data_dir, "counters"))
     recounted = F.col("day") >= F.col("since")
 
-    for version, _, delivery in pending_deliveries(counters, ledger, through):
-        samples.commit(version, delivery.withColumn("day", utc_day("ts")))
-        first_day = min(samples.days_of(version))
-        touched = _first_touched(samples.read_version(version), INTERFACE, "day")
-        entries = touched.join(ledger.read(), "left")
-        opening = newest(entries.where(~recounted).select(*INTERFACE, "since", "closing.*"), INTERFACE)
+    for version, revision, _, delivery in pending_deliveries(counters, ledger, through):
+        samples.commit(version, delivery.withColumn("day", utc_day("ts")), revision)
+        arrived, first_day = samples.read_version(version), min(samples.days_of(version))
+        closed = closings.read(before=version)
+        closings.commit(version, newest(closed.unionByName(arrived.drop("day")), INTERFACE), revision)
+
+        touched = _first_touched(arrived, INTERFACE, "day")
+        entries = ledger.read([day for day in ledger.days(version) if day >= first_day], before=version)
+        remembered = touched.join(entries.select(*INTERFACE, "opening.*").unionByName(closed))
+        opening = newest(remembered.where(utc_day("ts") < F.col("since")), INTERFACE)
         replayed = touched.join(samples.read(since=first_day)).where(recounted).drop("day")
         with cached(replayed.unionByName(opening)) as replay:
             steps = counter_steps(replay, keys=(*INTERFACE, "since")).withColumn("day", utc_day("ts"))
-            kept = entries.where((F.col("day") >= first_day) & ~recounted.eqNullSafe(True)).drop("since")
-            ledger.commit(version, _daily_totals(steps.where(recounted)).unionByName(kept))
-    return ledger.read().where(F.col("n_pairs") > 0).drop("closing")
+            kept = touched.join(entries, "left").where(~recounted.eqNullSafe(True)).drop("since")
+            ledger.commit(version, _daily_totals(steps.where(recounted)).unionByName(kept), revision)
+    return ledger.read().where(F.col("n_pairs") > 0).drop("opening")
 
 
 def device_state_history(
@@ -84,19 +91,19 @@ def device_state_history(
     reopened = since.isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") >= since))
     closing_day = F.coalesce(utc_day("valid_to"), F.lit(STILL_VALID))
 
-    for version, _, delivery in pending_deliveries(captures, history, through):
+    for version, revision, _, delivery in pending_deliveries(captures, history, through):
         values = single_values(delivery, *SINGLE_VALUE_SOURCES).distinct()
-        observations.commit(version, values.withColumn("day", utc_day("ts")))
+        observations.commit(version, values.withColumn("day", utc_day("ts")), revision)
         arrived = observations.read_version(version)
         touched = _first_touched(arrived, DEVICE, "ts")
         first_day = min(observations.days_of(version), default=STILL_VALID)
         known = observations.read(since=first_day, before=version).withColumn("counted", F.lit(True))
         replayed = touched.join(known.unionByName(arrived, allowMissingColumns=True)).where(F.col("ts") >= since)
-        days = [day for day in history.days() if day >= first_day]
-        periods = touched.join(history.read(days).drop("day"), "left")
+        days = [day for day in history.days(version) if day >= first_day]
+        periods = touched.join(history.read(days, before=version).drop("day"), "left")
         with cached(_with_carried_period(replayed, periods.where(reopened))) as replay:
             rebuilt = _periods(replay).unionByName(periods.where(~reopened).drop("since"))
-            history.restate(version, rebuilt.withColumn("day", closing_day), days)
+            history.restate(version, rebuilt.withColumn("day", closing_day), days, revision)
     return history.read().drop("day")
 
 
@@ -110,7 +117,7 @@ def _daily_totals(steps: DataFrame) -> DataFrame:
         F.coalesce(F.sum("tx_delta"), F.lit(0)).alias("tx_total"),
         F.count("is_reset").alias("n_pairs"),
         F.count_if("is_reset").alias("n_resets"),
-        F.max(F.struct(*EVENT_ORDER, *COUNTERS)).alias("closing"),
+        F.min_by("previous", F.struct(*EVENT_ORDER)).alias("opening"),
     )
 
 

@@ -47,17 +47,17 @@ def latest_status_merge(
     offered, held = F.col("offered"), F.col("held")
     outcome = F.when(held.isNull(), "inserted").when(offered > held, "updated").when(offered <= held, "stale")
 
-    for version, day, delivery in pending_deliveries(read_gauges(spark, data_dir), current, through):
+    for version, revision, day, delivery in pending_deliveries(read_gauges(spark, data_dir), current, through):
         merged = (
             delivery.groupBy(*SERIES)
             .agg(F.max(reading).alias("offered"))
-            .join(current.read().select(*SERIES, reading.alias("held")), list(SERIES), "full")
+            .join(current.read(before=version).select(*SERIES, reading.alias("held")), list(SERIES), "full")
             .select(*SERIES, outcome.alias("outcome"), F.greatest(offered, held).alias("kept"))
             .select(F.lit(day).alias("batch_day"), *SERIES, "outcome", "kept.*")
         )
         with cached(merged):
-            log.commit(version, merged.where(F.col("outcome").isNotNull()))
-            current.commit(version, merged)
+            log.commit(version, merged.where(F.col("outcome").isNotNull()), revision)
+            current.commit(version, merged, revision)
     return log.read()
 
 
@@ -71,7 +71,7 @@ def hourly_rollup_backfill(
     summary = DailyTable(job_folder(spark, output_dir, "hourly_rollup_backfill"), HOURLY_SCHEMA)
     hour = (*SERIES, "hour_start", "day")
 
-    for version, _, delivery in pending_deliveries(read_gauges(spark, data_dir), summary, through):
+    for version, revision, _, delivery in pending_deliveries(read_gauges(spark, data_dir), summary, through):
         readings = delivery.select(*SERIES, *EVENT_ORDER, "value", utc_day("ts").alias("day"))
         added = (
             readings.distinct()
@@ -86,9 +86,9 @@ def hourly_rollup_backfill(
                 F.lit(1).alias("n_batches"),
             )
         )
-        touched = summary.read(days_in(readings)).unionByName(added)
+        touched = summary.read(days_in(readings), before=version).unionByName(added)
         merged = touched.groupBy(*hour).agg(*(merge(name).alias(name) for name, merge in HOURLY_MERGES.items()))
-        summary.commit(version, merged)
+        summary.commit(version, merged, revision)
 
     return summary.read().select(
         *SERIES,

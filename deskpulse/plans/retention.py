@@ -1,8 +1,10 @@
 """Keeping the store of readings small."""
 
+import logging
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import HOUR, floor_time, plus_seconds, utc_day
@@ -10,11 +12,14 @@ from deskpulse.sources.schemas import EVENT_ORDER
 from deskpulse.sources.sinks import days_in
 from deskpulse.sources.storage import job_folder
 from deskpulse.sources.tables import finite_readings, read_table
-from deskpulse.sources.versioned import DailyTable
+from deskpulse.sources.versioned import DailyTable, SnapshotTable
+
+log = logging.getLogger(__name__)
 
 STORE_SCHEMA = (
     "seq bigint, host bigint, ts timestamp, metric string, value double, state string, stands_for bigint, day date"
 )
+MARKS_SCHEMA = "seq bigint, received_at timestamp"
 THINNED_WINDOW_S = 300
 
 
@@ -23,29 +28,40 @@ def readings_retention(
 ) -> DataFrame:
     """Keep a store of the readings in which recent days are whole and older ones have one reading per five minutes.
 
-    A run makes two versions of the store. The first copies in what has arrived since the last
-    run; the second rewrites the days that ended ``keep_hours`` before the newest arrival and
-    aren't thinned yet. Both are numbered after that arrival, which is how a rerun knows that
-    there is nothing to do and a later run knows where to go on. The input isn't changed.
+    A run makes up to two versions of the store. An even one copies in what has arrived since the
+    last run, and the odd one after it rewrites the days that ended ``keep_hours`` before the newest
+    arrival and aren't thinned yet. The input isn't changed. The folders that these versions make
+    obsolete are logged, and space is freed by deleting them.
     """
-    store = DailyTable(job_folder(spark, output_dir, "readings_retention"), STORE_SCHEMA)
+    folder = job_folder(spark, output_dir, "readings_retention")
+    store, marks = DailyTable(folder, STORE_SCHEMA), SnapshotTable(folder / "_last_arrivals", MARKS_SCHEMA)
     readings = read_table(spark, data_dir, "readings")
-    now = F.max("received_at")
-    now_us, cutoff = readings.agg(F.unix_micros(now), utc_day(plus_seconds(now, -keep_hours * HOUR))).first()
-    if now_us is not None:
-        _copy_arrivals(readings, store, version=2 * now_us)
-        _thin_old_days(store, cutoff, version=2 * now_us + 1)
+    _copy_arrivals(readings, store, marks)
+    if n_versions := store.versions.next_number():
+        cutoff = utc_day(plus_seconds(F.max("received_at"), -keep_hours * HOUR))
+        _thin_old_days(store, marks.read(before=n_versions).agg(cutoff).first()[0], version=(n_versions - 1) | 1)
+    for path in store.superseded():
+        log.info("no longer needed: %s", path)
     return store.read().drop("day")
 
 
-def _copy_arrivals(readings: DataFrame, store: DailyTable, version: int) -> None:
-    if finished := store.versions.complete():
-        if version <= max(finished):
-            return
-        readings = readings.where(F.col("received_at") > F.timestamp_micros(F.lit(max(finished) // 2)))
+def _copy_arrivals(readings: DataFrame, store: DailyTable, marks: SnapshotTable) -> None:
+    """Copy in the new readings. ``marks`` lists those of the last instant, at which more may yet arrive."""
+    arrival = F.col("received_at")
+
+    def last_instant(rows: DataFrame) -> Column:
+        return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.max(arrival))).first()[0]))
+
+    copied = marks.read(before=store.versions.next_number())
+    if not copied.isEmpty():
+        readings = readings.where(arrival >= last_instant(copied)).join(copied, "seq", "left_anti")
     arrivals = readings.drop("received_at").withColumns({"stands_for": F.lit(1), "day": utc_day("ts")})
-    whole_days = arrivals.distinct().unionByName(store.read(days_in(arrivals) if finished else []))
-    store.commit(version, whole_days.hint("rebalance", "day", "metric"))
+    if days := days_in(arrivals):
+        # A stopped run may have left marks without their copy. Their number is passed over.
+        version = 2 * math.ceil(marks.versions.next_number() / 2)
+        known = copied.unionByName(readings.select(*copied.columns))
+        marks.commit(version, known.where(arrival == last_instant(readings)))
+        store.commit(version, arrivals.distinct().unionByName(store.read(days)).hint("rebalance", "day", "metric"))
 
 
 def _thin_old_days(store: DailyTable, cutoff: date, version: int) -> None:

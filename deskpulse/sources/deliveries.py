@@ -1,36 +1,45 @@
 """Reading a feed as daily deliveries.
 
-A *delivery* is everything that the collector received on one UTC date. Each is applied once, in
-date order, and becomes the version of the stored tables that is numbered like its date. So a job
-can be rerun or stopped at any time, and it goes on after the last delivery that it finished.
+A *delivery* is everything that the collector received on one UTC date. Deliveries are applied in
+date order, and each becomes the version of the stored tables that is numbered like its date. So a
+job can be rerun or stopped at any time, and it goes on from the last delivery that it finished.
 
-A finished delivery is never read again. While the current day is still filling, pass the last
-complete date as ``through``.
+That last delivery may still be filling. Whenever it has grown, it is applied anew to the tables as
+they stood before it. It is closed once a later one has been applied, so where a day's files can
+land after the next day's, pass the last date whose files have all landed as ``through``.
 """
 
 from collections.abc import Iterator
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import midnight, utc_day
-from deskpulse.sources.sinks import days_in
 from deskpulse.sources.versioned import VersionedTable
 
 _VERSION_FORMAT = "%Y%m%d"
 
 
-def pending_deliveries(
-    feed: DataFrame, table: VersionedTable, through: date | None = None
-) -> Iterator[tuple[int, date, DataFrame]]:
-    """Version number, date and rows of each delivery after the last one that the table has."""
+class Delivery(NamedTuple):
+    """A day's rows, and the version that they make. Its revision is their number."""
+
+    version: int
+    revision: int
+    day: date
+    rows: DataFrame
+
+
+def pending_deliveries(feed: DataFrame, table: VersionedTable, through: date | None = None) -> Iterator[Delivery]:
+    """The table's last delivery if it has grown, and all deliveries after it."""
     arrival = F.col("received_at")
     if finished := table.versions.complete():
-        last_day = datetime.strptime(str(max(finished)), _VERSION_FORMAT).date()
-        feed = feed.where(arrival >= midnight(last_day + timedelta(days=1)))
+        feed = feed.where(arrival >= midnight(datetime.strptime(str(max(finished)), _VERSION_FORMAT).date()))
     if through:
         feed = feed.where(arrival < midnight(through + timedelta(days=1)))
-    for day in days_in(feed.select(utc_day(arrival).alias("day"))):
-        on_day = (arrival >= midnight(day)) & (arrival < midnight(day + timedelta(days=1)))
-        yield int(day.strftime(_VERSION_FORMAT)), day, feed.where(on_day)
+    for day, n_rows in sorted(feed.groupBy(utc_day(arrival).alias("day")).count().dropna().collect()):
+        version = int(day.strftime(_VERSION_FORMAT))
+        if not table.has(version, n_rows):
+            on_day = (arrival >= midnight(day)) & (arrival < midnight(day + timedelta(days=1)))
+            yield Delivery(version, n_rows, day, feed.where(on_day))

@@ -4,11 +4,13 @@ Plain Parquet can't be changed in place without a moment at which readers see ha
 each change is written to a new numbered folder, which counts only once it is marked complete.
 A job that stops leaves the previous state readable, and repeating a number changes nothing,
 which makes daily batches and micro-batches safe to replay. One job may write at a time.
+A version whose input has grown is written again with a higher *revision*, which replaces it.
 
 Nothing is ever deleted here. ``superseded`` lists the folders that housekeeping may remove.
 """
 
 import logging
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -51,20 +53,29 @@ class Versions:
         """The number after the highest complete one."""
         return max(self.complete(), default=-1) + 1
 
+    def replaced(self) -> list[Folder]:
+        """The complete folders that a higher revision has replaced."""
+        current = {folder.path for folder in self.complete().values()}
+        return [folder for _, folder in self._revisions("*") if folder.path not in current]
+
     @contextmanager
-    def writing(self, number: int) -> Iterator[Folder]:
+    def writing(self, number: int, revision: int = 0) -> Iterator[Folder]:
         """Yield a fresh folder, and mark it complete if the block ends without an error."""
-        attempt = self.folder / f"version={number:010d}-{uuid.uuid4().hex[:8]}"
+        attempt = self.folder / f"version={number:010d}-{uuid.uuid4().hex[:8]}-r{revision}"
         yield attempt
         (attempt / _COMPLETE).create()
         log.info("stored version %d of %s", number, self.folder.path)
 
     def _matching(self, number_pattern: str) -> dict[int, Folder]:
-        return {
-            int(name.removeprefix("version=").partition("-")[0]): self.folder / name
-            for name in self.folder.names(f"version={number_pattern}-*")
+        return dict(self._revisions(number_pattern))
+
+    def _revisions(self, number_pattern: str) -> list[tuple[int, Folder]]:
+        """Number and folder of each complete revision, lowest revisions first."""
+        return [
+            (int(name.removeprefix("version=").partition("-")[0]), self.folder / name)
+            for name in sorted(self.folder.names(f"version={number_pattern}-*"), key=_revision)
             if (self.folder / name / _COMPLETE).exists()
-        }
+        ]
 
 
 class VersionedTable:
@@ -80,16 +91,24 @@ class VersionedTable:
         self.schema = schema and as_struct(schema)
         self.versions = Versions(folder)
 
-    def has(self, number: int) -> bool:
-        """Whether that version is complete."""
-        return self.versions.find(number) is not None
+    def has(self, number: int, revision: int = 0) -> bool:
+        """Whether that version is complete, in that revision or a higher one."""
+        folder = self.versions.find(number)
+        return folder is not None and _revision(folder.path) >= revision
 
-    def commit(self, number: int, rows: DataFrame) -> None:
+    def commit(self, number: int, rows: DataFrame, revision: int = 0) -> None:
         """Store the table's columns of the rows as a version, unless it is complete already."""
-        if not self.has(number):
-            with self.versions.writing(number) as folder:
+        if not self.has(number, revision):
+            with self.versions.writing(number, revision) as folder:
                 self._write(rows, folder)
 
+    def superseded(self) -> list[str]:
+        """The folders that no job will read again."""
+        return [folder.path for folder in self._outdated() + self.versions.replaced()]
+
+    def _outdated(self) -> list[Folder]:
+        return []
+
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         typed.write.partitionBy(*self.partition_by).parquet(folder.path)
@@ -144,9 +163,8 @@ class SnapshotTable(VersionedTable):
         """The current rows, or the rows as they stood before a version."""
         return self._read([self.versions.newest(before)])
 
-    def superseded(self) -> list[str]:
-        """The folders that no job will read again."""
-        return [version.path for version in self._past_replay()]
+    def _outdated(self) -> list[Folder]:
+        return self._past_replay()
 
 
 class DailyTable(VersionedTable):
@@ -154,31 +172,33 @@ class DailyTable(VersionedTable):
 
     partition_by = ("day",)
 
-    def restate(self, number: int, rows: DataFrame, days: Iterable[date]) -> None:
+    def restate(self, number: int, rows: DataFrame, days: Iterable[date], revision: int = 0) -> None:
         """Like ``commit``, which replaces the days that have rows, but also empty the other ``days``."""
-        if not self.has(number):
-            with self.versions.writing(number) as folder:
+        if not self.has(number, revision):
+            with self.versions.writing(number, revision) as folder:
                 self._write(rows, folder)
                 for day in days:
                     (folder / f"day={day.isoformat()}").create()
 
-    def days(self) -> dict[date, Folder]:
-        """The folder that holds each day's current rows."""
-        return dict(self._all_days())
+    def days(self, before: int | None = None) -> dict[date, Folder]:
+        """The folder that holds each day's current rows, or its rows as they stood before a version."""
+        return dict(self._all_days(before))
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The current rows, optionally of some days only."""
-        stored = self.days()
+    def read(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
+        """The current rows or those before a version, optionally of some days only."""
+        stored = self.days(before)
         return self._read(stored.values() if days is None else map(stored.get, days))
 
-    def superseded(self) -> list[str]:
-        """The folders that no job will read again."""
-        written = self._all_days()
+    def _outdated(self) -> list[Folder]:
+        # A version that has a revision may get another, which starts from the days that it replaced.
+        last = self.versions.next_number() - 1
+        written = self._all_days(before=last if self.has(last, revision=1) else None)
         current = dict(written)
-        return [folder.path for day, folder in written if folder is not current[day]]
+        return [folder for day, folder in written if folder is not current[day]]
 
-    def _all_days(self) -> list[tuple[date, Folder]]:
-        return [entry for version in self.versions.complete().values() for entry in _day_folders(version).items()]
+    def _all_days(self, before: int | None) -> list[tuple[date, Folder]]:
+        versions = self.versions.complete(before).values()
+        return [entry for version in versions for entry in _day_folders(version).items()]
 
 
 class SettlingTable(VersionedTable):
@@ -200,9 +220,8 @@ class SettlingTable(VersionedTable):
         parts = self._parts(versions, settled=True) + self._parts(versions[-1:], settled=False)
         return self._read(parts).drop("settled")
 
-    def superseded(self) -> list[str]:
-        """The folders that no job will read again."""
-        return [part.path for part in self._parts(self._past_replay(), settled=False)]
+    def _outdated(self) -> list[Folder]:
+        return self._parts(self._past_replay(), settled=False)
 
     @staticmethod
     def _parts(versions: Iterable[Folder | None], settled: bool) -> list[Folder]:
@@ -239,6 +258,11 @@ def publish_days(rows: DataFrame, folder: Folder) -> DataFrame:
     return table.read()
 
 
+def _revision(version_path: str) -> int:
+    found = re.search(r"-r([0-9]+)\Z", version_path)
+    return int(found[1]) if found else 0
+
+
 def _day_folders(version: Folder) -> dict[date, Folder]:
     return {date.fromisoformat(name.removeprefix("day=")): version / name for name in version.names("day=*")}
 

@@ -71,6 +71,8 @@ def output_dir(tmp_path) -> str:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample fleets sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

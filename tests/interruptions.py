@@ -15,9 +15,9 @@ def interrupted(at_write: int, completed: bool = False) -> Iterator[None]:
     writing, counter = Versions.writing, itertools.count(1)
 
     @contextmanager
-    def failing(versions: Versions, number: int):
+    def failing(versions: Versions, number: int, revision: int = 0):
         is_due = next(counter) == at_write
-        with writing(versions, number) as folder:
+        with writing(versions, number, revision) as folder:
             yield folder
             if is_due and not completed:
                 raise RuntimeError("simulated power cut")

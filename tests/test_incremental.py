@@ -17,8 +17,7 @@ from tests.tables import at, land, write_tables
 
 DAY = 86_400
 
-
-@pytest.mark.parametrize(
+each_daily_job = pytest.mark.parametrize(
     ("name", "feed"),
     [
         ("latest_status_merge", "readings"),
@@ -28,6 +27,22 @@ DAY = 86_400
         ("readings_retention", "readings"),
     ],
 )
+
+
+@each_daily_job
+def test_a_run_in_the_middle_of_a_day_and_of_a_second_loses_nothing(spark, awkward, tmp_path, output_dir, name, feed):
+    rows = sorted(awkward[feed], key=lambda row: row["received_at"])
+    rows = [row | {"received_at": min(row["received_at"], DAY + 5)} for row in rows if row["received_at"] < 2 * DAY]
+    cut = len(rows) - sum(row["received_at"] == DAY + 5 for row in rows) // 2
+    job, data_dir = jobs()[name], write_tables(tmp_path / "input", **{feed: rows[:cut]})
+    early = job(spark, data_dir, output_dir).collect()
+    land(Path(data_dir), feed, rows[cut - 3 :])
+    result = job(spark, data_dir, output_dir)
+    assert_same_rows(result, run_sql(equivalent_sql(name), data_dir))
+    assert set(result.collect()) != set(early)
+
+
+@each_daily_job
 def test_resuming_needs_only_the_unfinished_deliveries(spark, awkward, awkward_dir, tmp_path, output_dir, name, feed):
     job = jobs()[name]
     early = write_tables(tmp_path / "early", **{feed: [row for row in awkward[feed] if row["received_at"] < 2 * DAY]})
