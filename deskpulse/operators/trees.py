@@ -5,7 +5,7 @@ So one small Arrow function lists a document's nodes; all further work is done o
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from deskpulse.functions.deep_json import decode, strict_decoder
+
 # What every node gets. ``path`` holds the array positions from the top, as in "/1/0/2".
 _STRUCTURE = {
     "path": pa.string(),
@@ -66,22 +68,12 @@ def tree_nodes(document: Column | str, shape: TreeShape, leaves_only: bool = Fal
 
     It is null unless the document is one complete JSON object.
     """
-    columns = {**_STRUCTURE, **{name: _KINDS[kind][0] for name, (_, kind) in shape.attributes.items()}}
-    result_type = pa.list_(pa.struct(columns))
-
-    def list_nodes(documents: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_constant=_refuse)
-        tops = (_parse_object(decoder, document) for document in documents.to_pylist())
-        return pa.array([None if top is None else _walk(top, shape, leaves_only) for top in tops], result_type)
-
-    # Spark would parse each document again for every filter that it could push below this function.
-    return F.arrow_udf(list_nodes, from_arrow_type(result_type)).asNondeterministic()(document)
+    return _per_document(document, _columns(shape), lambda top: _walk(top, shape, leaves_only))
 
 
 def flatten_tree(documents: DataFrame, shape: TreeShape, column: str = "payload") -> DataFrame:
     """One row per node of every valid document, with the documents' other columns."""
-    others = [name for name in documents.columns if name != column]
-    return documents.withColumn("_nodes", tree_nodes(column, shape)).select(*others, F.inline("_nodes"))
+    return _inlined(documents, column, tree_nodes(column, shape))
 
 
 def sibling_any(nodes: DataFrame, keys: Sequence[str], anchor: Column, flag: Column) -> DataFrame:
@@ -96,21 +88,58 @@ def sibling_any(nodes: DataFrame, keys: Sequence[str], anchor: Column, flag: Col
     )
 
 
-def with_ancestors(nodes: DataFrame) -> DataFrame:
-    """Repeat each node for itself and each node above it: ``ancestor`` is that path, ``steps`` how far up."""
-    levels = nodes.withColumn("steps", F.explode(F.sequence(F.lit(0), "depth")))
-    n_segments = F.col("depth") - F.col("steps") + 1
-    return levels.withColumn("ancestor", F.call_function("substring_index", F.col("path"), F.lit("/"), n_segments))
+def container_totals(
+    documents: DataFrame, shape: TreeShape, column: str = "payload", **tests: Callable[[Mapping[str, object]], object]
+) -> DataFrame:
+    """Like ``flatten_tree``, but only nodes with children, each with its ``height`` and a count per named test.
+
+    A test is given a node's columns, and its count is that of the descendants that pass. The counts are
+    added up from the leaves while the document is at hand, so each node is looked at once.
+    """
+    columns, nothing = _columns(shape), (0,) * (len(tests) + 1)
+
+    def containers(top: dict) -> Iterator[tuple]:
+        siblings_at = {}
+        for row in reversed(_walk(top, shape, leaves_only=False)):
+            node = dict(zip(columns, row))
+            height, *below = siblings_at.pop(node["depth"] + 1, nothing)
+            if height:
+                yield *row, height, *below
+            tallest, *beside = siblings_at.get(node["depth"], nothing)
+            own = (bool(test(node)) for test in tests.values())
+            siblings_at[node["depth"]] = max(tallest, height + 1), *map(sum, zip(below, beside, own))
+
+    totals = _per_document(column, columns | dict.fromkeys(["height", *tests], pa.int32()), containers)
+    return _inlined(documents, column, totals)
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} isn't JSON")
+def _columns(shape: TreeShape) -> dict[str, pa.DataType]:
+    return _STRUCTURE | {name: _KINDS[kind][0] for name, (_, kind) in shape.attributes.items()}
+
+
+def _per_document(
+    document: Column | str, columns: Mapping[str, pa.DataType], rows_of: Callable[[dict], Iterable[tuple]]
+) -> Column:
+    result_type = pa.list_(pa.struct(columns))
+
+    def list_nodes(documents: pa.Array) -> pa.Array:
+        decoder = strict_decoder()
+        tops = (_parse_object(decoder, document) for document in documents.to_pylist())
+        return pa.array([None if top is None else list(rows_of(top)) for top in tops], result_type)
+
+    # Spark would parse each document again for every filter that it could push below this function.
+    return F.arrow_udf(list_nodes, from_arrow_type(result_type)).asNondeterministic()(document)
+
+
+def _inlined(documents: DataFrame, column: str, nodes: Column) -> DataFrame:
+    others = [name for name in documents.columns if name != column]
+    return documents.withColumn("_nodes", nodes).select(*others, F.inline("_nodes"))
 
 
 def _parse_object(decoder: json.JSONDecoder, document: str | None) -> dict | None:
     try:
-        top = decoder.decode(document or "")
-    except (ValueError, RecursionError):
+        top = decode(decoder, document or "")
+    except ValueError:
         return None
     return top if type(top) is dict else None
 

@@ -44,7 +44,7 @@ def distinct_snapshots(trees: DataFrame) -> DataFrame:
 
 def layout_nodes(snapshots: DataFrame, *attributes: str, visible_only: bool) -> DataFrame:
     """A row per tiled node of each valid snapshot, with its ``workspace`` and these attributes."""
-    return flatten_tree(snapshots, _shape(attributes, visible_only)).withColumnRenamed("group", "workspace")
+    return flatten_tree(snapshots, layout_shape(attributes, visible_only)).withColumnRenamed("group", "workspace")
 
 
 def with_windows(snapshots: DataFrame, *attributes: str, visible_only: bool) -> DataFrame:
@@ -52,7 +52,7 @@ def with_windows(snapshots: DataFrame, *attributes: str, visible_only: bool) ->
 
     A window's workspace is its field ``group``.
     """
-    leaves = tree_nodes("payload", _shape(("window_id", *attributes), visible_only), leaves_only=True)
+    leaves = tree_nodes("payload", layout_shape(("window_id", *attributes), visible_only), leaves_only=True)
     windows = F.filter("leaves", lambda leaf: leaf.window_id.isNotNull())
     return snapshots.withColumn("leaves", leaves).withColumn("windows", windows).drop("payload", "leaves")
 
@@ -84,7 +84,8 @@ def application(window: Column) -> Column:
     return F.coalesce(non_empty(F.lower(window.window_class)), F.lit("unknown"))
 
 
-def _shape(attributes: tuple[str, ...], visible_only: bool) -> TreeShape:
+def layout_shape(attributes: tuple[str, ...], visible_only: bool) -> TreeShape:
+    """How to read these attributes from the nodes of a layout."""
     return TreeShape(
         {name: NODE_ATTRIBUTES[name] for name in attributes},
         prune=HIDDEN_PARTS if visible_only else {},

@@ -1,5 +1,7 @@
 """Jobs over snapshots of window layouts. Floating windows are left out, and so are unreadable snapshots."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from deskpulse.operators.choices import first_free_slot
 from deskpulse.operators.diffs import change_type, diff_entries
 from deskpulse.operators.selection import newest
 from deskpulse.operators.timeline import Timeline
-from deskpulse.operators.trees import sibling_any, with_ancestors
+from deskpulse.operators.trees import container_totals, sibling_any
 from deskpulse.parsers.devices import workspace_numbers
 from deskpulse.parsers.layouts import (
     SNAPSHOT,
@@ -20,6 +22,7 @@ from deskpulse.parsers.layouts import (
     each_window,
     is_valid,
     layout_nodes,
+    layout_shape,
     spread_snapshots,
     with_windows,
 )
@@ -41,24 +44,20 @@ def flatten_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every container of every layout: the nodes and windows below it, its height, and if it has the focus."""
-    attributes = ("node_type", "window_id", "focused", "fullscreen_mode")
-    nodes = layout_nodes(_snapshots(spark, data_dir), *attributes, visible_only=False)
-    below = F.col("steps") > 0
-    is_window = F.col("is_leaf") & F.col("window_id").isNotNull()
-    return (
-        with_ancestors(nodes)
-        .where(below | ~F.col("is_leaf"))
-        .groupBy("tree_id", F.col("ancestor").alias("path"))
-        .agg(
-            F.min_by("node_type", "steps").alias("node_type"),
-            F.count_if(below).cast("int").alias("n_nodes"),
-            F.count_if(is_window).cast("int").alias("n_windows"),
-            F.count_if(is_window & (F.col("fullscreen_mode") != 0)).cast("int").alias("n_fullscreen"),
-            F.bool_or(below & F.col("focused").eqNullSafe(True)).alias("has_focus"),
-            F.max("steps").alias("height"),
-        )
-        .where(F.col("n_nodes") > 0)
+
+    def is_window(node: Mapping[str, object]) -> bool:
+        return node["is_leaf"] and node["window_id"] is not None
+
+    totals = container_totals(
+        _snapshots(spark, data_dir),
+        layout_shape(("node_type", "window_id", "focused", "fullscreen_mode"), visible_only=False),
+        n_nodes=lambda node: True,
+        n_windows=is_window,
+        n_fullscreen=lambda node: is_window(node) and node["fullscreen_mode"],
+        n_focused=lambda node: node["focused"],
     )
+    has_focus = (F.col("n_focused") > 0).alias("has_focus")
+    return totals.select("tree_id", "path", "node_type", "n_nodes", "n_windows", "n_fullscreen", has_focus, "height")
 
 
 def fullscreen_siblings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Window layouts and window rules, on trees, whole and cut off, that are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
+from deskpulse.functions.deep_json import decode_with_stack, strict_decoder
 from deskpulse.operators import rules
 from deskpulse.operators.trees import TreeShape, flatten_tree
 from deskpulse.plans import window_rules, windows
@@ -66,6 +68,38 @@ def test_other_shapes_and_great_depth(spark):
     assert rows_of(nodes.where("is_leaf"), "depth kb", by="depth") == [(1_500, 3)]
 
 
+def nested(depth):
+    return '{"nodes":[' * depth + '{"window":7,"focused":true}' + "]}" * depth
+
+
+def test_no_layout_is_too_deep(spark, tables, output_dir):
+    data_dir = tables(window_trees=[{"payload": nested(10_000)}, {"payload": nested(10_000)[:-1]}])
+    targets = windows.window_switch_targets(spark, data_dir, output_dir)
+    assert rows_of(targets, "tree_id focused_window", by="tree_id") == [(1, 7)]
+    invalid = SnapshotTable(Folder(spark, f"{output_dir}/window_switch_targets/invalid_payloads")).read()
+    assert rows_of(invalid, "tree_id", by="tree_id") == [2]
+
+
+def test_rollup_of_a_deep_layout(spark, tables):
+    rollup = windows.subtree_rollup(spark, tables(window_trees=[{"payload": nested(2_000)}]))
+    assert rows_of(rollup, "height n_nodes n_windows", by="height") == [(n, n, 1) for n in range(1, 2_001)]
+
+
+def test_decoding_with_a_stack_agrees_with_the_standard_decoder():
+    def outcome(decode, *arguments):
+        try:
+            return [decode(*arguments)]
+        except ValueError:
+            return None
+
+    chance, decoder = random.Random(0), strict_decoder()
+    for _ in range(5_000):
+        text = list(' {"a" : [1.5, {}, [[], null], "]"], "b":{"c":true}} ')
+        for _ in range(chance.randrange(3)):
+            text[chance.randrange(len(text))] = chance.choice([*'{}[],:" 1', "", "NaN"])
+        assert outcome(decode_with_stack, decoder, "".join(text)) == outcome(decoder.decode, "".join(text))
+
+
 PATTERNS = ["(?i)player", "player", "(Player", None, "^[[:upper:]]+$", r"^Play.er$", "[a-"]
 
 
