@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.display import reading_text
-from deskpulse.functions.times import utc_day
+from deskpulse.functions.times import MICROS, micros_between, utc_day
 from deskpulse.operators import grading
 from deskpulse.operators.medians import histogram, histogram_median
 from deskpulse.operators.selection import newest
@@ -39,14 +39,15 @@ def bar_poll_compliance(spark: SparkSession, data_dir: str, *, tolerance: float
     )
     polls = read_table(spark, data_dir, "readings").select(*SERIES, *EVENT_ORDER)
     steps = Timeline.with_previous(polls, SERIES, EVENT_ORDER).rows.where(F.col("previous").isNotNull())
-    gaps = histogram(steps, SERIES, F.unix_seconds("ts") - F.unix_seconds("previous.ts"))
-    ratio = F.col("median") / F.col("interval_s")
+    gaps = histogram(steps, SERIES, micros_between("previous.ts", "ts"))
+    median_s = F.col("median") / MICROS
+    ratio = median_s / F.col("interval_s")
     finding = F.when(ratio < 1 - tolerance, "too_often").when(ratio > 1 + tolerance, "too_seldom").otherwise("ok")
     return configured.join(histogram_median(gaps, SERIES), list(SERIES)).select(
         *SERIES,
         "interval_s",
         F.col("n_values").alias("n_gaps"),
-        F.col("median").alias("median_gap_s"),
+        median_s.alias("median_gap_s"),
         finding.alias("finding"),
     )
 

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from deskpulse.functions.metrics import HEALTH_METRICS
 from deskpulse.functions.numbers import is_finite
 from deskpulse.functions.severity import is_critical
-from deskpulse.functions.times import DAY, HOUR, floor_time, plus_seconds, seconds_between, utc_day
+from deskpulse.functions.times import (
+    DAY,
+    HOUR,
+    MICROS,
+    floor_time,
+    micros_between,
+    plus_seconds,
+    seconds_between,
+    utc_day,
+)
 from deskpulse.operators.inventory import with_inventory
 from deskpulse.operators.medians import histogram, histogram_median
 from deskpulse.operators.timeline import Timeline, greatest
@@ -130,12 +139,13 @@ def clock_offsets(spark: SparkSession, data_dir: str, *, tolerance_s: int = 60)
     The offset is the median over the host's readings, which the few that arrive hours late don't move.
     """
     readings = read_table(spark, data_dir, "readings").select(*MESSAGE, "received_at").distinct()
-    offsets = histogram(readings, ["host"], F.unix_seconds("ts") - F.unix_seconds("received_at"))
+    offsets = histogram(readings, ["host"], micros_between("received_at", "ts"))
+    ahead_s = F.col("median") / MICROS
     return histogram_median(offsets, ["host"]).select(
         "host",
         F.col("n_values").alias("n_readings"),
-        F.col("median").alias("ahead_s"),
-        (F.abs("median") > tolerance_s).alias("off"),
+        ahead_s.alias("ahead_s"),
+        (F.abs(ahead_s) > tolerance_s).alias("off"),
     )
 
 
