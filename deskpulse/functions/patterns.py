@@ -1,23 +1,83 @@
-"""Regular expressions that come from the data. Users write them Perl-style, and Spark runs Java's engine."""
+"""Regular expressions that come from the data. Users write them Perl-style.
 
+They are run by the ``regex`` module in Arrow functions. Java's engine recurses once for each repeat of
+a group, so a valid pattern and a long window title would be enough to end the application.
+"""
+
+import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The POSIX character classes, as Java spells them.
-_CLASSES = "Alnum Alpha Blank Cntrl Digit Graph Lower Print Punct Space Upper XDigit".split()
+_ESCAPE = r"\\Q.*?(?:\\E|\Z)|\\[xpPN]\{[^}]*\}|\\k<\w+>|\\c.|\\."
+# The parts of a pattern that may need another spelling: escapes, sets, and braces with or without a count.
+_PART = regex.compile(rf"(?s){_ESCAPE}|\[(\^?+)(\]?+(?:\[:\^?\w+:\]|{_ESCAPE}|[^\]])*+)\]|\{{(?:\d+,?\d*\}}|,\d+\}})?")
+_SET_PART = regex.compile(rf"(?s)\[:\^?\w+:\]|{_ESCAPE}|\[")
+
+# Perl's escapes that the engine lacks or reads differently: characters, classes and anchors.
+_CHARACTERS = {r"\e": r"\x1b", r"\h": r"\t\x20\xa0", r"\v": r"\n-\r\x85  "}
+_OUTSIDE_SETS = {
+    r"\H": r"[^\t\x20\xa0]",
+    r"\V": r"[^\n-\r\x85  ]",
+    r"\N": r"[^\n]",
+    r"\Z": r"(?=\n?\Z)",
+    r"\z": r"\Z",
+    "{": r"\{",
+}
+
+
+def compile_pattern(pattern: str, unicode: bool = False) -> regex.Pattern | str:
+    """The compiled pattern, or what is wrong with it. Case and classes know only ASCII unless ``unicode`` is set."""
+    try:
+        return regex.compile(_PART.sub(_respell, pattern), regex.VERSION0 | (regex.UNICODE if unicode else regex.ASCII))
+    except (regex.error, ValueError, KeyError, OverflowError, RecursionError) as error:
+        return getattr(error, "msg", str(error))
+
+
+def pattern_problem(pattern: Column | str) -> Column:
+    """What is wrong with a pattern; null if it is valid or null."""
+
+    def problems(patterns: pa.Array) -> pa.Array:
+        outcomes = (compile_pattern(pattern or "") for pattern in patterns.to_pylist())
+        return pa.array([outcome if isinstance(outcome, str) else None for outcome in outcomes], pa.string())
+
+    return F.arrow_udf(problems, "string")(pattern)
+
+
+def all_found(tests: Column, unicode: bool = False) -> Column:
+    """For an array of structs, whether each ``pattern`` is valid and is found in its ``value``. Nulls never are."""
+
+    def search(arrays: pa.Array) -> pa.Array:
+        rows = [[(test["pattern"], test["value"]) for test in array] for array in arrays.to_pylist()]
+        pairs = {pair for row in rows for pair in row if None not in pair}
+        compiled = {pattern: compile_pattern(pattern, unicode) for pattern in {pattern for pattern, _ in pairs}}
+        valid = {pattern: outcome for pattern, outcome in compiled.items() if not isinstance(outcome, str)}
+        found = {(pattern, value) for pattern, value in pairs if pattern in valid and valid[pattern].search(value)}
+        return pa.array([found.issuperset(row) for row in rows], pa.bool_())
 
+    return F.arrow_udf(search, "boolean")(tests)
 
-def for_java(pattern: Column | str, unicode_case: bool = False) -> Column:
-    """The pattern in Java's spelling, with LF as the only line end, as it is for Perl.
 
-    ``(?i)`` in the pattern ignores the case of ASCII letters, or with ``unicode_case`` of all letters.
-    """
-    for name in _CLASSES:
-        pattern = F.replace(pattern, F.lit(f"[:{name.lower()}:]"), F.lit(rf"\p{{{name}}}"))
-    flags = "(?du)" if unicode_case else "(?d)"
-    return F.concat(F.lit(flags), F.replace(pattern, F.lit("(?P<"), F.lit("(?<")))
+def _respell(part: regex.Match) -> str:
+    text = part[0]
+    if text.startswith("["):
+        text = f"[{part[1]}{_SET_PART.sub(_respell_member, part[2])}]"
+    elif text in _CHARACTERS:
+        text = f"[{_CHARACTERS[text]}]"
+    else:
+        text = _OUTSIDE_SETS.get(text) or _respell_member(part)
+    # A property is of all of Unicode, even where the classes are of ASCII.
+    return f"(?u:{text})" if r"\p{" in text.lower() else text
 
 
-def if_compiles(java_pattern: Column) -> Column:
-    """The pattern, or null if it isn't valid. Matching with an invalid one would fail the whole job."""
-    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), java_pattern)
+def _respell_member(part: regex.Match) -> str:
+    text = part[0]
+    if text.startswith(r"\Q"):
+        return regex.escape(text[2:].removesuffix(r"\E"), special_only=False)
+    if text.startswith(r"\x{"):
+        return rf"\U{int(text[3:-1], 16):08x}"
+    if text.startswith(r"\k<"):
+        return f"(?P={text[3:-1]})"
+    if text.startswith(r"\c") and len(text) == 3:
+        return rf"\x{ord(text[2]) & 0x1F:02x}"
+    return r"\[" if text == "[" else _CHARACTERS.get(text, text)

@@ -1,23 +1,21 @@
 """Tagging rows by a table of regular-expression rules.
 
-Rules have no join key, and a pattern read from a column is compiled again for every row. So the
-rules are compiled into the plan as constants, a page at a time: the rows aren't shuffled, and no
-more than one page of rules is ever held outside Spark.
+Rules have no join key. So they travel with the tasks, a page at a time: the rows aren't shuffled, each
+pattern is compiled once per task, and no more than one page of rules is ever held outside Spark.
 """
 
-import operator
 from collections.abc import Iterator, Mapping
-from functools import reduce
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from deskpulse.functions.lookups import lookup
-from deskpulse.functions.patterns import for_java, if_compiles
+from deskpulse.functions.patterns import compile_pattern, pattern_problem
 from deskpulse.sources.storage import materialize
 
-RULES_PER_PAGE = 200
+RULES_PER_PAGE = 10_000
 
 
 def match_rules(
@@ -29,60 +27,57 @@ def match_rules(
     patterns must be found somewhere in their value. A null pattern always holds, a null value
     satisfies no other, and a rule with an invalid pattern matches nothing.
     """
-    compiled = rules.withColumns({name: for_java(name) for name in fields})
-    usable = compiled.where(~reduce(operator.or_, (_is_invalid(F.col(name)) for name in fields)))
-    pages = _pages(usable, page_size)
+    pages = _pages(rules, page_size)
     first = next(pages)
     if len(first) < page_size:
         return _tag(rows, first, fields)
     rows = materialize(rows)
-    tagged = materialize(_tag(rows, first, fields))
+    tagged = _tag(rows, first, fields)
     for page in pages:
         tagged = tagged.unionByName(materialize(_tag(rows, page, fields)))
     return tagged
 
 
-def invalid_rules(rules: DataFrame, fields: Mapping[str, str], page_size: int = RULES_PER_PAGE) -> DataFrame:
+def invalid_rules(rules: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """One row per pattern that doesn't compile: ``rule_id``, ``field``, ``pattern`` and ``problem``."""
-    patterns = rules.unpivot("rule_id", list(fields), "field", "pattern").withColumn("java", for_java("pattern"))
-    invalid = patterns.where(_is_invalid(F.col("java")))
-    reports = []
-    for page in _pages(invalid.groupBy("rule_id").agg(F.collect_set("java").alias("texts")), page_size):
-        problems = {text: _problem(rules.sparkSession, text) for rule in page for text in rule.texts}
-        on_page = invalid.where(F.col("rule_id").isin([rule.rule_id for rule in page]))
-        reports.append(on_page.withColumn("problem", lookup(F.col("java"), problems).cast("string")))
-    return reduce(DataFrame.unionByName, reports).drop("java")
+    patterns = rules.unpivot("rule_id", list(fields), "field", "pattern")
+    return patterns.withColumn("problem", pattern_problem("pattern")).dropna(subset="problem")
 
 
-def _is_invalid(java_pattern: Column) -> Column:
-    return java_pattern.isNotNull() & if_compiles(java_pattern).isNull()
-
-
-def _pages(rules: DataFrame, page_size: int) -> Iterator[list[Row]]:
+def _pages(rules: DataFrame, page_size: int) -> Iterator[list[dict]]:
     """The rules in order of ``rule_id``. The last page is short, if need be empty."""
     remaining = rules
     while True:
-        page = remaining.orderBy("rule_id").take(page_size)
+        page = [rule.asDict() for rule in remaining.orderBy("rule_id").take(page_size)]
         yield page
         if len(page) < page_size:
             return
-        remaining = rules.where(F.col("rule_id") > page[-1].rule_id)
-
-
-def _tag(rows: DataFrame, page: list[Row], fields: Mapping[str, str]) -> DataFrame:
-    def tag_if_matched(rule: Row) -> Column:
-        tests = (F.col(column).rlike(rule[name]) for name, column in fields.items() if rule[name] is not None)
-        tag = F.struct(F.lit(rule.rule_id).cast("bigint").alias("rule_id"), F.lit(rule.action).alias("action"))
-        return F.when(reduce(operator.and_, tests, F.lit(True)), tag)
-
-    tags = F.array(*map(tag_if_matched, page)).cast("array<struct<rule_id: bigint, action: string>>")
-    return rows.select("*", F.inline_outer(F.array_compact(tags))).where(F.col("rule_id").isNotNull())
-
-
-def _problem(spark: SparkSession, pattern: str) -> str | None:
-    """Why the engine that will run the pattern can't compile it; None if it can."""
-    try:
-        spark._jvm.java.util.regex.Pattern.compile(pattern)
-    except IllegalArgumentException as error:
-        return str(error).splitlines()[0].partition(" near index")[0]
-    return None
+        remaining = rules.where(F.col("rule_id") > page[-1]["rule_id"])
+
+
+def _tag(rows: DataFrame, page: list[dict], fields: Mapping[str, str]) -> DataFrame:
+    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        usable = []
+        for rule in page:
+            tests = [(column, compile_pattern(rule[name])) for name, column in fields.items() if rule[name] is not None]
+            if not any(isinstance(pattern, str) for _, pattern in tests):
+                usable.append((pa.scalar(rule["rule_id"], pa.int64()), pa.scalar(rule["action"], pa.string()), tests))
+        for batch in batches:
+            subjects = {column: _distinct_values(batch[column]) for column in fields.values()}
+            for rule_id, action, tests in usable:
+                matching = np.arange(len(batch))
+                for column, pattern in tests:
+                    values, numbers = subjects[column]
+                    is_found = np.array([value is not None and bool(pattern.search(value)) for value in values])
+                    matching = matching[is_found[numbers[matching]]]
+                if len(matching):
+                    tagged = batch.take(matching).append_column("rule_id", pa.repeat(rule_id, len(matching)))
+                    yield tagged.append_column("action", pa.repeat(action, len(matching)))
+
+    return rows.mapInArrow(tag, StructType([*rows.schema, *StructType.fromDDL("rule_id bigint, action string")]))
+
+
+def _distinct_values(column: pa.Array) -> tuple[list[str | None], np.ndarray]:
+    """A column's distinct values, so that each is searched once, and which of them each row has."""
+    encoded = column.dictionary_encode(null_encoding="encode")
+    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy()

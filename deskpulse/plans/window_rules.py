@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.lookups import lookup
-from deskpulse.functions.patterns import for_java, if_compiles
+from deskpulse.functions.patterns import all_found
 from deskpulse.operators import rules
 from deskpulse.operators.selection import first_match
 from deskpulse.parsers import configs
@@ -72,18 +72,18 @@ def own_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     files = configs.current_revisions(read_table(spark, data_dir, "config_files"), "wm")
     own_rules = (
         configs.declared_window_rules(files)
-        .withColumn("pattern", if_compiles(for_java("pattern", unicode_case=True)))
         .groupBy("host", "line_no", "directive", "action")
         .agg(F.collect_list(F.struct("criterion", "pattern")).alias("criteria"))
         .groupBy("host")
         .agg(F.collect_list(F.struct("line_no", "directive", "action", "criteria")).alias("rules"))
     )
 
-    def holds(test: Column) -> Column:
-        subject = lookup(test.criterion, {name: F.col(column) for name, column in CRITERION_FIELDS.items()})
-        return test.criterion.isin(*ALWAYS_TRUE_CRITERIA) | F.regexp_like(subject, test.pattern)
+    def with_value(test: Column) -> Column:
+        value = lookup(test.criterion, {name: F.col(column) for name, column in CRITERION_FIELDS.items()})
+        return F.struct(test.pattern.alias("pattern"), value.alias("value"))
 
     layouts = current_layouts(read_table(spark, data_dir, "window_trees"), *CRITERION_FIELDS.values())
-    applying = F.filter("rules", lambda rule: F.forall(rule.criteria, holds))
-    matches = each_window(layouts).join(own_rules, "host").select("host", "path", "window_id", F.inline(applying))
-    return matches.drop("criteria")
+    tests = F.transform(F.filter("criteria", lambda test: ~test.criterion.isin(*ALWAYS_TRUE_CRITERIA)), with_value)
+    candidates = each_window(layouts).join(own_rules, "host").select("*", F.inline("rules"))
+    matches = candidates.where(all_found(tests, unicode=True))
+    return matches.select("host", "path", "window_id", "line_no", "directive", "action")

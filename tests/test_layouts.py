@@ -6,6 +6,7 @@ import random
 import pytest
 
 from deskpulse.functions.deep_json import decode_with_stack, strict_decoder
+from deskpulse.functions.patterns import compile_pattern
 from deskpulse.operators import rules
 from deskpulse.operators.trees import TreeShape, flatten_tree
 from deskpulse.plans import window_rules, windows
@@ -110,14 +111,14 @@ def test_rules_match_alike_whatever_the_page_size(spark, frame, page_size):
     fields = {"class_pattern": "kind"}
     matched = rules.match_rules(subjects, table, fields, page_size)
     assert rows_of(matched, "id rule_id", by="id rule_id") == [(1, 1), (1, 4), (1, 5), (2, 4), (3, 4), (3, 6)]
-    assert rows_of(rules.invalid_rules(table, fields, page_size), "pattern", by="rule_id") == ["(Player", "[a-"]
+    assert rows_of(rules.invalid_rules(table, fields), "pattern", by="rule_id") == ["(Player", "[a-"]
 
 
 def test_invalid_rules_are_reported_and_match_nothing(spark, tables, output_dir):
     data_dir = tables(window_trees=[{"payload": LAYOUT}], window_rules=[{"role_pattern": "(", "action": "x"}])
     assert window_rules.match_rules(spark, data_dir, output_dir).isEmpty()
     report = SnapshotTable(Folder(spark, f"{output_dir}/match_rules/invalid_rules")).read()
-    assert rows_of(report, "field problem", by="rule_id") == [("role_pattern", "Unclosed group")]
+    assert rows_of(report, "field problem", by="rule_id") == [("role_pattern", "missing )")]
 
 
 def test_only_a_hosts_own_rules_ignore_case_beyond_ascii(spark, tables):
@@ -128,3 +129,39 @@ def test_only_a_hosts_own_rules_ignore_case_beyond_ascii(spark, tables):
     )
     assert rows_of(window_rules.own_rule_matches(spark, data_dir), "action", by="line_no") == ["2"]
     assert window_rules.match_rules(spark, data_dir).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("pattern", "found_in", "not_in"),
+    [
+        ("[[]draft", "[draft] x", "draft"),
+        ("a{", "a{", "a"),
+        ("^a{e}", "a{e}", "b"),
+        ("^a{2,}$", "aaa", "a"),
+        ("[:alpha:]", "h", "zzz"),
+        ("[[:alpha:]]", "zzz", "12"),
+        ("[]a]", "]", "b"),
+        ("[^]a]", "b", "]"),
+        ("[a&&b]", "&", "c"),
+        (r"\Q(a.\E+", "(a..", "(ab"),
+        (r"\x{263A}\h", "☺\t", "☺"),
+        (r"a\Z", "a\n", "ab"),
+        (r"a\z", "a", "a\n"),
+        (r"(?<twice>.)\k<twice>", "xx", "xy"),
+        (r"^\p{Lu}[\p{Ll}]", "Éé", "éé"),
+        ("a(?i)b", "aB", "AB"),
+    ],
+)
+def test_patterns_mean_what_they_do_in_perl(pattern, found_in, not_in):
+    assert compile_pattern(pattern).search(found_in)
+    assert not compile_pattern(pattern).search(not_in)
+
+
+def test_a_very_long_title_is_matched(spark, tables):
+    data_dir = tables(
+        window_trees=[{"payload": json.dumps({"window": 1, "name": "ab " * 7_000})}],
+        window_rules=[{"title_pattern": r"^(\w|\s)*$", "action": "float"}],
+        config_files=[{"kind": "wm", "text": r'for_window [title="^(\w|\s)*$"] float'}],
+    )
+    for job in (window_rules.match_rules, window_rules.own_rule_matches):
+        assert rows_of(job(spark, data_dir), "action", by="path") == ["float"]
