@@ -23,15 +23,17 @@ def latest_status(readings: DataFrame) -> DataFrame:
 def resample_last(readings: DataFrame, cadences: Mapping[str, int] = CADENCES) -> DataFrame:
     """``seq`` and ``value`` of the last finite reading in each window, with a width in seconds per metric.
 
-    Empty windows give no row. On a stream with a watermark on ``ts``, closed windows leave the state.
+    Empty windows give no row.
     """
-    gauges = finite_readings(readings, cadences).select("host", "metric", *EVENT_ORDER, "value")
-    windows = {"window_start": floor_time("ts", cadence_s(cadences))}
-    if readings.isStreaming:
-        # Only Spark's own fixed-width window carries a watermark. This one splits no metric's windows.
-        windows["expiry"] = F.window("ts", f"{math.lcm(*cadences.values())} seconds")
-    last = newest(gauges.withColumns(windows), ["host", "metric", *windows])
-    return last.select("host", "metric", "window_start", "seq", "value")
+    return last_per_window(readings, cadences).drop("ts")
+
+
+def last_per_window(readings: DataFrame, cadences: Mapping[str, int] = CADENCES) -> DataFrame:
+    """Like ``resample_last``, but with each reading's ``ts``, so that the rows can be resampled again with others."""
+    gauges = finite_readings(readings, cadences).select(
+        "host", "metric", floor_time("ts", cadence_s(cadences)).alias("window_start"), "seq", "value", "ts"
+    )
+    return newest(gauges, ["host", "metric", "window_start"])
 
 
 def carry_to_grid(readings: DataFrame, fresh_for_s: Mapping[str, int], step_s: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import quote, unquote
@@ -65,9 +65,15 @@ class AppendTable:
         with cached(rows):
             self._append(rows.join(self._keys_near(rows), list(self.key), "left_anti"), clustered=False)
 
-    def read(self) -> DataFrame:
-        """Every stored row."""
-        return self._load([self.folder] if self._has_rows() else [])
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """Every stored row, or those of some days and those without a day. Other days aren't even listed."""
+        if days is None:
+            return self._load([self.folder] if self._has_rows() else [])
+        wanted = {f"day={day}" for day in [*days, _NULL_PARTITION]}
+        parents = [self.folder]
+        for column in self.partition_by[:-1]:
+            parents = [parent / name for parent in parents for name in parent.names(f"{column}=*")]
+        return self._load([parent / name for parent in parents for name in parent.names("day=*") if name in wanted])
 
     def _keys_near(self, rows: DataFrame) -> DataFrame:
         """The stored keys that the rows could repeat.
@@ -77,12 +83,7 @@ class AppendTable:
         """
         lead = F.col(self.key[0])
         days, lowest, highest = rows.agg(F.collect_set("day"), F.min(lead), F.max(lead)).first()
-        wanted = {f"day={day}" for day in [*days, _NULL_PARTITION]}
-        parents = [self.folder]
-        for column in self.partition_by[:-1]:
-            parents = [parent / name for parent in parents for name in parent.names(f"{column}=*")]
-        stored = self._load([parent / name for parent in parents for name in parent.names("day=*") if name in wanted])
-        return stored.where(lead.between(lowest, highest)).select(*self.key)
+        return self.read(days).where(lead.between(lowest, highest)).select(*self.key)
 
     def _load(self, folders: Sequence[Folder]) -> DataFrame:
         schema, paths = as_struct(self.schema), [folder.path for folder in folders]

@@ -9,6 +9,10 @@ from deskpulse.functions.numbers import is_finite
 from deskpulse.sources.schemas import SCHEMAS
 from deskpulse.sources.storage import Folder
 
+# A micro-batch takes no more files than fit in this session setting, and leaves the rest to the next.
+BATCH_BYTES_SETTING = "spark.deskpulse.batchBytes"
+DEFAULT_BATCH_BYTES = 16 * 2**30
+
 
 class MissingInput(FileNotFoundError):
     """An input that a job needs isn't there."""
@@ -32,13 +36,15 @@ def stream_table(
 ) -> DataFrame:
     """A table as a stream of its files, oldest first.
 
-    Without ``files_per_batch``, each micro-batch takes every file that has landed.
+    Without ``files_per_batch``, a micro-batch is bounded by the size of its files.
     """
     folder = Folder(spark, data_dir)
     require(folder / f"{name}.parquet", f"input table '{name}'")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
     # Given as a glob, the path may name a single file as well as a folder.
     return reader.parquet(f"{folder.path}/{name}[.]parquet")
 

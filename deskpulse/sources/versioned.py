@@ -16,17 +16,22 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskpulse.operators.joins import Dimension
+from deskpulse.operators.selection import newest
 from deskpulse.sources.schemas import as_struct
 from deskpulse.sources.sinks import days_in
-from deskpulse.sources.storage import Folder, cached
+from deskpulse.sources.storage import Folder, cached, materialize
 
 log = logging.getLogger(__name__)
 
+FULL_EVERY = 32
+
 _COMPLETE = "_complete"
+_WRITTEN_IN = "written_in"
 
 
 class Versions:
@@ -201,31 +206,98 @@ class DailyTable(VersionedTable):
         return [entry for version in versions for entry in _day_folders(version).items()]
 
 
+class KeyedTable(VersionedTable):
+    """One row per key, in versions that are numbered without gaps.
+
+    A version holds only the keys that it changes. Every ``FULL_EVERY``-th holds all of them, so that
+    reading needs no more versions than that.
+    """
+
+    def __init__(self, folder: Folder, keys: Sequence[str], schema: StructType | str | None = None):
+        super().__init__(folder, schema and StructType([*as_struct(schema)]).add(_WRITTEN_IN, "long"))
+        self.keys = list(keys)
+
+    def upsert(self, number: int, rows: DataFrame) -> None:
+        """Store rows, one per key, in place of those that their keys have."""
+        rows = rows.withColumn(_WRITTEN_IN, F.lit(number)).select(*self.schema.names)
+        if number and number % FULL_EVERY == 0:
+            rows = newest(self._history(number).unionByName(rows), self.keys, [_WRITTEN_IN])
+        self.commit(number, rows)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._history(self.versions.next_number()))
+
+    def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows, as they stood before a version, of the keys that occur in ``wanted``. No others are shuffled."""
+        history = self._history(before)
+        if before == 0:
+            return history.drop(_WRITTEN_IN)
+        keys = Dimension.of(materialize(wanted.select(*self.keys).distinct()), self.keys)
+        return self._current(keys.join(history).select(*history.columns))
+
+    def _history(self, before: int) -> DataFrame:
+        last_full = max(before - 1, 0) // FULL_EVERY * FULL_EVERY
+        return self._read(map(self.versions.find, range(last_full, before)))
+
+    def _current(self, history: DataFrame) -> DataFrame:
+        return newest(history, self.keys, [_WRITTEN_IN]).drop(_WRITTEN_IN)
+
+    def _outdated(self) -> list[Folder]:
+        replay_start = (self.versions.next_number() - 2) // FULL_EVERY * FULL_EVERY
+        return list(self.versions.complete(before=replay_start).values())
+
+
 class SettlingTable(VersionedTable):
-    """Rows that change for a while and then never again, as the windows of a stream do.
+    """Rows that change for a while and then hardly ever again, as the windows of a stream do.
 
-    Each version adds the rows whose ``settled`` column is true and replaces all that aren't
-    settled. So a version costs as much as the rows still open, however long the table is.
+    Each version adds the rows that have settled and replaces all that are still open. It may also take back
+    settled rows that it has reopened. So a version costs as much as its own rows, however long the table is.
     """
 
-    partition_by = ("settled",)
+    partition_by = ("part",)
+
+    def __init__(self, folder: Folder, schema: str | None = None):
+        super().__init__(folder, schema and f"{schema}, part string")
+
+    def settle(self, number: int, rows: DataFrame, is_settled: Column, reopened: DataFrame | None = None) -> None:
+        """Store the rows that take the place of the open ones, and of the settled ones that were ``reopened``."""
+        parts = rows.withColumn("part", F.when(is_settled, "settled").otherwise("open")).select(*self.schema.names)
+        if reopened is not None:
+            parts = parts.unionByName(reopened.withColumn("part", F.lit("reopened")).select(*self.schema.names))
+        self.commit(number, parts)
 
     def unsettled(self, before: int) -> DataFrame:
         """The rows that were still open before a version."""
-        return self._read(self._parts([self.versions.newest(before)], settled=False)).drop("settled")
+        return self._rows(self._parts([self.versions.newest(before)], "open"))
+
+    def settled(self, before: int) -> DataFrame:
+        """The rows that were settled before a version."""
+        return self._standing(list(self.versions.complete(before).values()), [])
 
     def read(self) -> DataFrame:
         """All settled rows, and the current state of the others."""
         versions = list(self.versions.complete().values())
-        parts = self._parts(versions, settled=True) + self._parts(versions[-1:], settled=False)
-        return self._read(parts).drop("settled")
+        return self._standing(versions, self._parts(versions[-1:], "open"))
+
+    def _standing(self, versions: list[Folder], open_parts: list[Folder]) -> DataFrame:
+        rows = self._rows(self._parts(versions, "settled") + open_parts)
+        if not (reopened_parts := self._parts(versions, "reopened")):
+            return rows
+        # A reopened row may have settled again as it was, so such rows are counted off. The others aren't shuffled.
+        reopened = self._rows(reopened_parts)
+        touched, untouched = (rows.join(reopened, rows.columns, how) for how in ("left_semi", "left_anti"))
+        return untouched.unionByName(touched.exceptAll(reopened))
+
+    def _rows(self, parts: list[Folder]) -> DataFrame:
+        return self._read(parts).drop("part")
 
     def _outdated(self) -> list[Folder]:
-        return self._parts(self._past_replay(), settled=False)
+        return self._parts(self._past_replay(), "open")
 
     @staticmethod
-    def _parts(versions: Iterable[Folder | None], settled: bool) -> list[Folder]:
-        parts = (version / f"settled={str(settled).lower()}" for version in versions if version)
+    def _parts(versions: Iterable[Folder | None], name: str) -> list[Folder]:
+        parts = (version / f"part={name}" for version in versions if version)
         return [part for part in parts if part.exists()]
 
 

@@ -2,9 +2,11 @@
 
 These use timely readings only, which bounds how far out of order a row can be. Results appear
 in their table at once and are corrected until that bound has passed, so the last windows of a
-stream aren't held back.
+stream aren't held back. A file that lands out of order corrects them even after that.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,26 +15,23 @@ from deskpulse.functions.severity import CPU_CRITICAL, CPU_WARNING, TEMPERATURE_
 from deskpulse.functions.times import MICROS, floor_time, plus_seconds
 from deskpulse.operators.intervals import with_chain_start
 from deskpulse.operators.inventory import with_inventory
-from deskpulse.operators.resampling import resample_last
-from deskpulse.operators.selection import newest
+from deskpulse.operators.joins import Dimension
+from deskpulse.operators.resampling import last_per_window
 from deskpulse.operators.spans import trailing
 from deskpulse.operators.timeline import greatest, total
 from deskpulse.sources.schemas import MESSAGE
-from deskpulse.sources.storage import job_folder
+from deskpulse.sources.storage import job_folder, materialize
 from deskpulse.sources.tables import finite_readings, read_table, stream_table
 from deskpulse.sources.versioned import SettlingTable
-from deskpulse.streaming.runner import WATERMARK_DELAY_S, is_timely, run
-from deskpulse.streaming.settling import Progress, is_behind, watermark_of
+from deskpulse.streaming.runner import is_timely, run
+from deskpulse.streaming.settling import Progress, Seen, is_behind
 
-RESAMPLED_SCHEMA = "host bigint, metric string, window_start timestamp, seq bigint, value double, settled boolean"
+RESAMPLED_SCHEMA = "host bigint, metric string, window_start timestamp, seq bigint, value double, ts timestamp"
 SITE_LOAD_SCHEMA = (
-    "site string, window_start timestamp, n_readings bigint, n_critical bigint, sum_pct double, "
-    "max_pct double, settled boolean"
-)
-SESSIONS_SCHEMA = "host bigint, started_at timestamp, ended_at timestamp, n_readings bigint, settled boolean"
-FINDINGS_SCHEMA = (
-    "seq bigint, host bigint, ts timestamp, celsius double, n_cpu bigint, max_cpu double, settled boolean"
+    "site string, window_start timestamp, n_readings bigint, n_critical bigint, sum_pct double, max_pct double"
 )
+SESSIONS_SCHEMA = "host bigint, started_at timestamp, ended_at timestamp, n_readings bigint"
+FINDINGS_SCHEMA = "seq bigint, host bigint, ts timestamp, celsius double, n_cpu bigint, max_cpu double"
 
 LOAD_WINDOW_S, LOAD_SLIDE_S = 300, 60
 SESSION_GAP_S = 900
@@ -53,30 +52,26 @@ def resample_last_stream(
     """
     folder = job_folder(spark, output_dir, "resample_last_stream")
     windows = SettlingTable(folder / "windows", RESAMPLED_SCHEMA)
+    widest_s = max(CADENCES.values())
 
-    def upsert(updates: DataFrame, number: int) -> None:
-        if windows.has(number):
-            # A replayed micro-batch must still be read, or the aggregation doesn't save its state.
-            updates.write.format("noop").mode("append").save()
-            return
-        open_windows = windows.unsettled(before=number)
-        both = open_windows.unionByName(updates.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-        current = newest(both, ["host", "metric", "window_start"], ["is_new"])
-        # Spark drops late input by the watermark of earlier micro-batches, so that is the one to settle by.
-        watermark = watermark_of(open_windows, "window_start")
-        closed = is_behind(plus_seconds("window_start", max(CADENCES.values())), watermark)
-        windows.commit(number, current.withColumn("settled", closed))
+    def upsert(batch: DataFrame, number: int) -> None:
+        progress, earlier, reopened = Progress.after(batch, number, folder), windows.unsettled(before=number), None
+        if progress.has_overtaken:
+            settled = windows.settled(number).where(F.col("window_start") > plus_seconds(progress.earliest, -widest_s))
+            reopened = settled.join(last_per_window(batch), ["host", "metric", "window_start"], "left_semi")
+            earlier = earlier.unionByName(reopened)
+        current = last_per_window(earlier.drop("window_start").unionByName(batch))
+        windows.settle(number, current, is_behind(plus_seconds("window_start", widest_s), progress.watermark), reopened)
 
     readings = stream_table(spark, data_dir, "readings", files_per_batch)
-    timely = readings.where(is_timely()).withWatermark("ts", f"{WATERMARK_DELAY_S} seconds")
-    untimely = readings.where(~is_timely())
+    timely, untimely = readings.where(is_timely()), readings.where(~is_timely())
     run(
         folder,
         poll_s,
-        windows=resample_last(timely).writeStream.outputMode("update").foreachBatch(upsert),
+        windows=timely.select(*MESSAGE, "metric", "value").writeStream.foreachBatch(upsert),
         set_aside=untimely.writeStream.format("parquet").option("path", (folder / "set_aside").path),
     )
-    return windows.read()
+    return windows.read().drop("ts")
 
 
 def site_load_stream(
@@ -98,7 +93,8 @@ def site_load_stream(
 
     def add(batch: DataFrame, number: int) -> None:
         progress = Progress.after(batch, number, folder)
-        minutes = progress.unseen.groupBy("host", floor_time("ts", LOAD_SLIDE_S).alias("minute")).agg(
+        unseen = Seen.record(batch, number, folder).new_on(progress.days)
+        minutes = unseen.groupBy("host", floor_time("ts", LOAD_SLIDE_S).alias("minute")).agg(
             F.count("*").alias("n_readings"),
             F.count_if(F.col("value") >= CPU_CRITICAL).alias("n_critical"),
             F.sum("value").alias("sum_pct"),
@@ -106,15 +102,19 @@ def site_load_stream(
         )
         sliding = F.window("minute", f"{LOAD_WINDOW_S} seconds", f"{LOAD_SLIDE_S} seconds")
         added = with_inventory(minutes, hosts, "site").withColumn("window_start", sliding.start)
-        open_windows = windows.unsettled(before=number)
+        earlier, reopened = windows.unsettled(before=number), None
+        if progress.has_overtaken:
+            in_reach = F.col("window_start") > plus_seconds(progress.earliest, -LOAD_WINDOW_S)
+            reopened = windows.settled(number).where(in_reach).join(added, ["site", "window_start"], "left_semi")
+            earlier = earlier.unionByName(reopened)
         sums = (F.sum(name).alias(name) for name in ("n_readings", "n_critical", "sum_pct"))
         current = (
-            open_windows.unionByName(added.select(*open_windows.columns))
+            earlier.unionByName(added.select(*earlier.columns))
             .groupBy("site", "window_start")
             .agg(*sums, F.max("max_pct").alias("max_pct"))
         )
         closed = is_behind(plus_seconds("window_start", LOAD_WINDOW_S), progress.watermark)
-        windows.commit(number, current.withColumn("settled", closed))
+        windows.settle(number, current, closed, reopened)
 
     cpu = finite_readings(stream_table(spark, data_dir, "readings", files_per_batch), ["cpu"])
     run(folder, poll_s, windows=cpu.where(is_timely()).select(*MESSAGE, "value").writeStream.foreachBatch(add))
@@ -140,17 +140,23 @@ def host_sessions_stream(
 
     def extend(batch: DataFrame, number: int) -> None:
         progress = Progress.after(batch, number, folder)
-        pieces = progress.unseen.groupBy("host", floor_time("ts", SESSION_GAP_S).alias("window")).agg(
+        unseen = Seen.record(batch, number, folder).new_on(progress.days)
+        pieces = unseen.groupBy("host", floor_time("ts", SESSION_GAP_S).alias("window")).agg(
             F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count("*").alias("n_readings")
         )
-        spells = sessions.unsettled(before=number).unionByName(pieces.drop("window"))
+        spells, reopened = sessions.unsettled(before=number).unionByName(pieces.drop("window")), None
+        if progress.has_overtaken:
+            in_reach = F.col("ended_at") > plus_seconds(progress.earliest, -SESSION_GAP_S)
+            near = _time_spans(batch, SESSION_GAP_S, SESSION_GAP_S).join(sessions.settled(number).where(in_reach))
+            reopened = near.where("ended_at > first AND started_at < last").drop("first", "last")
+            spells = spells.unionByName(reopened)
         current = (
             with_chain_start(spells, ["host"], max_gap_us=SESSION_GAP_S * MICROS - 1)
             .groupBy("host", F.col("chain_start").alias("started_at"))
             .agg(F.max("ended_at").alias("ended_at"), F.sum("n_readings").alias("n_readings"))
         )
         closed = is_behind(plus_seconds("ended_at", SESSION_GAP_S), progress.watermark)
-        sessions.commit(number, current.withColumn("settled", closed))
+        sessions.settle(number, current, closed, reopened)
 
     readings = stream_table(spark, data_dir, "readings", files_per_batch).where(is_timely())
     run(folder, poll_s, sessions=readings.select(*MESSAGE).writeStream.foreachBatch(extend))
@@ -168,16 +174,20 @@ def hot_while_idle_stream(
     """Keep in the table ``findings`` the hot readings that followed a minute of low load, a sign of bad cooling.
 
     A finding is withdrawn if a delayed reading shows that the processor was busy after all. For
-    that, each micro-batch is examined together with the recent readings of those before it.
+    that, the stretch of each host's time that a micro-batch bears on is examined anew.
     """
     folder = job_folder(spark, output_dir, "hot_while_idle_stream")
     findings = SettlingTable(folder / "findings", FINDINGS_SCHEMA)
     is_cpu, value, ts = F.col("metric") == "cpu", F.col("value"), F.col("ts")
+    is_examined = ts.between(F.col("first"), F.col("last")).eqNullSafe(True)
 
     def correlate(batch: DataFrame, number: int) -> None:
-        progress = Progress.after(batch, number, folder, IDLE_LOOKBACK_S)
-        pool = progress.recent.unionByName(progress.admitted)
-        hot = pool.where(~is_cpu & ~is_behind(ts, progress.watermark_before))
+        progress, spans = Progress.after(batch, number, folder), _time_spans(batch, 0, IDLE_LOOKBACK_S)
+        days = {day + timedelta(days=shift) for day in progress.days for shift in (-1, 0, 1)}
+        seen = Seen.record(batch, number, folder).on(days)
+        pool = spans.join(seen.where(ts >= plus_seconds(progress.earliest, -IDLE_LOOKBACK_S)))
+        pool = pool.where(ts.between(plus_seconds("first", -IDLE_LOOKBACK_S), F.col("last")))
+        hot = pool.where(~is_cpu & is_examined)
         loads = trailing(
             hot.select(*MESSAGE, value.alias("celsius")),
             pool.where(is_cpu),
@@ -187,10 +197,19 @@ def hot_while_idle_stream(
             n_cpu=total(F.lit(1)),
             max_cpu=greatest(value),
         )
-        idle = loads.where(F.col("max_cpu") < CPU_WARNING)
-        findings.commit(number, idle.withColumn("settled", is_behind(ts, progress.watermark)))
+        untouched = spans.join(findings.unsettled(before=number), "left").where(~is_examined).drop("first", "last")
+        current, reopened = loads.where(F.col("max_cpu") < CPU_WARNING).unionByName(untouched), None
+        if progress.has_overtaken:
+            reopened = spans.join(findings.settled(number).where(ts >= progress.earliest)).where(is_examined)
+        findings.settle(number, current, is_behind(ts, progress.watermark), reopened)
 
     readings = finite_readings(stream_table(spark, data_dir, "readings", files_per_batch), ["cpu", "temperature"])
     relevant = readings.where(is_timely() & (is_cpu | (value >= TEMPERATURE_WARNING)))
     run(folder, poll_s, findings=relevant.select(*MESSAGE, "metric", "value").writeStream.foreachBatch(correlate))
     return findings.read()
+
+
+def _time_spans(batch: DataFrame, before_s: int, after_s: int) -> Dimension:
+    """Each host's ``first`` and ``last`` instant in a micro-batch, moved outwards by so many seconds."""
+    first, last = plus_seconds(F.min("ts"), -before_s), plus_seconds(F.max("ts"), after_s)
+    return Dimension.of(materialize(batch.groupBy("host").agg(first.alias("first"), last.alias("last"))), ["host"])

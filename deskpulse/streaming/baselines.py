@@ -14,7 +14,7 @@ from deskpulse.operators.selection import newest
 from deskpulse.operators.timeline import Timeline, greatest
 from deskpulse.sources.schemas import DELIVERY_ORDER, EVENT_ORDER
 from deskpulse.sources.storage import Folder
-from deskpulse.sources.versioned import SnapshotTable
+from deskpulse.sources.versioned import KeyedTable
 
 
 def against_baselines(batch: DataFrame, number: int, keys: Sequence[str], state: Folder) -> DataFrame:
@@ -23,13 +23,13 @@ def against_baselines(batch: DataFrame, number: int, keys: Sequence[str], state:
     The baseline is the newest row, by ``ts`` and ``seq``, among those delivered earlier, and a
     row is late if it is older than that. A redelivery of the baseline itself is dropped.
 
-    The baselines after the micro-batch are stored in ``state`` under its number, and it starts
-    from those of the number before. So replaying it after a crash gives the same rows.
+    The new baselines of the micro-batch's own keys are stored in ``state`` under its number, and it
+    starts from those of the numbers before. So replaying it after a crash gives the same rows.
     """
-    baselines = SnapshotTable(state, batch.schema)
-    earlier = baselines.read(before=number).withColumn("_is_new", F.lit(False))
+    baselines = KeyedTable(state, keys, batch.schema)
+    earlier = baselines.look_up(batch, before=number).withColumn("_is_new", F.lit(False))
     merged = earlier.unionByName(batch.withColumn("_is_new", F.lit(True)))
-    baselines.commit(number, newest(merged.drop("_is_new"), keys))
+    baselines.upsert(number, newest(merged.drop("_is_new"), keys))
 
     values = [name for name in batch.columns if name not in (*keys, *EVENT_ORDER, *DELIVERY_ORDER)]
     row = F.struct(*EVENT_ORDER, *values)

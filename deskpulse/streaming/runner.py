@@ -1,9 +1,6 @@
 """Starting streaming queries, and the rule for rows whose timestamps can't be trusted."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,19 +11,9 @@ from deskpulse.sources.storage import Folder
 TOLERANCE_S = 600
 
 # One timely row may be a tolerance ahead and the next a tolerance behind, but no further. So a
-# watermark that trails by a little more than twice the tolerance never drops a timely row.
+# watermark that trails by a little more than twice the tolerance never passes a timely row.
 WATERMARK_DELAY_S = 2 * TOLERANCE_S + 1
 
-QUERY_DEFAULTS = {
-    # No job holds results back for the watermark, so a batch without data would only rewrite open rows.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # The state of a backlog needn't fit on the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def is_timely() -> Column:
     """Whether a row's ``ts`` and ``received_at`` agree within the tolerance."""
@@ -41,25 +28,11 @@ def run(folder: Folder, poll_s: float | None, **writers: DataStreamWriter) -> No
     trigger = {"processingTime": f"{poll_s} seconds"} if poll_s else {"availableNow": True}
     running = []
     try:
-        with _query_defaults(folder.spark):
-            for name, writer in writers.items():
-                checkpoint = folder / "_checkpoints" / name
-                running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint.path))
+        for name, writer in writers.items():
+            checkpoint = folder / "_checkpoints" / name
+            running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint.path))
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in running:
             query.stop()
-
-
-@contextmanager
-def _query_defaults(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block take ``QUERY_DEFAULTS`` where the session has no setting of its own."""
-    missing = [name for name in QUERY_DEFAULTS if spark.conf.get(name, None) is None]
-    try:
-        for name in missing:
-            spark.conf.set(name, QUERY_DEFAULTS[name])
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

@@ -1,22 +1,23 @@
-"""Storing event-time results at once and correcting them until the watermark has passed."""
+"""Storing event-time results at once and correcting them until the watermark has passed.
 
+A timely row can only be behind the watermark if its file landed out of order. Such a row is *overtaken*.
+It counts all the same: the few settled results that it touches are reopened and stored anew.
+"""
+
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.times import MICROS, plus_seconds
+from deskpulse.functions.times import MICROS, utc_day
+from deskpulse.sources.sinks import AppendTable
 from deskpulse.sources.storage import Folder
-from deskpulse.sources.versioned import LogTable, SnapshotTable
+from deskpulse.sources.versioned import SnapshotTable
 from deskpulse.streaming.runner import WATERMARK_DELAY_S
 
 
-def watermark_of(seen: DataFrame, time: str = "ts") -> Column:
-    """The instant up to which no timely row can follow the latest ``time`` in ``seen``; null if it is empty."""
-    latest_us = seen.agg(F.unix_micros(F.max(time))).first()[0]
-    return F.timestamp_micros(F.lit(latest_us).cast("bigint") - WATERMARK_DELAY_S * MICROS)
-
-
 def is_behind(instant: Column, watermark: Column) -> Column:
     """Whether there is a watermark and it has reached the instant."""
     return (instant <= watermark).eqNullSafe(True)
@@ -24,40 +25,51 @@ def is_behind(instant: Column, watermark: Column) -> Column:
 
 @dataclass(frozen=True)
 class Progress:
-    """Where a micro-batch leaves a stream of timely rows.
+    """Where a micro-batch leaves a stream of timely rows. ``days`` and ``earliest`` are those of its own rows."""
+
+    days: list[date]
+    earliest: Column
+    watermark: Column
+    has_overtaken: bool
+
+    @classmethod
+    def after(cls, batch: DataFrame, number: int, folder: Folder) -> "Progress":
+        """Take in a micro-batch, and store the watermark in the job's ``folder`` for the next one."""
+        memory, time = SnapshotTable(folder / "_watermark", "watermark_us bigint"), F.unix_micros("ts")
+        (before_us,) = memory.read(before=number).first() or [None]
+        days, earliest_us, reached_us = batch.agg(
+            F.collect_set(utc_day("ts")), F.min(time), F.max(time) - WATERMARK_DELAY_S * MICROS
+        ).first()
+        watermark_us = F.greatest(F.lit(before_us).cast("bigint"), F.lit(reached_us))
+        memory.commit(number, folder.spark.range(1, numPartitions=1).select(watermark_us.alias("watermark_us")))
+        earliest = F.timestamp_micros(F.lit(earliest_us).cast("bigint"))
+        has_overtaken = None not in (before_us, earliest_us) and earliest_us <= before_us
+        return cls(days, earliest, F.timestamp_micros(watermark_us), has_overtaken)
 
-    ``admitted`` has its rows that the watermark hadn't passed, copies included. ``recent`` has the
-    rows of earlier micro-batches that may still matter.
+
+@dataclass(frozen=True)
+class Seen:
+    """Each row of a stream once, stored by day with the number of the micro-batch that first had it.
+
+    Unlike ``dropDuplicates`` on the stream, this needs no watermark to stay cheap, so it knows a copy
+    however late it comes, and it lets copies be merged on the map side.
     """
 
-    admitted: DataFrame
-    recent: DataFrame
-    watermark_before: Column
-    watermark: Column
+    table: AppendTable
+    number: int
 
     @classmethod
-    def after(cls, batch: DataFrame, number: int, folder: Folder, lookback_s: int = 0) -> "Progress":
-        """Take in a micro-batch, and store for the next one the rows from ``lookback_s`` before the watermark.
-
-        Unlike ``dropDuplicates`` on the stream, this never holds more than those last minutes,
-        not even while catching up on a backlog, and it lets copies be merged on the map side.
-
-        A row can only be behind the watermark if its file landed out of order. Its results are
-        settled by then, so it is kept in the table ``overtaken`` of the job's ``folder``.
-        """
-        memory = SnapshotTable(folder / "_recent", batch.schema)
-        recent = memory.read(before=number)
-        watermark_before = watermark_of(recent)
-        is_overtaken = is_behind(F.col("ts"), watermark_before)
-        admitted, overtaken = batch.where(~is_overtaken), batch.where(is_overtaken)
-        if not overtaken.isEmpty():
-            LogTable(folder / "overtaken", batch.schema).commit(number, overtaken)
-        seen = recent.unionByName(admitted)
-        watermark = watermark_of(seen)
-        memory.commit(number, seen.where(~is_behind(plus_seconds("ts", lookback_s), watermark)).distinct())
-        return cls(admitted, recent, watermark_before, watermark)
-
-    @property
-    def unseen(self) -> DataFrame:
-        """Each admitted row once, unless an earlier micro-batch had it."""
-        return self.admitted.dropDuplicates(["seq"]).join(self.recent.select("seq"), "seq", "left_anti")
+    def record(cls, batch: DataFrame, number: int, folder: Folder) -> "Seen":
+        """Add a micro-batch. Replaying it changes nothing."""
+        rows = batch.distinct().withColumns({"batch": F.lit(number).cast("bigint"), "day": utc_day("ts")})
+        table = AppendTable(folder / "seen", rows.schema)
+        table.add(rows, clustered=True)
+        return cls(table, number)
+
+    def on(self, days: Iterable[date]) -> DataFrame:
+        """All rows so far of some days."""
+        return self.table.read(days).drop("batch", "day")
+
+    def new_on(self, days: Iterable[date]) -> DataFrame:
+        """The rows of some days that no earlier micro-batch had."""
+        return self.table.read(days).where(F.col("batch") == self.number).drop("batch", "day")

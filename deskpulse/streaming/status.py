@@ -13,7 +13,7 @@ from deskpulse.sources.schemas import DELIVERY_ORDER, SCHEMAS, SERIES
 from deskpulse.sources.sinks import AppendTable
 from deskpulse.sources.storage import cached, job_folder
 from deskpulse.sources.tables import finite_readings, stream_table
-from deskpulse.sources.versioned import LogTable, SnapshotTable
+from deskpulse.sources.versioned import KeyedTable, LogTable
 from deskpulse.streaming.baselines import against_baselines
 from deskpulse.streaming.runner import run
 
@@ -63,14 +63,14 @@ def latest_status_stream(
 ) -> DataFrame:
     """Keep the table ``current`` at the newest reading of every host and metric, whatever order they arrive in.
 
-    The table is itself the state: each micro-batch is folded into the version before it.
+    The table is itself the state: each micro-batch is folded into the rows of its own gauges.
     """
     folder = job_folder(spark, output_dir, "latest_status_stream")
-    current = SnapshotTable(folder / "current", STATUS_SCHEMA)
+    current = KeyedTable(folder / "current", SERIES, STATUS_SCHEMA)
 
     def merge(batch: DataFrame, number: int) -> None:
-        held = current.read(before=number)
-        current.commit(number, latest_status(held.unionByName(batch.select(*held.columns))))
+        held = current.look_up(batch, before=number)
+        current.upsert(number, latest_status(held.unionByName(batch.select(*held.columns))))
 
     readings = stream_table(spark, data_dir, "readings", files_per_batch)
     run(folder, poll_s, current=readings.drop("received_at").writeStream.foreachBatch(merge))

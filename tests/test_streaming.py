@@ -13,9 +13,11 @@ from deskpulse.parsers.devices import device_state
 from deskpulse.parsers.network import net_counters
 from deskpulse.parsers.system import memory_usage
 from deskpulse.parsers.weather import weather_observations
+from deskpulse.sources import versioned
+from deskpulse.sources.schemas import SERIES
 from deskpulse.sources.storage import Folder
-from deskpulse.sources.tables import read_table, stream_table
-from deskpulse.sources.versioned import LogTable, SettlingTable, SnapshotTable
+from deskpulse.sources.tables import BATCH_BYTES_SETTING, read_table, stream_table
+from deskpulse.sources.versioned import KeyedTable, LogTable, SettlingTable
 from deskpulse.streaming.activity import host_sessions_stream, hot_while_idle_stream, resample_last_stream
 from deskpulse.streaming.network import counter_rate_stream
 from deskpulse.streaming.status import capture_readings_stream, latest_status_stream
@@ -121,11 +123,40 @@ def test_a_delayed_reading_joins_two_sessions_and_old_ones_settle(spark, deliver
     assert SettlingTable(Folder(spark, f"{output_dir}/host_sessions_stream/sessions")).unsettled(before=3).count() == 1
 
 
-def test_a_file_that_lands_out_of_order_is_kept_and_leaves_settled_rows_alone(spark, deliver, output_dir):
-    deliver(host_sessions_stream, "readings", reading(1, 10), reading(3, 9_000))
-    result = deliver(host_sessions_stream, "readings", reading(2, 20))
-    assert rows_of(result, "n_readings", by="started_at") == [1, 1]
-    assert rows_of(LogTable(Folder(spark, f"{output_dir}/host_sessions_stream/overtaken")).read(), "seq") == [2]
+def test_a_file_that_lands_out_of_order_joins_settled_sessions(deliver):
+    deliver(host_sessions_stream, "readings", reading(1, 10), reading(3, 1_000), reading(4, 9_000))
+    for _ in range(2):
+        result = deliver(host_sessions_stream, "readings", reading(1, 10), reading(2, 500))
+        assert rows_of(result, "ended_at n_readings", by="started_at") == [(at(1_000), 3), (at(9_000), 1)]
+
+
+@pytest.mark.parametrize(
+    "name", ["resample_last_stream", "site_load_stream", "host_sessions_stream", "hot_while_idle_stream"]
+)
+def test_windowed_results_do_not_depend_on_the_order_of_files(awkward, deliver, tmp_path, name):
+    land(tmp_path / "input", "hosts", awkward["hosts"])
+    deliver(jobs()[name], "readings", *awkward["readings"][::2])
+    result = deliver(jobs()[name], "readings", *awkward["readings"][1::2], *awkward["readings"][::10])
+    assert_same_rows(result, run_sql(equivalent_sql(name), tmp_path / "input"))
+
+
+def test_a_micro_batch_writes_only_its_own_keys(spark, deliver, output_dir, monkeypatch):
+    monkeypatch.setattr(versioned, "FULL_EVERY", 2)
+    deliver(latest_status_stream, "readings", *(reading(host, 1) | {"host": host} for host in (1, 2, 3)))
+    for seq in (4, 5, 6):
+        result = deliver(latest_status_stream, "readings", reading(seq, seq))
+    assert rows_of(result, "seq", by="host") == [6, 2, 3]
+    table = KeyedTable(Folder(spark, f"{output_dir}/latest_status_stream/current"), SERIES)
+    folders = [folder.path for folder in table.versions.complete().values()]
+    assert [spark.read.parquet(folder).count() for folder in folders] == [3, 1, 3, 1]
+    assert table.superseded() == folders[:2]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, deliver, tmp_path, output_dir, setting):
+    setting(BATCH_BYTES_SETTING, 1)
+    land(tmp_path / "input", "readings", [reading(1, 1)])
+    assert rows_of(deliver(latest_status_stream, "readings", reading(2, 2)), "seq") == [2]
+    assert KeyedTable(Folder(spark, f"{output_dir}/latest_status_stream/current"), SERIES).has(1)
 
 
 def test_a_stream_refuses_to_resume_in_another_unit(spark, deliver, tmp_path, output_dir):
@@ -141,7 +172,7 @@ def test_a_finding_is_withdrawn_when_load_arrives_late(deliver):
 
 
 def test_a_polling_job_keeps_its_table_current_until_it_is_stopped(spark, tmp_path, output_dir):
-    table = SnapshotTable(Folder(spark, f"{output_dir}/latest_status_stream/current"))
+    table = KeyedTable(Folder(spark, f"{output_dir}/latest_status_stream/current"), SERIES)
     land(tmp_path, "readings", [reading(1, 1)])
 
     def wait_for(version):
