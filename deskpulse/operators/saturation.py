@@ -1,12 +1,12 @@
 """A running total that saturates at every step, which no window aggregate can express.
 
-Each step maps a level ``x`` to ``clamp(x + shift, floor, ceiling)``, and two such maps compose to
-a third. So any stretch of steps reduces to three numbers, without knowing the level it starts
+Each step maps a level ``x`` to ``clamp(sign * x + shift, floor, ceiling)``, and two such maps compose
+to a third. So any stretch of steps reduces to four numbers, without knowing the level it starts
 from. That lets slices of a long history be scanned side by side, one Arrow batch at a time.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,25 @@ from pyspark.sql import functions as F
 from deskpulse.functions.numbers import clamp
 from deskpulse.operators.timeline import IS_CUT, SLICE, Timeline
 
-_PARTS = ("shift", "floor", "ceiling")
+_PARTS = ("sign", "shift", "floor", "ceiling")
+
+
+@dataclass(frozen=True)
+class Level:
+    """A whole number within ``lo..hi`` that each row moves by its ``delta``, if that isn't null.
+
+    Where ``flips`` holds, the level is first mirrored in its range, which toggles one of just 0 and 1.
+    """
+
+    initial: int
+    lo: int
+    hi: int
+    delta: Column
+    flips: Column | bool = False
+
+    def __post_init__(self) -> None:
+        if not self.lo <= self.initial <= self.hi:
+            raise ValueError(f"the initial level {self.initial} is outside {self.lo}..{self.hi}")
 
 
 def capped_running_total(timeline: Timeline, initial: int, lo: int, hi: int, **deltas: Column) -> Timeline:
@@ -25,36 +43,40 @@ def capped_running_total(timeline: Timeline, initial: int, lo: int, hi: int, **d
     Every key starts at ``initial``. What a step would add beyond ``lo..hi`` is forgotten, so
     from 99, three steps up and one down end at 99. A null delta changes nothing.
     """
-    if not lo <= initial <= hi:
-        raise ValueError(f"the initial level {initial} is outside {lo}..{hi}")
-    timeline, names = timeline.without_copies(), list(deltas)
-    steps = {}
-    for name, delta in deltas.items():
-        parts = (F.coalesce(delta, F.lit(0)), F.lit(lo), F.lit(hi))
+    return running_levels(timeline, **{name: Level(initial, lo, hi, delta) for name, delta in deltas.items()})
+
+
+def running_levels(timeline: Timeline, **levels: Level) -> Timeline:
+    """Add the named levels as they stand after each row, all from one scan."""
+    timeline, steps = timeline.without_copies(), {}
+    for name, level in levels.items():
+        flips = F.lit(level.flips).eqNullSafe(True).cast("int")
+        shift = F.coalesce(level.delta, F.lit(0)) + flips * (level.lo + level.hi)
+        parts = (1 - 2 * flips, shift, F.lit(level.lo), F.lit(level.hi))
         steps |= {column: part.cast("bigint") for column, part in zip(_columns(name), parts)}
-    composed = _compose_in_order(timeline.frame.withColumns(steps), timeline.groups, timeline.order, names)
-    scanned = replace(timeline, frame=composed)
+    stepped = timeline.with_columns(**steps)
+    scanned = replace(timeline, frame=_compose_in_order(stepped.frame, timeline.groups, timeline.order, list(levels)))
 
-    starts = {name: F.lit(initial) for name in names}
+    starts = {name: F.lit(level.initial) for name, level in levels.items()}
     if timeline.sliced:
-        scanned = scanned.attach(_starting_levels(scanned, names, initial))
-        starts = {name: F.coalesce(f"_start_{name}", F.lit(initial)) for name in names}
-    levels = scanned.frame.withColumns({name: _apply(name, start) for name, start in starts.items()})
-    return replace(timeline, frame=levels.drop(*steps, *(f"_start_{name}" for name in names)))
+        scanned = scanned.attach(_starting_levels(stepped.where(IS_CUT), starts))
+        starts = {name: F.coalesce(f"_start_{name}", initial) for name, initial in starts.items()}
+    reached = scanned.frame.withColumns({name: _apply(name, start) for name, start in starts.items()})
+    return replace(timeline, frame=reached.drop(*steps, *(f"_start_{name}" for name in levels)))
 
 
-def _starting_levels(scanned: Timeline, names: Sequence[str], initial: int) -> DataFrame:
-    """The levels at which each slice of a long key begins: the same scan, with slices as steps."""
-    position = F.struct(*scanned.order)
+def _starting_levels(cut: Timeline, initials: Mapping[str, Column]) -> DataFrame:
+    """The levels at which each slice of the long keys begins: the same scan, with slices as steps."""
+    position, names = F.struct(*cut.order), list(initials)
     whole_slices = (
-        scanned.frame.where(IS_CUT)
-        .groupBy(*scanned.groups)
+        _compose_in_order(cut.frame, cut.groups, cut.order, names)
+        .groupBy(*cut.groups)
         .agg(*(F.max_by(column, position).alias(column) for name in names for column in _columns(name)))
     )
-    in_order = Window.partitionBy(*scanned.keys).orderBy(SLICE)
-    return _compose_in_order(whole_slices, scanned.keys, [SLICE], names).select(
-        *scanned.groups,
-        *(F.lag(_apply(name, F.lit(initial))).over(in_order).alias(f"_start_{name}") for name in names),
+    in_order = Window.partitionBy(*cut.keys).orderBy(SLICE)
+    return _compose_in_order(whole_slices, cut.keys, [SLICE], names).select(
+        *cut.groups,
+        *(F.lag(_apply(name, initial)).over(in_order).alias(f"_start_{name}") for name, initial in initials.items()),
     )
 
 
@@ -63,8 +85,8 @@ def _columns(name: str) -> list[str]:
 
 
 def _apply(name: str, level: Column) -> Column:
-    shift, floor, ceiling = map(F.col, _columns(name))
-    return clamp(level + shift, floor, ceiling)
+    sign, shift, floor, ceiling = map(F.col, _columns(name))
+    return clamp(sign * level + shift, floor, ceiling)
 
 
 def _compose_in_order(
@@ -96,9 +118,10 @@ def _compose_prefixes(maps: np.ndarray, n_earlier: np.ndarray) -> np.ndarray:
     n_earlier = np.minimum(n_earlier, np.arange(len(n_earlier)))
     reach = 1
     while (later := np.flatnonzero(n_earlier >= reach)).size:
-        shift, floor, ceiling = maps[:, later]
-        combined = maps[:, later - reach] + shift
-        combined[1:] = np.clip(combined[1:], floor, ceiling)
+        sign, shift, floor, ceiling = maps[:, later]
+        combined = maps[:, later - reach] * sign
+        combined[1:] += shift
+        combined[2:] = np.clip([combined[2:].min(axis=0), combined[2:].max(axis=0)], floor, ceiling)
         maps[:, later] = combined
         reach *= 2
     return maps

@@ -8,9 +8,9 @@ from deskpulse.functions.lookups import lookup
 from deskpulse.functions.scales import volume_band
 from deskpulse.operators.choices import preference_order, supported_options
 from deskpulse.operators.runs import summarize_runs
-from deskpulse.operators.saturation import capped_running_total
+from deskpulse.operators.saturation import Level, running_levels
 from deskpulse.operators.selection import newest
-from deskpulse.operators.timeline import Timeline, nearest, total
+from deskpulse.operators.timeline import Timeline
 from deskpulse.parsers import devices
 from deskpulse.parsers.captures import of_source
 from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE
@@ -78,30 +78,18 @@ def volume_brightness_levels(
 ) -> DataFrame:
     """Volume, mute and brightness after every media-key press. Levels stop at 0 and 100.
 
-    Turning the volume up also unmutes, so a host is muted if it has toggled mute an odd number
-    of times since it last did that.
+    The mute key toggles, and turning the volume up also unmutes.
     """
     action = F.col("action")
     presses = read_table(spark, data_dir, "key_presses").where(action.isin(MUTE_KEY, *VOLUME_KEYS, *BRIGHTNESS_KEYS))
-    toggled = (
-        Timeline.of(presses.select(*MESSAGE, "action"), ["host"], EVENT_ORDER)
-        .through(toggles=total((action == MUTE_KEY).cast("int")))
-        .through(toggles_undone=nearest(F.when(action == UNMUTING_KEY, F.col("toggles"))))
-    )
-    levels = capped_running_total(
-        toggled,
-        initial=STARTING_LEVEL,
-        lo=0,
-        hi=100,
-        volume=lookup(action, VOLUME_KEYS) * volume_step,
-        brightness=lookup(action, BRIGHTNESS_KEYS) * brightness_step,
+    levels = running_levels(
+        Timeline.of(presses.select(*MESSAGE, "action"), ["host"], EVENT_ORDER),
+        volume=Level(STARTING_LEVEL, lo=0, hi=100, delta=lookup(action, VOLUME_KEYS) * volume_step),
+        muted=Level(0, lo=0, hi=1, delta=F.when(action == UNMUTING_KEY, -1), flips=action == MUTE_KEY),
+        brightness=Level(STARTING_LEVEL, lo=0, hi=100, delta=lookup(action, BRIGHTNESS_KEYS) * brightness_step),
     )
     return levels.rows.select(
-        *MESSAGE,
-        "action",
-        F.col("volume").cast("int"),
-        ((F.col("toggles") - F.coalesce("toggles_undone", F.lit(0))) % 2 == 1).alias("muted"),
-        F.col("brightness").cast("int"),
+        *MESSAGE, "action", F.col("volume").cast("int"), F.col("muted").cast("boolean"), F.col("brightness").cast("int")
     )
 
 
