@@ -40,16 +40,17 @@ def overheat_prediction(
     """For each cool reading of the held-out period, the risk that its host overheats within five minutes.
 
     A logistic regression is trained on the time before ``holdout_from``, stored under ``model``,
-    and loaded from there to fill the table ``scores``. ``quality`` has the area under its ROC curve.
+    and loaded from there to fill the table ``scores``. ``quality`` has the area under its ROC curve,
+    and says ``untrained`` if there was nothing to learn from, in which case every risk is one half.
     """
     folder, cutoff = job_folder(spark, output_dir, "overheat_prediction"), midnight(holdout_from)
-    examples = overheat_examples(read_gauges(spark, data_dir, ["cpu", "temperature"]))
-    examples = materialize(with_inventory(examples, read_table(spark, data_dir, "hosts"), "model"))
+    examples = materialize(overheat_examples(read_gauges(spark, data_dir, ["cpu", "temperature"])))
+    examples = with_inventory(examples, read_table(spark, data_dir, "hosts"), "model", reduced=False)
     # The outcome of the last examples before the cutoff would be read from the held-out period.
     training = examples.where(plus_seconds("ts", OVERHEAT_HORIZON_S) < cutoff)
     predicted = _with_risk(examples.where(F.col("ts") >= cutoff), training, folder / "model")
     scored = publish(predicted.select(*MESSAGE, "overheated", "risk"), folder / "scores")
-    publish(roc_report(scored), folder / "quality")
+    publish(roc_report(scored).withColumn("untrained", F.lit(training.isEmpty())), folder / "quality")
     return scored
 
 
@@ -129,7 +130,7 @@ def battery_runtime_model(
     Time left is close to proportional to charge, at a rate that depends on hardware and power
     profile. Those rates are learnt from the firmware's estimates before ``holdout_from`` and
     stored in the table ``rates``. Predictions go to ``scores``, and ``quality`` compares their error
-    with that of a constant guess.
+    with that of a constant guess. It says ``untrained`` if there were no estimates, and all predictions are 0.
     """
     folder, cutoff = job_folder(spark, output_dir, "battery_runtime_model"), midnight(holdout_from)
     captures = read_table(spark, data_dir, "captures")
@@ -142,7 +143,7 @@ def battery_runtime_model(
         .select(*MESSAGE, "pct", F.col("remaining_s").alias("reported_s"))
     )
     profiled = as_of_join(draining, power_profiles(captures), ["host"], ["profile"]).fillna(UNKNOWN, "profile")
-    examples = materialize(with_inventory(profiled, read_table(spark, data_dir, "hosts"), "model"))
+    examples = with_inventory(materialize(profiled), read_table(spark, data_dir, "hosts"), "model", reduced=False)
 
     training = examples.where((F.col("ts") < cutoff) & F.col("reported_s").isNotNull())
     rates = publish(_runtime_rates(training), folder / "rates")
@@ -157,7 +158,7 @@ def battery_runtime_model(
         mean_error(F.col("predicted_s")).alias("mean_error_s"),
         mean_error(F.col("constant_s")).alias("constant_error_s"),
     )
-    publish(quality, folder / "quality")
+    publish(quality.withColumn("untrained", F.lit(rates.isEmpty())), folder / "quality")
     return scored
 
 

@@ -16,16 +16,17 @@ def battery_rollup(batteries: DataFrame) -> DataFrame:
     and left out of it, and a machine without any battery counts as full. The state is the first
     battery's, and the time is the first that any battery gives.
     """
-    pct, number = F.col("pct"), F.col("battery_no")
-    packs = (
-        batteries.distinct()
-        .groupBy(*MESSAGE, "error")
-        .agg(
-            F.count(pct).cast("int").alias("n_batteries"),
-            F.floor(F.avg(F.when(pct > 0, pct))).cast("int").alias("mean_pct"),
-            F.min_by("state", number).alias("state"),
-            F.min_by("remaining_s", F.when(F.col("remaining_s").isNotNull(), number)).alias("remaining_s"),
-        )
+    # A capture's few batteries fit in one row, and gathering them as a set drops its copies too.
+    listed = F.array_sort(F.collect_set(F.struct("battery_no", "pct", "state", "remaining_s")))
+    charges = F.filter("listed.pct", lambda pct: pct > 0)
+    total = F.aggregate(charges, F.lit(0).cast("bigint"), lambda so_far, pct: so_far + pct)
+    packs = batteries.groupBy(*MESSAGE, "error").agg(listed.alias("listed")).withColumns(
+        {
+            "n_batteries": F.size(F.array_compact("listed.pct")),
+            "mean_pct": F.floor(F.try_divide(total, F.size(charges))).cast("int"),
+            "state": F.get("listed.state", 0),
+            "remaining_s": F.get(F.array_compact("listed.remaining_s"), 0),
+        }
     )
     parsed = F.col("error").isNull()
     charge = F.when(F.col("n_batteries") == 0, 100).otherwise(F.coalesce("mean_pct", F.lit(0)))

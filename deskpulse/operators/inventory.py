@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.operators.joins import Dimension
+
 UNKNOWN = "unknown"
 
 
-def with_inventory(rows: DataFrame, hosts: DataFrame, *attributes: str) -> DataFrame:
+def with_inventory(rows: DataFrame, hosts: DataFrame, *attributes: str, reduced: bool = True) -> DataFrame:
     """Add text attributes of each row's host, ``unknown`` where they are null or it isn't listed.
 
-    The inventory grows with the fleet, so it is left to Spark to broadcast it while it is small.
-    Reduce ``rows`` per host first, so that a busy host brings no more of them than another.
+    The inventory grows with the fleet, so it is broadcast only while it is small. Unless ``rows`` are
+    ``reduced``, so that a busy host brings no more of them than another, a larger one is joined with salt.
     """
-    joined = rows.join(hosts.select("host", *attributes), "host", "left")
+    inventory = hosts.select("host", *attributes)
+    joined = rows.join(inventory, "host", "left") if reduced else Dimension.of(inventory, ["host"]).join(rows, "left")
     return joined.withColumns({name: F.coalesce(name, F.lit(UNKNOWN)) for name in attributes})
 
 

@@ -154,7 +154,7 @@ def metric_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     values = read_gauges(spark, data_dir).select("seq", *SERIES, "value")
     estimates = F.percentile_approx("value", list(QUANTILES.values()), PERCENTILE_ACCURACY)
     return (
-        with_inventory(values, read_table(spark, data_dir, "hosts"), "model")
+        with_inventory(values, read_table(spark, data_dir, "hosts"), "model", reduced=False)
         .drop("host")
         .distinct()
         .groupBy("metric", "model")
