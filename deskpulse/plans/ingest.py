@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import plus_seconds, utc_day
+from deskpulse.operators.joins import MAX_HOT_KEYS, Dimension
 from deskpulse.sources.schemas import SCHEMAS
 from deskpulse.sources.sinks import AppendTable
 from deskpulse.sources.storage import Folder, job_folder, materialize
@@ -31,33 +32,51 @@ def capture_ingest(
     Sound captures go to the table ``captures``, partitioned by source and day. The others, and
     lines that aren't captures at all, go to ``quarantine`` with the reason. What an earlier run
     stored isn't stored again, whichever file it arrives in.
+
+    The files are parsed once and staged. Payloads are then shuffled once, to drop copies and to
+    group them for writing; everything else is found from the short columns.
     """
-    hosts = read_table(spark, data_dir, "hosts")
-    landed = materialize(_with_outcome(_read_landed(Folder(spark, landing_dir)), hosts))
+    lines = materialize(_read_landed(Folder(spark, landing_dir)))
+    landed = _with_outcome(lines, read_table(spark, data_dir, "hosts"))
     folder, outcome = job_folder(spark, output_dir, "capture_ingest"), F.col("outcome")
+    distinct = materialize(
+        landed.groupBy("identity", "day", "source", "outcome").agg(
+            F.count("*").alias("count"), F.min("line_id").alias("first_id"), F.max("payload_bytes").alias("n_bytes")
+        )
+    )
+    thinned = _without_piles(landed, distinct)
 
-    accepted = landed.where(outcome == ACCEPTED).select(*_CAPTURE, "day")
-    AppendTable(folder / "captures", accepted.schema, partition_by=("source", "day")).add(accepted)
+    accepted = _once(thinned.where(outcome == ACCEPTED).select(*_CAPTURE, "day"), "source", "day", "seq")
+    AppendTable(folder / "captures", accepted.schema, partition_by=("source", "day")).add(accepted, clustered=True)
 
-    identity = F.coalesce(F.sha2("raw_line", 256), F.col("seq").cast("string"))
-    rejected = landed.where(outcome != ACCEPTED).select(
-        identity.alias("identity"), outcome.alias("reason"), *_CAPTURE, "raw_line", "day"
-    )
-    AppendTable(folder / "quarantine", rejected.schema, key=("identity",)).add(rejected)
+    reasons = thinned.where(outcome != ACCEPTED).withColumnRenamed("outcome", "reason")
+    rejected = _once(reasons.select("identity", "reason", *_CAPTURE, "raw_line", "day"), "day", "identity")
+    AppendTable(folder / "quarantine", rejected.schema, key=("identity",)).add(rejected, clustered=True)
 
     return (
-        landed.where(outcome != UNREADABLE)
+        distinct.where(outcome != UNREADABLE)
         .groupBy("day", "source", "outcome")
         .agg(
             F.count("*").alias("n_captures"),
-            F.sum("n_copies").alias("n_copies"),
-            F.sum("payload_bytes").alias("payload_bytes"),
+            F.sum(F.col("count") - 1).alias("n_copies"),
+            F.sum("n_bytes").alias("payload_bytes"),
         )
     )
 
 
+def _without_piles(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Keep one line of the most copied ones before any shuffle, which would send all their copies to one task."""
+    piles = distinct.where("count > 1").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("identity", "first_id")
+    return lines.join(F.broadcast(piles), "identity", "left").where("first_id IS NULL OR first_id = line_id")
+
+
+def _once(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row for each value of the keys, in even ranges of them."""
+    return rows.repartitionByRange(*keys).dropDuplicates(list(keys))
+
+
 def _read_landed(landing: Folder) -> DataFrame:
-    """Each distinct line with its surplus ``n_copies``. ``raw_line`` is null if the line is a capture."""
+    """Each line with an ``identity`` that its copies share. ``raw_line`` is null if the line is a capture."""
     lines = landing.spark.read.option("timeZone", "UTC").json(
         require(landing, "the landing folder"),
         schema=f"{SCHEMAS['captures']}, raw_line string",
@@ -66,7 +85,14 @@ def _read_landed(landing: Folder) -> DataFrame:
     )
     incomplete = F.greatest(*(F.isnull(name) for name in _REQUIRED))
     raw_line = F.coalesce("raw_line", F.when(incomplete, F.to_json(F.struct(*_CAPTURE))))
-    return lines.groupBy(*_CAPTURE, raw_line.alias("raw_line")).agg((F.count("*") - 1).alias("n_copies"))
+    return lines.withColumn("raw_line", raw_line).withColumns(
+        {
+            "identity": F.coalesce(F.sha2("raw_line", 256), F.col("seq").cast("string")),
+            "line_id": F.monotonically_increasing_id(),
+            "day": utc_day("ts"),
+            "payload_bytes": F.coalesce(F.octet_length("payload"), F.lit(0)),
+        }
+    )
 
 
 def _with_outcome(lines: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -74,11 +100,9 @@ def _with_outcome(lines: DataFrame, hosts: DataFrame) -> DataFrame:
         F.when(F.col("raw_line").isNotNull(), UNREADABLE)
         .when(~F.col("source").isin(KNOWN_SOURCES), "unknown_source")
         .when(F.col("payload").isNull(), "no_payload")
-        .when(F.col("listed").isNull(), "unknown_host")
+        .when(F.col("is_unlisted"), "unknown_host")
         .when(F.col("ts") > plus_seconds("received_at", CLOCK_TOLERANCE_S), "clock_ahead")
         .otherwise(ACCEPTED)
     )
-    joined = lines.join(hosts.select("host", F.lit(True).alias("listed")), "host", "left")
-    return joined.withColumns(
-        {"outcome": outcome, "day": utc_day("ts"), "payload_bytes": F.coalesce(F.octet_length("payload"), F.lit(0))}
-    )
+    unlisted = lines.select("host").distinct().join(hosts, "host", "left_anti").withColumn("is_unlisted", F.lit(True))
+    return Dimension.of(materialize(unlisted), ["host"]).join(lines, "left").withColumn("outcome", outcome)
