@@ -1,5 +1,6 @@
 """The steps that the bandwidth job and its streaming form share."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,10 @@ from deskpulse.functions.display import rates_text
 from deskpulse.functions.units import DEFAULT_UNIT, unit_size, unit_size_of
 from deskpulse.operators.interfaces import chosen_interfaces
 from deskpulse.operators.joins import Dimension
-from deskpulse.operators.rates import COUNTERS, check_period, with_rates
+from deskpulse.operators.rates import check_period, with_rates
 from deskpulse.operators.settings import SETTINGS, winning_overrides
+from deskpulse.parsers.captures import of_source
+from deskpulse.parsers.network import interface_counters
 from deskpulse.sources.schemas import MESSAGE
 from deskpulse.sources.storage import materialize
 
@@ -39,40 +42,38 @@ class Meter:
         check_period(self.period_s)
         unit_size(self.unit or DEFAULT_UNIT)
 
-    def samples(self, interface_lines: DataFrame) -> DataFrame:
-        """Each capture's first well-formed line for its host's interface, once, with the host's ``unit``."""
-        chosen = self._with_setup(interface_lines).where(F.col("iface") == F.col("metered"))
-        capture = [name for name in chosen.columns if name not in ("line_no", "error", "metered", *COUNTERS)]
-        usable_line = F.when(F.col("error").isNull(), F.col("line_no"))
-        firsts = chosen.groupBy(*capture).agg(*(F.min_by(name, usable_line).alias(name) for name in COUNTERS))
-        return firsts.dropna(subset=COUNTERS)
-
-    def status(self, steps: DataFrame) -> DataFrame:
-        """Rates and status text of the steps between samples. Hosts with an unknown unit give no rows."""
-        sized = steps.withColumn("unit_bytes", unit_size_of(F.col("unit"))).dropna(subset="unit_bytes")
-        return with_rates(sized, F.col("unit_bytes"), self.period_s).select(
-            *MESSAGE,
-            "iface",
-            "unit",
-            "rx_rate",
-            "tx_rate",
-            rates_text(F.col("rx_rate"), F.col("tx_rate"), F.col("unit")).alias("full_text"),
+    def samples(self, captures: DataFrame) -> DataFrame:
+        """Each ``net_dev`` capture with its host's ``iface`` and ``unit``, and that interface's counters or nulls."""
+        chosen = self.choices.join(of_source(captures, "net_dev"), "left").withColumns(
+            {
+                "iface": F.coalesce(F.lit(self.iface or None), "own_iface"),
+                "unit": F.coalesce(F.lit(self.unit or None), "own_unit", F.lit(DEFAULT_UNIT)),
+            }
         )
+        # Under a generator the payload is parsed once, not once for each counter and each filter on one.
+        counters = F.inline(F.array(interface_counters("payload", F.col("iface"))))
+        return chosen.select(*MESSAGE, "received_at", "iface", "unit", counters)
 
-    def problems(self, hosts: DataFrame, samples: DataFrame) -> DataFrame:
-        """Those of the hosts that can't be metered, with a row per ``problem``."""
-        sampled = samples.select("host", F.lit(True).alias("sampled")).distinct()
-        problems = F.array(
-            F.when(unit_size_of(F.col("unit")).isNull(), "bad_unit"),
-            F.when(F.col("metered").isNull(), "no_interface").when(F.col("sampled").isNull(), "interface_not_reported"),
-        )
-        problem = F.explode(F.array_compact(problems)).alias("problem")
-        setups = self._with_setup(hosts).join(sampled, "host", "left")
-        return setups.select("host", F.col("metered").alias("iface"), "unit", problem)
 
-    def _with_setup(self, rows: DataFrame) -> DataFrame:
-        return self.choices.join(rows, "left").select(
-            *rows.columns,
-            F.coalesce(F.lit(self.iface or None), "own_iface").alias("metered"),
-            F.coalesce(F.lit(self.unit or None), "own_unit", F.lit(DEFAULT_UNIT)).alias("unit"),
-        )
+def rate_status(steps: DataFrame, period_s: float | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Rates and status text of the steps between samples, in their ``unit``. An unknown unit gives no rows."""
+    sized = steps.withColumn("unit_bytes", unit_size_of(F.col("unit"))).dropna(subset="unit_bytes")
+    return with_rates(sized, F.col("unit_bytes"), period_s).select(
+        *MESSAGE,
+        "iface",
+        "unit",
+        *keep,
+        "rx_rate",
+        "tx_rate",
+        rates_text(F.col("rx_rate"), F.col("tx_rate"), F.col("unit")).alias("full_text"),
+    )
+
+
+def metering_problems(samples: DataFrame) -> DataFrame:
+    """From a meter's samples, the hosts that can't be metered, with a row per ``problem``."""
+    hosts = samples.groupBy("host", "iface", "unit").agg(F.count("rx_bytes").alias("n_samples"))
+    problems = F.array(
+        F.when(unit_size_of(F.col("unit")).isNull(), "bad_unit"),
+        F.when(F.col("iface").isNull(), "no_interface").when(F.col("n_samples") == 0, "interface_not_reported"),
+    )
+    return hosts.select("host", "iface", "unit", F.explode(F.array_compact(problems)).alias("problem"))

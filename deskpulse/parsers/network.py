@@ -1,6 +1,6 @@
 """Interface statistics and routing tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.text import PER_LINE, extract, extract_number, fields, lines, trimmed
@@ -12,18 +12,17 @@ BYTE_COUNTERS = r"\A[^:]*:[ \t]*([0-9]+)(?:[ \t]+[0-9]+){7}[ \t]+([0-9]+)(?:[ \t
 DEFAULT_ROUTE = PER_LINE + r"^(default via.*)"
 
 
-def net_counters(captures: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def net_counters(captures: DataFrame) -> DataFrame:
     """``iface``, ``rx_bytes`` and ``tx_bytes`` of every line with a colon in each ``net_dev`` capture.
 
     ``line_no`` counts from 1. A capture without such a line gives one error row with ``line_no`` 0.
-    ``keep`` names further columns of the captures to pass on.
     """
     payload, line = F.col("payload"), F.col("line")
     rx, tx = F.col("rx"), F.col("tx")
     numbered = F.posexplode_outer(F.when(payload.contains(":"), lines(payload))).alias("at", "line")
     return (
         of_source(captures, "net_dev")
-        .select(*MESSAGE, *keep, "payload", numbered)
+        .select(*MESSAGE, "payload", numbered)
         .where(line.isNull() | line.contains(":"))
         .withColumns(
             {
@@ -36,13 +35,27 @@ def net_counters(captures: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             F.coalesce(F.col("at") + 1, F.lit(0)).alias("line_no"),
             "host",
             "ts",
-            *keep,
             trimmed(F.substring_index(line, ":", 1)).alias("iface"),
             *checked(rx.isNotNull() & tx.isNotNull(), "no nine counters after a colon", rx_bytes=rx, tx_bytes=tx),
         )
     )
 
 
+def interface_counters(payload: Column | str, iface: Column) -> Column:
+    """``rx_bytes`` and ``tx_bytes`` of an interface's first well-formed line; null if the payload has none.
+
+    The lines of other interfaces aren't parsed.
+    """
+
+    def counters(line: Column) -> Column:
+        rx, tx = (extract_number(line, BYTE_COUNTERS, "bigint", group) for group in (1, 2))
+        return F.struct(rx.alias("rx_bytes"), tx.alias("tx_bytes"))
+
+    own_lines = F.filter(lines(payload), lambda line: trimmed(F.substring_index(line, ":", 1)) == iface)
+    parsed = F.transform(own_lines, counters)
+    return F.get(F.filter(parsed, lambda sample: sample.rx_bytes.isNotNull() & sample.tx_bytes.isNotNull()), 0)
+
+
 def default_routes(captures: DataFrame) -> DataFrame:
     """The first ``route`` through a gateway in each ``ip_route`` capture, and its ``iface``; else nulls."""
     routes = of_source(captures, "ip_route").select(*MESSAGE, extract("payload", DEFAULT_ROUTE).alias("route"))

@@ -7,12 +7,11 @@ from deskpulse.functions.times import DAY, MICROS, floor_time, midnight, seconds
 from deskpulse.functions.units import DEFAULT_UNIT, unit_size
 from deskpulse.operators import interfaces, rates
 from deskpulse.operators.asof import as_of_join
-from deskpulse.operators.bandwidth import Meter, host_choices
+from deskpulse.operators.bandwidth import Meter, host_choices, metering_problems, rate_status
 from deskpulse.operators.inventory import UNKNOWN, with_inventory
 from deskpulse.operators.selection import top_per_key
 from deskpulse.operators.timeline import Timeline, greatest, total
 from deskpulse.parsers import network
-from deskpulse.parsers.captures import of_source
 from deskpulse.parsers.devices import vpn_states
 from deskpulse.sources.schemas import EVENT_ORDER
 from deskpulse.sources.storage import job_folder, materialize
@@ -74,12 +73,11 @@ def bandwidth_status(
     """
     captures, overrides = read_table(spark, data_dir, "captures"), read_table(spark, data_dir, "host_settings")
     meter = Meter(host_choices(network.default_routes(captures), overrides), iface, unit, period_s)
-    samples = materialize(meter.samples(network.net_counters(captures)))
+    samples = materialize(meter.samples(captures).drop("received_at"))
 
     folder = job_folder(spark, output_dir, "bandwidth_status")
-    reporting = of_source(captures, "net_dev").select("host").distinct()
-    publish(meter.problems(reporting, samples), folder / "problems")
-    status = meter.status(rates.counter_steps(samples, keys=(*rates.INTERFACE, "unit")))
+    publish(metering_problems(samples), folder / "problems")
+    status = rate_status(rates.counter_steps(samples, keys=(*rates.INTERFACE, "unit")), meter.period_s)
     return publish_days(status.withColumn("day", utc_day("ts")), folder / "status").drop("day")
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.times import within
 from deskpulse.functions.units import DEFAULT_UNIT, unit_size
-from deskpulse.operators.bandwidth import Meter, host_choices
+from deskpulse.operators.bandwidth import Meter, host_choices, rate_status
 from deskpulse.operators.rates import INTERFACE, check_period, complete_samples, with_increases, with_rates
-from deskpulse.parsers.network import default_routes, net_counters
+from deskpulse.parsers.captures import of_source
+from deskpulse.parsers.network import default_routes
 from deskpulse.sources.schemas import SCHEMAS
 from deskpulse.sources.sinks import pin_options
 from deskpulse.sources.storage import cached, job_folder
@@ -82,11 +83,11 @@ def bandwidth_status_stream(
     status = LogTable(folder / "status", BANDWIDTH_SCHEMA)
 
     def store(batch: DataFrame, number: int) -> None:
-        with cached(meter.samples(batch)) as samples:
+        with cached(complete_samples(meter.samples(batch))) as samples:
             compared = against_baselines(samples, number, INTERFACE, folder / "_baselines")
             steps = compared.where(~F.col("is_late") & within("previous.ts", "ts", LONGEST_PAUSE_S))
-            status.commit(number, meter.status(with_increases(steps)))
+            status.commit(number, rate_status(with_increases(steps), meter.period_s))
 
-    lines = net_counters(stream_table(spark, data_dir, "captures", files_per_batch), keep=("received_at",))
-    run(folder, poll_s, status=lines.writeStream.foreachBatch(store))
+    captures = of_source(stream_table(spark, data_dir, "captures", files_per_batch), "net_dev")
+    run(folder, poll_s, status=captures.writeStream.foreachBatch(store))
     return status.read()
