@@ -26,7 +26,7 @@ _OUTSIDE_SETS = {
 }
 
 
-def compile_pattern(pattern: str, unicode: bool = False) -> regex.Pattern | str:
+def compile_pattern(pattern: str, unicode: bool = False) -> "regex.Pattern | str":
     """The compiled pattern, or what is wrong with it. Case and classes know only ASCII unless ``unicode`` is set."""
     try:
         return regex.compile(_PART.sub(_respell, pattern), regex.VERSION0 | (regex.UNICODE if unicode else regex.ASCII))
@@ -58,7 +58,7 @@ def all_found(tests: Column, unicode: bool = False) -> Column:
     return F.arrow_udf(search, "boolean")(tests)
 
 
-def _respell(part: regex.Match) -> str:
+def _respell(part: "regex.Match") -> str:
     text = part[0]
     if text.startswith("["):
         text = f"[{part[1]}{_SET_PART.sub(_respell_member, part[2])}]"
@@ -70,7 +70,7 @@ def _respell(part: regex.Match) -> str:
     return f"(?u:{text})" if r"\p{" in text.lower() else text
 
 
-def _respell_member(part: regex.Match) -> str:
+def _respell_member(part: "regex.Match") -> str:
     text = part[0]
     if text.startswith(r"\Q"):
         return regex.escape(text[2:].removesuffix(r"\E"), special_only=False)
