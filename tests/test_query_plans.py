@@ -5,7 +5,8 @@ import re
 import pytest
 
 from deskpulse.catalog import jobs
-from deskpulse.operators.joins import BROADCAST_BYTES_SETTING, Dimension
+from deskpulse.operators.joins import BROADCAST_BYTES_SETTING, Dimension, salted_join
+from deskpulse.operators.slicing import SLICE_ROWS_SETTING
 from deskpulse.plans import window_rules
 from tests.comparing import rows_of
 
@@ -57,12 +58,29 @@ def test_top_places_are_picked_before_the_shuffle(plan_of):
     assert steps(plan_of("top_talkers"), "WindowGroupLimit") == 2
 
 
-@pytest.mark.parametrize(("limit", "method"), [(1_000, "BroadcastHashJoin"), (10, "_salt")])
+@pytest.mark.parametrize(("limit", "method"), [(1_000, r"BroadcastHashJoin \[key"), (10, "SortMergeJoin .*_salt")])
 def test_a_per_key_table_is_broadcast_only_while_it_is_small(spark, setting, capsys, limit, method):
     setting(BROADCAST_BYTES_SETTING, limit)
+    setting(SLICE_ROWS_SETTING, 10)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     squares = Dimension.of(spark.range(2, 4).selectExpr("id AS key", "id * id AS square"), ["key"])
     joined = squares.join(spark.range(100).selectExpr("id", "nullif(id % 4, 0) AS key"), "left")
     assert rows_of(joined, "square", by="id") == [None, None, 4, 9] * 25
     joined.explain()
-    assert set(re.findall("BroadcastHashJoin|_salt", capsys.readouterr().out)) == {method}
+    assert re.match(method, re.search(r"\w+Join .*", capsys.readouterr().out)[0])
+
+
+def test_keys_that_are_not_hot_get_no_salt(spark, capsys):
+    salted_join(spark.range(100), spark.range(5), ["id"]).explain()
+    assert "_salt" not in capsys.readouterr().out
+
+
+def test_all_media_levels_come_from_one_scan_and_one_summary(plan_of, sliced):
+    plan = plan_of("volume_brightness_levels")
+    counts = [steps(plan, name) for name in ("Scan parquet", "Exchange", "MapInArrow")]
+    assert counts == ([2, 3, 3] if sliced else [1, 1, 1])
+
+
+def test_rollups_of_one_message_are_not_regrouped(plan_of):
+    assert steps(plan_of("battery_rollup"), "Exchange") == 1
+    assert steps(plan_of("subtree_rollup"), "Generate") == 1
