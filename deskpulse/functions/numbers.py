@@ -1,5 +1,8 @@
 """Numeric guards and formatting."""
 
+from decimal import Decimal
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +39,21 @@ def fixed_point(value: Column, decimals: int = 0, width: int = 1) -> Column:
     # Most figures are whole and need no padding, and a cast is several times faster than formatting.
     digits = F.when(F.abs(value) < _EXACT_INTEGERS, F.rint(value).cast("bigint").cast("string"))
     return F.when(F.length(digits) >= width, digits).otherwise(text)
+
+
+def plain_decimal(value: Column, significant: int | None = None) -> Column:
+    """A finite value in the fewest digits that identify it, or rounded to ``significant`` ones; else null.
+
+    There is no exponent, no trailing zero after the point and no sign on zero. The JVM's own digits aren't
+    always the fewest, so each distinct value of a batch is written in Python.
+    """
+
+    def spell(number: float) -> str:
+        digits = repr(number) if significant is None else f"{number:.{significant - 1}e}"
+        return f"{Decimal(digits).normalize():f}" if number else "0"
+
+    def spell_all(numbers: pa.Array) -> pa.Array:
+        distinct = numbers.dictionary_encode()
+        return pa.array(map(spell, distinct.dictionary.to_pylist()), pa.string()).take(distinct.indices)
+
+    return F.arrow_udf(spell_all, "string")(finite_or_null(value.cast("double")))

@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.lookups import lookup
+from deskpulse.functions.numbers import finite_or_null
+from deskpulse.functions.text import extract_number
 from deskpulse.functions.units import DEFAULT_UNIT
 from deskpulse.operators.selection import newest
 
@@ -34,6 +36,11 @@ SETTINGS = {
 }
 
 
+def numeric_value() -> Column:
+    """An override's value if it is digits with an optional fraction, else null."""
+    return finite_or_null(extract_number("value", r"\A([0-9]+(?:\.[0-9]+)?)\z", "double"))
+
+
 def set_overrides(overrides: DataFrame, settings: Mapping[str, Setting]) -> DataFrame:
     """The overrides of these settings that do set a value."""
     value = F.col("value")

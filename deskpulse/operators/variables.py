@@ -6,7 +6,7 @@ from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -38,6 +38,16 @@ def resolve_variables(definitions: DataFrame, scope: Sequence[str]) -> DataFrame
     )
 
 
+def substitute(text: Column | str, values: Column | str) -> Column:
+    """Replace each mention of a variable by its entry in a map, once. One without an entry stays as written."""
+
+    def replaced(part: Column) -> Column:
+        name = F.regexp_extract(part, rf"\A{_MENTION.pattern}", 1)
+        return F.coalesce(F.concat(F.try_element_at(values, name), F.substr(part, F.length(name) + 2)), part)
+
+    return F.array_join(F.transform(F.split(text, r"(?=\$)"), replaced), "")
+
+
 def _expand(raw: dict[str, str]) -> list[tuple]:
     needs = {name: raw.keys() & _MENTION.findall(text) for name, text in raw.items()}
     order = TopologicalSorter(needs)

@@ -72,25 +72,27 @@ def upower_battery(captures: DataFrame) -> DataFrame:
     adapter = last_item(fields(F.regexp_extract("payload", PER_LINE + r"^[ \t]*Adapter.*", 0)))
     reported = F.lower(listed("state"))
     state = F.when(reported == "unknown", lookup(adapter, STATE_BY_ADAPTER, "unknown")).otherwise(reported)
-    return _one_battery(of_source(captures, "upower"), whole_percent(listed("percentage")), state)
+    return _one_battery(of_source(captures, "upower"), whole_percent(listed("percentage")), state, listed("state"))
 
 
 def sysfs_battery(captures: DataFrame) -> DataFrame:
     """``pct`` and ``state`` of each ``sysfs`` capture. The gauge may read below 0 or above 100."""
     capacity, status = (trimmed(F.get(lines("payload"), at)) for at in (0, 1))
     pct = extract_number(capacity, r"\A(-?[0-9]+)\z", "int")
-    return _one_battery(of_source(captures, "sysfs"), pct, non_empty(F.lower(status)))
+    return _one_battery(of_source(captures, "sysfs"), pct, non_empty(F.lower(status)), status)
 
 
 def battery_readings(captures: DataFrame) -> DataFrame:
     """All three probes in one table with a row per battery."""
-    singles = upower_battery(captures).unionByName(sysfs_battery(captures))
+    singles = upower_battery(captures).unionByName(sysfs_battery(captures)).drop("reported")
     numbered = singles.withColumn("battery_no", F.when(F.col("error").isNull(), 0).otherwise(NO_BATTERY))
     return acpi_batteries(captures).unionByName(numbered, allowMissingColumns=True)
 
 
-def _one_battery(captures: DataFrame, pct: Column, state: Column) -> DataFrame:
+def _one_battery(captures: DataFrame, pct: Column, state: Column, reported: Column) -> DataFrame:
+    """``reported`` is the state just as the probe wrote it."""
     parsed = captures.withColumns({"pct": pct, "state": state})
     pct, state = F.col("pct"), F.col("state")
     complete = pct.isNotNull() & state.isNotNull()
-    return parsed.select(*MESSAGE, "source", *checked(complete, "no charge or no state", pct=pct, state=state))
+    values = checked(complete, "no charge or no state", pct=pct, state=state, reported=reported)
+    return parsed.select(*MESSAGE, "source", *values)

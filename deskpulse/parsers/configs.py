@@ -1,6 +1,6 @@
 """Saved configuration files of the window manager (kind ``wm``) and the status bar (kind ``bar``)."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskpulse.functions.text import PER_LINE, extract_last, extract_number, fields, lines, non_empty, trimmed
@@ -10,6 +10,8 @@ REVISION_ORDER = ("saved_at", "file_id")
 
 # The syntax of window-manager files.
 FLAG = r"-(?:-\w++)++"
+LINE_END = r"(?<!\\)\n"
+BINDING = r"\Abind(?:sym|code)[ \t]"
 MODE_OPENING = r'(?s)\Amode "(.*)" \{\z'
 DEFINITION = r"(?s)\Aset[ \t]+\$(\w+)[ \t]+(.+)\z"
 CRITERION = r'[A-Za-z_]++(?:=(?:"[^"]*+"|[^ \t"\]]++))?+'
@@ -67,20 +69,61 @@ def config_bindings(files: DataFrame, variables: tuple[str, ...] = ("mod",)) ->
 def modal_bindings(files: DataFrame) -> DataFrame:
     """Every key binding with its ``mode_name`` and a ``key_combo`` that is the same however it was spelled."""
     line = F.col("line")
-    switch = F.when(line == "}", DEFAULT_MODE).when(line.rlike(MODE_OPENING), F.regexp_extract(line, MODE_OPENING, 1))
-    mode = F.last(switch, ignorenulls=True).over(Window.partitionBy("host", "file_id").orderBy("line_no"))
     combination = F.get(F.filter(fields(line), lambda word: ~word.startswith("--")), 1)
     return (
         _trimmed_lines(files)
         .where(line.rlike(r"\A(?:bindsym[ \t]|mode |\})"))
-        .withColumn("mode_name", F.coalesce(mode, F.lit(DEFAULT_MODE)))
+        .withColumn("mode_name", _mode_name())
         .where(line.startswith("bindsym"))
-        .withColumn("key_combo", F.array_join(F.sort_array(F.split(F.lower(combination), r"\+")), "+"))
+        .withColumn("key_combo", canonical_keys(combination))
         .where(F.col("key_combo").isNotNull())
         .select("file_id", "host", "line_no", "mode_name", "key_combo")
     )
 
 
+def canonical_keys(combination: Column) -> Column:
+    """A key combination in lower case with its keys in order."""
+    return F.array_join(F.sort_array(F.split(F.lower(combination), r"\+")), "+")
+
+
+def keymap_lines(files: DataFrame) -> DataFrame:
+    """The bindings and definitions of each file as trimmed lines with their ``mode_name``.
+
+    A line that ends in a backslash is joined to the next, and ``line_no`` is that of the first.
+    """
+    line, written = F.col("line"), F.col("written")
+    continued = files.select("*", F.posexplode(F.split("text", LINE_END)).alias("line_no", "written")).withColumns(
+        {"line": trimmed(F.replace(written, F.lit("\\\n"))), "n_joined": F.regexp_count(written, F.lit("\n"))}
+    )
+    n_skipped = F.sum("n_joined").over(_in_file_order()) - F.col("n_joined")
+    return (
+        continued.drop("text", "written")
+        .where(line.rlike(rf"{BINDING}|\A(?:set[ \t]|mode |\}})") | (F.col("n_joined") > 0))
+        .withColumns({"mode_name": _mode_name(), "line_no": (F.col("line_no") + n_skipped + 1).cast("int")})
+        .drop("n_joined")
+    )
+
+
+def bindings_in(lines: DataFrame) -> DataFrame:
+    """``directive``, ``flags``, ``combination`` and ``action`` of each line that binds a symbol or a key code."""
+    words, place = F.col("words"), F.col("place")
+    is_no_flag = F.transform(words, lambda word, at: (at > 0) & ~word.startswith("--"))
+    parts = {
+        "directive": F.get(words, 0),
+        "flags": F.array_join(F.filter(words, lambda _, at: at.between(1, place - 1)), " "),
+        "combination": F.get(words, place),
+        "action": non_empty(F.array_join(F.filter(words, lambda _, at: at > place), " ")),
+    }
+    return (
+        lines.where(F.col("line").rlike(BINDING))
+        .withColumn("words", fields("line"))
+        .withColumn("place", F.array_position(is_no_flag, True).cast("int") - 1)
+        .where(place > 0)
+        .withColumns(parts)
+        .drop("line", "words", "place")
+    )
+
+
 def declared_window_rules(files: DataFrame) -> DataFrame:
     """A row per criterion of every ``assign`` and ``for_window`` line, with the line's action."""
     line, written = F.col("line"), F.col("written")
@@ -110,15 +153,16 @@ def declared_window_rules(files: DataFrame) -> DataFrame:
 
 def variable_definitions(files: DataFrame) -> DataFrame:
     """``name`` and ``raw_value`` of every ``set`` line."""
-    return (
-        _trimmed_lines(files)
-        .where(F.col("line").rlike(DEFINITION))
-        .select(
-            "file_id",
-            "line_no",
-            F.regexp_extract("line", DEFINITION, 1).alias("name"),
-            F.regexp_extract("line", DEFINITION, 2).alias("raw_value"),
-        )
+    return definitions_in(_trimmed_lines(files))
+
+
+def definitions_in(lines: DataFrame) -> DataFrame:
+    """The same from trimmed lines."""
+    return lines.where(F.col("line").rlike(DEFINITION)).select(
+        "file_id",
+        "line_no",
+        F.regexp_extract("line", DEFINITION, 1).alias("name"),
+        F.regexp_extract("line", DEFINITION, 2).alias("raw_value"),
     )
 
 
@@ -153,3 +197,14 @@ def bar_blocks(files: DataFrame) -> DataFrame:
 
 def _trimmed_lines(files: DataFrame) -> DataFrame:
     return numbered_lines(files).withColumn("line", trimmed("line"))
+
+
+def _in_file_order() -> WindowSpec:
+    return Window.partitionBy("host", "file_id").orderBy("line_no")
+
+
+def _mode_name() -> Column:
+    """The mode that each trimmed line of a file lies in."""
+    line = F.col("line")
+    switch = F.when(line == "}", DEFAULT_MODE).when(line.rlike(MODE_OPENING), F.regexp_extract(line, MODE_OPENING, 1))
+    return F.coalesce(F.last(switch, ignorenulls=True).over(_in_file_order()), F.lit(DEFAULT_MODE))

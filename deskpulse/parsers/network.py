@@ -10,6 +10,7 @@ from deskpulse.sources.schemas import MESSAGE
 # After an interface's name: bytes received, seven more receive counters, bytes sent.
 BYTE_COUNTERS = r"\A[^:]*:[ \t]*([0-9]+)(?:[ \t]+[0-9]+){7}[ \t]+([0-9]+)(?:[ \t]|\z)"
 DEFAULT_ROUTE = PER_LINE + r"^(default via.*)"
+ROUTED_INTERFACE = PER_LINE + r"^default via[^ \t\n]*+(?:[ \t]++[^ \t\n]++){2}[ \t]++([^ \t\n]++)"
 
 
 def net_counters(captures: DataFrame) -> DataFrame:
@@ -60,3 +61,8 @@ def default_routes(captures: DataFrame) -> DataFrame:
     """The first ``route`` through a gateway in each ``ip_route`` capture, and its ``iface``; else nulls."""
     routes = of_source(captures, "ip_route").select(*MESSAGE, extract("payload", DEFAULT_ROUTE).alias("route"))
     return routes.withColumn("iface", F.get(fields("route"), 4))
+
+
+def routed_interface(payload: Column | str) -> Column:
+    """The interface of the first route through a gateway that names one; null if a routing table has none."""
+    return extract(payload, ROUTED_INTERFACE)

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.lookups import lookup
 from deskpulse.functions.metrics import HEALTH_METRICS
-from deskpulse.functions.numbers import finite_or_null
 from deskpulse.functions.severity import CRITICAL, OK, POLICIES, is_critical, reading_severity, rising_policy
-from deskpulse.functions.text import extract_number
 from deskpulse.functions.times import floor_time, plus_seconds
 from deskpulse.operators import grading
 from deskpulse.operators.asof import as_of_join
@@ -15,7 +13,7 @@ from deskpulse.operators.episodes import MAX_GAP_S, critical_episodes
 from deskpulse.operators.intervals import with_chain_start
 from deskpulse.operators.inventory import listed_with
 from deskpulse.operators.selection import first_match
-from deskpulse.operators.settings import OVERRIDE_RANK, SETTINGS, set_overrides
+from deskpulse.operators.settings import OVERRIDE_RANK, SETTINGS, numeric_value, set_overrides
 from deskpulse.operators.timeline import Timeline, nearest
 from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE, SERIES
 from deskpulse.sources.storage import materialize
@@ -78,7 +76,7 @@ def custom_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warning and critical readings by each host's own bounds, as they were set at the time of the reading."""
     name = F.col("name")
     metric_of = {setting: metric for by_metric in BOUND_SETTINGS.values() for metric, setting in by_metric.items()}
-    number = finite_or_null(extract_number("value", r"\A([0-9]+(?:\.[0-9]+)?)\z", "double"))
+    number = numeric_value()
     overrides = set_overrides(read_table(spark, data_dir, "host_settings"), {key: SETTINGS[key] for key in metric_of})
     changes = overrides.select(
         "host",

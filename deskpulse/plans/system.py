@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from deskpulse.functions import severity
 from deskpulse.functions.display import FORMATS, PERCENT
 from deskpulse.functions.scales import TEMPERATURE_CUTS, band_by_cuts
+from deskpulse.functions.times import utc_day
+from deskpulse.operators.asof import as_of_join
+from deskpulse.operators.settings import OVERRIDE_RANK, numeric_value
 from deskpulse.parsers import system
+from deskpulse.parsers.captures import without_errors
 from deskpulse.sources.schemas import MESSAGE
 from deskpulse.sources.sinks import store_by_day
+from deskpulse.sources.storage import job_folder, materialize
 from deskpulse.sources.tables import read_table
+from deskpulse.sources.versioned import publish, publish_days
 
 
 def cpu_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +104,37 @@ def disk_status(
     return store_by_day(status, output_dir, "disk_status", low_pct=low_pct, mount=mount)
 
 
+def disk_limit_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Grade the free disk space of every capture by its host's own limit, as that stood at the time.
+
+    The result is stored in the daily table ``alerts``. Captures that can't be read are listed in
+    ``unreadable``, and limits that aren't numbers in ``unusable_limits``.
+    """
+    folder = job_folder(spark, output_dir, "disk_limit_alerts")
+    usage = materialize(system.disk_usage(read_table(spark, data_dir, "captures")))
+    overrides = read_table(spark, data_dir, "host_settings").where(F.col("name") == "disk_low")
+    publish(usage.dropna(subset="error").select(*MESSAGE, "error").distinct(), folder / "unreadable")
+    publish(overrides.where(numeric_value().isNull()), folder / "unusable_limits")
+
+    limits = overrides.where(numeric_value().isNotNull()).withColumns(
+        {
+            "ts": F.col("set_at"),
+            "seq": F.col("setting_id"),
+            "own": F.struct(numeric_value().alias("limit_pct"), "setting_id"),
+        }
+    )
+    limit = F.coalesce("own.limit_pct", F.lit(float(severity.DISK_LOW)))
+    alerts = as_of_join(without_errors(usage), limits, ["host"], ["own"], rank=OVERRIDE_RANK).select(
+        *MESSAGE,
+        "available",
+        "free_pct",
+        limit.alias("limit_pct"),
+        "own.setting_id",
+        severity.low_space_policy(limit).severity(F.col("free_pct")).alias("severity"),
+    )
+    return publish_days(alerts.withColumn("day", utc_day("ts")), folder / "alerts").drop("day")
+
+
 def temperature_status(
     spark: SparkSession,
     data_dir: str,
