@@ -27,9 +27,9 @@ from deskpulse.sources.tables import MissingInput
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
 # Larger than other batches, since the table of known segments is rebuilt for each.
-TOKENIZER_BATCH_BYTES = 6 * 2**20
-MAX_KNOWN_SEGMENTS = 900_000
-_SEGMENTS_PER_LOOKUP = 1_500_000
+TOKENIZER_BATCH_BYTES = 4 * 2**20
+MAX_KNOWN_SEGMENTS = 800_000
+_SEGMENTS_PER_LOOKUP = 1_000_000
 _SEGMENTS_PER_CALL = 256
 _PLAIN_WORD = r"^ \pL+$"
 
@@ -139,6 +139,8 @@ class Encoder:
             # Values are numbered as they first appear, so the known ones keep their numbers.
             numbered = pc.dictionary_encode(pa.concat_arrays([self._known, stretch]))
             self._known, numbers = numbered.dictionary, numbered.indices[n_known:].to_numpy()
+            # Arrow would hold on to the hash table's memory, which is more than all that the worker needs to keep.
+            pa.default_memory_pool().release_unused()
             self._learn(self._known[n_known:].cast(pa.string()))
             yield self._bounds[numbers], np.diff(self._bounds)[numbers]
 
