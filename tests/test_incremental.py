@@ -96,4 +96,5 @@ def test_retention_rewrites_each_old_day_once(spark, tables, output_dir):
     before = data_files(output_dir)
     land(Path(data_dir), "readings", [{"seq": 9, "metric": "cpu", "ts": 5 * DAY}])
     assert rows_of(readings_retention(spark, data_dir, output_dir), "stands_for") == [2, 2, 1, 1]
-    assert {path.parent.name for path in data_files(output_dir) - before} == {"day=2025-03-30", "day=2025-04-02"}
+    written = data_files(output_dir) - before - data_files(f"{output_dir}/readings_retention/_last_arrivals")
+    assert {path.parent.name for path in written} == {"day=2025-03-30", "day=2025-04-02"}
