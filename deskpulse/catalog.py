@@ -24,6 +24,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for package in JOB_PACKAGES
         for listed in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}.")
     ]
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that some modules define, by name."""
     return {name: member for module in modules for name, member in vars(module).items() if _is_job(member, module)}
 
 

@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from deskpulse.catalog import jobs
@@ -15,11 +15,11 @@ from deskpulse.sources.tables import MissingInput
 from deskpulse.sources.versioned import publish
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """The parser for some jobs, by default all those of the catalog."""
     parser = argparse.ArgumentParser(prog="deskpulse", description="Analytics for desktop fleet telemetry.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -31,13 +31,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> int:
     """Run one job. Returns 2, with a message, if an input is missing or an option is refused."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(offered).parse_args(argv))
     name, data_dir, output_dir = options.pop("job"), options.pop("input"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("deskpulse").setLevel(logging.INFO)
-    job, spark = jobs()[name], build_session()
+    job, spark = (offered or jobs())[name], build_session()
     stores_itself = "output_dir" in inspect.signature(job).parameters
     try:
         result = job(spark, data_dir, output_dir, **options) if stores_itself else job(spark, data_dir, **options)
