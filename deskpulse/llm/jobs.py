@@ -20,6 +20,7 @@ from deskpulse.llm.token_counts import count_tokens
 from deskpulse.llm.token_files import read_token_files, write_token_files
 from deskpulse.llm.tokenizing import tokenizer_file
 from deskpulse.sources.storage import job_folder
+from deskpulse.sources.versioned import publish
 
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -54,10 +55,13 @@ def quality_scores(
 def exact_duplicates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, expected_texts: int = 0
 ) -> DataFrame:
-    """For each document, the one that stays for its text. The texts are remembered in ``index`` for later runs."""
-    docs = read_corpus(spark, data_dir)
-    index = DigestIndex(job_folder(spark, output_dir, "exact_duplicates") / "index", expected_texts or docs.count())
-    return index.deduplicate(docs).drop("text_hash")
+    """For each document, the one that stays for its text.
+
+    In an output folder, ``verdicts`` has this result and ``index`` remembers the texts for later runs.
+    """
+    docs, folder = read_corpus(spark, data_dir), job_folder(spark, output_dir, "exact_duplicates")
+    verdicts = DigestIndex(folder / "index", expected_texts or docs.count()).deduplicate(docs).drop("text_hash")
+    return publish(verdicts, folder / "verdicts") if output_dir else verdicts
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, *, min_words: int = 50) -> DataFrame:

@@ -7,11 +7,14 @@ from collections import Counter
 import duckdb
 import pyarrow as pa
 
+from deskpulse import cli
+from deskpulse.catalog import jobs_in
 from deskpulse.llm import jobs
 from deskpulse.llm.equivalents import EXACT_DUPLICATES_SQL
 from deskpulse.llm.exact_dedup import DIGESTS_PER_BUCKET, DigestIndex
 from deskpulse.operators.slicing import SLICE_ROWS_SETTING
 from deskpulse.sources.storage import Folder
+from deskpulse.sources.versioned import SnapshotTable
 from tests.comparing import assert_same_rows
 from tests.llm.rows import bag
 
@@ -28,6 +31,14 @@ def test_the_sample_matches_sql(spark, samples, sample_rows):
     assert_same_rows(jobs.exact_duplicates(spark, str(samples / "sf0.001")), by_sql(sample_rows))
 
 
+def test_the_command_line_stores_the_verdicts(spark, samples, sample_rows, output_dir, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    arguments = ["exact_duplicates", "--input", str(samples / "sf0.001"), "--output", output_dir]
+    assert cli.main(arguments, jobs_in(jobs)) == 0
+    stored = SnapshotTable(Folder(spark, f"{output_dir}/exact_duplicates/verdicts"))
+    assert_same_rows(stored.read(), by_sql(sample_rows))
+
+
 def test_odd_rows_and_a_salted_group_match_sql(spark, documents, odd_rows, output_dir, setting):
     setting(SLICE_ROWS_SETTING, 7)
     rows = [*odd_rows, *((100 + n, "a hot  text") for n in range(40))]

@@ -89,7 +89,7 @@ def test_a_very_long_text_and_an_empty_table(documents):
 
 def test_each_source_of_the_sample_is_within_half_a_document_of_its_target(spark, samples, sample_rows):
     mix = jobs.source_mix(spark, str(samples / "sf0.001")).toPandas()
-    assert dict(zip(mix.doc_id, mix["size"])) == {doc_id: len(text.encode().split()) for doc_id, text, *_ in sample_rows}
+    assert dict(zip(mix.doc_id, mix["size"])) == {i: len(text.encode().split()) for i, text, *_ in sample_rows}
     sources = mix.groupby("source").agg({"taken": "sum", "target": "first", "size": "max"})
     assert sources.target.sum() == pytest.approx(1.5 * mix["size"].sum())
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2 + 1).all()

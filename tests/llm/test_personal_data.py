@@ -53,7 +53,7 @@ def tagger(prose) -> Tagger:
 
 
 def test_the_linear_patterns_find_what_the_plain_ones_do():
-    fragments = [*"..@@+- (_aé", "1", "0", "255.", "256", "0007.", "1.2.", "b.c", "4111", "4111111111111111", "+4912345"]
+    fragments = [*"..@@+- (_aé", "1", "0", "255.", "256", "0007.", "1.2.", "b.c", "4111", "4" + "1" * 15, "+4912345"]
     chance, seen = random.Random(0), Counter()
     for _ in range(20_000):
         text = "".join(chance.choices(fragments, k=chance.randrange(14)))
