@@ -33,7 +33,7 @@ MAX_FILTER_CELLS = 2**21
 # Weights are whole millionths of a nat, so that their sums don't depend on the order of adding.
 _UNITS_PER_NAT = 1_000_000
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
-_START, _END, _PER_REPEAT = 1, 2, 0x9E3779B97F4A7C15
+_START, _END, _ODD_STEP = 1, 2, 0x9E3779B97F4A7C15
 
 
 def text_key() -> Column:
@@ -164,9 +164,10 @@ class _Ngrams:
         tokens[ranges(bounds[:-1] + 1, words.counts)] = words.hashes()
         repeats = np.flatnonzero(tokens[1:] == tokens[:-1]) + 1
         run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats - 1, 0))
-        tokens[repeats] += (repeats - run_starts).view(np.uint64) * _PER_REPEAT
+        tokens[repeats] += (repeats - run_starts).view(np.uint64) * _ODD_STEP
 
-        ngrams = cls([np.repeat(batch["model"].to_numpy().view(np.uint64), lengths)], ranges(0, lengths), bounds)
+        empty_ngrams = scramble(batch["model"].to_numpy().view(np.uint64) + _ODD_STEP)
+        ngrams = cls([np.repeat(empty_ngrams, lengths)], ranges(0, lengths), bounds)
         for length in range(1, order + 1):
             ngrams.keys.append(scramble(ngrams.contexts(length) ^ tokens))
         return ngrams
