@@ -71,12 +71,12 @@ _EXCERPT_CHARS = 110
 
 
 def make_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[Example]:
-    """So many short examples from some texts. Half of them are given personal data, and a quarter a lookalike."""
+    """So many short examples from some texts. Each is given up to three values, a third of them lookalikes."""
     chance, examples = random.Random(seed), []
     labelled = [Example(text, standard_spans(text)) for text in texts or [""]]
     for _ in range(count):
         example = _excerpt(chance.choice(labelled), chance)
-        if chance.random() < 0.75:
+        for _ in range(chance.choice([0, 0, 1, 1, 2, 3])):
             kind = chance.choice([*KINDS, None, None])
             example = _with_value(example, kind, made_up_value(kind, chance), chance)
         examples.append(example)
