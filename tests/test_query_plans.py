@@ -78,7 +78,8 @@ def test_keys_that_are_not_hot_get_no_salt(spark, capsys):
 def test_all_media_levels_come_from_one_scan_and_one_summary(plan_of, sliced):
     plan = plan_of("volume_brightness_levels")
     counts = [steps(plan, name) for name in ("Scan parquet", "Exchange", "MapInArrow")]
-    assert counts == ([2, 3, 3] if sliced else [1, 1, 1])
+    # When sliced, a second scan and shuffle take the long keys' rows, and three more shuffles a row per slice.
+    assert counts == ([2, 5, 3] if sliced else [1, 1, 1])
 
 
 def test_rollups_of_one_message_are_not_regrouped(plan_of):

@@ -107,9 +107,9 @@ def test_conflicts_drift_and_changes_of_bindings(spark, tables):
 
 def test_short_and_long_weather_alerts_include_their_start_but_not_their_end(spark, tables):
     spans = {"hit": (50, 51), "long": (3_000, 10**10), "miss": (49, 50), "none": (50, 50)}
-    payloads = [json.dumps({"alerts": [{"event": name, "start": a, "end": b}]}) for name, (a, b) in spans.items()]
+    alerts = [{"event": name, "start": at(a).timestamp(), "end": at(b).timestamp()} for name, (a, b) in spans.items()]
     data_dir = tables(
-        captures=[{"source": "weather_coords", "payload": payload} for payload in payloads],
+        captures=[{"source": "weather_coords", "payload": json.dumps({"alerts": [alert]})} for alert in alerts],
         readings=[{"host": host, "ts": ts} for host, ts in [(1, 0), (1, 50), (1, 99), (2, 0), (2, 99), (2, DAY)]],
         hosts=[{"host": host, "site": "a"} for host in (1, 2)],
     )
