@@ -36,7 +36,7 @@ _PLAIN_WORD = r"^ \pL+$"
 # Ways to split, finest first: before these blanks after anything visible, and before these marks after a letter.
 _SPLIT_RULES = ((b" \t\r\n", b".,;:!?*#$%&"), (b" ", b""), (b"", b""))
 # Fragments that tokenizers treat in different ways. A rule must leave the ids of random mixtures unchanged.
-_PROBES = (" ", "  ", "\n", "\r\n", "\t", "\xa0", "a", "The", " of", "é", "é", "Σ", "漢", "1", "23", "'s", "-")
+_PROBES = (" ", "  ", "\n", "\r\n", "\t", "\xa0", "a", "The", " of", "é", "e\u0301", "Σ", "漢", "1", "23", "'s", "-")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -48,7 +48,7 @@ def odd_rows() -> list[tuple]:
         (3, " \t\r\n\v\f"),
         (None, "No id here"),
         (7, "Plain text, twice."),
-        (None, "Nor here: é, é, ΟΔΟΣ İ 漢字 😀\xa0  \n\x00 it's <|endoftext|> 12,5!  "),
+        (None, "Nor here: é, e\u0301, ΟΔΟΣ İ 漢字 😀\xa0 \u2003\n\x00 it's <|endoftext|> 12,5!  "),
         (-4, "Plain  text,\ttwice."),
         (9, "One id"),
         (9, "for two texts"),

@@ -45,7 +45,8 @@ def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
 
 
 def jumbles(count: int) -> list[str]:
-    fragments = [*" \n\t\r\v\x1c\x85\xa0   　▁.,!'$aZéßΣİ́漢😀07\x00", " ", "'s", "the", "<|endoftext|>"]
+    fragments = [*" \n\t\r\v\x1c\x85\xa0\u1680\u2003\u2028\u3000▁.,!'$aZéßΣİ\u0301漢😀07\x00"]
+    fragments += [" ", "'s", "the", "<|endoftext|>"]
     chance = random.Random(1)
     return ["".join(chance.choices(fragments, k=chance.randrange(12))) for _ in range(count)]
 
