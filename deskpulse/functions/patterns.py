@@ -15,10 +15,10 @@ _PART = regex.compile(rf"(?s){_ESCAPE}|\[(\^?+)(\]?+(?:\[:\^?\w+:\]|{_ESCAPE}|[^
 _SET_PART = regex.compile(rf"(?s)\[:\^?\w+:\]|{_ESCAPE}|\[")
 
 # Perl's escapes that the engine lacks or reads differently: characters, classes and anchors.
-_CHARACTERS = {r"\e": r"\x1b", r"\h": r"\t\x20\xa0", r"\v": r"\n-\r\x85  "}
+_CHARACTERS = {r"\e": r"\x1b", r"\h": r"\t\x20\xa0", r"\v": r"\n-\r\x85\u2028\u2029"}
 _OUTSIDE_SETS = {
     r"\H": r"[^\t\x20\xa0]",
-    r"\V": r"[^\n-\r\x85  ]",
+    r"\V": r"[^\n-\r\x85\u2028\u2029]",
     r"\N": r"[^\n]",
     r"\Z": r"(?=\n?\Z)",
     r"\z": r"\Z",

@@ -1,6 +1,5 @@
 """Reducing readings to the last one: overall, per window, or as seen from a regular grid."""
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame

@@ -147,6 +147,7 @@ def test_only_a_hosts_own_rules_ignore_case_beyond_ascii(spark, tables):
         (r"\x{263A}\h", "☺\t", "☺"),
         (r"a\Z", "a\n", "ab"),
         (r"a\z", "a", "a\n"),
+        (r"\v", "\r", " "),
         (r"(?<twice>.)\k<twice>", "xx", "xy"),
         (r"^\p{Lu}[\p{Ll}]", "Éé", "éé"),
         ("a(?i)b", "aB", "AB"),
