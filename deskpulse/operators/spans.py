@@ -9,7 +9,7 @@ these is a running aggregate (van Herk 1992; Gil and Werman 1993).
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import MICROS
@@ -21,7 +21,7 @@ _TAIL, _HEAD, _ASKS = 0, 1, 2
 
 def trailing(
     rows: DataFrame,
-    samples: DataFrame,
+    samples: DataFrame | None,
     keys: Sequence[str],
     span_s: int,
     include_start: bool = False,
@@ -31,34 +31,26 @@ def trailing(
 
     Samples at the row's own ``ts`` count; those exactly ``span_s`` earlier only with
     ``include_start``. Both sides need ``ts`` and ``seq``, and copies count once. The folds
-    must not depend on order.
+    must not depend on order. Without ``samples`` the rows are their own, and one scan serves both sides.
     """
     span_us = span_s * MICROS + int(include_start)
 
-    def placed(time: Column) -> dict[str, Column]:
-        offset = F.pmod(time, F.lit(span_us))
-        return {"_block": time - offset, "_offset": offset}
-
     def folds_of(role: int, prefix: str) -> dict[str, Fold]:
         return {
             prefix + name: replace(fold, value=F.when(F.col("_role") == role, F.col(f"_{name}")))
             for name, fold in folds.items()
         }
 
-    asking = rows.withColumns({**placed(F.unix_micros("ts")), "_role": F.lit(_ASKS)})
+    values = [fold.value.alias(f"_{name}") for name, fold in folds.items()]
+    if samples is None:
+        roles = rows.select("*", *values, F.explode(F.lit([_TAIL, _HEAD, _ASKS])).alias("_role"))
+    else:
+        offered = samples.select(*keys, "ts", "seq", *values, F.explode(F.lit([_TAIL, _HEAD])).alias("_role"))
+        roles = rows.withColumn("_role", F.lit(_ASKS)).unionByName(offered, allowMissingColumns=True)
     # A sample belongs to the head of its own block, and to the tail that the next block looks back on.
-    offered = (
-        samples.select(
-            *keys,
-            F.unix_micros("ts").alias("_time"),
-            "seq",
-            F.explode(F.lit([_TAIL, _HEAD])).alias("_role"),
-            *(fold.value.alias(f"_{name}") for name, fold in folds.items()),
-        )
-        .withColumns(placed(F.col("_time") + F.when(F.col("_role") == _TAIL, span_us).otherwise(0)))
-        .drop("_time")
-    )
-    merged = asking.unionByName(offered, allowMissingColumns=True)
+    time = F.unix_micros("ts") + F.when(F.col("_role") == _TAIL, span_us).otherwise(0)
+    offset = F.pmod(time, F.lit(span_us))
+    merged = roles.withColumns({"_block": time - offset, "_offset": offset})
     answered = (
         Timeline.of(merged, [*keys, "_block"], ["_offset", "_role", "seq"])
         .before(**folds_of(_HEAD, "_head_"))

@@ -89,10 +89,10 @@ def rolling_cpu_load(spark: SparkSession, data_dir: str, *, span_s: int = 300) -
     """Mean and peak processor load over the minutes up to every reading, and whether overload was sustained."""
     cpu, value = read_gauges(spark, data_dir, ["cpu"]), F.col("value")
     spans = trailing(
-        cpu.select(*MESSAGE),
-        cpu,
-        ["host"],
-        span_s,
+        cpu.select(*MESSAGE, value),
+        samples=None,
+        keys=["host"],
+        span_s=span_s,
         n_readings=total(F.lit(1)),
         sum_pct=total(value),
         max_pct=greatest(value),

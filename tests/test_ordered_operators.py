@@ -112,7 +112,7 @@ def test_trailing_spans(readings, include_start):
         return [other for other in history(row["host"]) if 0 <= row["ts"] - other["ts"] < 11 + include_start]
 
     folds = {"high": greatest(F.col("value")), "low": least(F.col("value")), "summed": total(F.col("value"))}
-    found = trailing(readings, readings, ["host"], 11, include_start, **folds)
+    found = trailing(readings, readings if include_start else None, ["host"], 11, include_start, **folds)
     assert rows_of(found, "high low summed") == [folded(span(row))[1:] for row in ROWS]
 
 

@@ -85,3 +85,8 @@ def test_all_media_levels_come_from_one_scan_and_one_summary(plan_of, sliced):
 def test_rollups_of_one_message_are_not_regrouped(plan_of):
     assert steps(plan_of("battery_rollup"), "Exchange") == 1
     assert steps(plan_of("subtree_rollup"), "Generate") == 1
+
+
+def test_rolling_load_takes_all_its_roles_from_one_scan(plan_of, sliced):
+    # When sliced, each of the two running aggregates also needs a summary of the long keys' rows.
+    assert steps(plan_of("rolling_cpu_load"), "Scan parquet") <= (4 if sliced else 1)
