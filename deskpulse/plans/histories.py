@@ -66,7 +66,7 @@ def traffic_ledger(
         entries = ledger.read([day for day in ledger.days(version) if day >= first_day], before=version)
         remembered = touched.join(entries.select(*INTERFACE, "opening.*").unionByName(closed))
         opening = newest(remembered.where(utc_day("ts") < F.col("since")), INTERFACE)
-        replayed = touched.join(samples.read(since=first_day)).where(recounted).drop("day")
+        replayed = touched.join(samples.read(since=first_day, before=version + 1)).where(recounted).drop("day")
         with cached(replayed.unionByName(opening)) as replay:
             steps = counter_steps(replay, keys=(*INTERFACE, "since")).withColumn("day", utc_day("ts"))
             kept = touched.join(entries, "left").where(~recounted.eqNullSafe(True)).drop("since")

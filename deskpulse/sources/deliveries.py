@@ -4,26 +4,29 @@ A *delivery* is everything that the collector received on one UTC date. Deliveri
 date order, and each becomes the version of the stored tables that is numbered like its date. So a
 job can be rerun or stopped at any time, and it goes on from the last delivery that it finished.
 
-That last delivery may still be filling. Whenever it has grown, it is applied anew to the tables as
-they stood before it. It is closed once a later one has been applied, so where a day's files can
-land after the next day's, pass the last date whose files have all landed as ``through``.
+A delivery may still be filling, even after later ones have landed. Whenever one has grown, it is
+applied anew to the tables as they stood before it, and so are all that follow it. The tables keep
+what that takes for their last ``REVISABLE_VERSIONS`` deliveries. If an older one grows, the job
+refuses to go on rather than leave rows out.
+
+Growth is found by counting, so the rows of a day may only be added to or removed all together, oldest
+day first. Each run counts the days that the feed still has, without reading their payloads.
 """
 
-from collections.abc import Iterator
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import midnight, utc_day
-from deskpulse.sources.versioned import VersionedTable
+from deskpulse.sources.versioned import REVISABLE_VERSIONS, VersionedTable
 
 _VERSION_FORMAT = "%Y%m%d"
 
 
 class Delivery(NamedTuple):
-    """A day's rows, and the version that they make. Its revision is their number."""
+    """A day's rows, and the version that they make. Its revision counts them and the rows of all earlier days."""
 
     version: int
     revision: int
@@ -31,15 +34,34 @@ class Delivery(NamedTuple):
     rows: DataFrame
 
 
-def pending_deliveries(feed: DataFrame, table: VersionedTable, through: date | None = None) -> Iterator[Delivery]:
-    """The table's last delivery if it has grown, and all deliveries after it."""
-    arrival = F.col("received_at")
-    if finished := table.versions.complete():
-        feed = feed.where(arrival >= midnight(datetime.strptime(str(max(finished)), _VERSION_FORMAT).date()))
+def pending_deliveries(feed: DataFrame, table: VersionedTable, through: date | None = None) -> list[Delivery]:
+    """The first delivery that is new to the table or has grown, and all after it. New ones stop at ``through``."""
+    arrival, stored = F.col("received_at"), table.versions.revisions()
+    counted = feed.groupBy(utc_day(arrival)).count().dropna().collect()
+    landed = {_version(day): (day, n_rows) for day, n_rows in counted}
     if through:
-        feed = feed.where(arrival < midnight(through + timedelta(days=1)))
-    for day, n_rows in sorted(feed.groupBy(utc_day(arrival).alias("day")).count().dropna().collect()):
-        version = int(day.strftime(_VERSION_FORMAT))
-        if not table.has(version, n_rows):
+        last = max([_version(through), *stored])
+        landed = {version: delivery for version, delivery in landed.items() if version <= last}
+    last_closed = max(list(stored)[:-REVISABLE_VERSIONS], default=0)
+
+    pending, n_earlier = [], 0
+    for version in sorted({*stored, *landed}):
+        day, n_rows = landed.get(version, (None, 0))
+        if version < last_closed and version not in stored:
+            # Housekeeping may have removed this version. The revision of the next one covers its rows.
+            n_earlier += n_rows
+        elif n_rows and n_earlier + n_rows > stored.get(version, 0):
+            if version <= last_closed:
+                raise ValueError(f"rows have landed by {day}, which is closed; rebuild in another output folder")
+            n_earlier += n_rows
             on_day = (arrival >= midnight(day)) & (arrival < midnight(day + timedelta(days=1)))
-            yield Delivery(version, n_rows, day, feed.where(on_day))
+            pending.append(Delivery(version, n_earlier, day, feed.where(on_day)))
+        elif pending:
+            raise ValueError(f"rows have landed for {pending[0].day}, but the input lacks later rows to apply again")
+        else:
+            n_earlier = stored[version]
+    return pending
+
+
+def _version(day: date) -> int:
+    return int(day.strftime(_VERSION_FORMAT))

@@ -29,6 +29,8 @@ from deskpulse.sources.storage import Folder, cached, materialize
 log = logging.getLogger(__name__)
 
 FULL_EVERY = 32
+# In a table with revisions, so many of the last versions may get another.
+REVISABLE_VERSIONS = 14
 
 _COMPLETE = "_complete"
 _WRITTEN_IN = "written_in"
@@ -58,6 +60,10 @@ class Versions:
         """The number after the highest complete one."""
         return max(self.complete(), default=-1) + 1
 
+    def revisions(self) -> dict[int, int]:
+        """The current revision of each complete version, in rising order of versions."""
+        return {number: _revision(folder.path) for number, folder in self.complete().items()}
+
     def replaced(self) -> list[Folder]:
         """The complete folders that a higher revision has replaced."""
         current = {folder.path for folder in self.complete().values()}
@@ -130,8 +136,11 @@ class VersionedTable:
         return rows if paths else rows.limit(0)
 
     def _past_replay(self) -> list[Folder]:
-        """All versions but the newest and the one that a replay of the newest would start from."""
-        return list(self.versions.complete().values())[:-2]
+        """All versions but those that may be written again, and the one that such a replay would start from."""
+        return list(self.versions.complete().values())[: -max(len(self._revisable()), 1) - 1]
+
+    def _revisable(self) -> list[int]:
+        return [number for number, revision in self.versions.revisions().items() if revision][-REVISABLE_VERSIONS:]
 
 
 class LogTable(VersionedTable):
@@ -196,8 +205,7 @@ class DailyTable(VersionedTable):
 
     def _outdated(self) -> list[Folder]:
         # A version that has a revision may get another, which starts from the days that it replaced.
-        last = self.versions.next_number() - 1
-        written = self._all_days(before=last if self.has(last, revision=1) else None)
+        written = self._all_days(before=min(self._revisable(), default=None))
         current = dict(written)
         return [folder for day, folder in written if folder is not current[day]]
 

@@ -1,5 +1,6 @@
 """Tables kept from daily deliveries end up the same however their job is stopped and rerun."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -7,26 +8,24 @@ import pytest
 
 from deskpulse.catalog import equivalent_sql, jobs
 from deskpulse.plans.histories import device_state_history, traffic_ledger
-from deskpulse.plans.incremental import hourly_rollup_backfill
+from deskpulse.plans.incremental import hourly_rollup_backfill, latest_status_merge
 from deskpulse.plans.retention import readings_retention
+from deskpulse.sources import deliveries, versioned
 from deskpulse.sources.storage import Folder
-from deskpulse.sources.versioned import DailyTable
+from deskpulse.sources.versioned import DailyTable, SnapshotTable
 from tests.comparing import assert_same_rows, data_files, rows_of, run_sql
 from tests.interruptions import interrupted
 from tests.tables import at, land, write_tables
 
 DAY = 86_400
 
-each_daily_job = pytest.mark.parametrize(
-    ("name", "feed"),
-    [
-        ("latest_status_merge", "readings"),
-        ("hourly_rollup_backfill", "readings"),
-        ("traffic_ledger", "counters"),
-        ("device_state_history", "captures"),
-        ("readings_retention", "readings"),
-    ],
-)
+DELIVERY_JOBS = [
+    ("latest_status_merge", "readings"),
+    ("hourly_rollup_backfill", "readings"),
+    ("traffic_ledger", "counters"),
+    ("device_state_history", "captures"),
+]
+each_daily_job = pytest.mark.parametrize(("name", "feed"), [*DELIVERY_JOBS, ("readings_retention", "readings")])
 
 
 @each_daily_job
@@ -56,6 +55,50 @@ def test_resuming_needs_only_the_unfinished_deliveries(spark, awkward, awkward_d
     assert data_files(output_dir) == files
 
 
+@pytest.mark.parametrize(("name", "feed"), DELIVERY_JOBS)
+def test_rows_that_land_after_a_later_day_are_counted(spark, awkward, tmp_path, output_dir, name, feed):
+    rows = [row for row in awkward[feed] if row["received_at"] < 2 * DAY]
+    held_back = [row for row in rows if row["received_at"] < DAY and row["seq"] % 2]
+    job, data_dir = jobs()[name], write_tables(tmp_path / "input", **{feed: [r for r in rows if r not in held_back]})
+    early = job(spark, data_dir, output_dir).collect()
+    land(Path(data_dir), feed, held_back)
+    with interrupted(at_write=2):
+        job(spark, data_dir, output_dir)
+    result = job(spark, data_dir, output_dir)
+    assert_same_rows(result, run_sql(equivalent_sql(name), data_dir))
+    assert set(result.collect()) != set(early)
+
+
+def test_housekeeping_spares_open_deliveries_and_closed_ones_refuse_rows(spark, tables, output_dir, monkeypatch):
+    for module in (deliveries, versioned):
+        monkeypatch.setattr(module, "REVISABLE_VERSIONS", 2)
+
+    def reading(seq: int, day: int) -> dict:
+        return {"seq": seq, "metric": "cpu", "value": 1, "ts": 100 - seq, "received_at": day * DAY}
+
+    data_dir = tables(readings=[reading(day, day) for day in range(4)])
+    hourly_rollup_backfill(spark, data_dir, output_dir)
+    latest_status_merge(spark, data_dir, output_dir)
+    folder = Folder(spark, output_dir)
+    for table in (DailyTable(folder / "hourly_rollup_backfill"), SnapshotTable(folder / "latest_status_merge/current")):
+        (unneeded,) = table.superseded()
+        shutil.rmtree(unneeded)
+
+    land(Path(data_dir), "readings", [reading(8, day=2)])
+    assert rows_of(hourly_rollup_backfill(spark, data_dir, output_dir), "n_readings n_batches", by="host") == [(5, 4)]
+    assert rows_of(latest_status_merge(spark, data_dir, output_dir), "seq", by="batch_day") == [0] * 4
+    land(Path(data_dir), "readings", [reading(9, day=1)])
+    with pytest.raises(ValueError, match="2025-03-29, which is closed"):
+        hourly_rollup_backfill(spark, data_dir, output_dir)
+
+
+def test_a_delivery_is_not_applied_again_without_those_after_it(spark, tables, tmp_path, output_dir):
+    first, second, late = ({"metric": "cpu", "value": 1, "ts": ts} for ts in (0, DAY, 1))
+    hourly_rollup_backfill(spark, tables(readings=[first, second]), output_dir)
+    with pytest.raises(ValueError, match="lacks later rows"):
+        hourly_rollup_backfill(spark, write_tables(tmp_path / "partial", readings=[first, late]), output_dir)
+
+
 def test_a_delivery_restates_only_the_days_it_touches(spark, tables, output_dir):
     reading = {"metric": "cpu", "value": 1}
     data_dir = tables(
