@@ -1,5 +1,7 @@
 """Battery jobs: status from each of the three probes, and wear from the readings."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from deskpulse.parsers.devices import power_profiles
 from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE, SERIES
 from deskpulse.sources.sinks import store_by_day
 from deskpulse.sources.storage import materialize
-from deskpulse.sources.tables import read_gauges, read_table
+from deskpulse.sources.tables import read_captures, read_gauges, read_table
 
 
 def battery_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +33,14 @@ def battery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return batteries.battery_rollup(battery.battery_readings(read_table(spark, data_dir, "captures")))
 
 
-def battery_pack_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def battery_pack_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: date | None = None
+) -> DataFrame:
     """Store the combined charge, state and time of all batteries in every ``acpi`` capture.
 
     A nearly empty pack is urgent even while it charges.
     """
-    packs = batteries.battery_rollup(battery.acpi_batteries(read_table(spark, data_dir, "captures")))
+    packs = batteries.battery_rollup(battery.acpi_batteries(read_captures(spark, data_dir, since)))
     pct = F.col("pct")
     status = packs.select(
         *MESSAGE,
@@ -51,10 +55,12 @@ def battery_pack_status(spark: SparkSession, data_dir: str, output_dir: str | No
     return store_by_day(status, output_dir, "battery_pack_status")
 
 
-def battery_single_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def battery_single_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: date | None = None
+) -> DataFrame:
     """Store charge and state for every ``upower`` capture. Only a discharging battery raises alerts."""
     policy, pct, state = POLICIES["battery"], F.col("pct"), F.col("state")
-    status = battery.upower_battery(read_table(spark, data_dir, "captures")).select(
+    status = battery.upower_battery(read_captures(spark, data_dir, since)).select(
         *MESSAGE,
         pct,
         state,
@@ -66,9 +72,11 @@ def battery_single_status(spark: SparkSession, data_dir: str, output_dir: str |
     return store_by_day(status, output_dir, "battery_single_status")
 
 
-def battery_gauge_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def battery_gauge_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: date | None = None
+) -> DataFrame:
     """Store charge, state and a band in fifths for every capture of the kernel's battery gauge."""
-    status = battery.sysfs_battery(read_table(spark, data_dir, "captures")).select(
+    status = battery.sysfs_battery(read_captures(spark, data_dir, since)).select(
         *MESSAGE, "pct", "state", fifths_band(F.col("pct")).alias("band"), "error"
     )
     return store_by_day(status, output_dir, "battery_gauge_status")

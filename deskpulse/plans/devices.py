@@ -1,5 +1,7 @@
 """Device jobs: VPN, audio, brightness and the choices that menus offer."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from deskpulse.parsers import devices
 from deskpulse.parsers.captures import of_source
 from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE
 from deskpulse.sources.sinks import store_by_day
-from deskpulse.sources.tables import read_table
+from deskpulse.sources.tables import read_captures, read_table
 
 # Which way each media key moves its level, and where both levels start.
 VOLUME_KEYS = {"volume_up": 1, "volume_down": -1}
@@ -27,9 +29,11 @@ STARTING_LEVEL = 50
 POWER_MENU = {"Performance": "performance", "Balanced": "balanced", "Power Saver": "power-saver", "Cancel": ""}
 
 
-def vpn_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def vpn_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: date | None = None
+) -> DataFrame:
     """Store whether the VPN was connected, awaiting an update, disconnected or failing at every capture."""
-    return store_by_day(devices.vpn_states(read_table(spark, data_dir, "captures")), output_dir, "vpn_status")
+    return store_by_day(devices.vpn_states(read_captures(spark, data_dir, since)), output_dir, "vpn_status")
 
 
 def vpn_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +48,12 @@ def vpn_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audio_status(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, show_gain: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    show_gain: bool = False,
+    since: date | None = None,
 ) -> DataFrame:
     """Store volume, gain, mute, display band and status text for every capture of either mixer.
 
@@ -54,7 +63,7 @@ def audio_status(
     level = PERCENT.render(volume)
     if show_gain:
         level = F.coalesce(DECIBELS.render(F.col("gain_db")), level)
-    status = devices.audio_levels(read_table(spark, data_dir, "captures")).select(
+    status = devices.audio_levels(read_captures(spark, data_dir, since)).select(
         *MESSAGE,
         "source",
         volume,
@@ -67,9 +76,11 @@ def audio_status(
     return store_by_day(status, output_dir, "audio_status", show_gain=show_gain)
 
 
-def device_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def device_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: date | None = None
+) -> DataFrame:
     """Store VPN, audio, brightness, power profile and keyboard layout as one table of attributes and values."""
-    state = devices.device_state(read_table(spark, data_dir, "captures"))
+    state = devices.device_state(read_captures(spark, data_dir, since))
     return store_by_day(state, output_dir, "device_state", key=("seq", "attribute"))
 
 

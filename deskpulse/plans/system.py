@@ -1,6 +1,7 @@
 """Processor, memory, disk and temperature jobs. A capture that can't be read gives nulls and an ``error``."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from deskpulse.parsers.captures import without_errors
 from deskpulse.sources.schemas import MESSAGE
 from deskpulse.sources.sinks import store_by_day
 from deskpulse.sources.storage import job_folder, materialize
-from deskpulse.sources.tables import read_table
+from deskpulse.sources.tables import read_captures, read_table
 from deskpulse.sources.versioned import publish, publish_days
 
 
@@ -48,13 +49,14 @@ def cpu_status(
     warning: float = severity.CPU_WARNING,
     critical: float = severity.CPU_CRITICAL,
     decimals: int = 0,
+    since: date | None = None,
 ) -> DataFrame:
     """Store processor usage with severity, urgency and status text for every capture.
 
     Usage is graded before it is shortened for display, so 79.6 shows as 80% but isn't critical.
     """
     policy, usage = severity.rising_policy(warning, critical), F.col("usage_pct")
-    status = system.cpu_usage(read_table(spark, data_dir, "captures")).select(
+    status = system.cpu_usage(read_captures(spark, data_dir, since)).select(
         *MESSAGE,
         usage,
         policy.severity(usage).alias("severity"),
@@ -65,10 +67,12 @@ def cpu_status(
     return store_by_day(status, output_dir, "cpu_status", warning=warning, critical=critical, decimals=decimals)
 
 
-def memory_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def memory_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: date | None = None
+) -> DataFrame:
     """Store memory and swap use with severity and status text, two rows for every capture."""
     used = F.col("used_pct")
-    status = system.memory_usage(read_table(spark, data_dir, "captures")).select(
+    status = system.memory_usage(read_captures(spark, data_dir, since)).select(
         "seq",
         "kind",
         "host",
@@ -91,9 +95,10 @@ def disk_status(
     *,
     low_pct: float = severity.DISK_LOW,
     mount: str | None = None,
+    since: date | None = None,
 ) -> DataFrame:
     """Store available disk space for every capture, critical when less than ``low_pct`` is free."""
-    status = system.disk_usage(read_table(spark, data_dir, "captures"), mount).select(
+    status = system.disk_usage(read_captures(spark, data_dir, since), mount).select(
         *MESSAGE,
         "available",
         "used_pct",
@@ -143,10 +148,11 @@ def temperature_status(
     warning: float = severity.TEMPERATURE_WARNING,
     critical: float = severity.TEMPERATURE_CRITICAL,
     chip: str | None = None,
+    since: date | None = None,
 ) -> DataFrame:
     """Store the temperature with display band, severity, urgency and status text for every capture."""
     policy, celsius = severity.rising_policy(warning, critical), F.col("celsius")
-    status = system.sensor_temperature(read_table(spark, data_dir, "captures"), chip).select(
+    status = system.sensor_temperature(read_captures(spark, data_dir, since), chip).select(
         *MESSAGE,
         celsius,
         band_by_cuts(celsius, TEMPERATURE_CUTS).alias("band"),

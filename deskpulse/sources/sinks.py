@@ -114,6 +114,7 @@ def store_by_day(
     """Add per-message results to the job's table, partitioned by the day of ``ts``; return the table.
 
     Copies are dropped here, after parsing, so that short results are shuffled instead of raw payloads.
+    Stored rows stay, so a scheduled job may pass on only the captures received ``since`` its last run's date.
     """
     dated = rows.distinct().withColumn("day", utc_day("ts"))
     table = AppendTable(job_folder(rows.sparkSession, output_dir, name), dated.schema, key)

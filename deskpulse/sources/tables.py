@@ -1,11 +1,13 @@
 """The input tables. Each is a Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.numbers import is_finite
+from deskpulse.functions.times import midnight
 from deskpulse.sources.schemas import SCHEMAS
 from deskpulse.sources.storage import Folder
 
@@ -31,6 +33,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_captures(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """All captures, or those that the collector received from a UTC date on, however old their ``ts``."""
+    captures = read_table(spark, data_dir, "captures")
+    return captures.where(F.col("received_at") >= midnight(since)) if since else captures
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,7 +1,9 @@
 """What jobs leave on disk: reruns, stopped runs, partitions and exports."""
 
+import inspect
 import json
 import shutil
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -42,6 +44,20 @@ def test_later_runs_add_late_captures_and_refuse_other_bounds(spark, tables, out
         cpu_status(spark, data_dir, output_dir, warning=5)
 
 
+def test_a_scheduled_run_parses_only_what_was_received_since_a_date(spark, tables, output_dir):
+    capture = {"source": "mpstat", "payload": "all 90.0", "ts": 0}
+    data_dir = tables(captures=[capture, {**capture, "received_at": 86_400}])
+    cpu_status(spark, data_dir, output_dir)
+    land(Path(data_dir), "captures", [{**capture, "seq": 4 + n, "received_at": 86_400 + n} for n in (-1, 0)])
+    assert rows_of(cpu_status(spark, data_dir, output_dir, since=date(2025, 3, 29)), "seq") == [1, 2, 4]
+    assert rows_of(cpu_status(spark, data_dir, output_dir), "seq") == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("job", [name for name, job in jobs().items() if "since" in inspect.signature(job).parameters])
+def test_captures_received_before_the_date_are_not_read(spark, samples, job):
+    assert jobs()[job](spark, str(samples / "sf0.001"), since=date(2030, 1, 1)).isEmpty()
+
+
 def test_files_left_by_a_killed_run_are_not_adopted(spark, tables, tmp_path, output_dir):
     data_dir = tables(captures=[{"source": "mpstat", "payload": "all 90.0"}])
     cpu_status(spark, data_dir, str(tmp_path / "elsewhere"))
