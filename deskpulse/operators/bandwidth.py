@@ -3,20 +3,28 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.display import rates_text
+from deskpulse.functions.times import utc_day
 from deskpulse.functions.units import DEFAULT_UNIT, unit_size, unit_size_of
 from deskpulse.operators.interfaces import chosen_interfaces
 from deskpulse.operators.joins import Dimension
-from deskpulse.operators.rates import check_period, with_rates
+from deskpulse.operators.rates import COUNTERS, INTERFACE, check_period, with_rates
 from deskpulse.operators.settings import SETTINGS, winning_overrides
 from deskpulse.parsers.captures import of_source
 from deskpulse.parsers.network import interface_counters
-from deskpulse.sources.schemas import MESSAGE
+from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE
 from deskpulse.sources.storage import materialize
 
+SERIES = (*INTERFACE, "unit")
+HOST_DAY = ("host", "day")
+METERED_DAYS = (
+    "host bigint, iface string, unit string, day date, mark decimal(38,0), "
+    "ts timestamp, seq bigint, rx_bytes bigint, tx_bytes bigint"
+)
+
 
 def host_choices(routes: DataFrame, overrides: DataFrame) -> Dimension:
     """``own_iface`` and ``own_unit`` of the hosts that have either, as they stand now."""
@@ -44,15 +52,42 @@ class Meter:
 
     def samples(self, captures: DataFrame) -> DataFrame:
         """Each ``net_dev`` capture with its host's ``iface`` and ``unit``, and that interface's counters or nulls."""
-        chosen = self.choices.join(of_source(captures, "net_dev"), "left").withColumns(
+        # Under a generator the payload is parsed once, not once for each counter and each filter on one.
+        counters = F.inline(F.array(interface_counters("payload", F.col("iface"))))
+        return self._chosen(captures).select(*MESSAGE, "received_at", "iface", "unit", counters)
+
+    def metered_days(self, samples: DataFrame) -> DataFrame:
+        """Each host's closing sample of each day, and a ``mark`` of that day's captures and how they were metered."""
+        days = samples.groupBy(*SERIES, utc_day("ts").alias("day")).agg(self._mark(), _closing())
+        return days.select(*SERIES, "day", "mark", "closing.*")
+
+    def compare_days(self, captures: DataFrame, metered: DataFrame) -> DataFrame:
+        """Each host and day of the captures, with its row of ``metered_days`` and whether that ``is_stale``.
+
+        A host's days are stale from the first one whose mark is new, since each continues the one before.
+        No payload is read.
+        """
+        chosen = self._chosen(captures.drop("payload"))
+        marks = chosen.groupBy("host", utc_day("ts").alias("day")).agg(self._mark())
+        is_stale = F.bool_or(F.col("seq").isNull()).over(Window.partitionBy("host").orderBy("day"))
+        return marks.join(metered, [*HOST_DAY, "mark"], "left").withColumn("is_stale", is_stale)
+
+    def _chosen(self, captures: DataFrame) -> DataFrame:
+        return self.choices.join(of_source(captures, "net_dev"), "left").withColumns(
             {
                 "iface": F.coalesce(F.lit(self.iface or None), "own_iface"),
                 "unit": F.coalesce(F.lit(self.unit or None), "own_unit", F.lit(DEFAULT_UNIT)),
             }
         )
-        # Under a generator the payload is parsed once, not once for each counter and each filter on one.
-        counters = F.inline(F.array(interface_counters("payload", F.col("iface"))))
-        return chosen.select(*MESSAGE, "received_at", "iface", "unit", counters)
+
+    def _mark(self) -> Column:
+        hashed = F.xxhash64("seq", "iface", "unit", F.lit(self.period_s).cast("double"))
+        return F.sum(hashed.cast("decimal(28,0)")).alias("mark")
+
+
+def closing_samples(samples: DataFrame) -> DataFrame:
+    """The sample that each series goes on from: its last with counters, or its last of all if none has any."""
+    return samples.groupBy(*SERIES).agg(_closing()).select(*SERIES, "closing.*")
 
 
 def rate_status(steps: DataFrame, period_s: float | None = None, keep: Sequence[str] = ()) -> DataFrame:
@@ -77,3 +112,8 @@ def metering_problems(samples: DataFrame) -> DataFrame:
         F.when(F.col("iface").isNull(), "no_interface").when(F.col("n_samples") == 0, "interface_not_reported"),
     )
     return hosts.select("host", "iface", "unit", F.explode(F.array_compact(problems)).alias("problem"))
+
+
+def _closing() -> Column:
+    order = F.struct(F.col("rx_bytes").isNotNull(), *EVENT_ORDER)
+    return F.max_by(F.struct(*EVENT_ORDER, *COUNTERS), order).alias("closing")

@@ -33,7 +33,7 @@ class Dimension:
         return cls(table, keys, is_small=(size or 0) <= limit)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows, as the left side, to the table. ``how`` is ``inner`` or ``left``."""
+        """Join rows, as the left side, to the table. ``how`` is ``inner``, ``left`` or ``left_anti``."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         return salted_join(rows, self.table, self.keys, how)
@@ -45,7 +45,7 @@ def salted_join(
     """Join rows, as the left side, to a table, spreading each hot key over as many tasks as its size calls for.
 
     Only the table's rows for hot keys are repeated. The keys are counted now, in one pass over ``rows``,
-    unless ``counts`` has them with a ``count`` already. ``how`` is ``inner`` or ``left``.
+    unless ``counts`` has them with a ``count`` already. ``how`` is ``inner``, ``left`` or ``left_anti``.
     """
     spark = rows.sparkSession
     rows_per_salt = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))

@@ -1,22 +1,26 @@
 """Network jobs: interfaces, throughput, and where the traffic goes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import DAY, MICROS, floor_time, midnight, seconds_between, utc_day
 from deskpulse.functions.units import DEFAULT_UNIT, unit_size
-from deskpulse.operators import interfaces, rates
+from deskpulse.operators import bandwidth, interfaces, rates
 from deskpulse.operators.asof import as_of_join
-from deskpulse.operators.bandwidth import Meter, host_choices, metering_problems, rate_status
 from deskpulse.operators.inventory import UNKNOWN, with_inventory
+from deskpulse.operators.joins import Dimension
 from deskpulse.operators.selection import top_per_key
 from deskpulse.operators.timeline import Timeline, greatest, total
 from deskpulse.parsers import network
+from deskpulse.parsers.captures import of_source
 from deskpulse.parsers.devices import vpn_states
 from deskpulse.sources.schemas import EVENT_ORDER
-from deskpulse.sources.storage import job_folder, materialize
+from deskpulse.sources.sinks import days_in
+from deskpulse.sources.storage import Folder, job_folder, materialize
 from deskpulse.sources.tables import read_table
-from deskpulse.sources.versioned import publish, publish_days
+from deskpulse.sources.versioned import DailyTable, Versions, patch_days, publish, publish_days
 
 LOOPBACK = "lo"
 
@@ -70,15 +74,31 @@ def bandwidth_status(
     ``iface`` and ``unit`` override every host's settings. Rates go to the daily table ``status``,
     where a day is restated if a late capture changes it. Hosts that can't be metered are listed
     in ``problems``.
+
+    ``metered`` remembers each host's days. A later run parses a host's captures only from the first
+    day that has new ones, or all of them if its interface or unit has changed.
     """
     captures, overrides = read_table(spark, data_dir, "captures"), read_table(spark, data_dir, "host_settings")
-    meter = Meter(host_choices(network.default_routes(captures), overrides), iface, unit, period_s)
-    samples = materialize(meter.samples(captures).drop("received_at"))
-
+    meter = bandwidth.Meter(bandwidth.host_choices(network.default_routes(captures), overrides), iface, unit, period_s)
     folder = job_folder(spark, output_dir, "bandwidth_status")
-    publish(metering_problems(samples), folder / "problems")
-    status = rate_status(rates.counter_steps(samples, keys=(*rates.INTERFACE, "unit")), meter.period_s)
-    return publish_days(status.withColumn("day", utc_day("ts")), folder / "status").drop("day")
+    metered = DailyTable(folder / "metered", bandwidth.METERED_DAYS)
+
+    settled, store = metered.read(days=[]), publish_days
+    if _metered_seal(folder).exists():
+        days = materialize(meter.compare_days(captures, metered.read()))
+        stale = Dimension.of(days.where("is_stale").select(*bandwidth.HOST_DAY), bandwidth.HOST_DAY)
+        captures = _on_host_days(of_source(captures, "net_dev"), stale)
+        settled, store = days.where("NOT is_stale"), partial(patch_days, scope=stale)
+
+    samples = materialize(meter.samples(captures).drop("received_at"))
+    continued = samples.unionByName(bandwidth.closing_samples(settled))
+    publish(bandwidth.metering_problems(continued), folder / "problems")
+    rated = bandwidth.rate_status(rates.counter_steps(continued, bandwidth.SERIES), period_s)
+    status = store(rated.withColumn("day", utc_day("ts")), folder / "status")
+    if output_dir:
+        store(meter.metered_days(samples), metered.folder)
+        _metered_seal(folder).create()
+    return status.drop("day")
 
 
 def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,3 +192,16 @@ def _external_steps(spark: SparkSession, data_dir: str, longest_s: int | None =
     steps = rates.counter_steps(read_table(spark, data_dir, "counters").where(F.col("iface") != LOOPBACK))
     known = steps.where(~F.col("is_reset"))
     return known if longest_s is None else known.where(F.col("elapsed_us") <= longest_s * MICROS)
+
+
+def _metered_seal(folder: Folder) -> Folder:
+    """Exists if ``metered`` describes the current ``status``, which it doesn't after a run stopped between them."""
+    return folder / "metered" / f"_describes-{Versions(folder / 'status').next_number()}"
+
+
+def _on_host_days(captures: DataFrame, host_days: Dimension) -> DataFrame:
+    """The captures of these hosts and days. The scan skips what is older than all of them."""
+    days = days_in(host_days.table)
+    if not days:
+        return captures.limit(0)
+    return host_days.join(captures.where(F.col("ts") >= midnight(days[0])).withColumn("day", utc_day("ts")))

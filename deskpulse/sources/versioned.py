@@ -338,6 +338,20 @@ def publish_days(rows: DataFrame, folder: Folder) -> DataFrame:
     return table.read()
 
 
+def patch_days(rows: DataFrame, folder: Folder, scope: Dimension) -> DataFrame:
+    """Put these rows in the place of a daily table's rows for the keys in ``scope``; return the table.
+
+    ``day`` must be one of the keys. Days that haven't changed aren't written again, and no others are read.
+    """
+    table = DailyTable(folder, rows.schema)
+    replaced = scope.join(table.read(days_in(scope.table)))
+    with cached(rows):
+        if changed := days_in(_differing_rows(rows, replaced)):
+            patched = scope.join(table.read(changed), "left_anti").unionByName(rows.where(F.col("day").isin(changed)))
+            table.restate(table.versions.next_number(), patched.hint("rebalance", "day"), changed)
+    return table.read()
+
+
 def _revision(version_path: str) -> int:
     found = re.search(r"-r([0-9]+)\Z", version_path)
     return int(found[1]) if found else 0

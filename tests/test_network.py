@@ -1,9 +1,12 @@
 """Throughput from counters and from raw captures. All probe output is made up for the tests."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from deskpulse.operators.bandwidth import Meter
+from deskpulse.operators.joins import BROADCAST_BYTES_SETTING
 from deskpulse.operators.rates import counter_rate
 from deskpulse.plans.network import bandwidth_status
 from deskpulse.sources.storage import Folder
@@ -67,6 +70,50 @@ def test_a_late_capture_restates_only_its_day(spark, tables, output_dir):
     assert {path.parent.name for path in data_files(output_dir) - before} == {"day=2025-03-28"}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["broadcast", "shuffled"])
+def test_a_later_run_parses_only_the_days_of_hosts_that_changed(
+    spark, tables, output_dir, monkeypatch, setting, broadcast_bytes
+):
+    setting(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    steady = [statistics(ts, ts, host) for host in (1, 2, 3) for ts in (0, 2, 2 * DAY)]
+    cut_off = {**statistics(5, 5), "payload": "eth0: 5"}
+    data_dir = tables(captures=[*steady, cut_off, *(route("eth0", host) for host in (1, 2, 3)), statistics(0, 0, 4)])
+    bandwidth_status(spark, data_dir, output_dir)
+
+    land(Path(data_dir), "captures", [{"seq": 20, **statistics(DAY + 2, 2 + DAY // 2)}])
+    land(Path(data_dir), "host_settings", [{"host": 3, "name": "iface", "precedence": 1, "value": "wlan0"}])
+    parsed, parse = [], Meter.samples
+    monkeypatch.setattr(Meter, "samples", lambda meter, rows: parsed.append(rows_of(rows, "seq")) or parse(meter, rows))
+    assert rows_of(bandwidth_status(spark, data_dir, output_dir), "seq rx_rate") == [
+        (2, 1),
+        (3, pytest.approx(129_598 / 86_398)),
+        (5, 1),
+        (6, 1),
+        (8, 2),
+        (9, 2),
+        (20, 0.5),
+    ]
+    assert parsed == [[3, 7, 8, 9, 20]]
+    problems = SnapshotTable(Folder(spark, f"{output_dir}/bandwidth_status/problems")).read()
+    assert rows_of(problems, "host problem", by="host") == [(4, "no_interface")]
+
+
+def test_a_host_that_can_no_longer_be_metered_loses_its_rates(spark, tables, output_dir):
+    data_dir = tables(captures=[route("eth0"), statistics(0, 0), statistics(4, 8)])
+    assert rows_of(bandwidth_status(spark, data_dir, output_dir), "rx_rate") == [2]
+    land(Path(data_dir), "host_settings", [{"name": "unit", "precedence": 1, "value": "furlongs"}])
+    assert bandwidth_status(spark, data_dir, output_dir).isEmpty()
+
+
+def test_a_run_that_stopped_after_its_rates_is_not_built_on(spark, tables, output_dir, monkeypatch):
+    data_dir = tables(captures=[route("eth0"), statistics(0, 0), statistics(4, 8)])
+    bandwidth_status(spark, data_dir, output_dir)
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(Meter, "metered_days", Mock(side_effect=InterruptedError))
+        bandwidth_status(spark, data_dir, output_dir, unit="KB")
+    assert rows_of(bandwidth_status(spark, data_dir, output_dir), "full_text") == ["2/0 MB/s"]
+
+
 @pytest.mark.parametrize("job", [bandwidth_status, bandwidth_status_stream])
 def test_options_override_the_hosts_choices(spark, tables, job):
     data_dir = tables(captures=[route("eth0"), statistics(0, 0), statistics(1, 1)])
