@@ -1,14 +1,20 @@
 """Properties of the plans that small inputs wouldn't otherwise show."""
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from deskpulse.catalog import jobs
 from deskpulse.operators.joins import BROADCAST_BYTES_SETTING, Dimension, salted_join
 from deskpulse.operators.slicing import SLICE_ROWS_SETTING
 from deskpulse.plans import window_rules
+from deskpulse.plans.histories import traffic_ledger
+from deskpulse.sources.sinks import JSON_OPTIONS
+from deskpulse.sources.tables import read_table
 from tests.comparing import rows_of
+from tests.tables import land
 
 
 @pytest.fixture
@@ -20,10 +26,43 @@ def plan_of(spark, samples, capsys):
     return explain
 
 
+@pytest.fixture
+def plans_at_scale(spark, samples, capsys, monkeypatch, setting):
+    """Run a job with sliced timelines and salted joins. Gives the plan of each table written, then of the result."""
+    setting(SLICE_ROWS_SETTING, 20)
+    setting(BROADCAST_BYTES_SETTING, 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    plans = []
+
+    def note(rows) -> None:
+        rows.explain("formatted")
+        plans.append(capsys.readouterr().out)
+
+    def noting(write):
+        return lambda writer, *given, **named: note(writer._df) or write(writer, *given, **named)
+
+    def run(job: str, *given, **named) -> list[str]:
+        plans.clear()
+        note(jobs()[job](spark, str(samples / "sf0.001"), *given, **named))
+        return list(plans)
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
+    return run
+
+
 def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def payload_scans(plan: str) -> int:
+    return len(re.findall(r"ReadSchema: .*\bpayload:", plan))
+
+
+def payload_shuffles(plan: str) -> int:
+    return len(re.findall(r"\) Exchange\nInput .*\bpayload#", plan))
+
+
 @pytest.mark.parametrize("job", ["counter_rate", "polling_gaps"])
 def test_comparing_neighbours_takes_one_scan_and_one_shuffle(plan_of, sliced, job):
     plan = plan_of(job)
@@ -90,3 +129,38 @@ def test_rollups_of_one_message_are_not_regrouped(plan_of):
 def test_rolling_load_takes_all_its_roles_from_one_scan(plan_of, sliced):
     # When sliced, each of the two running aggregates also needs a summary of the long keys' rows.
     assert steps(plan_of("rolling_cpu_load"), "Scan parquet") <= (4 if sliced else 1)
+
+
+def test_bandwidth_reads_each_probe_once_and_a_rerun_only_the_routes(plans_at_scale, output_dir):
+    first, rerun = ("".join(plans_at_scale("bandwidth_status", output_dir)) for _ in range(2))
+    assert "_salt" in first and "_slice" in first
+    assert [payload_scans(first), payload_shuffles(first), steps(first, "Window")] == [2, 1, 1]
+    assert [payload_scans(rerun), payload_shuffles(rerun)] == [1, 0]
+    assert not re.search("Python|InArrow", first + rerun)
+
+
+def test_alert_exposure_reduces_readings_before_it_meets_alerts(plans_at_scale):
+    plans = plans_at_scale("weather_alert_exposure")
+    scans = [plan for plan in plans for _ in re.findall(r"Location: .*readings\.parquet", plan)]
+    assert 1 <= len(scans) <= 2
+    assert "partial_min(ts" in scans[0] and "alert_start" not in scans[0]
+
+
+def test_each_ingested_table_shuffles_its_payloads_once(spark, samples, plans_at_scale, setting, tmp_path):
+    setting(BROADCAST_BYTES_SETTING, 2**20)
+    landing = str(tmp_path / "landing")
+    read_table(spark, str(samples / "sf0.001"), "captures").write.options(**JSON_OPTIONS).json(landing)
+    shuffles = map(payload_shuffles, plans_at_scale("capture_ingest", landing_dir=landing))
+    assert [count for count in shuffles if count] == [1, 1]
+
+
+def test_a_timely_delivery_reads_no_earlier_day_of_the_ledger(spark, tables, output_dir, monkeypatch):
+    daily = [{"seq": day, "iface": "eth0", "ts": day * 86_400, "rx_bytes": day**2, "tx_bytes": 0} for day in range(3)]
+    data_dir = tables(counters=daily[:2])
+    traffic_ledger(spark, data_dir, output_dir)
+    land(Path(data_dir), "counters", daily[2:])
+    reads, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: reads.append(paths) or read(reader, *paths))
+    assert rows_of(traffic_ledger(spark, data_dir, output_dir), "rx_total", by="day") == [1, 3]
+    # The last read is of the whole ledger, which the job returns.
+    assert set(re.findall(r"day=([-0-9]+)", str(reads[:-1]))) == {"2025-03-30"}
