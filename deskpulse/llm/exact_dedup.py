@@ -69,11 +69,10 @@ class DigestIndex:
         )
         first = F.min(F.struct(doc_order().alias("order"), "text_hash", "row", "doc_id"))
         groups = materialize(digests.groupBy("digest").agg(first.alias("first"), F.count("*").alias("count")))
-        by_bucket = groups.repartition(self.buckets, "digest")
-        unseen = by_bucket.join(self.read(), "digest", "left_anti")
-        unseen.select("digest", "first.doc_id").write.insertInto(self.table)
+        self._add(groups.select("digest", "first.doc_id"))
 
-        judged = salted_join(digests, by_bucket.join(self.read(), "digest"), ["digest"], counts=groups)
+        indexed = groups.repartition(self.buckets, "digest").join(self.read(), "digest")
+        judged = salted_join(digests, indexed, ["digest"], counts=groups)
         return judged.select(
             "doc_id",
             "keep_id",
@@ -82,3 +81,19 @@ class DigestIndex:
             F.lower(F.hex("digest")).alias("text_sha256"),
             "text_hash",
         )
+
+    def compacted(self, folder: Folder, expected_texts: int = 0) -> "DigestIndex":
+        """Copy the index to a new folder, with one sorted file per bucket and as many buckets as it now calls for.
+
+        Every batch leaves a file in each bucket, and the buckets of an index never get more. This mends both.
+        The index itself stays as it is, and a copy that stopped halfway is completed by calling again.
+        """
+        entries = self.read()
+        copy = DigestIndex(folder, max(expected_texts, entries.count()))
+        copy._add(entries)
+        return copy
+
+    def _add(self, entries: DataFrame) -> None:
+        """Append those of some distinct digests, each with the id that stays for it, that the index lacks."""
+        unseen = entries.repartition(self.buckets, "digest").join(self.read(), "digest", "left_anti")
+        unseen.write.insertInto(self.table)

@@ -15,7 +15,7 @@ from deskpulse.llm.exact_dedup import DIGESTS_PER_BUCKET, DigestIndex
 from deskpulse.operators.slicing import SLICE_ROWS_SETTING
 from deskpulse.sources.storage import Folder
 from deskpulse.sources.versioned import SnapshotTable
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, data_files
 from tests.llm.rows import bag
 
 VERDICT = "doc_id keep_id group_size kept"
@@ -63,6 +63,21 @@ def test_the_index_remembers_earlier_batches(spark, documents, output_dir):
         assert sorted(row.keep_id for row in reopened.read().collect()) == [2, 5, 7, 8, 9]
 
 
+def test_a_compacted_index_knows_the_same_texts_in_one_file_per_bucket(spark, documents, tmp_path):
+    index = DigestIndex(Folder(spark, tmp_path / "grown"))
+    for first in (0, 100):
+        index.deduplicate(documents((n, f"text {n}") for n in range(first, first + 100)))
+    files = data_files(tmp_path / "grown")
+    assert len(files) > 20
+    for _ in range(2):
+        compacted = index.compacted(Folder(spark, tmp_path / "compacted"), 20 * DIGESTS_PER_BUCKET)
+        assert compacted.buckets == len(data_files(tmp_path / "compacted")) == 20
+    assert data_files(tmp_path / "grown") == files
+    assert_same_rows(compacted.read(), index.read().toArrow())
+    verdicts = compacted.deduplicate(documents([(1, "text  150"), (300, "new")]))
+    assert set(bag(verdicts, VERDICT)) == {(1, 150, 1, False), (300, 300, 1, True)}
+
+
 def test_a_batch_is_merged_with_the_index_without_shuffling_it(spark, output_dir, capsys):
     index = DigestIndex(Folder(spark, output_dir))
     batch = spark.range(9).selectExpr("unhex(sha2(string(id), 256)) AS digest").repartition(index.buckets, "digest")
