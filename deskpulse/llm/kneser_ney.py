@@ -29,11 +29,14 @@ VOCABULARY_SIZE = 2**24
 HEAD_SIZE = 1_000_000
 # Bounds the Bloom filter, of 64-bit cells, that keeps unknown n-grams out of the join.
 MAX_FILTER_CELLS = 2**21
+# The join's hot keys are counted in one of so many texts. That places its salts, and changes no score.
+_TEXTS_PER_PROBE = 64
 
 # Weights are whole millionths of a nat, so that their sums don't depend on the order of adding.
 _UNITS_PER_NAT = 1_000_000
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 _START, _END, _ODD_STEP = 1, 2, 0x9E3779B97F4A7C15
+_PARTS = "text_key bigint, ngram bigint, head_sum bigint, n_tokens bigint"
 
 
 def text_key() -> Column:
@@ -90,7 +93,8 @@ class KneserNey:
         """For each distinct ``text_key``: ``n_words`` and ``perplexity``, which is null if its model is unknown.
 
         A task scores copies once and adds up the commonest n-grams itself. The other known ones are sent
-        to their shards of the table, where adaptive execution splits any that is still hot.
+        to their shards of the table. Those that were rare in training but are common here, as in boilerplate,
+        are salted over several shards.
         """
         shared, order = texts.sparkSession.sparkContext.broadcast(self._summary(head_size)), self.order
 
@@ -98,11 +102,11 @@ class KneserNey:
             for batch in by_bytes(_without_copies(batches), "text"):
                 yield from _head_sums_and_tail(batch, order, *shared.value)
 
-        parts = texts.select("model", "text", text_key().alias("text_key")).mapInArrow(
-            look_up, "text_key bigint, ngram bigint, head_sum bigint, n_tokens bigint"
-        )
+        keyed = texts.select("model", "text", text_key().alias("text_key"))
+        probed = keyed.where(F.col("text_key") % _TEXTS_PER_PROBE == 0).mapInArrow(look_up, _PARTS)
+        demand = probed.groupBy("ngram").agg((F.count("*") * _TEXTS_PER_PROBE).alias("count"))
         sums = (
-            parts.join(self.weights, "ngram", "left")
+            salted_join(keyed.mapInArrow(look_up, _PARTS), self.weights, ["ngram"], "left", counts=demand)
             .groupBy("text_key")
             .agg(
                 F.sum(F.col("head_sum") + F.coalesce("weight", F.lit(0))).alias("weight"),
