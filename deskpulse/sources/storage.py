@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,14 +91,21 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within a block, Spark frees each query's shuffle files as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark's settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, Spark frees each query's shuffle files as it ends, not at some later garbage collection."""
+    return with_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"})
 
 
 @contextmanager
