@@ -27,6 +27,9 @@ from deskpulse.sources.storage import materialize, releasing_shuffles
 VOCABULARY_SIZE = 2**24
 # So many of the commonest n-grams, which would be the hot keys of the join, are broadcast instead.
 HEAD_SIZE = 1_000_000
+# New text as long as the training text holds an n-gram of tier t about 2**t times. The rarer ones are always
+# joined, also where they would fit in the head, so that the join takes a like share of small and large corpora.
+_LOWEST_HEAD_TIER = -2
 # Bounds the Bloom filter, of 64-bit cells, that keeps unknown n-grams out of the join.
 MAX_FILTER_CELLS = 2**21
 # The join's hot keys are counted in one of so many texts. That places its salts, and changes no score.
@@ -122,7 +125,7 @@ class KneserNey:
         """The n-grams of the highest tiers that fit in the head, their weights, and a Bloom filter of all n-grams."""
         tiers = sorted(self.weights.groupBy("tier").count().collect(), reverse=True)
         sizes = bounds_of(np.array([count for _, count in tiers], np.int64))
-        fitting = [tier for (tier, _), size in zip(tiers, sizes[1:]) if size <= head_size]
+        fitting = [tier for (tier, _), size in zip(tiers, sizes[1:]) if size <= head_size and tier >= _LOWEST_HEAD_TIER]
         head = self.weights.where(F.col("tier").isin(fitting)).select("ngram", "weight").toArrow()
         n_cells = min(MAX_FILTER_CELLS, 2 ** math.ceil(math.log2(sizes[-1] / 3 + 1)))
 
