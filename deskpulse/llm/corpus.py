@@ -1,9 +1,11 @@
 """The corpus tables, and what all operators agree on about texts, words and the identity of a document."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.sources.storage import Folder
+from deskpulse.sources.storage import Folder, with_settings
 from deskpulse.sources.tables import require
 
 SCHEMAS = {
@@ -16,6 +18,17 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Words are separated by ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Spark's defaults suit short rows. With whole texts, they make buffers of tens of megabytes in every task.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, Spark reads texts and hands them to Python a few at a time."""
+    return with_settings(spark, _SMALL_BATCHES)
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A whole corpus table with its declared schema."""

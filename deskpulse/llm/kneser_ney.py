@@ -34,6 +34,8 @@ _LOWEST_HEAD_TIER = -2
 MAX_FILTER_CELLS = 2**21
 # The join's hot keys are counted in one of so many texts. That places its salts, and changes no score.
 _TEXTS_PER_PROBE = 64
+# The n-grams of a batch take some thirty times the memory of its text.
+_BATCH_BYTES = 2**19
 
 # Weights are whole millionths of a nat, so that their sums don't depend on the order of adding.
 _UNITS_PER_NAT = 1_000_000
@@ -102,7 +104,7 @@ class KneserNey:
         shared, order = texts.sparkSession.sparkContext.broadcast(self._summary(head_size)), self.order
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in by_bytes(_without_copies(batches), "text"):
+            for batch in _without_copies(by_bytes(batches, "text", _BATCH_BYTES)):
                 yield from _head_sums_and_tail(batch, order, *shared.value)
 
         keyed = texts.select("model", "text", text_key().alias("text_key"))
@@ -188,7 +190,7 @@ def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
     """Every n-gram with its ``occurrences``, and a ``count`` that is the number of words seen before it, if any."""
 
     def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", _BATCH_BYTES):
             ngrams = _Ngrams.of(batch, order)
             for length in range(1, order + 1):
                 predicted = np.flatnonzero(ngrams.place >= max(1, length - 1))
@@ -238,7 +240,8 @@ def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         unseen = {key: row for row, key in enumerate(batch["text_key"].to_pylist()) if key not in seen}
         seen.update(unseen)
-        yield batch.take(pa.array(unseen.values(), pa.int64()))
+        if unseen:
+            yield batch.take(pa.array(unseen.values(), pa.int64()))
 
 
 def _filter_places(keys: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
