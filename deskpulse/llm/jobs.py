@@ -14,7 +14,7 @@ from deskpulse.llm.mixing import SourcePool
 from deskpulse.llm.packing import pack_documents
 from deskpulse.llm.passage_dedup import remove_repeated_passages
 from deskpulse.llm.pii.detection import find_personal_data, fit_tagger
-from deskpulse.llm.quality import MAX_TRAINING_DOCUMENTS, TRAINING_SHARE, classify_quality
+from deskpulse.llm.quality import classify_quality
 from deskpulse.llm.simhash import near_duplicates
 from deskpulse.llm.token_counts import count_tokens
 from deskpulse.llm.token_files import read_token_files, write_token_files
@@ -43,11 +43,11 @@ def quality_scores(
     spark: SparkSession,
     data_dir: str,
     *,
-    training_share: float = TRAINING_SHARE,
-    max_training_documents: int = MAX_TRAINING_DOCUMENTS,
+    training_share: float = 1.0,
+    max_training_documents: int | None = None,
     keep_share: float | None = None,
 ) -> DataFrame:
-    """Each document's perplexity under a model of trusted text, and whether its language's threshold keeps it."""
+    """Each document's perplexity under models of all trusted text, and whether its language's threshold keeps it."""
     docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
     training = {"training_share": training_share, "max_training_documents": max_training_documents}
     return classify_quality(docs, labels, keep_share=keep_share, **training).drop("text_hash")

@@ -65,7 +65,7 @@ class KneserNey:
         if order < 1:
             raise ValueError("an n-gram must have at least one word")
         with releasing_shuffles(texts.sparkSession):
-            counts = materialize(_adjusted_counts(texts, order))
+            counts = _adjusted_counts(texts, order)
             discounted = counts.join(F.broadcast(_discounts(counts)), ["model", "length"]).withColumn(
                 "discount", F.get("discounts", F.least("count", F.lit(3)).cast("int") - 1)
             )
@@ -188,22 +188,27 @@ class _Ngrams:
 
 def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
     """Every n-gram with its ``occurrences``, and a ``count`` that is the number of words seen before it, if any."""
+    names = ["model", "ngram", "context", "suffix", "length"]
 
     def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", _BATCH_BYTES):
             ngrams = _Ngrams.of(batch, order)
             for length in range(1, order + 1):
                 predicted = np.flatnonzero(ngrams.place >= max(1, length - 1))
+                _, firsts, times = np.unique(ngrams.keys[length][predicted], return_index=True, return_counts=True)
                 keys = ngrams.keys[0], ngrams.keys[length], ngrams.contexts(length), ngrams.keys[length - 1]
-                columns = [key[predicted].view(np.int64) for key in keys] + [np.full(len(predicted), length)]
-                yield pa.record_batch(columns, ["model", "ngram", "context", "suffix", "length"])
+                columns = [key[predicted[firsts]].view(np.int64) for key in keys] + [np.full(len(firsts), length)]
+                yield pa.record_batch([*columns, times], [*names, "occurrences"])
 
     listed = texts.select("model", "text").mapInArrow(
-        list_ngrams, "model bigint, ngram bigint, context bigint, suffix bigint, length bigint"
+        list_ngrams, "model bigint, ngram bigint, context bigint, suffix bigint, length bigint, occurrences bigint"
     )
-    ngrams = listed.groupBy(*listed.columns).agg(F.count("*").alias("occurrences"))
+    ngrams = materialize(listed.groupBy(*names).agg(F.sum("occurrences").alias("occurrences")))
     extensions = ngrams.groupBy(F.col("suffix").alias("ngram")).count()
-    return ngrams.join(extensions, "ngram", "left").withColumn("count", F.coalesce("count", "occurrences"))
+    # Nothing extends the longest n-grams, which are most of the table, so they stay out of the join.
+    shorter = materialize(ngrams.where(F.col("length") < order).join(extensions, "ngram", "left"))
+    both = shorter.unionByName(ngrams.where(F.col("length") == order), allowMissingColumns=True)
+    return both.withColumn("count", F.coalesce("count", "occurrences"))
 
 
 def _discounts(counts: DataFrame) -> DataFrame:

@@ -10,10 +10,8 @@ from deskpulse.llm.kneser_ney import KneserNey, text_key
 from deskpulse.operators.joins import Dimension, salted_join
 from deskpulse.sources.storage import materialize
 
-# A language's models learn from so many of its trusted texts, and from a share of all that it has on top.
+# Where a caller asks for only a share of the trusted texts, each language gives so many on top of it.
 BASE_TRAINING_DOCUMENTS = 100
-TRAINING_SHARE = 0.03
-MAX_TRAINING_DOCUMENTS = 10_000_000
 
 # A threshold falls between two bins of log perplexity that are so wide.
 _BIN_NATS = 0.05
@@ -23,15 +21,15 @@ def classify_quality(
     docs: DataFrame,
     labels: DataFrame,
     order: int = 3,
-    training_share: float = TRAINING_SHARE,
-    max_training_documents: int = MAX_TRAINING_DOCUMENTS,
+    training_share: float = 1.0,
+    max_training_documents: int | None = None,
     keep_share: float | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Score every document under a Kneser-Ney model of its ``lang``, and keep those up to a quantile of that language.
 
-    Trusted text is what ``labels`` gives ``quality`` 1 and doesn't call ``toxic``. The models grow with it, as
-    ``training_texts`` tells, and a ``training_share`` of 1 fits them on all of it. Each language has two, for
+    Trusted text is what ``labels`` gives ``quality`` 1 and doesn't call ``toxic``. The models learn from all of it,
+    unless ``training_share`` or ``max_training_documents`` asks for less. Each language has two, for
     the two halves of all texts, and a text is scored by the other half's: none looks fluent for having been learnt.
 
     The quantile is taken over all documents of the language. It is ``keep_share`` if given, and otherwise
@@ -71,8 +69,10 @@ def classify_quality(
     )
 
 
-def training_texts(trusted: DataFrame, share: float, max_documents: int, seed: int = 0) -> DataFrame:
-    """Draw the distinct ``language`` and ``text_hash`` to learn from.
+def training_texts(
+    trusted: DataFrame, share: float = 1.0, max_documents: int | None = None, seed: int = 0
+) -> DataFrame:
+    """The distinct ``language`` and ``text_hash`` to learn from: all of them, unless fewer are asked for.
 
     A language gives ``BASE_TRAINING_DOCUMENTS`` texts plus ``share`` of its own, or all that it has. Where
     that makes more than ``max_documents`` in all, every language gives less in proportion. Each text is drawn
@@ -81,9 +81,11 @@ def training_texts(trusted: DataFrame, share: float, max_documents: int, seed: i
     if not 0 <= share <= 1:
         raise ValueError("the training share must be from 0 to 1")
     distinct, count = trusted.select("language", "text_hash").distinct(), F.col("count")
+    if share == 1 and max_documents is None:
+        return distinct
     quota = F.least(count, BASE_TRAINING_DOCUMENTS + share * count)
     quotas = materialize(distinct.groupBy("language").count().withColumn("quota", quota))
-    scale = min(1.0, max_documents / (quotas.agg(F.sum("quota")).first()[0] or 1))
+    scale = 1.0 if max_documents is None else min(1.0, max_documents / (quotas.agg(F.sum("quota")).first()[0] or 1))
     is_drawn = uniform(seed, "text_hash") * count < scale * F.col("quota")
     return Dimension.of(quotas, ["language"]).join(distinct).where(is_drawn).select(*distinct.columns)
 

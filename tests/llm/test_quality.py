@@ -8,7 +8,7 @@ from itertools import groupby
 import pyarrow as pa
 import pytest
 
-from deskpulse.llm.corpus import read_corpus
+from deskpulse.llm.corpus import read_corpus, text_hash
 from deskpulse.llm.kneser_ney import VOCABULARY_SIZE, KneserNey, discounts, text_key
 from deskpulse.llm.quality import classify_quality, training_texts
 from deskpulse.operators.slicing import SLICE_ROWS_SETTING
@@ -142,3 +142,14 @@ def test_a_given_share_is_a_quantile_of_all_documents(spark, documents):
     assert 30 <= n_kept <= 33
     assert [row.kept for row in verdicts] == [True] * n_kept + [False] * (50 - n_kept)
     assert verdicts[0].max_perplexity == verdicts[n_kept - 1].perplexity
+
+
+def test_the_models_learn_from_every_trusted_text(spark, documents):
+    chance = random.Random(0)
+    docs = documents([(n, made_up_prose(chance, 20), "en") for n in range(400)])
+    labels = spark.createDataFrame([(n, 1, 0) for n in range(400)], LABELS)
+    rows = [(doc_id, text, digest % 2) for doc_id, text, digest in docs.select("doc_id", "text", text_hash()).collect()]
+    textbooks = [TextbookModel([text for _, text, half in rows if half == own], 3) for own in (0, 1)]
+    expected = {doc_id: textbooks[1 - half].perplexity(text) for doc_id, text, half in rows}
+    found = classify_quality(docs, labels).select("doc_id", "perplexity")
+    assert dict(found.collect()) == pytest.approx(expected, rel=1e-5)
