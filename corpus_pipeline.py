@@ -19,7 +19,10 @@ from deskpulse.sources.storage import materialize, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no words, or too high a perplexity for their language. Repeated rows stay."""
+    """Drop the documents that have no words, or too high a perplexity for their language. Repeated rows stay.
+
+    The language models learn from every document that ``labels`` trusts.
+    """
     return keep_documents(docs, classify_quality(docs, read_corpus(spark, sf_dir, "labels")))
 
 

@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
 from deskpulse.llm.corpus import DOCUMENT_COLUMNS
+from deskpulse.llm.kneser_ney import KneserNey
 from deskpulse.sources.storage import materialize
 from tests.llm.rows import bag
 
@@ -51,3 +53,13 @@ def test_the_sample_loses_its_junk_and_its_copies(spark, samples, sample_rows):
     assert len(set(texts)) == len(texts) > len(sample_rows) / 2
     assert set(copies.values()) == {1, 2}
     assert sum(label["doc_id"] in copies for label in labels if label["quality"] == 0) <= 2
+
+
+def test_the_filter_learns_from_every_trusted_text(spark, documents, tmp_path, monkeypatch):
+    rows = [(n, f"this is text number {n}", "en") for n in range(500)]
+    labels = pa.table({"doc_id": range(400), "quality": pa.array([1] * 400, "i4"), "toxic": pa.array([0] * 400, "i4")})
+    pq.write_table(labels, tmp_path / "labels.parquet")
+    learnt, train = [], KneserNey.train
+    monkeypatch.setattr(KneserNey, "train", lambda texts, order: learnt.extend(texts.collect()) or train(texts, order))
+    corpus_pipeline.filter_quality(spark, documents(rows), str(tmp_path))
+    assert sorted(row.text for row in learnt) == sorted(text for _, text, _ in rows[:400])
