@@ -5,10 +5,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.llm.corpus import small_batches, text_hash, text_or_empty, uniform
+from deskpulse.llm.corpus import text_hash, text_or_empty, uniform
 from deskpulse.llm.kneser_ney import KneserNey, text_key
 from deskpulse.operators.joins import Dimension, salted_join
-from deskpulse.sources.storage import materialize
+from deskpulse.sources.storage import materialize, small_batches
 
 # Where a caller asks for only a share of the trusted texts, each language gives so many on top of it.
 BASE_TRAINING_DOCUMENTS = 100

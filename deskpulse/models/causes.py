@@ -18,7 +18,7 @@ from deskpulse.operators.joins import Dimension
 from deskpulse.parsers.devices import power_profiles
 from deskpulse.parsers.layouts import application, is_valid, spread_snapshots, with_windows
 from deskpulse.sources.schemas import SERIES
-from deskpulse.sources.storage import materialize
+from deskpulse.sources.storage import materialize, small_batches
 from deskpulse.sources.tables import read_gauges, read_table
 
 # One control is taken from every window of this many seconds without a critical reading.
@@ -119,7 +119,8 @@ def _states_at(moments: DataFrame, trees: DataFrame, captures: DataFrame) -> Dat
     seen = layouts.select(
         F.bitwise_not("tree_id").alias("seq"), "host", "ts", F.struct("ts", apps.alias("apps")).alias("layout")
     )
-    facts = materialize(seen).unionByName(power_profiles(captures), allowMissingColumns=True)
+    with small_batches(trees.sparkSession):
+        facts = materialize(seen).unionByName(power_profiles(captures), allowMissingColumns=True)
 
     def causes(kind: str, names: Column) -> Column:
         known = F.array_compact(F.coalesce(names, F.array()))

@@ -15,6 +15,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from deskpulse.functions.deep_json import decode, strict_decoder
 
+# Python objects take several times the memory of Arrow's values, so only so many documents become them at once.
+_DOCUMENTS_AT_ONCE = 128
+
 # What every node gets. ``path`` holds the array positions from the top, as in "/1/0/2".
 _STRUCTURE = {
     "path": pa.string(),
@@ -122,11 +125,15 @@ def _per_document(
 ) -> Column:
     result_type = pa.list_(pa.struct(columns))
 
-    def list_nodes(documents: pa.Array) -> pa.Array:
+    def list_few(documents: pa.Array) -> pa.Array:
         decoder = strict_decoder()
         tops = (_parse_object(decoder, document) for document in documents.to_pylist())
         return pa.array([None if top is None else list(rows_of(top)) for top in tops], result_type)
 
+    def list_nodes(documents: pa.Array) -> pa.Array:
+        starts = range(0, len(documents) or 1, _DOCUMENTS_AT_ONCE)
+        return pa.concat_arrays([list_few(documents.slice(start, _DOCUMENTS_AT_ONCE)) for start in starts])
+
     # Spark would parse each document again for every filter that it could push below this function.
     return F.arrow_udf(list_nodes, from_arrow_type(result_type)).asNondeterministic()(document)
 

@@ -2,13 +2,16 @@
 
 import json
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from deskpulse.functions.deep_json import decode_with_stack, strict_decoder
 from deskpulse.functions.patterns import compile_pattern
 from deskpulse.operators import rules
-from deskpulse.operators.trees import TreeShape, flatten_tree
+from deskpulse.operators.trees import TreeShape, flatten_tree, tree_nodes
 from deskpulse.plans import window_rules, windows
 from deskpulse.sources.storage import Folder
 from deskpulse.sources.versioned import SnapshotTable
@@ -166,3 +169,18 @@ def test_a_very_long_title_is_matched(spark, tables):
     )
     for job in (window_rules.match_rules, window_rules.own_rule_matches):
         assert rows_of(job(spark, data_dir), "action", by="path") == ["float"]
+
+
+def test_a_large_batch_never_becomes_python_objects_all_at_once(spark, monkeypatch):
+    kernels, arrow_udf = [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda kernel, kind: kernels.append(kernel) or arrow_udf(kernel, kind))
+    tree_nodes("payload", TreeShape())
+    batch = pa.array(json.dumps({"id": n, "nodes": [{"name": "x" * 2000}]}) for n in range(5000))
+    tracemalloc.start()
+    try:
+        nodes = kernels[0](batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [[node["parent_id"] for node in tree] for tree in nodes.to_pylist()] == [[None, n] for n in range(5000)]
+    assert peak < batch.nbytes / 5
