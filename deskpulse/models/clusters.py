@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.severity import CPU_WARNING
+from deskpulse.operators.spreading import distinct_messages
 from deskpulse.sources.storage import job_folder, materialize
 from deskpulse.sources.tables import read_gauges
 from deskpulse.sources.versioned import publish
@@ -44,8 +45,7 @@ def usage_points(readings: DataFrame) -> DataFrame:
     """The three usage figures of each host with enough finite readings of both metrics."""
     cpu, memory = (F.when(F.col("metric") == metric, F.col("value")) for metric in ("cpu", "memory"))
     return (
-        readings.select("seq", "host", "metric", "value")
-        .distinct()
+        distinct_messages(readings.select("seq", "host", "metric", "value"))
         .groupBy("host")
         .agg(
             F.avg(cpu).alias("mean_cpu"),

@@ -9,6 +9,7 @@ from deskpulse.operators.asof import as_of_join
 from deskpulse.operators.inventory import listed_with
 from deskpulse.operators.joins import Dimension
 from deskpulse.operators.medians import histogram, histogram_median
+from deskpulse.operators.spreading import distinct_messages
 from deskpulse.sources.schemas import MESSAGE, SERIES
 from deskpulse.sources.storage import job_folder, materialize
 from deskpulse.sources.tables import read_gauges, read_table
@@ -42,7 +43,7 @@ def reading_anomalies(
     """
     gauges = read_gauges(spark, data_dir, ["cpu", "memory", "temperature"]).select(*MESSAGE, "metric", "value")
     value, median = F.col("value"), F.col("median_value")
-    counts = histogram(gauges.distinct(), SERIES, value)
+    counts = histogram(distinct_messages(gauges), SERIES, value)
     medians = (
         histogram_median(counts, SERIES)
         .where(F.col("n_values") >= min_readings)
@@ -74,9 +75,7 @@ def disk_full_forecast(spark: SparkSession, data_dir: str, *, low_pct: float = D
         return F.when(F.abs(figure) < NEGLIGIBLE, 0.0).otherwise(figure)
 
     trends = (
-        read_gauges(spark, data_dir, ["disk_free"])
-        .select(*MESSAGE, "value")
-        .distinct()
+        distinct_messages(read_gauges(spark, data_dir, ["disk_free"]).select(*MESSAGE, "value"))
         .groupBy("host")
         .agg(
             F.count("*").alias("n_readings"),

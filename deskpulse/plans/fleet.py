@@ -20,6 +20,7 @@ from deskpulse.functions.times import (
 )
 from deskpulse.operators.inventory import with_inventory
 from deskpulse.operators.medians import histogram, histogram_median
+from deskpulse.operators.spreading import distinct_messages
 from deskpulse.operators.timeline import Timeline, greatest
 from deskpulse.sources.schemas import MESSAGE, SERIES
 from deskpulse.sources.storage import materialize
@@ -37,10 +38,11 @@ SKETCH_BITS = 14
 
 def fleet_health_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics of the health gauges per site and model, per site, and for the whole fleet."""
+    graded = read_gauges(spark, data_dir, HEALTH_METRICS).select(
+        "seq", *SERIES, utc_day("ts").alias("day"), "value", is_critical().alias("critical")
+    )
     per_host = (
-        read_gauges(spark, data_dir, HEALTH_METRICS)
-        .select("seq", *SERIES, utc_day("ts").alias("day"), "value", is_critical().alias("critical"))
-        .distinct()
+        distinct_messages(graded)
         .groupBy("day", *SERIES)
         .agg(
             F.count("*").alias("n_readings"),
@@ -138,7 +140,7 @@ def clock_offsets(spark: SparkSession, data_dir: str, *, tolerance_s: int = 60)
 
     The offset is the median over the host's readings, which the few that arrive hours late don't move.
     """
-    readings = read_table(spark, data_dir, "readings").select(*MESSAGE, "received_at").distinct()
+    readings = distinct_messages(read_table(spark, data_dir, "readings").select(*MESSAGE, "received_at"))
     offsets = histogram(readings, ["host"], micros_between("received_at", "ts"))
     ahead_s = F.col("median") / MICROS
     return histogram_median(offsets, ["host"]).select(
@@ -153,10 +155,9 @@ def metric_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail percentiles of every metric per hardware model, for choosing bounds."""
     values = read_gauges(spark, data_dir).select("seq", *SERIES, "value")
     estimates = F.percentile_approx("value", list(QUANTILES.values()), PERCENTILE_ACCURACY)
+    modelled = with_inventory(values, read_table(spark, data_dir, "hosts"), "model", reduced=False)
     return (
-        with_inventory(values, read_table(spark, data_dir, "hosts"), "model", reduced=False)
-        .drop("host")
-        .distinct()
+        distinct_messages(modelled.drop("host"), n_rows=values.count())
         .groupBy("metric", "model")
         .agg(F.count("*").alias("n_readings"), *(estimates[at].alias(name) for at, name in enumerate(QUANTILES)))
     )

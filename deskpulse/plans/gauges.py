@@ -19,6 +19,7 @@ from deskpulse.functions.zones import known_zone, same_local_hour
 from deskpulse.operators import resampling
 from deskpulse.operators.inventory import with_inventory
 from deskpulse.operators.spans import trailing
+from deskpulse.operators.spreading import distinct_messages
 from deskpulse.operators.timeline import Timeline, greatest, least, total
 from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE, SERIES
 from deskpulse.sources.tables import read_gauges, read_table
@@ -112,9 +113,7 @@ def local_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's processor load by weekday and hour on its hosts' own clocks. Every host weighs the same."""
     sums = [F.sum("n_readings").alias("n_readings"), F.sum("sum_pct").alias("sum_pct")]
     periods = (
-        read_gauges(spark, data_dir, ["cpu"])
-        .select(*MESSAGE, "value")
-        .distinct()
+        distinct_messages(read_gauges(spark, data_dir, ["cpu"]).select(*MESSAGE, "value"))
         .groupBy("host", same_local_hour("ts").alias("period"))
         .agg(F.count("*").alias("n_readings"), F.sum("value").alias("sum_pct"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import HOUR, floor_time, utc_day
+from deskpulse.operators.spreading import distinct_messages
 from deskpulse.sources.deliveries import pending_deliveries
 from deskpulse.sources.schemas import EVENT_ORDER, SERIES
 from deskpulse.sources.sinks import days_in
@@ -74,7 +75,7 @@ def hourly_rollup_backfill(
     for version, revision, _, delivery in pending_deliveries(read_gauges(spark, data_dir), summary, through):
         readings = delivery.select(*SERIES, *EVENT_ORDER, "value", utc_day("ts").alias("day"))
         added = (
-            readings.distinct()
+            distinct_messages(readings)
             .withColumn("hour_start", floor_time("ts", HOUR))
             .groupBy(*hour)
             .agg(
