@@ -8,6 +8,7 @@ from deskpulse.functions.times import MICROS, micros_between, utc_day
 from deskpulse.operators import grading
 from deskpulse.operators.medians import histogram, histogram_median
 from deskpulse.operators.selection import newest
+from deskpulse.operators.spreading import distinct_messages
 from deskpulse.operators.timeline import Timeline
 from deskpulse.parsers import configs
 from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE, SERIES
@@ -53,12 +54,15 @@ def bar_poll_compliance(spark: SparkSession, data_dir: str, *, tolerance: float
 
 
 def status_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every usable reading as a status record: as Parquet in ``records`` and as JSON lines in ``export``."""
-    readings = read_gauges(spark, data_dir).drop("received_at").distinct()
+    """Store every usable reading as a status record: as Parquet in ``records`` and as JSON lines in ``export``.
+
+    The JSON files are compressed with gzip.
+    """
+    readings = distinct_messages(read_gauges(spark, data_dir).drop("received_at"), clustered_by=("metric", "ts"))
     records = grading.status_records(readings).withColumn("day", utc_day("ts"))
     folder = job_folder(spark, output_dir, "status_records")
     table = AppendTable(folder / "records", records.schema, partition_by=("metric", "day"))
-    table.add(records)
+    table.add(records, clustered=True)
     stored = table.read()
     AppendTable(folder / "export", records.schema, file_format="json").add(stored, clustered=True)
     return stored.drop("day")

@@ -45,3 +45,12 @@ def test_summaries_drop_copies_in_tasks_of_bounded_size(spark, tables, readings,
     result = jobs()[job](spark, tables(readings=readings * 2))
     assert first_shuffle(result) == ("seq", n_tasks)
     assert {row.n_readings for row in result.collect()} == {len(readings)}
+
+
+def test_records_are_written_by_bounded_tasks_and_exported_compressed(spark, tables, readings, n_tasks, output_dir):
+    result = jobs()["status_records"](spark, tables(readings=readings * 2), output_dir)
+    folder = Path(output_dir) / "status_records"
+    assert len(data_files(folder / "records")) == n_tasks
+    lines = [line for path in data_files(folder / "export") for line in gzip.decompress(path.read_bytes()).splitlines()]
+    exported = sorted((record["seq"], record["full_text"]) for record in map(json.loads, lines))
+    assert exported == rows_of(result, "seq full_text") == [(row["seq"], "cpu 80%") for row in readings]
