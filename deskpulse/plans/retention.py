@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.times import HOUR, floor_time, plus_seconds, utc_day
+from deskpulse.operators.spreading import distinct_messages, spread
 from deskpulse.sources.schemas import EVENT_ORDER
 from deskpulse.sources.sinks import days_in
 from deskpulse.sources.storage import job_folder
@@ -61,16 +62,18 @@ def _copy_arrivals(readings: DataFrame, store: DailyTable, marks: SnapshotTable)
         version = 2 * math.ceil(marks.versions.next_number() / 2)
         known = copied.unionByName(readings.select(*copied.columns))
         marks.commit(version, known.where(arrival == last_instant(readings)))
-        store.commit(version, arrivals.distinct().unionByName(store.read(days)).hint("rebalance", "day", "metric"))
+        store.commit(version, distinct_messages(arrivals, clustered_by=("day", "metric")).unionByName(store.read(days)))
 
 
 def _thin_old_days(store: DailyTable, cutoff: date, version: int) -> None:
     copies = {folder.path for number, folder in store.versions.complete().items() if number % 2 == 0}
     due = [day for day, folder in store.days().items() if day < cutoff and folder.parent.path in copies]
     if due:
+        keys = ("day", "metric", "host", "window")
+        windowed = finite_readings(store.read(due)).withColumn("window", floor_time("ts", THINNED_WINDOW_S))
         thinned = (
-            finite_readings(store.read(due))
-            .groupBy("host", "metric", "day", floor_time("ts", THINNED_WINDOW_S).alias("window"))
+            spread(windowed, keys, in_ranges=True)
+            .groupBy(*keys)
             .agg(F.max(F.struct(*EVENT_ORDER, "value", "state")).alias("last"), F.sum("stands_for").alias("stands_for"))
         )
         store.restate(version, thinned.select("*", "last.*"), due)

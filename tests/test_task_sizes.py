@@ -54,3 +54,12 @@ def test_records_are_written_by_bounded_tasks_and_exported_compressed(spark, tab
     lines = [line for path in data_files(folder / "export") for line in gzip.decompress(path.read_bytes()).splitlines()]
     exported = sorted((record["seq"], record["full_text"]) for record in map(json.loads, lines))
     assert exported == rows_of(result, "seq full_text") == [(row["seq"], "cpu 80%") for row in readings]
+
+
+def test_readings_are_copied_and_thinned_by_bounded_tasks(spark, tables, readings, n_tasks, output_dir):
+    late = [{**row, "received_at": 3 * 86_400} for row in readings]
+    result = jobs()["readings_retention"](spark, tables(readings=late * 2), output_dir)
+    assert rows_of(result, "seq stands_for") == [(row["seq"], 2) for row in readings[1::2]]
+    copied, thinned = map(data_files, sorted(Path(output_dir).glob("readings_retention/version=*")))
+    assert len(copied) == n_tasks
+    assert len(thinned) >= n_tasks / 2
