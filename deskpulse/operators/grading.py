@@ -9,6 +9,7 @@ from deskpulse.functions.display import COLORS, FORMATS, Format, reading_text
 from deskpulse.functions.numbers import finite_or_null, is_finite
 from deskpulse.functions.severity import POLICIES, Policy, reading_severity, reading_urgency
 from deskpulse.operators.joins import Dimension
+from deskpulse.operators.spreading import spread
 from deskpulse.sources.schemas import MESSAGE
 from deskpulse.sources.tables import finite_readings
 
@@ -60,7 +61,7 @@ def band_lookup(readings: DataFrame, bands: DataFrame) -> DataFrame:
     ranges = bands.unionByName(bands.select("metric", "scale_name").distinct(), allowMissingColumns=True)
     return (
         Dimension.of(ranges, ["metric"])
-        .join(readings.select(*MESSAGE, "metric", "value", "state"))
+        .join(spread(readings.select(*MESSAGE, "metric", "value", "state"), ["seq"]))
         .where(F.col("band").isNull() | (is_finite(F.col("value")) & above & below))
         .groupBy("seq", "scale_name", "host", "ts", "metric")
         .agg(F.min("band").alias("band"))

@@ -14,6 +14,7 @@ from deskpulse.operators.intervals import with_chain_start
 from deskpulse.operators.inventory import listed_with
 from deskpulse.operators.selection import first_match
 from deskpulse.operators.settings import OVERRIDE_RANK, SETTINGS, numeric_value, set_overrides
+from deskpulse.operators.spreading import distinct_messages
 from deskpulse.operators.timeline import Timeline, nearest
 from deskpulse.sources.schemas import EVENT_ORDER, MESSAGE, SERIES
 from deskpulse.sources.storage import materialize
@@ -29,7 +30,7 @@ ADJUSTABLE_METRICS = ("cpu", "temperature")
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity and urgency of every reading under the fleet's standard policies."""
-    return grading.threshold_alerts(read_table(spark, data_dir, "readings").drop("received_at").distinct())
+    return grading.threshold_alerts(distinct_messages(read_table(spark, data_dir, "readings").drop("received_at")))
 
 
 def band_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

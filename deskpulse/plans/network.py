@@ -12,6 +12,7 @@ from deskpulse.operators.asof import as_of_join
 from deskpulse.operators.inventory import UNKNOWN, with_inventory
 from deskpulse.operators.joins import Dimension
 from deskpulse.operators.selection import top_per_key
+from deskpulse.operators.spreading import distinct_messages
 from deskpulse.operators.timeline import Timeline, greatest, total
 from deskpulse.parsers import network
 from deskpulse.parsers.captures import of_source
@@ -47,7 +48,8 @@ def primary_interface(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter samples of the interface that each host is set to use, or else routes through."""
     counters = read_table(spark, data_dir, "counters").select("seq", *rates.INTERFACE, "ts", *rates.COUNTERS)
     routes = network.default_routes(read_table(spark, data_dir, "captures"))
-    return interfaces.primary_interface(counters, routes, read_table(spark, data_dir, "host_settings")).distinct()
+    samples = interfaces.primary_interface(counters, routes, read_table(spark, data_dir, "host_settings"))
+    return distinct_messages(samples, n_rows=counters.count())
 
 
 def counter_rate(

@@ -63,3 +63,9 @@ def test_readings_are_copied_and_thinned_by_bounded_tasks(spark, tables, reading
     copied, thinned = map(data_files, sorted(Path(output_dir).glob("readings_retention/version=*")))
     assert len(copied) == n_tasks
     assert len(thinned) >= n_tasks / 2
+
+
+def test_readings_are_graded_in_tasks_of_bounded_size(spark, tables, readings, n_tasks, first_shuffle):
+    result = jobs()["threshold_alerts"](spark, tables(readings=readings * 2))
+    assert first_shuffle(result) == ("seq", n_tasks)
+    assert rows_of(result, "seq severity") == [(row["seq"], "critical") for row in readings]
