@@ -69,3 +69,7 @@ def test_readings_are_graded_in_tasks_of_bounded_size(spark, tables, readings, n
     result = jobs()["threshold_alerts"](spark, tables(readings=readings * 2))
     assert first_shuffle(result) == ("seq", n_tasks)
     assert rows_of(result, "seq severity") == [(row["seq"], "critical") for row in readings]
+
+
+def test_few_readings_are_grouped_where_they_are_read(spark, tables, readings, first_shuffle):
+    assert first_shuffle(jobs()["metric_percentiles_approx"](spark, tables(readings=readings[:TASK_ROWS]))) is None
