@@ -1,4 +1,4 @@
-"""Interpolated modified Kneser-Ney language models (Chen and Goodman, 1998), trained and applied by joins.
+"""Interpolated modified Kneser-Ney language models (Chen and Goodman, 1998), trained and applied shard by shard.
 
 The recursion of the model telescopes. A text's log probability is that under a uniform model, plus one
 weight for each occurrence of a known n-gram of any length: what that n-gram gains over the next shorter
@@ -10,137 +10,230 @@ length of the run; otherwise a text that stutters a common word would look more
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.arrays import bounds_of, by_bytes, ranges, row_of, row_sums, scramble
-from deskpulse.llm.words import Words
-from deskpulse.operators.joins import salted_join
-from deskpulse.sources.storage import materialize, releasing_shuffles
+from deskpulse.llm.arrays import bounds_of, by_bytes, row_sums
+from deskpulse.llm.ngrams import (
+    BATCH_BYTES,
+    CELLS,
+    LOOKUPS,
+    MANY,
+    N_SUMS,
+    SCORES,
+    TALLIES,
+    TALLY_COLUMNS,
+    TEXTS_PER_PROBE,
+    TIERS,
+    WEIGHTS,
+    WORDS,
+    Layout,
+    Ngrams,
+    ShardCounts,
+    count_across_shards,
+    list_windows,
+    sums_by,
+    text_key,
+)
+from deskpulse.llm.shards import BLOCKS, as_rows, passes, per_shard, received, send
+from deskpulse.operators.slicing import DEFAULT_SLICE_ROWS, SLICE_ROWS_SETTING
+from deskpulse.sources.storage import materialize, releasing_shuffles, temporary_table
 
 # The shortest model is interpolated with a uniform one over so many words, whatever it was trained on.
 VOCABULARY_SIZE = 2**24
 # So many of the commonest n-grams, which would be the hot keys of the join, are broadcast instead.
 HEAD_SIZE = 1_000_000
-# New text as long as the training text holds an n-gram of tier t about 2**t times. The rarer ones are always
-# joined, also where they would fit in the head, so that the join takes a like share of small and large corpora.
-_LOWEST_HEAD_TIER = -2
+# The training text holds an n-gram of tier t at least 2**t times. The rarest ones are always joined, also where
+# they would fit in the head, so that the join takes a like share of small and large corpora.
+_LOWEST_HEAD_TIER = 1
 # Bounds the Bloom filter, of 64-bit cells, that keeps unknown n-grams out of the join.
 MAX_FILTER_CELLS = 2**21
-# The join's hot keys are counted in one of so many texts. That places its salts, and changes no score.
-_TEXTS_PER_PROBE = 64
-# The n-grams of a batch take some thirty times the memory of its text.
-_BATCH_BYTES = 2**19
+# A shard that is asked for more n-grams than this is copied to several tasks.
+_LOOKUPS_PER_TASK = 2**21
+# The join is made in passes, each of which shuffles about so many n-grams for every token that is scored.
+_JOINED_PER_TOKEN = 0.5
+_WEIGHING_PASSES = 2
 
 # Weights are whole millionths of a nat, so that their sums don't depend on the order of adding.
 _UNITS_PER_NAT = 1_000_000
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
-_START, _END, _ODD_STEP = 1, 2, 0x9E3779B97F4A7C15
-_PARTS = "text_key bigint, ngram bigint, head_sum bigint, n_tokens bigint"
-
-
-def text_key() -> Column:
-    """Identifies a ``text`` under a ``model``."""
-    return F.xxhash64("model", "text")
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A few models, such as one per language, in one table of ``ngram``, ``weight`` and a ``tier`` of commonness.
+    """A few models, such as one per language, in shards of ``ngram``, ``weight`` and a ``tier`` of commonness.
 
-    Both methods take rows of a ``text`` and the number of its ``model``, neither of them null.
+    Both methods take rows of a ``text`` and the number of its ``model``, neither of them null. As a context
+    manager, it frees its scratch space at the end of the block, so its perplexities must be stored by then.
     """
 
     weights: DataFrame
-    order: int
+    layout: Layout
+    empty_weights: pd.Series
+    resources: ExitStack
+
+    def __enter__(self) -> "KneserNey":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.resources.close()
 
     @classmethod
     def train(cls, texts: DataFrame, order: int = 3) -> "KneserNey":
-        """Estimate the models now. Every step is a grouping or a join, sharded by the hash of an n-gram."""
+        """Estimate the models now.
+
+        The shards count their n-grams twice, first for the sums that span shards and then to weigh them,
+        because a table of all counts would be several times the size of the text.
+        """
         if order < 1:
             raise ValueError("an n-gram must have at least one word")
-        with releasing_shuffles(texts.sparkSession):
-            counts = _adjusted_counts(texts, order)
-            discounted = counts.join(F.broadcast(_discounts(counts)), ["model", "length"]).withColumn(
-                "discount", F.get("discounts", F.least("count", F.lit(3)).cast("int") - 1)
-            )
-            contexts = materialize(
-                discounted.groupBy("context").agg(
-                    F.sum("count").alias("total"),
-                    (F.sum("discount") / F.sum("count")).alias("backoff"),
-                    (F.sum("occurrences") - 1.0).alias("expected"),
-                    F.count("*").alias("count"),
-                )
-            )
-            in_context = salted_join(discounted, contexts.drop("count", "expected"), ["context"], counts=contexts)
-            shares = in_context.select(
-                "ngram",
-                "suffix",
-                "length",
-                "count",
-                "backoff",
-                ((F.col("count") - F.col("discount")) / F.col("total")).alias("share"),
-                (F.col("occurrences") - F.col("discount")).alias("expected"),
-            )
-            costs = contexts.select("context", F.log("backoff"), "expected")
-            weights = _gains(materialize(shares), order).union(costs).groupBy("ngram").agg(
-                F.round(F.sum("weight") * _UNITS_PER_NAT).cast("int").alias("weight"),
-                F.floor(F.log2(F.max("expected") + 0.001)).alias("tier"),
-            )
-            return cls(materialize(weights), order)
+        spark = texts.sparkSession
+        with releasing_shuffles(spark), ExitStack() as kept, ExitStack() as interim:
+            stored = interim.enter_context(temporary_table(texts.select("model", "text"), "zstd"))
+            layout = Layout.of(stored, order)
+            sums = interim.enter_context(temporary_table(count_across_shards(stored, layout)))
+            smoothing, parts = _Smoothing.of(sums, layout), []
+            for shards in passes(spark, layout.n_shards, _WEIGHING_PASSES):
+                blocks = list_windows(stored, layout, shards).union(_within(sums, shards))
+                weights = per_shard(blocks, len(shards), partial(_weigh_shard, layout, smoothing))
+                parts.append(kept.enter_context(temporary_table(weights)))
+            costs = np.log(smoothing.backoff(np.arange(len(layout.models)), 1, smoothing.empty_sums))
+            return cls(reduce(DataFrame.union, parts), layout, pd.Series(_units(costs), layout.models), kept.pop_all())
 
     def perplexities(self, texts: DataFrame, head_size: int = HEAD_SIZE) -> DataFrame:
         """For each distinct ``text_key``: ``n_words`` and ``perplexity``, which is null if its model is unknown.
 
         A task scores copies once and adds up the commonest n-grams itself. The other known ones are sent
-        to their shards of the table. Those that were rare in training but are common here, as in boilerplate,
-        are salted over several shards.
+        to their shards of the table. Where some were rare in training but are common here, as in boilerplate,
+        their shard is salted over several tasks. All passes of that join but the last are made now.
         """
-        shared, order = texts.sparkSession.sparkContext.broadcast(self._summary(head_size)), self.order
-
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _without_copies(by_bytes(batches, "text", _BATCH_BYTES)):
-                yield from _head_sums_and_tail(batch, order, *shared.value)
-
+        spark = texts.sparkSession
+        tiers = dict(as_rows(self.weights, TIERS, ["tier", "n"]).groupBy("tier").sum("n").collect())
+        summary = self._summary(tiers, head_size)
         keyed = texts.select("model", "text", text_key().alias("text_key"))
-        probed = keyed.where(F.col("text_key") % _TEXTS_PER_PROBE == 0).mapInArrow(look_up, _PARTS)
-        demand = probed.groupBy("ngram").agg((F.count("*") * _TEXTS_PER_PROBE).alias("count"))
-        sums = (
-            salted_join(keyed.mapInArrow(look_up, _PARTS), self.weights, ["ngram"], "left", counts=demand)
-            .groupBy("text_key")
-            .agg(
-                F.sum(F.col("head_sum") + F.coalesce("weight", F.lit(0))).alias("weight"),
-                F.sum("n_tokens").alias("n_tokens"),
-                (F.max("n_tokens") - 1).alias("n_words"),
-            )
-        )
-        # A text that several tasks scored is in both sums as often, which cancels.
+        salts, n_passes = self._salts_and_passes(keyed, summary, sum(tiers.values()))
+        *early, last = (self._joined(keyed, summary, salts, part) for part in passes(spark, int(salts.sum()), n_passes))
+        with releasing_shuffles(spark):
+            parts = reduce(DataFrame.union, map(materialize, early), last)
+        sums = parts.groupBy("text_key").agg(F.sum("weight").alias("weight"), F.max("n_tokens").alias("n_tokens"))
         perplexity = VOCABULARY_SIZE * F.exp(-(F.col("weight") / F.col("n_tokens")) / _UNITS_PER_NAT)
-        return sums.select("text_key", "n_words", F.when(F.col("weight") != 0, perplexity).alias("perplexity"))
+        n_words = (F.col("n_tokens") - 1).alias("n_words")
+        return sums.select("text_key", n_words, F.when(F.col("weight") != 0, perplexity).alias("perplexity"))
 
-    def _summary(self, head_size: int) -> tuple[pd.Index, np.ndarray, np.ndarray]:
-        """The n-grams of the highest tiers that fit in the head, their weights, and a Bloom filter of all n-grams."""
-        tiers = sorted(self.weights.groupBy("tier").count().collect(), reverse=True)
-        sizes = bounds_of(np.array([count for _, count in tiers], np.int64))
-        fitting = [tier for (tier, _), size in zip(tiers, sizes[1:]) if size <= head_size and tier >= _LOWEST_HEAD_TIER]
-        head = self.weights.where(F.col("tier").isin(fitting)).select("ngram", "weight").toArrow()
-        n_cells = min(MAX_FILTER_CELLS, 2 ** math.ceil(math.log2(sizes[-1] / 3 + 1)))
+    def _summary(self, tiers: dict[int, int], head_size: int) -> "_Summary":
+        """The n-grams of the highest tiers that fit in the head, their weights, and a Bloom filter of each shard."""
+        size_from = {tier: sum(n for other, n in tiers.items() if other >= tier) for tier in tiers}
+        fitting = [tier for tier, size in size_from.items() if size <= head_size and tier >= _LOWEST_HEAD_TIER]
+        n_cells = min(MAX_FILTER_CELLS, sum(tiers.values()) // 3) // self.layout.n_shards + 1
 
-        def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                cell, bits = _filter_places(batch["ngram"].to_numpy().view(np.uint64), n_cells)
-                yield pa.record_batch({"cell": cell, "bits": bits.view(np.int64)})
+                for row, shard in enumerate(batch["shard"].to_pylist()):
+                    ngrams, weights, ngram_tiers = received(batch.slice(row, 1), WEIGHTS, 3)
+                    in_head, cells = np.isin(ngram_tiers, fitting), np.zeros(n_cells, np.int64)
+                    np.bitwise_or.at(cells, *_filter_places(ngrams, n_cells))
+                    yield send(WEIGHTS, shard, [ngrams[in_head], weights[in_head]])
+                    yield send(CELLS, shard, [shard * n_cells + np.arange(n_cells), cells])
+
+        blocks = self.weights.where(F.col("kind") == WEIGHTS).mapInArrow(summarize, BLOCKS).toArrow()
+        head, head_weights = received(blocks, WEIGHTS, 2)
+        cells = np.zeros((self.layout.n_shards, n_cells), np.int64)
+        cells.put(*received(blocks, CELLS, 2))
+        shared = self.weights.sparkSession.sparkContext.broadcast((pd.Index(head), head_weights.astype("i4"), cells))
+        self.resources.callback(shared.destroy)
+        return _Summary(self.layout, self.empty_weights, shared)
+
+    def _salts_and_passes(self, keyed: DataFrame, summary: "_Summary", n_ngrams: int) -> tuple[np.ndarray, int]:
+        """How many tasks each shard needs to score these texts, and how many passes the join needs."""
+
+        def list_lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _without_copies(batches):
+                ngrams = Ngrams.of(batch, summary.layout.order)
+                for length, keys in enumerate(ngrams.keys[1:], 1):
+                    shards = summary.layout.shards(ngrams, length)
+                    _, tail = summary.look_up(keys, shards, ngrams.place >= length - 1)
+                    yield pa.record_batch({"shard": shards[tail], "ngram": keys[tail], "n": np.ones_like(tail)})
+                yield pa.record_batch({"shard": [-1], "ngram": [0], "n": [len(ngrams.place)]})
+
+        slice_rows = int(keyed.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        demand = (
+            keyed.where(F.col("text_key") % TEXTS_PER_PROBE == 0)
+            .mapInArrow(list_lookups, "shard bigint, ngram bigint, n bigint")
+            .groupBy("shard", "ngram")
+            .agg((F.sum("n") * TEXTS_PER_PROBE).alias("n"))
+            .groupBy("shard")
+            .agg(F.sum("n"), F.sum(F.when(F.col("n") > slice_rows, F.col("n")).otherwise(0)))
+        )
+        # A copy of a shard is worth making for no fewer lookups than it has n-grams.
+        per_copy = max(slice_rows, n_ngrams // self.layout.n_shards)
+        salts, n_joined, n_tokens = np.ones(self.layout.n_shards, np.int64), n_ngrams, 0
+        for shard, n, n_hot in demand.collect():
+            if shard < 0:
+                n_tokens = n
+            else:
+                salts[shard] += max(n // _LOOKUPS_PER_TASK, n_hot // per_copy)
+                n_joined += n + (salts[shard] - 1) * n_ngrams // self.layout.n_shards
+        return salts, math.ceil(n_joined / max(n_tokens * _JOINED_PER_TOKEN, n_ngrams, 1))
+
+    def _joined(self, keyed: DataFrame, summary: "_Summary", salts: np.ndarray, wanted: range) -> DataFrame:
+        """Each text's ``n_tokens``, and its ``weight`` in the wanted shards, which are numbered with their copies."""
+        first_copies, weights = bounds_of(salts)[:-1], self.weights.where(F.col("kind") == WEIGHTS)
+        if salts.max() > 1:
+            copies = pa.table({"shard": np.arange(len(salts)), "first": first_copies, "salts": salts})
+            weights = (
+                weights.join(F.broadcast(keyed.sparkSession.createDataFrame(copies)), "shard")
+                .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+                .withColumn("shard", (F.col("first") + F.col("_salt")).cast("int"))
+                .select(*weights.columns)
+            )
 
-        marks = self.weights.select("ngram").mapInArrow(to_cells, "cell bigint, bits bigint")
-        marked = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-        cells = np.zeros(n_cells, np.uint64)
-        cells[marked["cell"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
-        return pd.Index(head["ngram"].to_numpy()), head["weight"].to_numpy(), cells
+        def by_text(text_keys: np.ndarray, sums: list[np.ndarray]) -> pa.RecordBatch:
+            return send(SCORES, wanted.start + text_keys % len(wanted), [text_keys, *sums])
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _without_copies(batches):
+                ngrams, text_keys = Ngrams.of(batch, summary.layout.order), batch["text_key"].to_numpy()
+                n_tokens = np.diff(ngrams.bounds) - 1
+                owners = np.repeat(text_keys, n_tokens + 1)
+                # Every token but the start backs off from the empty n-gram, which the first pass accounts for.
+                costs = summary.empty_weights.reindex(batch["model"].to_numpy(), fill_value=0).to_numpy()
+                head_sums = costs * n_tokens * (wanted.start == 0)
+                for length, keys in enumerate(ngrams.keys[1:], 1):
+                    shards = summary.layout.shards(ngrams, length)
+                    salted = first_copies[shards] + owners % salts[shards] if salts.max() > 1 else shards
+                    chosen = (ngrams.place >= length - 1) & (salted >= wanted.start) & (salted < wanted.stop)
+                    head_weights, tail = summary.look_up(keys, shards, chosen)
+                    head_sums += row_sums(head_weights, ngrams.bounds)
+                    yield send(LOOKUPS, salted[tail], [owners[tail], keys[tail]])
+                yield by_text(text_keys, [head_sums, n_tokens, np.ones_like(n_tokens)])
+
+        def answer(_: int, blocks: pa.Table) -> Iterator[pa.RecordBatch]:
+            (ngrams, ngram_weights, _), (owners, keys) = received(blocks, WEIGHTS, 3), received(blocks, LOOKUPS, 2)
+            # An n-gram that the Bloom filter let through in error has the place -1, and so no weight.
+            found = np.append(ngram_weights, 0)[pd.Index(ngrams).get_indexer(keys)]
+            groups, text_keys = pd.factorize(owners, sort=True)
+            (sums,) = sums_by(groups, len(text_keys), [found])
+            yield by_text(text_keys, [sums, np.zeros_like(sums), np.zeros_like(sums)])
+            text_keys, *head_sums = received(blocks, SCORES, 4)
+            yield by_text(text_keys, head_sums)
+
+        def add_up(_: int, blocks: pa.Table) -> Iterator[pa.RecordBatch]:
+            owners, *parts = received(blocks, SCORES, 4)
+            groups, text_keys = pd.factorize(owners)
+            # A text that several tasks scored is in each sum as often.
+            weight, n_tokens, times = sums_by(groups, len(text_keys), parts)
+            yield pa.record_batch({"text_key": text_keys, "weight": weight // times, "n_tokens": n_tokens // times})
+
+        answers = per_shard(keyed.mapInArrow(ask, BLOCKS).union(_within(weights, wanted)), len(wanted), answer)
+        return per_shard(answers, len(wanted), add_up, "text_key bigint, weight bigint, n_tokens bigint")
 
 
 def discounts(n_with_count: list[int]) -> list[float]:
@@ -153,96 +246,98 @@ def discounts(n_with_count: list[int]) -> list[float]:
 
 
 @dataclass(frozen=True)
-class _Ngrams:
-    """The tokens of some texts, each text between a start and an end token.
+class _Smoothing:
+    """What every shard needs of a whole model: its ``discounts`` by length and count, and its empty n-gram's sums."""
 
-    ``keys[n]`` has the hash of the n-gram that ends at each token, of use where ``place`` is at least n - 1.
-    """
-
-    keys: list[np.ndarray]
-    place: np.ndarray
-    bounds: np.ndarray
+    discounts: np.ndarray
+    empty_sums: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch, order: int) -> "_Ngrams":
-        words = Words.of(batch["text"])
-        lengths = words.counts + 2
-        bounds = bounds_of(lengths)
-        tokens = np.full(bounds[-1], _END, np.uint64)
-        tokens[bounds[:-1]] = _START
-        tokens[ranges(bounds[:-1] + 1, words.counts)] = words.hashes()
-        repeats = np.flatnonzero(tokens[1:] == tokens[:-1]) + 1
-        run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats - 1, 0))
-        tokens[repeats] += (repeats - run_starts).view(np.uint64) * _ODD_STEP
-
-        empty_ngrams = scramble(batch["model"].to_numpy().view(np.uint64) + _ODD_STEP)
-        ngrams = cls([np.repeat(empty_ngrams, lengths)], ranges(0, lengths), bounds)
-        for length in range(1, order + 1):
-            ngrams.keys.append(scramble(ngrams.contexts(length) ^ tokens))
-        return ngrams
-
-    def contexts(self, length: int) -> np.ndarray:
-        """The hash of each n-gram of a length without its last token."""
-        return np.roll(self.keys[length - 1], 1) if length > 1 else self.keys[0]
-
-
-def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
-    """Every n-gram with its ``occurrences``, and a ``count`` that is the number of words seen before it, if any."""
-    names = ["model", "ngram", "context", "suffix", "length"]
-
-    def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", _BATCH_BYTES):
-            ngrams = _Ngrams.of(batch, order)
-            for length in range(1, order + 1):
-                predicted = np.flatnonzero(ngrams.place >= max(1, length - 1))
-                _, firsts, times = np.unique(ngrams.keys[length][predicted], return_index=True, return_counts=True)
-                keys = ngrams.keys[0], ngrams.keys[length], ngrams.contexts(length), ngrams.keys[length - 1]
-                columns = [key[predicted[firsts]].view(np.int64) for key in keys] + [np.full(len(firsts), length)]
-                yield pa.record_batch([*columns, times], [*names, "occurrences"])
-
-    listed = texts.select("model", "text").mapInArrow(
-        list_ngrams, "model bigint, ngram bigint, context bigint, suffix bigint, length bigint, occurrences bigint"
-    )
-    ngrams = materialize(listed.groupBy(*names).agg(F.sum("occurrences").alias("occurrences")))
-    extensions = ngrams.groupBy(F.col("suffix").alias("ngram")).count()
-    # Nothing extends the longest n-grams, which are most of the table, so they stay out of the join.
-    shorter = materialize(ngrams.where(F.col("length") < order).join(extensions, "ngram", "left"))
-    both = shorter.unionByName(ngrams.where(F.col("length") == order), allowMissingColumns=True)
-    return both.withColumn("count", F.coalesce("count", "occurrences"))
-
-
-def _discounts(counts: DataFrame) -> DataFrame:
-    """One row for each model and length of n-gram."""
-    tallies = F.array(*(F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)))
-    table = counts.groupBy("model", "length").agg(tallies.alias("tallies")).toArrow()
-    estimated = pa.array(map(discounts, table["tallies"].to_pylist()), pa.list_(pa.float64()))
-    return counts.sparkSession.createDataFrame(table.drop_columns("tallies").append_column("discounts", estimated))
-
-
-def _gains(shares: DataFrame, order: int) -> DataFrame:
-    """Interpolate length after length. An n-gram's ``weight`` is its log probability over that of backing off."""
-    levels = []
-    for length in range(1, order + 1):
-        level = shares.where(F.col("length") == length)
-        if levels:
-            shorter = levels[-1].select(F.col("ngram").alias("suffix"), F.col("probability").alias("shorter"))
-            # The adjusted count of an n-gram is just the number of longer ones that end in it.
-            fan_out = shares.where(F.col("length") == length - 1).select(F.col("ngram").alias("suffix"), "count")
-            level = salted_join(level, shorter, ["suffix"], counts=fan_out)
+    def of(cls, sums: DataFrame, layout: Layout) -> "_Smoothing":
+        tallies, totals = np.zeros((2, len(layout.models), layout.order + 2, MANY + 1), np.int64)
+        rows = as_rows(sums, TALLIES, TALLY_COLUMNS).groupBy("model", "length", "capped").sum("n", "total")
+        for model, length, capped, n, total in rows.collect():
+            tallies[model, length, capped], totals[model, length, capped] = n, total
+        table = np.zeros((*tallies.shape[:2], 4))
+        for model, length in np.ndindex(tallies.shape[:2]):
+            table[model, length, 1:] = discounts(tallies[model, length, 1:MANY].tolist())
+        words, total = tallies[:, 1], totals[:, 1].sum(axis=1)
+        return cls(table, np.stack([np.zeros_like(total), total, words[:, 1], words[:, 2], words[:, 3:].sum(axis=1)]))
+
+    def backoff(self, models: np.ndarray, length: int, sums: np.ndarray) -> np.ndarray:
+        """What contexts with these sums take off their n-grams of this length. It is 1 where nothing follows."""
+        spare = sum(self.discounts[:, length, count][models] * sums[1 + count] for count in (1, 2, 3))
+        return np.divide(spare, sums[1], out=np.ones(len(models)), where=sums[1] > 0)
+
+    def interpolate(
+        self, models: np.ndarray, length: int, counts: np.ndarray, context_sums: np.ndarray, shorter: np.ndarray | float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each n-gram, and the logarithm of its ratio to that of backing off."""
+        share = (counts - self.discounts[models, length, np.minimum(counts, 3)]) / context_sums[1]
+        backed_off = self.backoff(models, length, context_sums) * shorter
+        return share + backed_off, np.log1p(share / backed_off)
+
+
+@dataclass(frozen=True)
+class _Summary:
+    """What every scoring task knows of the models. ``shared`` has the head, its weights and each shard's filter."""
+
+    layout: Layout
+    empty_weights: pd.Series
+    shared: Broadcast
+
+    def look_up(self, keys: np.ndarray, shards: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weights of the chosen n-grams as far as the head has them, and the places of those that a shard may."""
+        head, head_weights, cells = self.shared.value
+        places, n_cells = np.flatnonzero(chosen), cells.shape[1]
+        cell, bits = _filter_places(keys[places], n_cells)
+        known = places[cells.take(shards[places] * n_cells + cell) & bits == bits]
+        slots, weights = head.get_indexer(keys[known]), np.zeros(len(keys), np.int64)
+        weights[known[slots >= 0]] = head_weights[slots[slots >= 0]]
+        return weights, known[slots < 0]
+
+
+def _weigh_shard(layout: Layout, smoothing: _Smoothing, shard: int, blocks: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Interpolate length after length, and give the weights of the n-grams that belong to this shard."""
+    counts = ShardCounts.of(layout, shard, blocks)
+    counts.add_other_sums(layout, blocks)
+
+    def as_contexts(ngrams: np.ndarray, models: np.ndarray, length: int, gains: np.ndarray, sums: np.ndarray):
+        weights = gains + np.log(smoothing.backoff(models, length + 1, sums))
+        return np.stack([ngrams, _units(weights), np.maximum(sums[0], sums[1])])
+
+    def of_words(models: np.ndarray, word_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return smoothing.interpolate(models, 1, word_counts, smoothing.empty_sums[:, models], 1 / VOCABULARY_SIZE)
+
+    words, models, *word_sums = received(blocks, WORDS, 2 + N_SUMS)
+    parts = [as_contexts(words, models, 1, of_words(models, word_sums[0])[1], word_sums)]
+    shorter, _ = of_words(counts.levels[1].model, counts.sums[0, counts.ngram_slots[1]])
+    for length, slots in counts.context_slots.items():
+        level = counts.levels[length]
+        count = counts.sums[0, counts.ngram_slots[length]] if length < layout.order else level.count
+        shorter, gains = smoothing.interpolate(level.model, length, count, counts.sums[:, slots], shorter[level.suffix])
+        if length < layout.order:
+            sums = counts.sums[:, counts.ngram_slots[length]]
+            parts.append(as_contexts(level.ngram, level.model, length, gains, sums)[:, level.owned])
         else:
-            level = level.withColumn("shorter", F.lit(1 / VOCABULARY_SIZE))
-        backed_off = F.col("backoff") * F.col("shorter")
-        interpolated = {"probability": F.col("share") + backed_off, "weight": F.log1p(F.col("share") / backed_off)}
-        levels.append(level.withColumns(interpolated))
-    gains = levels[0].select("ngram", "weight", "expected")
-    for level in levels[1:]:
-        gains = gains.union(level.select(*gains.columns))
-    return gains
+            parts.append(np.stack([level.ngram, _units(gains), count]))
+    ngrams, weights, seen = np.hstack(parts)
+    order, tiers = np.argsort(ngrams), np.log2(seen).astype(np.int64)
+    yield send(WEIGHTS, shard, [ngrams[order], weights[order], tiers[order]])
+    yield send(TIERS, shard, np.unique(tiers, return_counts=True))
+
+
+def _units(nats: np.ndarray) -> np.ndarray:
+    return np.rint(nats * _UNITS_PER_NAT).astype(np.int64)
+
+
+def _within(blocks: DataFrame, shards: range) -> DataFrame:
+    return blocks.where(F.col("shard").between(shards.start, shards.stop - 1))
 
 
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = set()
-    for batch in batches:
+    for batch in by_bytes(batches, "text", BATCH_BYTES):
         unseen = {key: row for row, key in enumerate(batch["text_key"].to_pylist()) if key not in seen}
         seen.update(unseen)
         if unseen:
@@ -250,27 +345,5 @@ def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _filter_places(keys: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's cell of the Bloom filter, and its two bits there."""
-    one = np.uint64(1)
-    return (keys & (n_cells - 1)).view(np.int64), one << (keys >> 58) | one << (keys >> 52 & 63)
-
-
-def _head_sums_and_tail(
-    batch: pa.RecordBatch, order: int, head: pd.Index, head_weights: np.ndarray, cells: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """A row for each n-gram that has to be looked up in the table, and one per text with the sum of the others."""
-    ngrams, text_keys = _Ngrams.of(batch, order), batch["text_key"].to_numpy()
-    names, token_sums = ["text_key", "ngram", "head_sum", "n_tokens"], np.zeros(len(ngrams.place), np.int64)
-    for length, keys in enumerate(ngrams.keys):
-        cell, bits = _filter_places(keys, len(cells))
-        # Every token but the start backs off from the empty n-gram.
-        fits = ngrams.place >= (length - 1 if length else 1)
-        known = np.flatnonzero(fits & (cells.take(cell) & bits == bits))
-        slots = head.get_indexer(keys[known].view(np.int64))
-        token_sums[known[slots >= 0]] += head_weights[slots[slots >= 0]]
-        tail = known[slots < 0]
-        zeros = np.zeros(len(tail), np.int64)
-        yield pa.record_batch([text_keys[row_of(tail, ngrams.bounds)], keys[tail].view(np.int64), zeros, zeros], names)
-    # A text's own key matches no n-gram, and spreads these rows evenly through the join.
-    sums, n_tokens = row_sums(token_sums, ngrams.bounds), np.diff(ngrams.bounds) - 1
-    yield pa.record_batch([text_keys, text_keys, sums, n_tokens], names)
+    """Each key's cell of its shard's Bloom filter, and its two bits there."""
+    return (keys >> 20 & 2**32 - 1) * n_cells >> 32, 1 << (keys >> 58 & 63) | 1 << (keys >> 52 & 63)

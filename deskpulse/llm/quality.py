@@ -1,14 +1,15 @@
 """Telling prose from junk by its perplexity under a language model of trusted text."""
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.llm.corpus import text_hash, text_or_empty, uniform
 from deskpulse.llm.kneser_ney import KneserNey, text_key
 from deskpulse.operators.joins import Dimension, salted_join
-from deskpulse.sources.storage import materialize, small_batches
+from deskpulse.sources.storage import materialize, releasing_shuffles, small_batches
 
 # Where a caller asks for only a share of the trusted texts, each language gives so many on top of it.
 BASE_TRAINING_DOCUMENTS = 100
@@ -16,6 +17,9 @@ BASE_TRAINING_DOCUMENTS = 100
 # A threshold falls between two bins of log perplexity that are so wide.
 _BIN_NATS = 0.05
 
+# Models with so many bytes of trusted text between them are always trained together.
+_MIN_GROUP_BYTES = 2**23
+
 
 def classify_quality(
     docs: DataFrame,
@@ -31,6 +35,7 @@ def classify_quality(
     Trusted text is what ``labels`` gives ``quality`` 1 and doesn't call ``toxic``. The models learn from all of it,
     unless ``training_share`` or ``max_training_documents`` asks for less. Each language has two, for
     the two halves of all texts, and a text is scored by the other half's: none looks fluent for having been learnt.
+    The models are trained, applied and dropped a few at a time, so scratch space follows the largest of them.
 
     The quantile is taken over all documents of the language. It is ``keep_share`` if given, and otherwise
     the one that misjudges the fewest labelled documents, so that a clean language loses nothing.
@@ -50,17 +55,21 @@ def classify_quality(
     own_model, other_model = (F.xxhash64("language", half) for half in (F.col("half"), 1 - F.col("half")))
     to_score = halved.withColumn("model", other_model)
     worst_labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    listed = to_score.select("doc_id", "lang", "language", "text_hash", text_key().alias("text_key"))
-    with small_batches(docs.sparkSession):
+    measures = text_key().alias("text_key"), own_model.alias("own_model"), F.octet_length("text").alias("n_bytes")
+    listed = to_score.select("doc_id", "lang", "language", "text_hash", *measures)
+    with small_batches(docs.sparkSession), releasing_shuffles(docs.sparkSession):
         labelled = materialize(salted_join(listed, worst_labels, ["doc_id"], "left"))
 
         trusted = labelled.where("quality = 1 AND toxic IS DISTINCT FROM 1")
         chosen = materialize(training_texts(trusted, training_share, max_training_documents, seed))
-        training = Dimension.of(chosen, ["language", "text_hash"]).join(halved)
-        model = KneserNey.train(training.select(own_model.alias("model"), "text").distinct(), order)
+        to_learn, parts = Dimension.of(chosen, ["language", "text_hash"]), []
+        for in_group in _model_groups(trusted):
+            training = to_learn.join(halved.withColumn("model", own_model).where(in_group))
+            with KneserNey.train(training.select("model", "text").distinct(), order) as model:
+                parts.append(materialize(model.perplexities(to_score.where(in_group))))
 
         of_words = F.when(F.col("n_words") > 0, F.col("perplexity"))
-        scores = model.perplexities(to_score).withColumn("perplexity", of_words)
+        scores = reduce(DataFrame.union, parts).withColumn("perplexity", of_words)
         scored = materialize(salted_join(labelled, scores, ["text_key"]))
     judged = Dimension.of(materialize(_thresholds(scored, keep_share)), ["language"]).join(scored, "left")
     kept = F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.col("n_words") > 0)
@@ -90,6 +99,22 @@ def training_texts(
     return Dimension.of(quotas, ["language"]).join(distinct).where(is_drawn).select(*distinct.columns)
 
 
+def _model_groups(trusted: DataFrame) -> list[Column]:
+    """Conditions of which every ``model`` meets one. No group has more trusted text than the largest model."""
+    sizes = trusted.groupBy("own_model").agg(F.sum("n_bytes").alias("size")).select("size", "own_model").collect()
+    capacity = max([_MIN_GROUP_BYTES, *(size for size, _ in sizes)])
+    groups, room = [[]], capacity
+    for size, model in sorted(sizes, reverse=True):
+        if size > room:
+            groups.append([])
+            room = capacity
+        groups[-1].append(model)
+        room -= size
+    # The last group also takes the models that have no trusted text.
+    others = groups[:-1]
+    return [*map(F.col("model").isin, others), ~F.col("model").isin([model for group in others for model in group])]
+
+
 def _thresholds(scored: DataFrame, keep_share: float | None) -> DataFrame:
     """Per language, the highest perplexity that is kept and the exact share of documents up to it."""
     bins = (

@@ -13,6 +13,7 @@ from deskpulse.llm.kneser_ney import VOCABULARY_SIZE, KneserNey, discounts, text
 from deskpulse.llm.quality import classify_quality, training_texts
 from deskpulse.operators.slicing import SLICE_ROWS_SETTING
 from tests.llm.rows import bag
+from tests.llm.scratch import scratch_sizes, varied_rows
 
 LABELS = "doc_id bigint, quality int, toxic int"
 
@@ -153,3 +154,45 @@ def test_the_models_learn_from_every_trusted_text(spark, documents):
     expected = {doc_id: textbooks[1 - half].perplexity(text) for doc_id, text, half in rows}
     found = classify_quality(docs, labels).select("doc_id", "perplexity")
     assert dict(found.collect()) == pytest.approx(expected, rel=1e-5)
+
+
+def test_scratch_space_stays_a_small_multiple_of_the_trusted_text(spark, documents):
+    rows = varied_rows(400)
+    labels = spark.createDataFrame([(doc_id, 1, 0) for doc_id, *_ in rows], LABELS)
+    with scratch_sizes(spark) as sizes:
+        assert classify_quality(documents(rows), labels).where("perplexity > 0").count() == len(rows)
+    assert max(sizes) < 8 * sum(len(text) for _, text, _ in rows)
+
+
+@pytest.mark.parametrize("order", [3, 4])
+def test_split_pairs_and_several_passes_change_no_perplexity(spark, setting, monkeypatch, order):
+    chance = random.Random(0)
+    texts = [" of the ".join(made_up_prose(chance, 2) for _ in range(6)) for _ in range(900)]
+    training, scored = texts[:600], texts[300:]
+    learnt, rows = (spark.createDataFrame(pa.table({"model": [1] * len(t), "text": t})) for t in (training, scored))
+    n_shards = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("deskpulse.llm.ngrams._SHARD_BYTES", sum(map(len, training)) // n_shards)
+    setting(SLICE_ROWS_SETTING, 300)
+
+    with KneserNey.train(learnt, order) as model:
+        assert len(model.layout.split_pairs) > 0 and model.layout.n_shards >= n_shards
+        scores = model.perplexities(rows.union(rows), head_size=0)
+        found = dict(rows.withColumn("text_key", text_key()).join(scores, "text_key")["text", "perplexity"].collect())
+    textbook = TextbookModel(training, order)
+    assert found == pytest.approx({text: textbook.perplexity(text) for text in scored}, rel=1e-5)
+
+
+def test_models_that_are_trained_in_turn_score_every_text(spark, documents, monkeypatch):
+    chance, turns, train = random.Random(0), [], KneserNey.train
+    docs = documents([(n, made_up_prose(chance, 20), "en" if n < 60 else "xx") for n in range(64)])
+    labels = spark.createDataFrame([(n, 1, 0) for n in range(60)], LABELS)
+    rows = docs.where("lang = 'en'").select("doc_id", "text", text_hash()).collect()
+    textbooks = [TextbookModel([text for _, text, digest in rows if digest % 2 == own], 3) for own in (0, 1)]
+    expected = {doc_id: textbooks[1 - digest % 2].perplexity(text) for doc_id, text, digest in rows}
+    monkeypatch.setattr("deskpulse.llm.quality._MIN_GROUP_BYTES", 0)
+    monkeypatch.setattr(KneserNey, "train", lambda texts, order: turns.append(texts.count()) or train(texts, order))
+
+    found = dict(classify_quality(docs, labels).select("doc_id", "perplexity").collect())
+    assert len(turns) == 2 and sum(turns) == 60
+    assert [found.pop(doc_id) for doc_id in range(60, 64)] == [None] * 4
+    assert found == pytest.approx(expected, rel=1e-5)
