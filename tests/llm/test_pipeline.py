@@ -10,6 +10,7 @@ from deskpulse.llm.corpus import DOCUMENT_COLUMNS
 from deskpulse.llm.kneser_ney import KneserNey
 from deskpulse.sources.storage import materialize
 from tests.llm.rows import bag
+from tests.llm.scratch import scratch_sizes, varied_rows
 
 
 def through_stages(spark, docs, data_dir) -> list[Counter]:
@@ -63,3 +64,13 @@ def test_the_filter_learns_from_every_trusted_text(spark, documents, tmp_path, m
     monkeypatch.setattr(KneserNey, "train", lambda texts, order: learnt.extend(texts.collect()) or train(texts, order))
     corpus_pipeline.filter_quality(spark, documents(rows), str(tmp_path))
     assert sorted(row.text for row in learnt) == sorted(text for _, text, _ in rows[:400])
+
+
+def test_the_filter_leaves_the_disk_to_the_later_stages(spark, documents, tmp_path):
+    rows = varied_rows(200)
+    labels = pa.table({"doc_id": range(200), "quality": pa.array([1] * 200, "i4"), "toxic": pa.array([0] * 200, "i4")})
+    pq.write_table(labels, tmp_path / "labels.parquet")
+    with scratch_sizes(spark) as sizes:
+        kept = corpus_pipeline.filter_quality(spark, documents(rows), str(tmp_path))
+    assert sizes[-1] < sum(len(text) for _, text, _ in rows) / 4
+    assert bag(kept, "doc_id text lang") == Counter(rows)
